@@ -1 +1,116 @@
-"""Fitted models of a data folder."""
+"""The fitted models of a data folder.
+
+Predictive ones learn from content published before `holdout_start` and return the later content.
+Models and their quality go to the warehouse `output`, by default a new one in the shared scratch folder.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from feedmart.learning import anomalies, backlash, effects, engagement, forecast, reach, segments
+from feedmart.learning.evaluation import HOLDOUT_START, area_under_roc, published_before, report_quality
+from feedmart.models.layers import open_models
+from feedmart.period import ANALYSIS_PERIOD, Period
+from feedmart.sources.scratch import materialize
+from feedmart.sources.warehouse import Table, Warehouse
+
+
+def adjusted_effects(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """The effects of account, weekday and format on engagement, which plain means mix up."""
+    return effects.adjusted_effects(open_models(spark, folder).content_performance, period)
+
+
+def predict_engagement_rate(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    period: Period = ANALYSIS_PERIOD,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
+    """Predict each held-out content's engagement rate from what was known before it was published."""
+    models = open_models(spark, folder)
+    training, holdout = _split(engagement.examples(models.content_performance, models.media, period), holdout_start)
+    with Warehouse(spark, output).transaction() as transaction:
+        scored = engagement.EngagementModel.train(transaction, training).predict(holdout)
+        predictions = transaction.replace(
+            Table("engagement_predictions"), scored.select("platform", "content_id", "engagement_rate", "predicted_rate")
+        )
+        report_quality(transaction, "engagement_model", engagement.prediction_errors(predictions, training))
+    return predictions
+
+
+def recommend_posting_slots(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    period: Period = ANALYSIS_PERIOD,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
+    """Recommend three weekly publishing slots to each account, also ones that it has not tried."""
+    models = open_models(spark, folder)
+    training, _ = _split(engagement.examples(models.content_performance, models.media, period), holdout_start)
+    with Warehouse(spark, output).transaction() as transaction:
+        return engagement.EngagementModel.train(transaction, training).best_slots()
+
+
+def predict_negative_reception(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    period: Period = ANALYSIS_PERIOD,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
+    """Predict the risk that each held-out content draws 30% negative comments or more."""
+    models = open_models(spark, folder)
+    training, holdout = _split(backlash.examples(models.publications, models.sentiment_counts, period), holdout_start)
+    with Warehouse(spark, output).transaction() as transaction:
+        scored = backlash.BacklashModel.train(transaction, training).predict(holdout)
+        predictions = transaction.replace(
+            Table("backlash_predictions"), scored.select("platform", "content_id", "badly_received", "risk")
+        )
+        report_quality(transaction, "backlash_model", area_under_roc(predictions, "risk", "badly_received"))
+    return predictions
+
+
+def impute_missing_reach(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    period: Period = ANALYSIS_PERIOD,
+    holdout_start: date = HOLDOUT_START,
+) -> DataFrame:
+    """Estimate the reach of contents that lack it, and of held-out contents to show the error."""
+    estimates = reach.estimate_reach(open_models(spark, folder).content_performance, period, holdout_start)
+    with Warehouse(spark, output).transaction() as transaction:
+        estimates = transaction.replace(Table("reach_estimates"), estimates)
+        report_quality(transaction, "reach_model", reach.estimate_errors(estimates))
+    return estimates
+
+
+def forecast_comment_volume(
+    spark: SparkSession, folder: str, output: str | None = None, period: Period = ANALYSIS_PERIOD
+) -> DataFrame:
+    """Forecast each account's daily comments for the period's last four weeks from the days before."""
+    models = open_models(spark, folder)
+    forecasts = forecast.forecast_comments(models.publications, models.comment_sentiment, period)
+    with Warehouse(spark, output).transaction() as transaction:
+        forecasts = transaction.replace(Table("comment_forecasts"), forecasts)
+        report_quality(transaction, "forecast_model", forecast.forecast_errors(forecasts))
+    return forecasts.drop("last_week")
+
+
+def segment_accounts(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Cluster accounts into five peer groups by format mix, audience, engagement and sentiment."""
+    models = open_models(spark, folder)
+    return segments.segment(segments.account_profiles(models.content_performance, models.sentiment_counts, period))
+
+
+def suspicious_engagement(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Flag contents whose likes, comments, saves or reach are out of proportion and may distort the top lists."""
+    return anomalies.suspicious_engagement(open_models(spark, folder).unified_content, period)
+
+
+def _split(examples: DataFrame, holdout_start: date) -> tuple[DataFrame, DataFrame]:
+    examples, earlier = materialize(examples), published_before(holdout_start)
+    return examples.where(earlier), examples.where(~earlier)

@@ -19,7 +19,6 @@ from feedmart.sources.tables import SOURCES, Source
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 
 FILE_KEY = ["delivery_id", "table_name"]
-VERDICT_COLUMNS = [*FILE_KEY, "status", "missing_columns", "records", "accepted"]
 
 DELIVERY_FILES = Table("delivery_files", hidden=("header", "header_position", "last_position", "ids_before"))
 
@@ -78,6 +77,11 @@ def judge_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def validate(records: DataFrame) -> DataFrame:
+    """Per delivery and expected file: its `status`, `missing_columns`, `records` and the delivery's verdict."""
+    return judge_deliveries(summarise_files(parse_records(records))).drop(*DELIVERY_FILES.hidden)
+
+
 def reserve_row_ids(verdicts: DataFrame) -> DataFrame:
     """Add `ids_before`, the row ids that a table's earlier deliveries use.
 

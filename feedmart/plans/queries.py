@@ -68,8 +68,7 @@ def database_round_trip(spark: SparkSession, folder: str, output: str | None = N
 
 def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Check that each delivery has all five files, well formed, filled and with their required columns."""
-    files = ingest.summarise_files(ingest.parse_records(read_deliveries(spark, folder)))
-    return ingest.judge_deliveries(files).select(*ingest.VERDICT_COLUMNS)
+    return ingest.validate(read_deliveries(spark, folder))
 
 
 def ingest_csv_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
