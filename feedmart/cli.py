@@ -11,6 +11,7 @@ from feedmart.catalog import PACKAGES, all_queries, queries_of
 from feedmart.errors import FeedmartError
 from feedmart.period import ANALYSIS_PERIOD
 from feedmart.session import build_session
+from feedmart.sources.scratch import temporary_scratch
 
 _DELIVERIES = "folder of CSV deliveries"
 _RAW = "folder of raw tables, or a warehouse"
@@ -23,7 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedmart").setLevel(logging.INFO)
     try:
-        outcome = args.action(build_session(args.master, dict(args.conf)), args)
+        with temporary_scratch():
+            outcome = args.action(build_session(args.master, dict(args.conf)), args)
     except FeedmartError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

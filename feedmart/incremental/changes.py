@@ -43,10 +43,11 @@ def signed(changes: DataFrame) -> DataFrame:
 
 def add_counts(transaction: Transaction, table: Table, deltas: DataFrame) -> DataFrame:
     """Add to the stored counts of some keys, which start at 0. Returns those keys' new rows."""
-    if table.name in transaction:
-        deltas = deltas.unionByName(transaction.lookup(table.name, deltas))
     sums = [F.sum(column).alias(column) for column in deltas.columns if column not in table.key]
-    return transaction.upsert(table, deltas.groupBy(*table.key).agg(*sums).select(*deltas.columns))
+    totals = deltas.groupBy(*table.key).agg(*sums)
+    if table.name in transaction:
+        totals = totals.unionByName(transaction.lookup(table.name, totals)).groupBy(*table.key).agg(*sums)
+    return transaction.upsert(table, totals.select(*deltas.columns))
 
 
 def with_actions(snapshot: Snapshot, table: Table, changes: DataFrame) -> DataFrame:

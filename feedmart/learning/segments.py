@@ -54,7 +54,8 @@ def segment(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+        # The block solver fails when there are fewer distinct accounts than segments.
+        return KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment").fit(points)
 
     fits = map_concurrently(profiles.sparkSession, fit, range(STARTS))
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -99,6 +99,10 @@ class StoredModels(Models):
     comment_census = _stored(COMMENT_SENTIMENT)
     content_with_sentiment = _stored(CONTENT_WITH_SENTIMENT)
 
+    @cached_property
+    def publications(self) -> DataFrame:
+        return self.content_performance.select(*harmonised.PUBLICATION_COLUMNS)
+
     @cached_property
     def sentiment_counts(self) -> DataFrame:
         # A merge leaves zeros behind when all of a content's comments move elsewhere.
@@ -108,5 +112,5 @@ class StoredModels(Models):
 def open_models(spark: SparkSession, folder: str) -> Models:
     """The stored models if the marts were built in `folder`, else views of its raw tables."""
     raw = RawFolder(spark, folder)
-    built = all(table.name in raw.snapshot for table in (STAGED_MEDIA, *MARTS))
+    built = all(table.name in raw.snapshot for table in (SENTIMENT_COUNTS, *MARTS))
     return StoredModels(raw.snapshot) if built else Models(raw)

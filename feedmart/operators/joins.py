@@ -1,16 +1,18 @@
 """Equi-joins for nullable and for unevenly distributed keys."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 50_000
 MAX_SALTED_KEYS = 10_000
+FILTER_WORDS = 2**23
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a null key matches a null key, as it does in a grouping."""
+    """An inner, left, semi or anti join in which a null key matches a null key, as it does in a grouping."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -35,7 +37,7 @@ def salted_join(
     If the facts are costly to compute twice, `census` supplies cheaper rows with similar keys to
     count instead. It affects only the balance, never the result.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(facts, keys)
     heavy = (
         (facts if census is None else census)
         .groupBy(key_hash.alias("_heavy_hash"))
@@ -55,3 +57,26 @@ def salted_join(
         )
     ]
     return join_null_safe(*sides, [*keys, "_salt"], how).drop("_salt")
+
+
+def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
+    """The rows whose key is `wanted`, and a few others, found without shuffling `rows`.
+
+    This is a Bloom filter held as a table: each key sets four bits in one of `words` 64-bit words.
+    That bounds the broadcast however many keys are wanted; more keys only let more others through.
+    """
+    key_hash = _key_hash(rows, keys)
+    word = F.pmod(F.shiftright(key_hash, 24), F.lit(words))
+    places = [F.shiftright(key_hash, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6, 12, 18)]
+    mask = reduce(lambda bits, bit: bits.bitwiseOR(bit), map(_single_bit, places))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "semi")
+
+
+def _single_bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that `rows` has, so that it is the same on both sides of a join."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedmart.errors import ConfigurationError
 from feedmart.functions.dates import utc_midnight
 
 
@@ -18,7 +19,7 @@ class Period:
 
     def __post_init__(self) -> None:
         if self.start >= self.end:
-            raise ValueError(f"a period must start before it ends, got {self.start} to {self.end}")
+            raise ConfigurationError(f"a period must start before it ends, got {self.start} to {self.end}")
 
     @classmethod
     def month_of(cls, day: date) -> "Period":

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.concurrency import map_concurrently
-from feedmart.errors import DataTestError
+from feedmart.errors import ConfigurationError, DataTestError
 from feedmart.functions.sentiment import has_accepted_label, has_valid_confidence
 from feedmart.models import layers, marts
 from feedmart.models.layers import Models, StoredModels
 from feedmart.models.staging import CONTENT_KEY
 from feedmart.operators.frames import union_all
 from feedmart.operators.joins import salted_join
+from feedmart.plans.build import build_sentiment_counts
 from feedmart.quality import violations
 from feedmart.quality.data_tests import run_tests
 from feedmart.sources.scratch import materialize
@@ -62,12 +63,14 @@ def publish_clean_marts(transaction: Transaction, models: Models) -> None:
 
     Raises, so that nothing is committed, unless the published rows pass all mart tests.
     """
+    if layers.STAGED_MEDIA.name in transaction:
+        raise ConfigurationError("publish to a warehouse of its own: merges into built marts need every row")
     spark = transaction.spark
     screened = screen_content(models.content_performance, violations.negative_metrics(models.media, models.posts))
-    screened, all_comments = map_concurrently(spark, materialize, [screened, models.comment_sentiment])
+    screened, comments = map_concurrently(spark, materialize, [screened, models.comment_sentiment])
     content = _separate(transaction, layers.CONTENT_PERFORMANCE, screened)
-    comments = _separate(transaction, layers.COMMENT_SENTIMENT, materialize(screen_comments(all_comments, content)))
-    combined = marts.content_with_sentiment(content, marts.sentiment_counts(comments))
+    _separate(transaction, layers.COMMENT_SENTIMENT, materialize(screen_comments(comments, content)))
+    combined = marts.content_with_sentiment(content, build_sentiment_counts(transaction))
     transaction.replace(layers.CONTENT_WITH_SENTIMENT, combined)
 
     failed = run_tests(spark, StoredModels(transaction), ["marts"]).where(F.col("failures") > 0).collect()

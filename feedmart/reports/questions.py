@@ -89,10 +89,11 @@ def top_content_per_account(content: DataFrame, period: Period, n: int = TOP_PER
     return _listed(ranked.orderBy(F.asc_nulls_last("account_name"), "position"))
 
 
+# Each report as a function of the three marts alone.
 REPORTS: dict[str, Callable[[Models, Period], DataFrame]] = {
     "best_weekday": lambda models, period: best_weekday(models.content_performance, period),
     "most_negative_platform": lambda models, period: most_negative_platform(
-        models.publications, models.sentiment_counts, period
+        models.content_performance, _commented(models.content_with_sentiment), period
     ),
     "top_content": lambda models, period: top_content(models.content_performance, period),
     "top_content_per_account": lambda models, period: top_content_per_account(
@@ -116,6 +117,11 @@ def _best_by_mean_rate(content: DataFrame, period: Period, choice: str) -> DataF
     )
 
 
+def _commented(combined: DataFrame) -> DataFrame:
+    total = F.col("total_comments_with_sentiment")
+    return combined.where(total > 0).select(*CONTENT_KEY, total.alias("total_comments"), "negative_comments")
+
+
 def _listed(content: DataFrame) -> DataFrame:
     return content.select(
         "platform",

@@ -44,9 +44,10 @@ class Database:
         if "url" not in options:
             if not (allow_embedded and runs_in_one_process(spark)):
                 raise ConfigurationError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
+            options["url"] = EMBEDDED_URL
+        if options["url"].startswith("jdbc:derby:memory:"):
             # Derby would otherwise leave a log file in the working folder.
             spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-            options["url"] = EMBEDDED_URL
         return cls(spark, options)
 
     def replace(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:

@@ -1,20 +1,21 @@
 """Delivered CSV files as rows of `delivery_id`, `table_name`, `position` and `record`.
 
 A delivery is one export of all five sources. `position` grows along a file, and the first record
-is its header. A file without records appears with a null record, and a stray file with a null
-table name too, so that every delivery can be judged.
+is its header. A row without a record only says that its file exists, so that empty files can be
+judged. A stray file has no table name either.
 """
 
 import re
 from collections import Counter
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.errors import ConfigurationError
-from feedmart.functions.csv_text import leaves_quote_open, split_records
+from feedmart.functions.csv_text import split_records
 from feedmart.operators.frames import literal_rows
+from feedmart.sources.csv_blocks import plain_path, records_of_text
 from feedmart.sources.folders import Location
 from feedmart.sources.tables import SOURCES
 
@@ -56,26 +57,22 @@ def read_delivery_folders(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are read in blocks, so one of any size is shared among tasks, line breaks in quotes or not.
     """
+    root = Location(spark, folder)
+    if not root.exists():
+        raise ConfigurationError(f"there is no folder {folder}")
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    files = literal_rows(
-        spark,
-        _identify_files(Location(spark, folder), text.inputFiles()),
-        "file string, delivery_id long, table_name string",
-    )
-    lines = text.where(F.col("_metadata.file_name").isin(*_TABLE_OF_FILE)).select(
-        F.regexp_replace("_metadata.file_path", ":/+", ":/").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.col("value").alias("line"),
-    )
-    return files.join(_join_quoted_lines(lines), "file", "left").drop("file")
+    found = _identify_files(root, text.inputFiles())
+    if not found:
+        raise ConfigurationError(f"there are no deliveries in {folder}")
+    files = literal_rows(spark, found, "path string, delivery_id long, table_name string")
+    records = records_of_text(text.where(F.col("_metadata.file_name").isin(*_TABLE_OF_FILE)), files)
+    return records.unionByName(files.drop("path"), allowMissingColumns=True)
 
 
 def _identify_files(root: Location, paths: list[str]) -> list[tuple[str, int, str | None]]:
     """Each file's path, delivery and table. Stray files outside any delivery are passed over."""
     files, depth = [], root.depth()
-    for path in paths:
-        path = re.sub(":/+", ":/", path)
+    for path in map(plain_path, paths):
         *folders, name = unquote(path).split("/")[depth:]
         numbered = _DELIVERY_FOLDER.fullmatch(folders[0]) if len(folders) == 1 else None
         if numbered:
@@ -88,75 +85,3 @@ def _identify_files(root: Location, paths: list[str]) -> list[tuple[str, int, st
         if copies > 1:
             raise ConfigurationError(f"several folders hold {table}.csv of delivery {delivery}")
     return files
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Turn the physical lines of file blocks into records.
-
-    A block cannot know whether it begins inside a quoted field. So each is summarised for both
-    cases, and a pass over a file's few summaries decides which case holds.
-    """
-    block = ["file", "block"]
-    opens, stays_open = (leaves_quote_open(F.col("line"), quoted) for quoted in (False, True))
-    lines = lines.withColumns({"ends_if_plain": opens, "ends_if_quoted": stays_open})
-    lines = _follow_quotes(lines, block, "line_order")
-
-    so_far = Window.partitionBy(*block).orderBy("line_order").rowsBetween(Window.unboundedPreceding, 0)
-    continues = F.when(F.col("block_quoted"), F.col("starts_if_quoted")).otherwise(F.col("starts_if_plain"))
-    numbered = (
-        lines.join(_place_blocks(lines), block)
-        .withColumn("continues", continues)
-        .withColumn("position", F.col("records_before") + F.count_if(~F.col("continues")).over(so_far))
-        .withColumn("is_piece", F.col("continues") | F.col("ends_if_plain"))
-    )
-    whole = numbered.where(~F.col("is_piece")).select("file", "position", F.col("line").alias("record"))
-    # A quote that never closes swallows the rest of the file. Its first line is enough to reject it.
-    swallowed = F.col("continues") & F.col("position").eqNullSafe(F.col("unclosed_position"))
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))
-    pieced = (
-        numbered.where(F.col("is_piece") & ~swallowed)
-        .groupBy("file", "position")
-        .agg(F.array_join(pieces["line"], "\n").alias("record"))
-    )
-    records = whole.unionByName(pieced).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-    return records.where(F.col("record") != "")
-
-
-def _follow_quotes(parts: DataFrame, sequence: list[str], order: str) -> DataFrame:
-    """Say of consecutive parts of text whether each starts inside quotes, for both starts of the sequence.
-
-    `ends_if_plain` and `ends_if_quoted` tell how a part ends for either start of its own. Where
-    they agree, the part settles the state whatever came before; elsewhere it keeps or flips it.
-    """
-    earlier = Window.partitionBy(*sequence).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    settles = F.col("ends_if_plain") == F.col("ends_if_quoted")
-    quoted = (F.col("flips") - F.coalesce("flips_when_settled", F.lit(0))) % 2 == 1
-    return (
-        parts.withColumn("flips", F.count_if("ends_if_plain").over(earlier))
-        .withColumn("flips_when_settled", F.max(F.when(settles, F.col("flips"))).over(earlier))
-        .withColumns({"starts_if_plain": quoted, "starts_if_quoted": quoted != F.isnull("flips_when_settled")})
-        .drop("flips", "flips_when_settled")
-    )
-
-
-def _place_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts quoted, the records before it and the file's unclosed record, if any."""
-
-    def given(starts_quoted: str, prefix: str):
-        return F.when(F.col(starts_quoted), F.col(f"{prefix}_quoted")).otherwise(F.col(f"{prefix}_plain"))
-
-    cases = ("plain", "quoted")
-    summaries = lines.groupBy("file", "block").agg(
-        *(F.max_by(given(f"starts_if_{c}", "ends_if"), "line_order").alias(f"ends_if_{c}") for c in cases),
-        *(F.count_if(~F.col(f"starts_if_{c}")).alias(f"records_if_{c}") for c in cases),
-    )
-    file = Window.partitionBy("file")
-    records = given("starts_if_plain", "records_if")
-    ends_quoted = F.max_by(given("starts_if_plain", "ends_if"), "block").over(file)
-    return _follow_quotes(summaries, ["file"], "block").select(
-        "file",
-        "block",
-        F.col("starts_if_plain").alias("block_quoted"),
-        (F.sum(records).over(file.orderBy("block")) - records).alias("records_before"),
-        F.when(ends_quoted, F.sum(records).over(file)).alias("unclosed_position"),
-    )

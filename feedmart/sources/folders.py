@@ -1,6 +1,7 @@
 """Small file operations on whatever storage Spark is configured for (HDFS, object stores, local)."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,9 @@ class Location:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
+    def delete(self) -> None:
+        self._file_system.delete(self._hadoop_path, True)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -55,10 +59,10 @@ class Location:
             stream.close()
         return not final.exists() and self._file_system.rename(draft._hadoop_path, final._hadoop_path)
 
-    @property
+    @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
+    @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -64,16 +64,17 @@ def split_loads(raw: RawTables, sources: tuple[Source, ...], day: date) -> tuple
     return _rows_where(tables, earlier), _rows_where(tables, ~earlier)
 
 
-def in_batches(tables: RawTables, batches: int, arrival: str = "loaded_at") -> list[RawTables]:
-    """Cut tables into consecutive batches of similar size that together hold every row.
+def in_batches(tables: RawTables, batches: int, arrival: Column | None = None) -> list[RawTables]:
+    """Cut tables into consecutive batches of whole loads, of similar size, that together hold every row.
 
-    `arrival` names a timestamp or integer column. Rows that are equal in it stay together.
+    `arrival`, an integer or timestamp that is never null, orders the rows in place of their load.
     """
-    arrivals = union_all(rows.select(arrival) for rows in tables.values())
+    arrival = F.col("loaded_at") if arrival is None else arrival
+    arrivals = union_all(rows.select(arrival.alias("arrival")) for rows in tables.values())
     shares = [batch / batches for batch in range(1, batches + 1)]
-    quantiles = arrivals.agg(F.percentile_approx(F.col(arrival).cast("long"), shares, 100)).first()[0] or []
-    cuts = [F.lit(cut).cast(arrivals.schema[arrival].dataType) for cut in quantiles[:-1]]
-    reached = [F.lit(True), *(F.col(arrival) >= cut for cut in cuts), F.lit(False)]
+    quantiles = arrivals.agg(F.percentile_approx(F.col("arrival").cast("long"), shares, 100)).first()[0] or []
+    cuts = [F.lit(cut).cast(arrivals.schema["arrival"].dataType) for cut in quantiles[:-1]]
+    reached = [F.lit(True), *(arrival >= cut for cut in cuts), F.lit(False)]
     return [_rows_where(tables, start & ~end) for start, end in pairwise(reached)]
 
 

@@ -1,14 +1,20 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.errors import ConfigurationError
+from feedmart.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For each open `temporary_scratch` block, the folders that were handed out during it.
+_OPEN_BLOCKS: list[list[Location]] = []
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, where all tasks share one JVM."""
@@ -30,7 +36,24 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under this application's part of the shared folder."""
     application = f"feedmart-{spark.sparkContext.applicationId}"
-    return f"{shared_folder(spark).rstrip('/')}/{application}/{label}-{uuid4().hex}"
+    folder = Location(spark, shared_folder(spark)) / application / f"{label}-{uuid4().hex}"
+    if _OPEN_BLOCKS:
+        _OPEN_BLOCKS[-1].append(folder)
+    return folder.path
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that this process made during it.
+
+    Results are lazy and may read those folders, so they must be used up inside the block.
+    """
+    _OPEN_BLOCKS.append([])
+    try:
+        yield
+    finally:
+        for folder in _OPEN_BLOCKS.pop():
+            folder.delete()
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ Nothing is ever deleted here: `Warehouse.unreferenced_folders` lists what a rete
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -21,13 +21,17 @@ from pyspark.sql.types import StructType
 from feedmart.errors import ConcurrentWriteError, MissingTableError
 from feedmart.functions.dates import utc_month
 from feedmart.operators.frames import union_all
-from feedmart.operators.joins import join_null_safe
+from feedmart.operators.joins import join_null_safe, possible_matches
 from feedmart.operators.ranking import keep_latest
 from feedmart.sources.folders import Location
 from feedmart.sources.scratch import scratch_folder
 
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
+PREFILTER_BYTES = 32 * 2**20
+
+# Folders relative to the warehouse, oldest first, with their bytes.
+FolderSizes = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -61,8 +65,7 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table, relative to the warehouse."""
-        entry = self._entry(name)
-        return entry["folders"] + entry["patches"]
+        return list(self._sizes(name))
 
     def read(self, name: str, with_hidden: bool = False) -> DataFrame:
         """A table's current rows."""
@@ -75,10 +78,16 @@ class Snapshot:
         return rows.drop("_layer", *(() if with_hidden else table.hidden))
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
-        """The current rows for some keys, hidden columns included. Other rows end at the first join."""
+        """The current rows, hidden columns included, for `keys`, which should hardly repeat.
+
+        A large table is thinned out as it is scanned, so that the shuffle follows the number of keys.
+        """
         key = self._table(name).key
         layers = self._layers(name)
-        found = join_null_safe(union_all(layers), keys.select(*key), key, "left_semi")
+        rows = union_all(layers)
+        if sum(self._sizes(name).values()) > PREFILTER_BYTES:
+            rows = possible_matches(rows, keys, key)
+        found = join_null_safe(rows, keys.select(*key), key, "left_semi")
         return (keep_latest(found, key, ["_layer"]) if len(layers) > 1 else found).drop("_layer")
 
     def register_views(self) -> None:
@@ -91,6 +100,9 @@ class Snapshot:
             raise MissingTableError(f"no table {name} in {self._root.path}")
         return self._entries[name]
 
+    def _sizes(self, name: str) -> FolderSizes:
+        return self._entry(name)["bulk"] | self._entry(name)["patches"]
+
     def _table(self, name: str) -> Table:
         return Table(**self._entry(name)["table"])
 
@@ -98,10 +110,10 @@ class Snapshot:
         """The table's bulk, then its patches from old to new, numbered in the column `_layer`."""
         entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
-        groups = [entry["folders"], *([patch] for patch in entry["patches"])]
+        groups = [entry["bulk"], *([patch] for patch in entry["patches"])]
         return [self._scan(group, schema).withColumn("_layer", F.lit(n)) for n, group in enumerate(groups)]
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*((self._root / folder).path for folder in folders))
 
 
@@ -113,18 +125,17 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table. Returns them as stored."""
-        folders = self._write_bulk(table, rows)
-        entry = {"table": asdict(table), "schema": rows.schema.jsonValue(), "folders": folders, "patches": []}
-        self._entries[table.name] = entry
-        return self._scan(folders, rows.schema)
+        bulk, schema = self._write_bulk(table, rows), rows.schema
+        self._entries[table.name] = {"table": asdict(table), "schema": schema.jsonValue(), "bulk": bulk, "patches": {}}
+        return self._scan(bulk, schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if need be. Returns them as stored."""
         if table.name not in self:
             return self.replace(table, rows)
-        folders = self._write_bulk(table, rows)
-        self._entries[table.name]["folders"] += folders
-        return self._scan(folders, rows.schema)
+        added = self._write_bulk(table, rows)
+        self._entries[table.name]["bulk"] |= added
+        return self._scan(added, rows.schema)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, one per key, creating the table if need be. Returns them as stored.
@@ -137,39 +148,40 @@ class Transaction(Snapshot):
         if len(self._entries[table.name]["patches"]) >= MAX_PATCHES:
             self._compact(table)
         patch = self._write(table, rows)
-        self._entries[table.name]["patches"].append(patch)
-        return self._scan([patch], rows.schema)
+        self._entries[table.name]["patches"] |= patch
+        return self._scan(patch, rows.schema)
 
     def replace_month(self, table: Table, month: date, rows: DataFrame) -> None:
         """Make `rows`, which must all lie in it, the table's month that begins on `month`."""
         if self._entry(table.name)["patches"]:
             self.replace(table, self.read(table.name, with_hidden=True))
         entry = self._entries[table.name]
-        others = [folder for folder in entry["folders"] if not folder.endswith(f"/month={month}")]
-        entry["folders"] = others + self._write_bulk(table, rows)
+        others = {folder: size for folder, size in entry["bulk"].items() if not folder.endswith(f"/month={month}")}
+        entry["bulk"] = others | self._write_bulk(table, rows)
 
     def _compact(self, table: Table) -> None:
         """Fold the patches into one, or into the bulk once that rewrite is worth its cost."""
         entry = self._entries[table.name]
-        bulk, patches = (sum((self._root / f).size() for f in entry[part]) for part in ("folders", "patches"))
-        if patches > MAX_PATCH_SHARE * bulk:
+        if sum(entry["patches"].values()) > MAX_PATCH_SHARE * sum(entry["bulk"].values()):
             self.replace(table, self.read(table.name, with_hidden=True))
         else:
             folded = keep_latest(union_all(self._layers(table.name)[1:]), table.key, ["_layer"])
-            entry["patches"] = [self._write(table, folded.drop("_layer"))]
+            entry["patches"] = self._write(table, folded.drop("_layer"))
 
-    def _write_bulk(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write_bulk(self, table: Table, rows: DataFrame) -> FolderSizes:
         if not table.by_month_of:
-            return [self._write(table, rows)]
+            return self._write(table, rows)
         # Rebalancing gives each month few, full files and still splits a large month over tasks.
         monthly = rows.withColumn("month", utc_month(table.by_month_of)).hint("rebalance", "month")
-        folder = self._write(table, monthly, partition_by="month")
-        return [f"{folder}/{name}" for name in (self._root / folder).names() if name.startswith("month=")]
-
-    def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> str:
-        folder = f"{table.name}/{uuid4().hex}"
-        rows.write.parquet((self._root / folder).path, partitionBy=partition_by)
-        return folder
+        return self._write(table, monthly, partition_by="month")
+
+    def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> FolderSizes:
+        folders = [f"{table.name}/{uuid4().hex}"]
+        target = self._root / folders[0]
+        rows.write.parquet(target.path, partitionBy=partition_by)
+        if partition_by:
+            folders = [f"{folders[0]}/{name}" for name in target.names() if name.startswith(f"{partition_by}=")]
+        return {folder: (self._root / folder).size() for folder in folders}
 
 
 class Warehouse:

@@ -69,7 +69,8 @@ def settled_events(inbox: Inbox) -> DataFrame:
     """A stream of events, each emitted when no timely row can change it any more.
 
     The state holds 72 hours of events. Each platform has its own watermark and Spark follows the
-    slower one, so neither makes the other's rows late. Untimely rows never move a watermark.
+    slower one, so neither makes the other's rows late. Untimely rows never move a watermark. A
+    restart remembers only the slower one, so time moves on once both platforms or the clock do.
     """
     clock = inbox.clock().withColumnRenamed("complete_before", "comment_timestamp")
 

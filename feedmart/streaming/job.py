@@ -8,14 +8,18 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmart.sources.folders import Location
 from feedmart.sources.tables import RawTables, Source
 from feedmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from feedmart.streaming.inbox import Inbox, unbundle
 
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream, what each of its micro-batches does to the stored tables, and how to read the result."""
@@ -36,21 +40,31 @@ class StreamJob(ABC):
     def result(self, snapshot: Snapshot) -> DataFrame:
         """What the job has found so far."""
 
-    def start(self, inbox: Inbox, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Start or resume: at intervals such as '1 minute', or else until the inbox is worked off."""
+    def checkpoint(self, warehouse: Warehouse) -> Location:
+        """Progress and state live beside the tables that they belong to."""
+        return warehouse.root / "_checkpoints" / self.name
+
+    def start(
+        self, inbox: Inbox, warehouse: Warehouse, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume: at intervals such as '1 minute', or else until the inbox is worked off.
+
+        `partitions` replaces the session's shuffle partitions. State keeps those of its first start.
+        """
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.stream(inbox)
             .writeStream.foreachBatch(partial(self._commit, warehouse))
-            .option("checkpointLocation", (warehouse.root / "_checkpoints" / self.name).path)
+            .option("checkpointLocation", self.checkpoint(warehouse).path)
             .trigger(**trigger)
         )
-        with _session_settings(inbox.spark, self.settings):
+        with _session_settings(inbox.spark, {**self.settings, **sizing}):
             return writer.start()
 
-    def catch_up(self, inbox: Inbox, warehouse: Warehouse) -> None:
+    def catch_up(self, inbox: Inbox, warehouse: Warehouse, partitions: int | None = None) -> None:
         """Process what has landed since the job last ran, then stop."""
-        self.start(inbox, warehouse).awaitTermination()
+        self.start(inbox, warehouse, partitions=partitions).awaitTermination()
 
     def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         note = f"{self.name}_batch"
@@ -84,11 +98,12 @@ class RawStreamJob(StreamJob):
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back right away."""
-    previous = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            spark.conf.set(name, value)
+    with _STARTING:
+        previous = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                spark.conf.set(name, value)

@@ -4,6 +4,7 @@ Tables and checkpoints go to the warehouse `output`, by default a new one in the
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedmart.models.layers import open_models
 from feedmart.period import ANALYSIS_PERIOD, Period
@@ -21,8 +22,10 @@ from feedmart.streaming.replay import replay
 
 def stream_ingest_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load export files as they land, each complete and valid delivery once, and count what was stored."""
+    # The table does not say when each file landed, so they are replayed in no particular order.
+    anyhow = F.hash("delivery_id", "file_name")
     exports = {EXPORTS_TABLE: read_exports(spark, folder)}
-    return replay(DeliveryIngest(), exports, Warehouse(spark, output), arrival="delivery_id")
+    return replay(DeliveryIngest(), exports, Warehouse(spark, output), arrival=anyhow)
 
 
 def stream_content_performance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -64,7 +64,7 @@ class EarlyComments(RawStreamJob):
         )
         # The first hours of older content were over before any of these rows can have happened.
         horizon = shifted(since, -FIRST_HOURS)
-        touched = union_all(signed(side).select(*CONTENT_KEY) for side in changes)
+        touched = union_all(signed(side).select(*CONTENT_KEY) for side in changes).distinct()
         content = transaction.lookup(ANNOUNCED_CONTENT.name, touched).where(F.col("published_at") >= horizon)
         recent = transaction.read(events.EVENTS.name).where(F.col("comment_timestamp") >= horizon)
         transaction.upsert(EARLY_COMMENTS, _first_hours(content.drop(*LINEAGE), recent))

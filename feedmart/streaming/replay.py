@@ -2,8 +2,10 @@
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from feedmart.errors import ConfigurationError
+from feedmart.operators.frames import union_all
 from feedmart.sources.raw import in_batches
 from feedmart.sources.scratch import scratch_folder
 from feedmart.sources.tables import RawTables
@@ -12,24 +14,37 @@ from feedmart.streaming.inbox import Inbox
 from feedmart.streaming.job import StreamJob
 
 BATCHES = 3
+ROWS_PER_PARTITION = 250_000
 
 # Later than any readable time, so it closes every window.
 END_OF_HISTORY = datetime(4000, 1, 1, tzinfo=timezone.utc)
 
 
 def replay(
-    job: StreamJob, tables: RawTables, warehouse: Warehouse, batches: int = BATCHES, arrival: str = "loaded_at"
+    job: StreamJob, tables: RawTables, warehouse: Warehouse, batches: int = BATCHES, arrival: Column | None = None
 ) -> DataFrame:
-    """Deliver all rows in order of `arrival` and return the job's final result.
+    """Deliver all rows in order of loading, or else of `arrival`, and return the job's final result.
 
     The job stops after each batch and resumes from its checkpoint, as a scheduled one does.
     """
-    inbox = Inbox(warehouse.spark, scratch_folder(warehouse.spark, "inbox"))
+    if job.checkpoint(warehouse).exists():
+        raise ConfigurationError(f"{job.name} has already run in {warehouse.root.path}; a replay needs a new folder")
+    spark = warehouse.spark
+    inbox, partitions = Inbox(spark, scratch_folder(spark, "inbox")), _partitions_for(spark, tables)
     *earlier, last = in_batches(tables, batches, arrival)
     for batch in earlier:
         inbox.deliver(batch)
-        job.catch_up(inbox, warehouse)
+        job.catch_up(inbox, warehouse, partitions)
     inbox.deliver(last)
     inbox.advance_clock(END_OF_HISTORY)
-    job.catch_up(inbox, warehouse)
+    job.catch_up(inbox, warehouse, partitions)
     return job.result(warehouse.snapshot())
+
+
+def _partitions_for(spark: SparkSession, tables: RawTables) -> int:
+    """Spark cannot coalesce state partitions, and each costs files per batch, so a short history gets fewer."""
+    configured, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    if configured <= cores:
+        return configured
+    rows = union_all(table.select() for table in tables.values()).count()
+    return min(configured, max(cores, rows // ROWS_PER_PARTITION))

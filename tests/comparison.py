@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -13,14 +14,20 @@ from feedmart.statements import statement
 def run_sql(folder: Path | str, text: str) -> pa.Table:
     """The result of a statement in which the folder's Parquet files are views."""
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for path in Path(folder).glob("*.parquet"):
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return pa.table(connection.sql(text))
 
 
-def expected_rows(folder: Path | str, name: str) -> list[dict]:
+def expected_frame(folder: Path | str, name: str) -> pd.DataFrame:
     """The rows of a named statement."""
-    return run_sql(folder, statement(name)).to_pylist()
+    return run_sql(folder, statement(name)).to_pandas()
+
+
+def frame_of(result: DataFrame) -> pd.DataFrame:
+    """A query's rows, with timestamps left in UTC."""
+    return result.toArrow().to_pandas()
 
 
 def assert_matches_statement(result: DataFrame, folder: Path | str, name: str, ordered: bool = False) -> None:

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedmart.session import build_session
+from feedmart.sources.warehouse import Warehouse
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +54,19 @@ def settings(spark: SparkSession):
 def many_partitions(settings) -> None:
     """Keep small test data spread over tasks and shuffled, as large data would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder with the hostile rows of `tests.awkward`."""
+    return awkward.write_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_dir: Path) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))
