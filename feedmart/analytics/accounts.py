@@ -49,3 +49,10 @@ def renamed_accounts(raw: RawTables) -> DataFrame:
         F.count("*").alias("group_size"), F.min_by("account_name", newest_first).alias("current_name")
     )
     return salted_join(names, groups, ["group_name"], spread_by=["account_name"]).drop("loaded_at")
+
+
+def under_current_names(content: DataFrame, groups: DataFrame) -> DataFrame:
+    """The content with each account name replaced by the current one of its `renamed_accounts` group."""
+    former = groups.where(F.col("account_name") != F.col("current_name")).select("account_name", "current_name")
+    matched = salted_join(content, former, ["account_name"], spread_by=["content_id"], how="left")
+    return matched.withColumn("account_name", F.coalesce("current_name", "account_name")).drop("current_name")

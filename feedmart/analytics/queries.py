@@ -6,6 +6,7 @@ from feedmart.analytics import accounts, engagement, evidence, formats, publishi
 from feedmart.models import staging
 from feedmart.models.layers import open_models
 from feedmart.period import ANALYSIS_PERIOD, Period
+from feedmart.reports.questions import top_content_per_account
 from feedmart.sources.raw import RawFolder
 from feedmart.sources.warehouse import Warehouse
 
@@ -79,6 +80,13 @@ def renamed_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.renamed_accounts(RawFolder(spark, folder))
 
 
+def top_content_across_renames(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Each account's three most engaging contents, counting those published under its former names."""
+    groups = accounts.renamed_accounts(RawFolder(spark, folder))
+    content = accounts.under_current_names(open_models(spark, folder).content_performance, groups)
+    return top_content_per_account(content, period)
+
+
 def tiktok_watch_by_duration(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Which video lengths hold each account's TikTok viewers."""
     return formats.tiktok_watch_by_duration(open_models(spark, folder).posts, period)

@@ -1,7 +1,8 @@
 -- needs: period_content
 WITH terms AS (
     SELECT content.*, coalesce(total_interactions, if(platform = 'tiktok', engagement_total, NULL)) AS settled,
-        [likes, comments, shares, saves_or_favorites, profile_visits_or_profile_views, new_followers_or_follows] AS parts
+        [likes, comments, shares, saves_or_favorites, profile_visits_or_profile_views, new_followers_or_follows]
+            AS parts
     FROM unified_content AS content SEMI JOIN period_content USING (platform, content_id)
 ), rates AS (
     SELECT terms.platform, account_name, engagement_rate AS standard,

@@ -4,7 +4,8 @@ WITH rates AS (
     FROM period_content
     WHERE account_name IS NOT NULL AND engagement_rate IS NOT NULL AND total_comments > 0
 ), ranks AS (
-    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS x_rank, (rank() OVER by_y + count(*) OVER by_y) / 2 AS y_rank
+    SELECT *, (rank() OVER by_x + count(*) OVER by_x) / 2 AS x_rank,
+        (rank() OVER by_y + count(*) OVER by_y) / 2 AS y_rank
     FROM rates
     WINDOW by_x AS (PARTITION BY platform, account_name ORDER BY x),
         by_y AS (PARTITION BY platform, account_name ORDER BY y)

@@ -97,6 +97,12 @@ def _month(parser: ArgumentParser) -> None:
 def _stream_job(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=commands.STREAM_JOBS)
     parser.add_argument("--every", help="keep running at an interval such as '1 minute' instead of catching up once")
+    parser.add_argument(
+        "--complete-before",
+        type=date.fromisoformat,
+        metavar="DAY",
+        help="declare that all loads before this UTC day have landed, so that alerts need not wait for later rows",
+    )
     parser.add_argument("--content", metavar="FOLDER", help=f"for account_sentiment: {_RAW}")
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 from argparse import Namespace
+from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,8 +141,10 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the files that land in an inbox folder."""
-    job, warehouse = STREAM_JOBS[args.job](spark, args), Warehouse(spark, args.output)
-    job.start(Inbox(spark, args.input), warehouse, args.every).awaitTermination()
+    job, inbox, warehouse = STREAM_JOBS[args.job](spark, args), Inbox(spark, args.input), Warehouse(spark, args.output)
+    if args.complete_before:
+        inbox.advance_clock(datetime.combine(args.complete_before, time.min, timezone.utc))
+    job.start(inbox, warehouse, args.every).awaitTermination()
     if isinstance(job, DeliveryIngest):
         _show("Rejected and incomplete deliveries", unloaded_deliveries(warehouse.snapshot()), args)
 

@@ -18,7 +18,8 @@ def merge_latest(
 ) -> DataFrame:
     """Keep each key's greatest version. Stale and repeated versions change nothing."""
     candidates = keep_latest(versions, table.key, recency)
-    return _merge(transaction, table, candidates, F.struct(*recency) > _previous(recency))
+    keys = versions.select(*table.key).distinct()
+    return _merge(transaction, table, candidates, keys, F.struct(*recency) > _previous(recency))
 
 
 def merge_earliest(
@@ -26,12 +27,13 @@ def merge_earliest(
 ) -> DataFrame:
     """Keep each key's first loaded version. `among` bounds the stored rows that can match, to read less."""
     candidates = first_per_group(versions, table.key, LINEAGE)
-    return _merge(transaction, table, candidates, F.struct(*LINEAGE) < _previous(LINEAGE), among)
+    keys = versions.select(*table.key).distinct()
+    return _merge(transaction, table, candidates, keys, F.struct(*LINEAGE) < _previous(LINEAGE), among)
 
 
-def merge_different(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
-    """Store those of `rows`, one per key, that are new or differ from the stored row."""
-    return _merge(transaction, table, rows, _differs(rows.columns))
+def merge_different(transaction: Transaction, table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Of the rows that were derived anew for some keys, store those that are new or differ."""
+    return _merge(transaction, table, rows, keys, _differs(rows.columns))
 
 
 def signed(changes: DataFrame) -> DataFrame:
@@ -60,12 +62,17 @@ def with_actions(snapshot: Snapshot, table: Table, changes: DataFrame) -> DataFr
 
 
 def _merge(
-    transaction: Transaction, table: Table, rows: DataFrame, replaces: Column, among: Column | None = None
+    transaction: Transaction,
+    table: Table,
+    rows: DataFrame,
+    keys: DataFrame,
+    replaces: Column,
+    among: Column | None = None,
 ) -> DataFrame:
     if table.name not in transaction:
         stored = transaction.replace(table, rows)
         return stored.withColumn("previous", F.lit(None).cast(stored.schema))
-    stored = transaction.lookup(table.name, rows)
+    stored = transaction.lookup(table.name, keys)
     if among is not None:
         stored = stored.where(among)
     previous = stored.select(*table.key, F.struct(*rows.columns).alias("previous"))

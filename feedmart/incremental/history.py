@@ -9,7 +9,7 @@ from feedmart.functions.dates import shifted
 from feedmart.functions.ratios import ratio
 from feedmart.models import staging
 from feedmart.models.staging import CONTENT_KEY
-from feedmart.operators.frames import union_all
+from feedmart.operators.frames import explode_present, union_all
 from feedmart.operators.ranking import keep_latest
 from feedmart.period import Period
 from feedmart.sources.tables import LINEAGE, RawTables
@@ -74,3 +74,21 @@ def early_reach(content: DataFrame, history: DataFrame, period: Period, age: tim
             ratio(F.col("early_reach"), F.col("reach")).alias("early_share"),
         )
     )
+
+
+def metric_regressions(history: DataFrame) -> DataFrame:
+    """Every load at which a content's likes, reach or views fell, although such counts should only grow."""
+    by_version = Window.partitionBy(*CONTENT_KEY).orderBy("version")
+    falls = (
+        F.when(
+            F.col(metric) < F.col(f"earlier.{metric}"),
+            F.struct(
+                F.lit(metric).alias("metric"),
+                F.col(f"earlier.{metric}").alias("previous_value"),
+                F.col(metric).alias("value"),
+            ),
+        )
+        for metric in TRACKED_METRICS
+    )
+    compared = history.withColumn("earlier", F.lag(F.struct(*TRACKED_METRICS)).over(by_version))
+    return explode_present(compared, falls, "platform", "content_id", F.col("valid_from").alias("loaded_at"))

@@ -28,12 +28,12 @@ def merge_content(transaction: Transaction, raw: RawTables) -> DataFrame:
 
     def stage(model: tuple[Table, Callable]) -> DataFrame:
         table, versions = model
-        return merge_latest(transaction, table, versions(raw)).select("content_id")
+        return merge_latest(transaction, table, versions(raw)).select(*CONTENT_KEY)
 
     touched = union_all(map_concurrently(transaction.spark, stage, layers.STAGED_CONTENT))
     media, insights, posts = (transaction.lookup(table.name, touched) for table, _ in layers.STAGED_CONTENT)
     unified = harmonised.unify_content(harmonised.instagram_content_metrics(media, insights), posts)
-    return merge_different(transaction, layers.CONTENT_PERFORMANCE, marts.content_performance(unified))
+    return merge_different(transaction, layers.CONTENT_PERFORMANCE, marts.content_performance(unified), touched)
 
 
 def merge_comments(transaction: Transaction, raw: RawTables) -> DataFrame:
@@ -67,7 +67,7 @@ def merge_marts(transaction: Transaction, raw: RawTables) -> DataFrame:
         transaction.lookup(layers.CONTENT_PERFORMANCE.name, touched),
         transaction.lookup(layers.SENTIMENT_COUNTS.name, touched),
     )
-    return merge_different(transaction, layers.CONTENT_WITH_SENTIMENT, combined)
+    return merge_different(transaction, layers.CONTENT_WITH_SENTIMENT, combined, touched)
 
 
 def compare_counts(before: Snapshot, after: Snapshot) -> DataFrame:

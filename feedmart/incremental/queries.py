@@ -110,3 +110,8 @@ def early_reach(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERI
     """The reach known 72 hours after publication against the latest reach."""
     versions = history.metric_history(RawFolder(spark, folder))
     return history.early_reach(open_models(spark, folder).content_performance, versions, period)
+
+
+def metric_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """The loads at which a content's likes, reach or views fell, as after a stale or truncated export."""
+    return history.metric_regressions(history.metric_history(RawFolder(spark, folder)))

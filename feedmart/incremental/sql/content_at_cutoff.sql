@@ -18,5 +18,6 @@ FROM staged
 WHERE export = 'posts'
 UNION ALL
 SELECT m.platform, content_id, m.account_name, m.published_at, m.content_format, i.likes, m.comments_count, 0, i.reach,
-    i.views, coalesce(i.total_interactions, i.likes + m.comments_count + i.saved + i.profile_visits + i.follows, 0), NULL
+    i.views, coalesce(i.total_interactions, i.likes + m.comments_count + i.saved + i.profile_visits + i.follows, 0),
+    NULL
 FROM (FROM staged WHERE export = 'media') AS m LEFT JOIN (FROM staged WHERE export = 'insights') AS i USING (content_id)

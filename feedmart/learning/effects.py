@@ -114,7 +114,7 @@ def _normal_equations(terms: DataFrame, unknowns: int) -> tuple[np.ndarray, np.n
         terms.select("*", F.inline("vector").alias("row", "row_uses"))
         .select("*", F.inline("vector").alias("column", "column_uses"))
         .groupBy("row", "column")
-        .agg(F.sum(F.col("weight") * F.col("row_uses") * F.col("column_uses")), F.sum(F.col("excess") * F.col("row_uses")))
+        .agg(F.expr("sum(weight * row_uses * column_uses)"), F.expr("sum(excess * row_uses)"))
     )
     matrix, target = np.zeros((unknowns, unknowns)), np.zeros(unknowns)
     for row, column, product, excess in entries.collect():

@@ -33,9 +33,8 @@ def predict_engagement_rate(
     training, holdout = _split(engagement.examples(models.content_performance, models.media, period), holdout_start)
     with Warehouse(spark, output).transaction() as transaction:
         scored = engagement.EngagementModel.train(transaction, training).predict(holdout)
-        predictions = transaction.replace(
-            Table("engagement_predictions"), scored.select("platform", "content_id", "engagement_rate", "predicted_rate")
-        )
+        columns = ("platform", "content_id", "engagement_rate", "predicted_rate")
+        predictions = transaction.replace(Table("engagement_predictions"), scored.select(*columns))
         report_quality(transaction, "engagement_model", engagement.prediction_errors(predictions, training))
     return predictions
 
@@ -66,9 +65,8 @@ def predict_negative_reception(
     training, holdout = _split(backlash.examples(models.publications, models.sentiment_counts, period), holdout_start)
     with Warehouse(spark, output).transaction() as transaction:
         scored = backlash.BacklashModel.train(transaction, training).predict(holdout)
-        predictions = transaction.replace(
-            Table("backlash_predictions"), scored.select("platform", "content_id", "badly_received", "risk")
-        )
+        columns = ("platform", "content_id", "badly_received", "risk")
+        predictions = transaction.replace(Table("backlash_predictions"), scored.select(*columns))
         report_quality(transaction, "backlash_model", area_under_roc(predictions, "risk", "badly_received"))
     return predictions
 

@@ -18,6 +18,7 @@ from feedmart.period import Period
 from feedmart.sources.scratch import materialize
 
 CLOSE_FACTOR = 1.5
+MAX_REACH = 1e15
 
 
 def estimate_reach(content: DataFrame, period: Period, holdout_start: date) -> DataFrame:
@@ -42,7 +43,7 @@ def estimate_reach(content: DataFrame, period: Period, holdout_start: date) -> D
         "content_id",
         F.when(has_reach, "holdout").otherwise("imputed").alias("role"),
         "reach",
-        F.exp(F.greatest(model.score(features), F.lit(0.0))).alias("estimated_reach"),
+        F.least(F.greatest(F.exp(model.score(features)), F.lit(1.0)), F.lit(MAX_REACH)).alias("estimated_reach"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 50_000
 MAX_SALTED_KEYS = 10_000
-FILTER_WORDS = 2**23
+FILTER_WORDS = 2**22
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

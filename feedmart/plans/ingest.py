@@ -19,6 +19,7 @@ from feedmart.sources.tables import SOURCES, Source
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 
 FILE_KEY = ["delivery_id", "table_name"]
+LAST_ROW_ID = "last_row_id"
 
 DELIVERY_FILES = Table("delivery_files", hidden=("header", "header_position", "last_position", "ids_before"))
 
@@ -82,13 +83,14 @@ def validate(records: DataFrame) -> DataFrame:
     return judge_deliveries(summarise_files(parse_records(records))).drop(*DELIVERY_FILES.hidden)
 
 
-def reserve_row_ids(verdicts: DataFrame) -> DataFrame:
-    """Add `ids_before`, the row ids that a table's earlier deliveries use.
+def reserve_row_ids(verdicts: DataFrame, used: int = 0) -> DataFrame:
+    """Add `ids_before`, the row ids that are `used` already or go to a table's earlier deliveries.
 
     A record's id is that plus its position, so ids grow with the delivery and along each file.
     Staging then prefers the later of two records with one key.
     """
-    return with_running(verdicts, ["table_name"], ["delivery_id"], ids_before=sum_before("last_position"))
+    reserved = with_running(verdicts, ["table_name"], ["delivery_id"], ids_before=sum_before("last_position"))
+    return reserved.withColumn("ids_before", F.col("ids_before") + used)
 
 
 def raw_rows(source: Source, parsed: DataFrame, files: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -122,24 +124,35 @@ def raw_rows(source: Source, parsed: DataFrame, files: DataFrame, loaded_at: dat
     )
 
 
+def load_accepted(transaction: Transaction, parsed: DataFrame, files: DataFrame, replace: bool) -> dict[str, int]:
+    """Store the accepted files' records in the raw tables, check the row counts and return them."""
+    loaded_at = datetime.now(timezone.utc)
+    store = transaction.replace if replace else transaction.append
+    accepted_records = [
+        sum_or_zero(F.when(F.col("accepted") & (F.col("table_name") == s.name), F.col("records"))).alias(s.name)
+        for s in SOURCES
+    ]
+    last_row_id = F.max(F.col("ids_before") + F.col("last_position"))
+    totals = files.agg(last_row_id.alias(LAST_ROW_ID), *accepted_records).first()
+    transaction.notes[LAST_ROW_ID] = max(totals[LAST_ROW_ID] or 0, transaction.notes.get(LAST_ROW_ID, 0))
+
+    def load(source: Source) -> tuple[str, int]:
+        stored = store(Table(source.name), raw_rows(source, parsed, files, loaded_at)).count()
+        if stored != totals[source.name]:
+            raise RowCountError(f"{source.name}: the files hold {totals[source.name]} records, {stored} were stored")
+        return source.name, stored
+
+    return dict(map_concurrently(transaction.spark, load, SOURCES))
+
+
 def ingest(transaction: Transaction, records: DataFrame) -> dict[str, int]:
     """Replace the raw tables with the accepted deliveries and return the rows loaded per table.
 
     The table `delivery_files` says why the other deliveries were rejected.
     """
-    loaded_at = datetime.now(timezone.utc)
     parsed = materialize(parse_records(records), partition_by="table_name")
     files = transaction.replace(DELIVERY_FILES, reserve_row_ids(judge_deliveries(summarise_files(parsed))))
-    delivered = dict(files.where("accepted").groupBy("table_name").sum("records").collect())
-
-    def load(source: Source) -> tuple[str, int]:
-        stored = transaction.replace(Table(source.name), raw_rows(source, parsed, files, loaded_at)).count()
-        expected = delivered.get(source.name, 0)
-        if stored != expected:
-            raise RowCountError(f"{source.name}: the files hold {expected} records, {stored} were stored")
-        return source.name, stored
-
-    return dict(map_concurrently(transaction.spark, load, SOURCES))
+    return load_accepted(transaction, parsed, files, replace=True)
 
 
 def reconcile_row_counts(snapshot: Snapshot, verdicts: DataFrame) -> DataFrame:

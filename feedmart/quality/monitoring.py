@@ -1,16 +1,11 @@
-"""How complete, punctual and consistent the exports are."""
+"""How complete, tidy and consistent the exports are."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.dates import MICROS_PER_HOUR, micros_between, utc_month
-from feedmart.functions.parsing import is_blank
 from feedmart.models import harmonised, marts
-from feedmart.operators.distribution import distribution, percentile
 from feedmart.operators.frames import explode_present, literal_rows, union_all
-from feedmart.operators.ranking import first_per_group
-from feedmart.sources.scratch import materialize
-from feedmart.sources.tables import DATED_SOURCES, LINEAGE, PUNCTUAL_HOURS, SOURCES, RawTables, Source
+from feedmart.sources.tables import SOURCES, RawTables, Source
 
 
 def column_profile(spark: SparkSession, raw: RawTables) -> DataFrame:
@@ -50,35 +45,6 @@ def column_profile(spark: SparkSession, raw: RawTables) -> DataFrame:
     return names.join(profile, "number", "left").drop("number").fillna(0, [*counted, "distinct_values"])
 
 
-def load_lateness(raw: RawTables) -> DataFrame:
-    """Per table and month of loading, how long keys took from their own time to their first load."""
-    group = ["table_name", "load_month"]
-    lag = F.col("lag")
-    lags = materialize(
-        union_all(_first_arrivals(source, raw[source.name]) for source in DATED_SOURCES)
-        .groupBy(*group, "lag")
-        .agg(F.count("*").alias("keys"))
-    )
-    counted = {
-        "arrivals": F.lit(True),
-        "undated": lag.isNull(),
-        "future_dated": lag < 0,
-        "late": lag > PUNCTUAL_HOURS * MICROS_PER_HOUR,
-    }
-    counts = lags.groupBy(*group).agg(
-        *(F.sum(F.when(applies, F.col("keys")).otherwise(0)).alias(name) for name, applies in counted.items())
-    )
-    quantiles = (
-        distribution(lags.where(lag >= 0), group, "lag", weight="keys")
-        .groupBy(*group)
-        .agg(
-            (percentile("lag", 50) / MICROS_PER_HOUR).alias("median_lag_hours"),
-            (percentile("lag", 99) / MICROS_PER_HOUR).alias("p99_lag_hours"),
-        )
-    )
-    return counts.join(quantiles, group, "left")
-
-
 def metric_disagreements(instagram_metrics: DataFrame, posts: DataFrame, counts: DataFrame) -> DataFrame:
     """Contents whose declared like or comment count differs from what another export shows."""
     instagram = instagram_metrics.select(
@@ -110,14 +76,3 @@ def metric_disagreements(instagram_metrics: DataFrame, posts: DataFrame, counts:
 
 def _first_number(columns: list[tuple[str, str]], source: Source) -> int:
     return [table for table, _ in columns].index(source.name)
-
-
-def _first_arrivals(source: Source, rows: DataFrame) -> DataFrame:
-    keyed = rows.where(~is_blank(F.col(source.key))).select(
-        source.typed(source.key).alias("key"), source.typed(source.time_column).alias("happened_at"), *LINEAGE
-    )
-    return first_per_group(keyed, ["key"], LINEAGE).select(
-        F.lit(source.name).alias("table_name"),
-        utc_month("loaded_at").alias("load_month"),
-        micros_between("happened_at", "loaded_at").alias("lag"),
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.models import staging
 from feedmart.models.layers import open_models
 from feedmart.period import ANALYSIS_PERIOD, Period
-from feedmart.quality import audit, classifier, monitoring, violations
+from feedmart.quality import arrivals, audit, classifier, monitoring, violations
 from feedmart.quality.data_tests import run_tests
 from feedmart.quality.unreadable import quarantine_unreadable
 from feedmart.sources.raw import RawFolder
@@ -106,7 +106,17 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late content and comments first arrive, which says how far back incremental runs must look."""
-    return monitoring.load_lateness(RawFolder(spark, folder))
+    return arrivals.load_lateness(RawFolder(spark, folder))
+
+
+def load_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table's daily row count against its usual one, showing loads that are missing, short or bloated."""
+    return arrivals.load_volumes(RawFolder(spark, folder))
+
+
+def parent_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how long insights and comments wait for their content to be loaded."""
+    return arrivals.parent_waits(RawFolder(spark, folder))
 
 
 def metric_disagreements(spark: SparkSession, folder: str) -> DataFrame:

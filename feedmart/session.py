@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 timestamps have no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job has more stages than the default cache holds, and a stream's own class loader would
+    # compile them all again after every start.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -191,7 +191,7 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root or scratch_folder(spark, "warehouse"))
         self._commits = self.root / "_commits"
-        self._version = 0
+        self._version, self._manifest = 0, json.dumps({"tables": {}, "notes": {}})
 
     def snapshot(self) -> Snapshot:
         """The newest commit. It stays as it is while later commits are made."""
@@ -205,10 +205,12 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything that the block writes if it ends without an exception."""
         manifest = self._newest_manifest()
-        commit = _manifest_name(self._version + 1)
+        version = self._version + 1
         yield Transaction(self.root, manifest)
-        if not self._commits.publish_text(commit, json.dumps(manifest)):
+        text = json.dumps(manifest)
+        if not self._commits.publish_text(_manifest_name(version), text):
             raise ConcurrentWriteError(f"another job committed to {self.root.path} first")
+        self._version, self._manifest = version, text
 
     def unreferenced_folders(self) -> list[str]:
         """Folders that the newest commit does not use: superseded, abandoned or still being written."""
@@ -222,14 +224,16 @@ class Warehouse:
         ]
 
     def _newest_manifest(self) -> dict:
-        if not self._version:
+        """Commits never change, so only those after the last one seen are looked for."""
+        version = self._version
+        if not version:
             names = [name for name in self._commits.names() if name.endswith(".json")]
-            self._version = int(names[-1].removesuffix(".json")) if names else 0
-        while (self._commits / _manifest_name(self._version + 1)).exists():
-            self._version += 1
-        if not self._version:
-            return {"tables": {}, "notes": {}}
-        return json.loads((self._commits / _manifest_name(self._version)).read_text())
+            version = int(names[-1].removesuffix(".json")) if names else 0
+        while (self._commits / _manifest_name(version + 1)).exists():
+            version += 1
+        if version != self._version:
+            self._version, self._manifest = version, (self._commits / _manifest_name(version)).read_text()
+        return json.loads(self._manifest)
 
 
 def _manifest_name(version: int) -> str:

@@ -1,15 +1,12 @@
 """Load exported files as they land, appending each complete and valid delivery exactly once."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.concurrency import map_concurrently
 from feedmart.operators.frames import union_all
 from feedmart.plans import ingest
 from feedmart.sources.deliveries import EXPORTS_SCHEMA, EXPORTS_TABLE, records_of_exports
-from feedmart.sources.tables import SOURCES, Source
+from feedmart.sources.tables import SOURCES
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 from feedmart.streaming.inbox import Inbox
 from feedmart.streaming.job import StreamJob
@@ -27,17 +24,9 @@ class DeliveryIngest(StreamJob):
         return inbox.stream(EXPORTS_TABLE, EXPORTS_SCHEMA)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        loaded_at = datetime.now(timezone.utc)
         waiting = transaction.replace(WAITING_RECORDS, _undecided_records(transaction, batch))
-        states = transaction.upsert(DELIVERY_STATES, _judge(waiting, transaction.notes.get("last_row_id", 0)))
-        last_row_id = states.agg(F.max(F.col("ids_before") + F.col("last_position"))).first()[0]
-        if last_row_id is not None:
-            transaction.notes["last_row_id"] = last_row_id
-
-        def load(source: Source) -> None:
-            transaction.append(Table(source.name), ingest.raw_rows(source, waiting, states, loaded_at))
-
-        map_concurrently(transaction.spark, load, SOURCES)
+        states = ingest.reserve_row_ids(_judge(waiting), used=transaction.notes.get(ingest.LAST_ROW_ID, 0))
+        ingest.load_accepted(transaction, waiting, transaction.upsert(DELIVERY_STATES, states), replace=False)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         keys = union_all(
@@ -71,8 +60,7 @@ def _undecided_records(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     )
 
 
-def _judge(records: DataFrame, last_row_id: int) -> DataFrame:
+def _judge(records: DataFrame) -> DataFrame:
     incomplete = F.bool_or(F.col("status") == "missing_file").over(Window.partitionBy("delivery_id"))
     state = F.when(F.col("accepted"), "loaded").when(incomplete, "incomplete").otherwise("rejected")
-    verdicts = ingest.judge_deliveries(ingest.summarise_files(records)).withColumn("state", state)
-    return ingest.reserve_row_ids(verdicts).withColumn("ids_before", F.col("ids_before") + last_row_id)
+    return ingest.judge_deliveries(ingest.summarise_files(records)).withColumn("state", state)

@@ -111,7 +111,7 @@ class _Maker:
     def _time_text(self, kind: Kind, instant: datetime) -> str:
         if kind is Kind.EPOCH:
             return f"{int(instant.replace(microsecond=0).timestamp())}.{instant.microsecond:06d}"
-        forms = [(0, " ", " UTC"), (0, " ", " UTC"), (0, "T", "Z"), (0, " ", ""), (-3, " ", "-03"), (5.5, "T", "+05:30")]
+        forms = [(0, " ", " UTC")] * 2 + [(0, "T", "Z"), (0, " ", ""), (-3, " ", "-03"), (5.5, "T", "+05:30")]
         hours, separator, zone = self.random.choice(forms)
         return (instant + timedelta(hours=hours)).replace(tzinfo=None).isoformat(separator) + zone
 

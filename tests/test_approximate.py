@@ -56,7 +56,8 @@ def test_exactly_the_hot_posts_are_found(spark, folder):
     for platform in ("instagram", "tiktok"):
         posts = pd.read_parquet(f"{folder}/{platform}_comments.parquet").post_id.dropna().str.strip(" ")
         counts = posts[posts != ""].value_counts()
-        expected |= {(platform, post, rows, counts.sum()) for post, rows in counts.items() if 500 * rows >= counts.sum()}
+        total = counts.sum()
+        expected |= {(platform, post, rows, total) for post, rows in counts.items() if 500 * rows >= total}
     assert set(map(tuple, queries.approx_hot_posts(spark, folder).collect())) == expected
 
 

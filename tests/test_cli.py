@@ -22,7 +22,8 @@ def feedmart(spark, monkeypatch, capsys):
 def test_the_whole_job_reports_on_its_period_and_explains_rejections(feedmart, warehouse, tmp_path):
     deliveries = {1: sound_delivery("a"), "delivery-2": sound_delivery("b", tiktok_posts="item_id\n1\n")}
     folder, output = write_deliveries(tmp_path / "in", deliveries), warehouse.root.path
-    status, printed = feedmart("run", "--input", folder, "--output", output, "--start", "2025-06-01", "--end", "2025-06-02")
+    one_day = ("--start", "2025-06-01", "--end", "2025-06-02")
+    status, printed = feedmart("run", "--input", folder, "--output", output, *one_day)
     assert status == 0 and "business_username, create_time" in printed
     assert rows_of(warehouse.read("top_content"), "content_id") == [("ia",)]
 

@@ -56,9 +56,8 @@ def test_a_moved_comment_is_taken_back_once(spark, warehouse):
 def test_a_backfill_chooses_versions_before_months(spark, warehouse):
     june, july = "1748779200", "1751371200"
     stored = [post("stays", 1, 9), post("leaves", 1, 9), post("stale", 1, 9, create_time=july)]
-    later = [
-        post(key, 2, 9, "2025-09-01", create_time=time) for key, time in (("stays", june), ("leaves", july), ("stale", july))
-    ]
+    corrected = {"stays": june, "leaves": july, "stale": july}
+    later = [post(key, 2, 9, "2025-09-01", create_time=time) for key, time in corrected.items()]
     with warehouse.transaction() as transaction:
         build_content_mart(transaction, raw_tables(spark, tiktok_posts=stored))
     for _ in range(2):

@@ -40,13 +40,16 @@ def changed_copy(folder: str, target, change) -> str:
     return str(target)
 
 
-@pytest.mark.parametrize(("data", "core_formats"), [("sample_folder", 256), ("awkward_folder", 256), ("awkward_folder", 2)])
+@pytest.mark.parametrize(
+    ("data", "core_formats"), [("sample_folder", 256), ("awkward_folder", 256), ("awkward_folder", 2)]
+)
 def test_effects_equal_the_direct_ridge_solution(spark, request, data, core_formats):
     folder = request.getfixturevalue(data)
     rows = rated_of(folder).dropna(subset="content_format")
-    factors = pd.DataFrame({"account": rows.account_name, "weekday": rows.weekday.astype(str), "format": rows.content_format})
-    design = pd.get_dummies(factors, prefix_sep=":").astype(float)
-    solution = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ (rows.log_rate - rows.log_rate.mean()))
+    factors = {"account": rows.account_name, "weekday": rows.weekday.astype(str), "format": rows.content_format}
+    design = pd.get_dummies(pd.DataFrame(factors), prefix_sep=":").astype(float)
+    centred = rows.log_rate - rows.log_rate.mean()
+    solution = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ centred)
 
     fitted = effects.adjusted_effects(open_models(spark, folder).content_performance, ANALYSIS_PERIOD, core_formats)
     fitted = {f"{row.factor}:{row.level}": row for row in fitted.collect()}
@@ -91,7 +94,8 @@ def test_risk_ranks_badly_received_content_without_seeing_its_comments(spark, sa
     rows = content_of(sample_folder).dropna(subset="account_name").query("total_comments >= 5 and held_out")
     predicted = frame_of(queries.predict_negative_reception(spark, sample_folder, warehouse.root.path))
     assert keys_of(predicted) == keys_of(rows)
-    assert keys_of(predicted[predicted.badly_received]) == keys_of(rows.query("10 * negative_comments >= 3 * total_comments"))
+    badly_received = rows.query("10 * negative_comments >= 3 * total_comments")
+    assert keys_of(predicted[predicted.badly_received]) == keys_of(badly_received)
     bad, good = (predicted.risk[predicted.badly_received == outcome].to_numpy() for outcome in (True, False))
     auc = (np.sign(bad[:, None] - good).mean() + 1) / 2
     assert auc >= 0.65

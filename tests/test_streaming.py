@@ -88,7 +88,8 @@ def test_comments_may_come_before_their_content_and_only_its_first_row_counts(fe
 def test_an_event_exactly_72_hours_late_unites_two_runs(feed, inbox):
     job, deadline = CommentBursts(), "2025-06-04 13:00:00"
     newest = [comment("newest", "other", at=deadline, loaded=deadline)]
-    assert feed(job, tiktok_comments=comments_at([0, 30, 90, 120, 150.001]) + newest, instagram_comments=newest).isEmpty()
+    runs = comments_at([0, 30, 90, 120, 150.001])
+    assert feed(job, tiktok_comments=runs + newest, instagram_comments=newest).isEmpty()
     feed(job, tiktok_comments=comments_at([60], deadline))
     inbox.advance_clock(END_OF_HISTORY)
     assert rows_of(feed(job)) == [("tiktok", "p", utc("2025-06-01 12:00"), utc("2025-06-01 14:00"), 5, 5)]

@@ -76,7 +76,8 @@ def test_upserts_survive_compaction(warehouse, scores, monkeypatch, patch_share,
 
 def test_replacing_a_month_leaves_the_files_of_the_others(spark, warehouse):
     table = Table("posts", ["id"], by_month_of="at")
-    rows = literal_rows(spark, [(1, utc("2025-11-30 23:59")), (2, utc("2025-12-01")), (3, None)], "id int, at timestamp")
+    posts = [(1, utc("2025-11-30 23:59")), (2, utc("2025-12-01")), (3, None)]
+    rows = literal_rows(spark, posts, "id int, at timestamp")
     with warehouse.transaction() as transaction:
         transaction.replace(table, rows)
     before = set(transaction.folders("posts"))
