@@ -142,8 +142,7 @@ def approx_commented_content(
 ) -> DataFrame:
     """Store daily sketches and estimate from them the active contents and comments per day, month and period."""
     versions = staging.comment_versions(RawFolder(spark, folder))
-    with Warehouse(spark, output).transaction() as transaction:
-        daily = transaction.replace(sketches.DAILY_ACTIVITY, sketches.daily_activity(versions, period))
+    daily = Warehouse(spark, output).replace(sketches.DAILY_ACTIVITY, sketches.daily_activity(versions, period))
     return sketches.activity_by_span(daily, period)
 
 

@@ -72,9 +72,7 @@ def _merge(
     if table.name not in transaction:
         stored = transaction.replace(table, rows)
         return stored.withColumn("previous", F.lit(None).cast(stored.schema))
-    stored = transaction.lookup(table.name, keys)
-    if among is not None:
-        stored = stored.where(among)
+    stored = transaction.lookup(table.name, keys, among)
     previous = stored.select(*table.key, F.struct(*rows.columns).alias("previous"))
     changes = rows.join(previous, table.key, "left").where(F.isnull("previous") | replaces)
     return transaction.upsert(table, changes.select(*rows.columns, "previous"))

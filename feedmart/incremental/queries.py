@@ -102,8 +102,7 @@ def backfill_publish_month(
 
 def metric_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every version of each content's likes, reach and views with its validity interval."""
-    with Warehouse(spark, output).transaction() as transaction:
-        return transaction.replace(history.METRIC_HISTORY, history.metric_history(RawFolder(spark, folder)))
+    return Warehouse(spark, output).replace(history.METRIC_HISTORY, history.metric_history(RawFolder(spark, folder)))
 
 
 def early_reach(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:

@@ -1,11 +1,15 @@
-"""The models of a data folder."""
+"""The models of a data folder.
+
+A mart is stored in the warehouse `output`, by default a new one in the shared scratch folder, and read back.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.models import staging
-from feedmart.models.layers import open_models
+from feedmart.models import layers, staging
+from feedmart.models.layers import Models, open_models
 from feedmart.sources.raw import RawFolder
 from feedmart.sources.tables import INSTAGRAM_COMMENTS, LINEAGE, TIKTOK_COMMENTS
+from feedmart.sources.warehouse import Warehouse
 
 
 def stage_instagram_media(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +52,21 @@ def unified_content(spark: SparkSession, folder: str) -> DataFrame:
 def sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The comments of every commented content by sentiment, unknown content included."""
     return open_models(spark, folder).sentiment_counts
+
+
+def content_performance(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Replace the content mart: every post, reel, story and video with comparable engagement."""
+    rows = Models(RawFolder(spark, folder)).content_performance
+    return Warehouse(spark, output).replace(layers.CONTENT_PERFORMANCE, rows)
+
+
+def comment_sentiment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Replace the comment mart: the latest version of every comment, with a normalised label."""
+    rows = staging.newest_comments(staging.comment_versions(RawFolder(spark, folder)))
+    return Warehouse(spark, output).replace(layers.COMMENT_SENTIMENT, rows)
+
+
+def content_with_sentiment(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Replace the combined mart: every content with its rate and its comments by sentiment."""
+    rows = Models(RawFolder(spark, folder)).content_with_sentiment
+    return Warehouse(spark, output).replace(layers.CONTENT_WITH_SENTIMENT, rows)

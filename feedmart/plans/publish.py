@@ -43,7 +43,7 @@ def screen_content(content: DataFrame, negative_metrics: DataFrame) -> DataFrame
     return content.join(negative, CONTENT_KEY, "left").select(*content.columns, outcome.alias("outcome"))
 
 
-def screen_comments(comments: DataFrame, published_content: DataFrame) -> DataFrame:
+def screen_comments(comments: DataFrame, published_content: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Give each comment the first `outcome` that applies to it."""
     parents = published_content.select(*CONTENT_KEY, F.lit(True).alias("has_parent"))
     outcome = (
@@ -54,7 +54,7 @@ def screen_comments(comments: DataFrame, published_content: DataFrame) -> DataFr
         .when(F.isnull("has_parent"), "no_parent")
         .otherwise(PUBLISHED)
     )
-    matched = salted_join(comments, parents, CONTENT_KEY, spread_by=["comment_id"], how="left")
+    matched = salted_join(comments, parents, CONTENT_KEY, spread_by=["comment_id"], how="left", census=census)
     return matched.select(*comments.columns, outcome.alias("outcome"))
 
 
@@ -65,15 +65,15 @@ def publish_clean_marts(transaction: Transaction, models: Models) -> None:
     """
     if layers.STAGED_MEDIA.name in transaction:
         raise ConfigurationError("publish to a warehouse of its own: merges into built marts need every row")
-    spark = transaction.spark
-    screened = screen_content(models.content_performance, violations.negative_metrics(models.media, models.posts))
-    screened, comments = map_concurrently(spark, materialize, [screened, models.comment_sentiment])
+    negative_metrics = violations.negative_metrics(models.media, models.posts)
+    screened = screen_content(models.content_performance, negative_metrics)
     content = _separate(transaction, layers.CONTENT_PERFORMANCE, screened)
-    _separate(transaction, layers.COMMENT_SENTIMENT, materialize(screen_comments(comments, content)))
+    screened = screen_comments(models.comment_sentiment, content, models.comment_census)
+    _separate(transaction, layers.COMMENT_SENTIMENT, screened)
     combined = marts.content_with_sentiment(content, build_sentiment_counts(transaction))
     transaction.replace(layers.CONTENT_WITH_SENTIMENT, combined)
 
-    failed = run_tests(spark, StoredModels(transaction), ["marts"]).where(F.col("failures") > 0).collect()
+    failed = run_tests(transaction.spark, StoredModels(transaction), ["marts"]).where(F.col("failures") > 0).collect()
     if failed:
         names = ", ".join(f"{row.test} of {row.model}.{row.column_name}" for row in failed)
         raise DataTestError(f"the screened marts fail {names}")
@@ -96,7 +96,7 @@ def outcome_counts(snapshot: Snapshot) -> DataFrame:
 
 
 def _separate(transaction: Transaction, mart: Table, screened: DataFrame) -> DataFrame:
-    sound = F.col("outcome") == PUBLISHED
+    screened, sound = materialize(screened), F.col("outcome") == PUBLISHED
     parts = [(mart, screened.where(sound).drop("outcome")), (quarantine_table(mart), screened.where(~sound))]
     published, _ = map_concurrently(transaction.spark, lambda part: transaction.replace(*part), parts)
     return published

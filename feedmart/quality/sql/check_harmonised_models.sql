@@ -1,2 +1,2 @@
--- needs: quality_gate
-SELECT model, test, column_name, failures FROM quality_gate WHERE layer = 'intermediate'
+-- needs: data_test_failures
+SELECT model, test, column_name, failures FROM data_test_failures WHERE layer = 'intermediate'

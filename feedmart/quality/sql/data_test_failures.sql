@@ -58,4 +58,4 @@ WITH models(layer, model, required, unique_column, platforms) AS (
     UNION ALL SELECT 'staging', 'all', 'confidence_out_of_range', 'all', count(*) FROM confidence_out_of_range
     UNION ALL SELECT 'staging', 'all', 'negative_metrics', 'all', count(*) FROM negative_metrics
 )
-SELECT *, failures = 0 AS passed, max(failures) OVER () = 0 AS reports_allowed FROM results
+SELECT * FROM results

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.csv_text import leaves_quote_open
+from feedmart.sources.scratch import materialize
 
 _BLOCK = ["file", "block"]
 _CASES = ("plain", "quoted")
@@ -28,20 +29,14 @@ def records_of_text(text: DataFrame, files: DataFrame) -> DataFrame:
     `files` has each file's `plain_path` in `path`. Its other columns name the file in the result.
     """
     labels = [column for column in files.columns if column != "path"]
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_order"),
-        F.col("value").alias("line"),
-    ).withColumns({f"ends_if_{case}": leaves_quote_open(F.col("line"), case == "quoted") for case in _CASES})
-    lines = _follow_quotes(lines, _BLOCK, "line_order")
+    # Two scans need not cut a file into the same blocks, so the lines are stored before they are used twice.
+    lines = materialize(_number_lines(text))
     blocks = _place_blocks(lines).join(files, F.regexp_replace("file", _SCHEME_SLASHES, ":/") == F.col("path"))
-
-    so_far = Window.partitionBy(*_BLOCK).orderBy("line_order").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = (
-        lines.join(blocks, _BLOCK)
-        .withColumn("continues", _given("block_quoted", "starts_if"))
-        .withColumn("position", F.col("records_before") + F.count_if(~F.col("continues")).over(so_far))
+    numbered = lines.join(materialize(blocks), _BLOCK).withColumns(
+        {
+            "continues": _given("block_quoted", "starts_if"),
+            "position": F.col("records_before") + _given("block_quoted", "records_if"),
+        }
     )
     is_piece = F.col("continues") | F.col("ends_if_plain")
     whole = numbered.where(~is_piece).select(*labels, "position", F.col("line").alias("record"))
@@ -57,6 +52,21 @@ def records_of_text(text: DataFrame, files: DataFrame) -> DataFrame:
     return records.where(F.col("record") != "")
 
 
+def _number_lines(text: DataFrame) -> DataFrame:
+    """For both starts of its block: whether a line starts quoted, and the block's records up to it."""
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_order"),
+        F.col("value").alias("line"),
+        *(leaves_quote_open(F.col("value"), case == "quoted").alias(f"ends_if_{case}") for case in _CASES),
+    )
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line_order").rowsBetween(Window.unboundedPreceding, 0)
+    return _follow_quotes(lines, _BLOCK, "line_order").withColumns(
+        {f"records_if_{case}": F.count_if(~F.col(f"starts_if_{case}")).over(so_far) for case in _CASES}
+    )
+
+
 def _follow_quotes(parts: DataFrame, sequence: list[str], order: str) -> DataFrame:
     """Say of consecutive parts of text whether each starts inside quotes, for both starts of the sequence.
 
@@ -78,7 +88,7 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
     """Per block: whether it starts quoted, the records before it and the file's unclosed record, if any."""
     summaries = lines.groupBy(*_BLOCK).agg(
         *(F.max_by(_given(f"starts_if_{case}", "ends_if"), "line_order").alias(f"ends_if_{case}") for case in _CASES),
-        *(F.count_if(~F.col(f"starts_if_{case}")).alias(f"records_if_{case}") for case in _CASES),
+        *(F.max(f"records_if_{case}").alias(f"records_if_{case}") for case in _CASES),
     )
     # A file itself starts outside quotes.
     blocks = _follow_quotes(summaries, ["file"], "block").withColumnRenamed("starts_if_plain", "block_quoted")

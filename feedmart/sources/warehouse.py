@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,23 +67,23 @@ class Snapshot:
         """The folders that hold a table, relative to the warehouse."""
         return list(self._sizes(name))
 
-    def read(self, name: str, with_hidden: bool = False) -> DataFrame:
-        """A table's current rows."""
+    def read(self, name: str, with_hidden: bool = False, among: Column | None = None) -> DataFrame:
+        """A table's current rows. `among` is a condition on its key that every scan applies."""
         table = self._table(name)
-        rows, *patches = self._layers(name)
+        rows, *patches = self._layers(name, among)
         if patches:
             patched = union_all(patches)
             untouched = join_null_safe(rows, patched.select(*table.key), table.key, "left_anti")
             rows = untouched.unionByName(keep_latest(patched, table.key, ["_layer"]))
         return rows.drop("_layer", *(() if with_hidden else table.hidden))
 
-    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+    def lookup(self, name: str, keys: DataFrame, among: Column | None = None) -> DataFrame:
         """The current rows, hidden columns included, for `keys`, which should hardly repeat.
 
         A large table is thinned out as it is scanned, so that the shuffle follows the number of keys.
         """
         key = self._table(name).key
-        layers = self._layers(name)
+        layers = self._layers(name, among)
         rows = union_all(layers)
         if sum(self._sizes(name).values()) > PREFILTER_BYTES:
             rows = possible_matches(rows, keys, key)
@@ -106,12 +106,13 @@ class Snapshot:
     def _table(self, name: str) -> Table:
         return Table(**self._entry(name)["table"])
 
-    def _layers(self, name: str) -> list[DataFrame]:
+    def _layers(self, name: str, among: Column | None = None) -> list[DataFrame]:
         """The table's bulk, then its patches from old to new, numbered in the column `_layer`."""
         entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
         groups = [entry["bulk"], *([patch] for patch in entry["patches"])]
-        return [self._scan(group, schema).withColumn("_layer", F.lit(n)) for n, group in enumerate(groups)]
+        layers = [self._scan(group, schema).withColumn("_layer", F.lit(n)) for n, group in enumerate(groups)]
+        return layers if among is None else [layer.where(among) for layer in layers]
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*((self._root / folder).path for folder in folders))
@@ -201,6 +202,12 @@ class Warehouse:
         """A table as of the newest commit."""
         return self.snapshot().read(name)
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Commit one table on its own and return it as stored."""
+        with self.transaction() as transaction:
+            transaction.replace(table, rows)
+        return transaction.read(table.name)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit everything that the block writes if it ends without an exception."""

@@ -11,7 +11,7 @@ from feedmart.models.layers import CONTENT_PERFORMANCE
 from feedmart.models.marts import COMMENT_COUNTS
 from feedmart.models.selections import rated_content
 from feedmart.models.staging import CONTENT_KEY
-from feedmart.operators.joins import join_null_safe, salted_join
+from feedmart.operators.joins import join_null_safe, possible_matches
 from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.reports.questions import displayed_rate, rank_within_accounts
 from feedmart.sources.tables import COMMENT_SOURCES, CONTENT_SOURCES, RawTables
@@ -41,6 +41,7 @@ class LiveLeaderboard(RawStreamJob):
     """Keeps each account's top three contents current while metrics are revised up and down.
 
     A leader can fall, so the whole mart is kept behind the list and touched accounts are ranked anew.
+    That scans the mart but shuffles only each task's best three contents of those accounts.
     """
 
     period: Period = ANALYSIS_PERIOD
@@ -52,7 +53,7 @@ class LiveLeaderboard(RawStreamJob):
         changed = rated_content(signed(merge_content(transaction, raw)), self.period)
         accounts = changed.select("account_name").distinct()
         content = rated_content(transaction.read(CONTENT_PERFORMANCE.name), self.period)
-        contenders = salted_join(content, accounts, ["account_name"], spread_by=["content_id"])
+        contenders = possible_matches(content, accounts, ["account_name"])
         leader = F.struct("position", "platform", "content_id", displayed_rate().alias("engagement_rate"))
         lists = rank_within_accounts(contenders).groupBy("account_name").agg(F.collect_list(leader).alias("leaders"))
         transaction.upsert(LEADERBOARD, join_null_safe(accounts, lists, ["account_name"], "left"))

@@ -66,7 +66,7 @@ class EarlyComments(RawStreamJob):
         horizon = shifted(since, -FIRST_HOURS)
         touched = union_all(signed(side).select(*CONTENT_KEY) for side in changes).distinct()
         content = transaction.lookup(ANNOUNCED_CONTENT.name, touched).where(F.col("published_at") >= horizon)
-        recent = transaction.read(events.EVENTS.name).where(F.col("comment_timestamp") >= horizon)
+        recent = transaction.read(events.EVENTS.name, among=F.col("comment_timestamp") >= horizon)
         transaction.upsert(EARLY_COMMENTS, _first_hours(content.drop(*LINEAGE), recent))
 
     def result(self, snapshot: Snapshot) -> DataFrame:

@@ -101,7 +101,8 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
 @pytest.mark.parametrize("chunk_rows", [2000, 60])
 def test_bootstrap_bounds_match_plain_resampling_and_repeat(skewed, chunk_rows):
     def bounds(rows):
-        return rows_of(bootstrap_mean(rows.dropna(subset="value"), ["team"], "value", ["id"], 30, chunk_rows=chunk_rows))
+        known = rows.dropna(subset="value")
+        return rows_of(bootstrap_mean(known, ["team"], "value", ["id"], 30, chunk_rows=chunk_rows))
 
     result = bounds(skewed)
     for team, size, mean, low, high in result:
