@@ -48,7 +48,7 @@ def build_parser() -> ArgumentParser:
         for add_options in options:
             add_options(subparser)
 
-    command("run", commands.run_elt, _period, _strict, _resume, input=_DELIVERIES, output=_WAREHOUSE)
+    command("run", commands.run_elt, _period, _strict, _run_modes, input=_DELIVERIES, output=_WAREHOUSE)
     command("validate", commands.validate_deliveries, input=_DELIVERIES)
     command("ingest", commands.ingest_deliveries, input=_DELIVERIES, output=_WAREHOUSE)
     command("reconcile", commands.reconcile_counts, input=_DELIVERIES, warehouse=_WAREHOUSE)
@@ -82,7 +82,8 @@ def _strict(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="stop at an unreadable count, number or time")
 
 
-def _resume(parser: ArgumentParser) -> None:
+def _run_modes(parser: ArgumentParser) -> None:
+    parser.add_argument("--audit", action="store_true", help="audit the raw tables first and stop on any error")
     parser.add_argument("--resume", action="store_true", help="skip the tasks that the last run finished")
 
 

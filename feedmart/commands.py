@@ -43,12 +43,12 @@ STREAM_JOBS = {
 def run_elt(spark: SparkSession, args: Namespace) -> bool:
     """Run the whole batch job: ingest, build, test and the five reports."""
     warehouse = Warehouse(spark, args.output)
-    succeeded = elt.EltJob(args.input, warehouse, _period(args), args.strict).run(args.resume)
+    succeeded = elt.EltJob(args.input, warehouse, _period(args), args.strict, args.audit).run(args.resume)
     snapshot = warehouse.snapshot()
     _show("Rejected files", _faulty(snapshot.read(ingest.DELIVERY_FILES.name)), args)
     _show("Tasks", elt.task_states(snapshot), args)
     if not succeeded:
-        _show("Failed tests", gate.failed_tests(snapshot), args)
+        _show("Failed checks", elt.failed_checks(snapshot), args)
     return succeeded
 
 

@@ -18,6 +18,7 @@ def backfill_month(transaction: Transaction, raw: RawTables, month: date) -> Non
     """Replace the stored rows of the month that `month` lies in.
 
     Each content's version is chosen before its month is looked at: a newer export may have moved it.
+    Its stale row in another month then stays until that month is backfilled too.
     """
     period = Period.month_of(month)
     rows = Models(raw).content_performance.where(period.contains("published_at"))

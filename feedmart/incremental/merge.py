@@ -28,11 +28,14 @@ def merge_content(transaction: Transaction, raw: RawTables) -> DataFrame:
 
     def stage(model: tuple[Table, Callable]) -> DataFrame:
         table, versions = model
-        return merge_latest(transaction, table, versions(raw)).select(*CONTENT_KEY)
-
-    touched = union_all(map_concurrently(transaction.spark, stage, layers.STAGED_CONTENT))
-    media, insights, posts = (transaction.lookup(table.name, touched) for table, _ in layers.STAGED_CONTENT)
-    unified = harmonised.unify_content(harmonised.instagram_content_metrics(media, insights), posts)
+        return merge_latest(transaction, table, versions(raw))
+
+    new_media, new_insights, new_posts = map_concurrently(transaction.spark, stage, layers.STAGED_CONTENT)
+    on_instagram = _keys_of(new_media, new_insights)
+    media = transaction.lookup(layers.STAGED_MEDIA.name, on_instagram)
+    insights = transaction.lookup(layers.STAGED_INSIGHTS.name, on_instagram)
+    unified = harmonised.unify_content(harmonised.instagram_content_metrics(media, insights), new_posts)
+    touched = _keys_of(on_instagram, new_posts)
     return merge_different(transaction, layers.CONTENT_PERFORMANCE, marts.content_performance(unified), touched)
 
 
@@ -62,7 +65,7 @@ def merge_marts(transaction: Transaction, raw: RawTables) -> DataFrame:
     sides = map_concurrently(
         transaction.spark, lambda merge: merge(transaction, raw), [merge_content, merge_sentiment_counts]
     )
-    touched = union_all(side.select(*CONTENT_KEY) for side in sides)
+    touched = _keys_of(*sides)
     combined = marts.content_with_sentiment(
         transaction.lookup(layers.CONTENT_PERFORMANCE.name, touched),
         transaction.lookup(layers.SENTIMENT_COUNTS.name, touched),
@@ -83,3 +86,7 @@ def compare_counts(before: Snapshot, after: Snapshot) -> DataFrame:
         .select("platform", "content_id", "total_before", "negative_before", *marts.COMMENT_COUNTS)
         .fillna(0)
     )
+
+
+def _keys_of(*changes: DataFrame) -> DataFrame:
+    return union_all(rows.select(*CONTENT_KEY) for rows in changes)

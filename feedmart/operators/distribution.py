@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 from feedmart.operators.running import sum_before, sum_overall, with_running
 
 
-def distribution(rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+def distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value, placed within its group.
 
     `ties` rows have the value, `below` rows have a smaller one and the group has `size` rows.
-    An input row stands for `weight` rows if that column is given.
     """
-    counted = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*group, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("ties"))
-    )
+    counted = rows.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("ties"))
     return with_running(counted, group, [value], below=sum_before("ties"), size=sum_overall("ties"))
 
 

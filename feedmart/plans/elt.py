@@ -20,6 +20,7 @@ from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.plans.build import MartListener, build_marts
 from feedmart.plans.gate import failed_tests, run_gate
 from feedmart.plans.ingest import ingest
+from feedmart.quality.audit import ERROR, audit_report
 from feedmart.reports.questions import REPORTS, TOP_OVERALL, most_engaging_first, rank_within_accounts
 from feedmart.sources.deliveries import read_deliveries
 from feedmart.sources.raw import stored_raw_tables
@@ -27,6 +28,8 @@ from feedmart.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+RAW_AUDIT = Table("raw_audit")
+
 # The columns of each report that hold its answer and its rate.
 _ANSWERS = {
     "best_weekday": ("weekday_name", "avg_engagement_rate"),
@@ -47,12 +50,16 @@ class Outcome:
 
 @dataclass(frozen=True)
 class EltJob:
-    """One batch run from the deliveries in `input_folder` to the reports in `warehouse`."""
+    """One batch run from the deliveries in `input_folder` to the reports in `warehouse`.
+
+    With `strict`, an unreadable value stops the build. With `audit`, so does an error in the raw audit.
+    """
 
     input_folder: str
     warehouse: Warehouse
     period: Period = ANALYSIS_PERIOD
     strict: bool = False
+    audit: bool = False
     on_mart_stored: MartListener = lambda mart: log.info("stored %s", mart)
 
     def run(self, resume: bool = False) -> bool:
@@ -60,7 +67,9 @@ class EltJob:
 
         With `resume`, the tasks that the warehouse's last run finished are not repeated.
         """
-        tasks = {"ingest": self._ingest, "build": self._build, "test": self._test}
+        tasks = {"ingest": self._ingest, "audit": self._audit, "build": self._build, "test": self._test}
+        if not self.audit:
+            del tasks["audit"]
         tasks |= {report: partial(self._report, report) for report in REPORTS}
         for name in self._open_run(list(tasks), resume):
             if not self._attempt(name, tasks[name]):
@@ -69,7 +78,7 @@ class EltJob:
 
     def _open_run(self, tasks: list[str], resume: bool) -> list[str]:
         """Record a new run or take up the stored one. Returns the tasks that are still to do."""
-        settings = [self.input_folder, str(self.period.start), str(self.period.end), self.strict]
+        settings = [self.input_folder, str(self.period.start), str(self.period.end), self.strict, self.audit]
         with self.warehouse.transaction() as transaction:
             notes = transaction.notes
             if not (resume and "tasks" in notes):
@@ -97,6 +106,10 @@ class EltJob:
     def _ingest(self, transaction: Transaction) -> Outcome:
         return Outcome(sum(ingest(transaction, read_deliveries(transaction.spark, self.input_folder)).values()))
 
+    def _audit(self, transaction: Transaction) -> Outcome:
+        report = audit_report(transaction.spark, stored_raw_tables(transaction), self.period)
+        return Outcome(*transaction.replace(RAW_AUDIT, report).agg(F.count("*"), F.bool_and("audit_passed")).first())
+
     def _build(self, transaction: Transaction) -> Outcome:
         build_marts(transaction, stored_raw_tables(transaction), self.strict, self.on_mart_stored)
         return Outcome(union_all(transaction.read(mart.name).select() for mart in MARTS).count())
@@ -120,6 +133,13 @@ def task_states(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def failed_checks(snapshot: Snapshot) -> DataFrame:
+    """What ended the last run early: the audit's errors, or else the failed data tests."""
+    if snapshot.notes["tasks"].get("audit", {}).get("status") == "failed":
+        return snapshot.read(RAW_AUDIT.name).where((F.col("severity") == ERROR) & (F.col("violations") > 0))
+    return failed_tests(snapshot)
+
+
 def report_digest(snapshot: Snapshot) -> DataFrame:
     """The five stored reports in one shape: whom each row is about, its answer and its rate."""
     return union_all(

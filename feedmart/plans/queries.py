@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.models.layers import open_models
 from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.plans import build, elt, export, gate, ingest, publish
-from feedmart.sources.database import Database
+from feedmart.sources.database import configured_or_embedded
 from feedmart.sources.deliveries import read_deliveries
 from feedmart.sources.raw import RawFolder
 from feedmart.sources.scratch import materialize
@@ -38,10 +38,9 @@ def publish_clean_marts(spark: SparkSession, folder: str, output: str | None = N
 
 def database_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the marts, export them to the configured database and total them up from there."""
-    database = Database.from_session(spark, allow_embedded=True)
-    export.export_marts(_built(spark, folder, output).snapshot(), database)
-    # The next export replaces the database tables, so the totals are taken now.
-    return materialize(export.account_totals(database))
+    with configured_or_embedded(spark) as database:
+        export.export_marts(_built(spark, folder, output).snapshot(), database)
+        return materialize(export.account_totals(database))
 
 
 def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.dates import MICROS_PER_HOUR, micros_between, utc_date, utc_month
 from feedmart.functions.parsing import is_blank
+from feedmart.functions.ratios import sum_or_zero
 from feedmart.operators.distribution import distribution, percentile
 from feedmart.operators.frames import union_all
 from feedmart.operators.ranking import first_per_group
-from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import CHILD_SOURCES, DATED_SOURCES, LINEAGE, PUNCTUAL_HOURS, SOURCES, RawTables, Source
 
 USUAL_VOLUME_DAYS = 28
@@ -17,31 +17,29 @@ UNUSUAL_VOLUME_FACTOR = 4
 
 def load_lateness(raw: RawTables) -> DataFrame:
     """Per table and month of loading, how long keys took from their own time to their first load."""
-    group = ["table_name", "load_month"]
-    lag = F.col("lag")
-    lags = materialize(
-        union_all(_first_arrivals(source, raw[source.name]) for source in DATED_SOURCES)
-        .groupBy(*group, "lag")
-        .agg(F.count("*").alias("keys"))
+    lag, kind = F.col("lag"), F.col("kind")
+    arrivals = union_all(_first_arrivals(source, raw[source.name]) for source in DATED_SOURCES).withColumns(
+        {
+            "kind": F.when(F.isnull(lag), "undated").when(lag < 0, "future_dated").otherwise("dated"),
+            "lag": F.greatest(lag, F.lit(0)),
+        }
     )
     counted = {
         "arrivals": F.lit(True),
-        "undated": lag.isNull(),
-        "future_dated": lag < 0,
+        "undated": kind == "undated",
+        "future_dated": kind == "future_dated",
         "late": lag > PUNCTUAL_HOURS * MICROS_PER_HOUR,
     }
-    counts = lags.groupBy(*group).agg(
-        *(F.sum(F.when(applies, F.col("keys")).otherwise(0)).alias(name) for name, applies in counted.items())
-    )
-    quantiles = (
-        distribution(lags.where(lag >= 0), group, "lag", weight="keys")
-        .groupBy(*group)
+    return (
+        distribution(arrivals, ["table_name", "load_month", "kind"], "lag")
+        .withColumn("hours", F.when(kind == "dated", lag / MICROS_PER_HOUR))
+        .groupBy("table_name", "load_month")
         .agg(
-            (percentile("lag", 50) / MICROS_PER_HOUR).alias("median_lag_hours"),
-            (percentile("lag", 99) / MICROS_PER_HOUR).alias("p99_lag_hours"),
+            *(sum_or_zero(F.when(applies, F.col("ties"))).alias(name) for name, applies in counted.items()),
+            percentile("hours", 50).alias("median_lag_hours"),
+            percentile("hours", 99).alias("p99_lag_hours"),
         )
     )
-    return counts.join(quantiles, group, "left")
 
 
 def load_volumes(raw: RawTables) -> DataFrame:

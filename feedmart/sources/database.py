@@ -1,9 +1,12 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,6 @@ log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.feedmart.jdbc."
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
-EMBEDDED_URL = "jdbc:derby:memory:feedmart;create=true"
 
 # Ids are text, but a parallel JDBC read needs a numeric column to cut into ranges.
 SHARD_COLUMN = "read_shard"
@@ -30,24 +32,11 @@ class Database:
     options: Mapping[str, str]
 
     @classmethod
-    def from_session(cls, spark: SparkSession, allow_embedded: bool = False) -> "Database":
-        """The database that the session's `spark.feedmart.jdbc.*` settings describe.
-
-        Without a URL, `allow_embedded` falls back on an in-memory Derby database. Only its own
-        process can see that one, so it is refused on a cluster.
-        """
-        options = DEFAULT_OPTIONS | {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
+    def from_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session's `spark.feedmart.jdbc.*` settings describe."""
+        options = _configured_options(spark)
         if "url" not in options:
-            if not (allow_embedded and runs_in_one_process(spark)):
-                raise ConfigurationError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
-            options["url"] = EMBEDDED_URL
-        if options["url"].startswith("jdbc:derby:memory:"):
-            # Derby would otherwise leave a log file in the working folder.
-            spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+            raise ConfigurationError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         return cls(spark, options)
 
     def replace(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:
@@ -76,3 +65,32 @@ class Database:
         """A table's rows, counted by the database."""
         query = f"SELECT COUNT(*) AS row_count FROM {table}"
         return int(self.spark.read.load(format="jdbc", query=query, **self.options).first()[0])
+
+
+@contextmanager
+def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
+    """The configured database, or else an in-memory Derby database for the length of the block.
+
+    Only its own process can see that one, so a cluster must configure a database.
+    """
+    options = _configured_options(spark)
+    if "url" in options or not runs_in_one_process(spark):
+        yield Database.from_session(spark)
+        return
+    # Derby would otherwise leave a log file in the working folder.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:{uuid4().hex}"
+    try:
+        yield Database(spark, options | {"url": f"{url};create=true"})
+    finally:
+        # Derby reports a successful drop with an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+def _configured_options(spark: SparkSession) -> dict[str, str]:
+    return DEFAULT_OPTIONS | {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from feedmart.sources.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# For each open `temporary_scratch` block, the folders that were handed out during it.
-_OPEN_BLOCKS: list[list[Location]] = []
+# The folders handed out in the innermost `temporary_scratch` block of the calling thread.
+_MADE_IN_BLOCK: ContextVar[list[Location]] = ContextVar("made_in_block")
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -37,22 +38,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under this application's part of the shared folder."""
     application = f"feedmart-{spark.sparkContext.applicationId}"
     folder = Location(spark, shared_folder(spark)) / application / f"{label}-{uuid4().hex}"
-    if _OPEN_BLOCKS:
-        _OPEN_BLOCKS[-1].append(folder)
+    _MADE_IN_BLOCK.get([]).append(folder)
     return folder.path
 
 
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
-    """Remove, when the block ends, the scratch folders that this process made during it.
+    """Remove, when the block ends, the scratch folders that were made for it.
 
     Results are lazy and may read those folders, so they must be used up inside the block.
     """
-    _OPEN_BLOCKS.append([])
+    made: list[Location] = []
+    token = _MADE_IN_BLOCK.set(made)
     try:
         yield
     finally:
-        for folder in _OPEN_BLOCKS.pop():
+        _MADE_IN_BLOCK.reset(token)
+        for folder in made:
             folder.delete()
 
 

@@ -8,6 +8,7 @@ Nothing is ever deleted here: `Warehouse.unreferenced_folders` lists what a rete
 """
 
 import json
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -220,14 +221,14 @@ class Warehouse:
         self._version, self._manifest = version, text
 
     def unreferenced_folders(self) -> list[str]:
-        """Folders that the newest commit does not use: superseded, abandoned or still being written."""
+        """Table folders that the newest commit does not use: superseded, abandoned or still being written."""
         snapshot = self.snapshot()
         used = {tuple(f.split("/")[:2]) for name in snapshot.names() for f in snapshot.folders(name)}
         return [
             (self.root / name / folder).path
             for name in snapshot.names()
             for folder in (self.root / name).names()
-            if (name, folder) not in used
+            if (name, folder) not in used and re.fullmatch("[0-9a-f]{32}", folder)
         ]
 
     def _newest_manifest(self) -> dict:

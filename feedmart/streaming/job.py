@@ -13,7 +13,9 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmart.errors import ConfigurationError
 from feedmart.sources.folders import Location
+from feedmart.sources.scratch import temporary_scratch
 from feedmart.sources.tables import RawTables, Source
 from feedmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from feedmart.streaming.inbox import Inbox, unbundle
@@ -51,6 +53,9 @@ class StreamJob(ABC):
 
         `partitions` replaces the session's shuffle partitions. State keeps those of its first start.
         """
+        if self._progress_note in warehouse.snapshot().notes and not self.checkpoint(warehouse).exists():
+            # Spark would count batches from 0 again, and they would all be taken for repeats.
+            raise ConfigurationError(f"{self.name} has stored batches, but its checkpoint is gone")
         sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -66,15 +71,18 @@ class StreamJob(ABC):
         """Process what has landed since the job last ran, then stop."""
         self.start(inbox, warehouse, partitions=partitions).awaitTermination()
 
+    @property
+    def _progress_note(self) -> str:
+        return f"{self.name}_batch"
+
     def _commit(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
-        note = f"{self.name}_batch"
-        if number <= warehouse.snapshot().notes.get(note, -1):
+        if number <= warehouse.snapshot().notes.get(self._progress_note, -1):
             # Stateful operators save their state only when their output is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse.transaction() as transaction:
+        with temporary_scratch(), warehouse.transaction() as transaction:
             self.store(transaction, batch)
-            transaction.notes[note] = number
+            transaction.notes[self._progress_note] = number
 
 
 class RawStreamJob(StreamJob):

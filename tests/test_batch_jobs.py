@@ -1,4 +1,4 @@
-"""Building, resuming, publishing and exporting."""
+"""Building, resuming, publishing and exporting. The corrupted values are made up for the tests."""
 
 import pytest
 
@@ -15,7 +15,7 @@ from feedmart.period import ANALYSIS_PERIOD
 from feedmart.plans import build, elt, publish
 from feedmart.quality.audit import audit_report
 from feedmart.quality.unreadable import quarantine_unreadable
-from feedmart.sources.database import Database
+from feedmart.sources.database import Database, configured_or_embedded
 from feedmart.sources.warehouse import Warehouse
 from tests.builders import comment, insights, media, post, raw_tables, rows_of, sound_delivery, utc, write_deliveries
 
@@ -110,20 +110,25 @@ def test_nothing_is_published_if_a_mart_test_fails(spark, warehouse):
     assert warehouse.snapshot().names() == []
 
 
-def test_values_survive_the_database_and_a_second_export(spark):
+@pytest.fixture
+def database(spark):
+    with configured_or_embedded(spark) as embedded:
+        yield embedded
+
+
+def test_values_survive_the_database_and_a_second_export(spark, database):
     values = [
         ("a", " Ação \U0001f600\t", 2**62, utc("2025-06-01 12:00:00.000001"), 0.1),
         ("b", "x" * 100_000, -1, utc("1900-01-01"), 1e300),
         ("c", None, None, None, None),
     ]
     rows = literal_rows(spark, values, "id string, name string, reach long, at timestamp, rate double")
-    database = Database.from_session(spark, allow_embedded=True)
     assert [database.replace("trip", rows, ["id"]) for _ in range(2)] == [3, 3]
     assert rows_of(database.read("trip")) == values
 
 
-def test_an_export_is_repeated_once_and_then_fails_on_a_wrong_count(spark, monkeypatch):
-    database, counts = Database.from_session(spark, allow_embedded=True), iter([3, 2, 3, 3])
+def test_an_export_is_repeated_once_and_then_fails_on_a_wrong_count(spark, database, monkeypatch):
+    counts = iter([3, 2, 3, 3])
     monkeypatch.setattr(Database, "count", lambda self, table: next(counts))
     assert database.replace("counted", spark.range(2), ["id"]) == 2
     with pytest.raises(RowCountError):

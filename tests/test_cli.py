@@ -1,9 +1,9 @@
-"""The commands and their exit statuses."""
+"""The commands and their exit statuses. The broken deliveries are made up for the tests."""
 
 import pytest
 
 from feedmart.cli import main
-from feedmart.sources.database import Database
+from feedmart.sources.database import configured_or_embedded
 from feedmart.streaming.inbox import Inbox
 from tests.builders import media, post, raw_tables, rows_of, sound_delivery, write_deliveries, write_raw_folder
 
@@ -50,6 +50,14 @@ def test_orphans_warn_in_the_audit_and_fail_the_tests(feedmart, tmp_path):
     assert "instagram" in feedmart("query", "most_negative_platform", "--input", clean)[1]
 
 
+def test_an_audit_error_stops_the_run_before_the_build(feedmart, warehouse, tmp_path):
+    blank_key = sound_delivery(tiktok_posts="item_id,create_time,business_username\n ,1748865600,ana\n")
+    folder = write_deliveries(tmp_path / "in", {1: blank_key})
+    status, printed = feedmart("run", "--audit", "--input", folder, "--output", warehouse.root.path)
+    assert status == 1 and "blank_key" in printed
+    assert "content_performance" not in warehouse.snapshot()
+
+
 def test_data_problems_end_with_a_message_and_a_failure_status(feedmart, tmp_path):
     folder = write_raw_folder(tmp_path / "raw", instagram_media=[media("m", like_count="3,5k")])
     status, printed = feedmart("build", "--input", folder, "--output", tmp_path / "out", "--strict")
@@ -69,12 +77,13 @@ def test_new_loads_reach_the_marts_and_the_configured_database(spark, feedmart,
     assert feedmart("query", "top_content", "--input", output, "--save", tmp_path / "top")[0] == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "top")), "engagement_rate") == [(20.0,)]
 
-    spark.conf.set("spark.feedmart.jdbc.url", "jdbc:derby:memory:configured;create=true")
-    try:
-        assert feedmart("export", "--warehouse", output)[0] == 0
-        assert rows_of(Database.from_session(spark).read("content_performance"), "likes") == [(2,)]
-    finally:
-        spark.conf.unset("spark.feedmart.jdbc.url")
+    with configured_or_embedded(spark) as database:
+        spark.conf.set("spark.feedmart.jdbc.url", database.options["url"])
+        try:
+            assert feedmart("export", "--warehouse", output)[0] == 0
+        finally:
+            spark.conf.unset("spark.feedmart.jdbc.url")
+        assert rows_of(database.read("content_performance"), "likes") == [(2,)]
 
 
 def test_a_stream_catches_up_and_ends(spark, feedmart, warehouse, tmp_path):

@@ -33,7 +33,12 @@ def test_merging_unordered_and_repeated_parts_equals_a_full_build(spark, warehou
 
 
 def test_a_merge_writes_only_the_contents_that_change(spark, warehouse):
-    stored = raw_tables(spark, instagram_media=[media("a"), media("b")], instagram_media_insights=[insights("c", 1, 4)])
+    stored = raw_tables(
+        spark,
+        instagram_media=[media("a"), media("b")],
+        instagram_media_insights=[insights("c", 1, 4)],
+        tiktok_posts=[post("c", 1, 2)],
+    )
     arriving = raw_tables(spark, instagram_media=[media("b", "2025-07-01"), media("c", "2025-07-01")])
     with warehouse.transaction() as transaction:
         build_content_mart(transaction, stored)

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedmart.errors import ConfigurationError
 from feedmart.sources.deliveries import EXPORTS_TABLE
 from feedmart.streaming.alerts import CommentBursts, NegativeAlerts
 from feedmart.streaming.audit import LoadAudit
@@ -133,6 +134,13 @@ def test_a_crash_on_either_side_of_the_commit_loses_and_doubles_nothing(feed, in
     assert rows_of(feed(job), "comments", "negative_comments") == [(5, 5)]
 
 
+def test_a_job_does_not_start_over_on_tables_whose_checkpoint_is_gone(feed, warehouse):
+    with warehouse.transaction() as transaction:
+        transaction.notes["load_audit_batch"] = 3
+    with pytest.raises(ConfigurationError, match="checkpoint is gone"):
+        feed(LoadAudit())
+
+
 def test_a_delivery_loads_once_when_its_last_file_lands(spark, inbox, warehouse):
     deliveries = {1: sound_delivery("a"), 2: sound_delivery("b"), 3: sound_delivery("c", tiktok_posts="")}
     files = {delivery: [(delivery, *file) for file in bodies.items()] for delivery, bodies in deliveries.items()}
