@@ -1,5 +1,7 @@
 """How sure the business answers are, and where a single content stands."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,17 +125,18 @@ def content_benchmarks(content: DataFrame, period: Period) -> DataFrame:
         .where(F.isnotnull("engagement_rate"))
         .select(*columns, ratio(F.col("engagement_total"), F.col("reach")).alias("fraction"))
     )
-    in_market, among_peers = distribution(rows, market, "fraction"), distribution(rows, peers, "fraction")
-    lookups = [
-        (["fraction", *market], in_market, [share_at_or_below().alias("market_percentile")]),
-        (["fraction", *peers], among_peers, [share_at_or_below().alias("peer_percentile")]),
-        (
-            peers,
-            among_peers.groupBy(*peers).agg(F.max("size").alias("peers"), median("fraction").alias("median")),
-            ["peers", (100 * F.col("median")).alias("peer_median_rate")],
-        ),
-    ]
-    placed = rows
-    for keys, lookup, values in lookups:
-        placed = salted_join(placed, lookup.select(*keys, *values), keys, spread_by=["content_id"], census=rows)
-    return placed.drop("fraction")
+    among_peers = distribution(rows, peers, "fraction")
+    market_ranks = distribution(rows, market, "fraction").select(
+        *market, "fraction", share_at_or_below().alias("market_percentile")
+    )
+    peer_ranks = among_peers.select(*peers, "fraction", share_at_or_below().alias("peer_percentile"))
+    peer_groups = among_peers.groupBy(*peers).agg(
+        F.max("size").alias("peers"), (100 * median("fraction")).alias("peer_median_rate")
+    )
+    attach = partial(salted_join, spread_by=["content_id"], census=rows)
+    return (
+        rows.transform(attach, market_ranks, ["fraction", *market])
+        .transform(attach, peer_ranks, ["fraction", *peers])
+        .transform(attach, peer_groups, peers)
+        .drop("fraction")
+    )

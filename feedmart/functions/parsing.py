@@ -9,13 +9,14 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The readable forms of exported values.
-_COUNT = r"[+-]?[0-9]{1,15}"
-_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_EPOCH = r"[0-9]{1,10}(?:\.[0-9]{1,6})?"
-_DATE = r"(?:19|2[0-9])[0-9]{2}-[0-9]{2}-[0-9]{2}"
-_CLOCK = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
-_ZONE = r"(?: UTC|Z|[+-](?:(?:0[0-9]|1[0-7])(?::[0-5][0-9])?|18(?::00)?))"
+# The readable forms of exported values. In Java, \d is an ASCII digit. The cast that follows
+# rejects times that have the form but do not exist, and zones beyond 18 hours.
+_COUNT = r"[+-]?\d{1,15}"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_EPOCH = r"\d{1,10}(?:\.\d{1,6})?"
+_DATE = r"(?:2\d|19)\d\d-\d\d-\d\d"
+_CLOCK = r"[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_ZONE = r"(?: UTC|Z|[+-]\d\d(?::\d\d)?)"
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from feedmart.concurrency import map_concurrently
 from feedmart.operators.frames import union_all
+from feedmart.operators.joins import possible_matches
 from feedmart.operators.ranking import first_per_group
 from feedmart.sources.tables import LINEAGE, SOURCES, RawTables, Source
-from feedmart.sources.warehouse import Table, Transaction
+from feedmart.sources.warehouse import Snapshot, Table, Transaction
 
 FINISHED_LOADS = Table("finished_loads")
 
@@ -30,20 +31,29 @@ def _append(transaction: Transaction, source: Source, received: DataFrame) -> Da
         finished = transaction.read(FINISHED_LOADS.name).where(F.col("table_name") == source.name)
         received = received.join(finished, "loaded_at", "left_anti").select(*received.columns)
 
-    # JSON keeps null apart from empty text. Only this digest of the stored rows is read and shuffled.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*source.columns)), 256))
-    fresh = first_per_group(received.withColumn("digest", digest), ["digest"], LINEAGE)
-    if source.name in transaction:
-        stored = transaction.read(source.name, with_hidden=True)
-        known = stored.select("digest" if "digest" in stored.columns else digest.alias("digest"))
-        fresh = fresh.join(known, "digest", "left_anti").select(*fresh.columns)
-    appended = transaction.append(Table(source.name, hidden=["digest"]), fresh)
-
-    marked = union_all(
-        rows.select("loaded_at", F.lit(rows is appended).alias("is_stored")) for rows in (received, appended)
-    )
+    appended = transaction.append(Table(source.name, hidden=["digest"]), _unseen(transaction, source, received))
+
+    sides = {"received": received, "appended": appended}
     return (
-        marked.groupBy(F.lit(source.name).alias("table_name"), "loaded_at")
-        .agg(F.count_if(~F.col("is_stored")).alias("received"), F.count_if("is_stored").alias("appended"))
+        union_all(rows.select("loaded_at", F.lit(side).alias("side")) for side, rows in sides.items())
+        .groupBy(F.lit(source.name).alias("table_name"), "loaded_at")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
         .withColumn("duplicates", F.col("received") - F.col("appended"))
     )
+
+
+def _unseen(snapshot: Snapshot, source: Source, received: DataFrame) -> DataFrame:
+    """The first of each set of equal rows, unless it is stored already, with the `digest` that identifies it."""
+    # JSON keeps null apart from empty text.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*source.columns)), 256))
+    received = received.withColumn("digest", digest)
+    firsts = first_per_group(received, ["digest"], LINEAGE)
+    if source.name not in snapshot:
+        return firsts
+
+    stored = snapshot.read(source.name, with_hidden=True)
+    # A table that was ingested whole has no stored digests.
+    known = stored.select("digest" if "digest" in stored.columns else digest.alias("digest"))
+    if snapshot.is_large(source.name):
+        known = possible_matches(known, received, ["digest"])
+    return firsts.join(known, "digest", "left_anti").select(*firsts.columns)

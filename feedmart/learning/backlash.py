@@ -68,6 +68,7 @@ class BacklashModel:
 
     @classmethod
     def load(cls, snapshot: Snapshot) -> "BacklashModel":
+        """The model as `train` stored it."""
         return cls(LinearModel.from_table(snapshot.read(RISK_WEIGHTS.name)), snapshot.read(ACCOUNT_RECORDS.name))
 
     def predict(self, content: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ TRAITS = ("format", "weekday", "start_hour")
 
 
 def examples(content: DataFrame, media: DataFrame, period: Period) -> DataFrame:
-    """The period's content with a known account and a rate of 0 or more, and no other metric."""
+    """The period's content with a known account and a rate of 0 or more, with what was known beforehand."""
     return (
         account_content(content, period)
         .where(F.col("engagement_rate") >= 0)
@@ -75,6 +75,7 @@ class EngagementModel:
 
     @classmethod
     def load(cls, snapshot: Snapshot) -> "EngagementModel":
+        """The model as `train` stored it."""
         return cls(LinearModel.from_table(snapshot.read(MARKET_WEIGHTS.name)), snapshot.read(ACCOUNT_EFFECTS.name))
 
     def predict(self, content: DataFrame) -> DataFrame:

@@ -43,10 +43,12 @@ class LinearModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "LinearModel":
+        """The inverse of `to_table`."""
         weights = dict(table.collect())
         return cls(weights.pop(_INTERCEPT), weights)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per feature and one for the intercept."""
         rows = [(_INTERCEPT, self.intercept), *self.weights.items()]
         return literal_rows(spark, rows, "feature string, weight double").coalesce(1)
 

@@ -6,7 +6,7 @@ values travel, already counted per task, so a key that a third of the rows share
 
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,19 +43,26 @@ class Check:
 def count_failures(
     spark: SparkSession, tables: Mapping[str, DataFrame], checks: Mapping[tuple, Check], label_schema: str
 ) -> DataFrame:
-    """One row per check: its labels, named by `label_schema`, and its `failures`, which may be 0."""
-    catalog = literal_rows(
-        spark,
-        [(number, check.counts, *labels) for number, (labels, check) in enumerate(checks.items())],
-        f"check int, counts string, {label_schema}",
-    )
+    """One row per check: its labels, named by `label_schema`, and its `failures`, which may be 0.
+
+    If several names stand for one DataFrame, it is scanned once and equal checks on it run once.
+    """
+    name_of = {id(rows): name for name, rows in tables.items()}
+    numbers: dict[tuple[Probe, ...], int] = {}
+
+    def number_of(check: Check) -> int:
+        probes = tuple(replace(probe, table=name_of[id(tables[probe.table])]) for probe in check.probes)
+        return numbers.setdefault(probes, len(numbers))
+
+    listed = [(number_of(check), check.counts, *labels) for labels, check in checks.items()]
+    catalog = literal_rows(spark, listed, f"check int, counts string, {label_schema}")
     labels = catalog.columns[2:]
     if not checks:
         return catalog.select(*labels, F.lit(0).cast("long").alias("failures"))
 
     sightings = defaultdict(list)
-    for number, check in enumerate(checks.values()):
-        for probe in check.probes:
+    for probes, number in numbers.items():
+        for probe in probes:
             sightings[probe.table].append(_sighting(number, probe))
     totals = (
         union_all(explode_present(tables[table], wanted) for table, wanted in sightings.items())

@@ -47,16 +47,14 @@ def salted_join(
         .limit(MAX_SALTED_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    sides = [
-        rows.join(F.broadcast(heavy), key_hash == F.col("_heavy_hash"), "left")
-        .withColumn("_salt", salt)
-        .drop("_heavy_hash", "_salts")
-        for rows, salt in (
-            (facts, F.pmod(F.xxhash64(*spread_by), salts)),
-            (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
-        )
-    ]
-    return join_null_safe(*sides, [*keys, "_salt"], how).drop("_salt")
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(heavy), key_hash == F.col("_heavy_hash"), "left")
+        return marked.withColumn("_salt", salt).drop("_heavy_hash", "_salts")
+
+    spread = salted(facts, F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:

@@ -25,7 +25,7 @@ DELIVERY_FILES = Table("delivery_files", hidden=("header", "header_position", "l
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Split the records of `sources.deliveries` into `fields` and judge their quoting."""
+    """Split the records of `sources.deliveries` into `fields` and check their quoting."""
     record = F.col("record")
     return records.select(
         *FILE_KEY,
@@ -47,7 +47,7 @@ def summarise_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def judge_deliveries(files: DataFrame) -> DataFrame:
+def assess_deliveries(files: DataFrame) -> DataFrame:
     """The `status` of each of a delivery's five expected files, and whether all of them are ok."""
     summary = F.struct(*(column for column in files.columns if column not in FILE_KEY))
     entry = F.when(F.isnotnull("table_name"), F.struct("table_name", summary))
@@ -80,7 +80,7 @@ def judge_deliveries(files: DataFrame) -> DataFrame:
 
 def validate(records: DataFrame) -> DataFrame:
     """Per delivery and expected file: its `status`, `missing_columns`, `records` and the delivery's verdict."""
-    return judge_deliveries(summarise_files(parse_records(records))).drop(*DELIVERY_FILES.hidden)
+    return assess_deliveries(summarise_files(parse_records(records))).drop(*DELIVERY_FILES.hidden)
 
 
 def reserve_row_ids(verdicts: DataFrame, used: int = 0) -> DataFrame:
@@ -151,7 +151,7 @@ def ingest(transaction: Transaction, records: DataFrame) -> dict[str, int]:
     The table `delivery_files` says why the other deliveries were rejected.
     """
     parsed = materialize(parse_records(records), partition_by="table_name")
-    files = transaction.replace(DELIVERY_FILES, reserve_row_ids(judge_deliveries(summarise_files(parsed))))
+    files = transaction.replace(DELIVERY_FILES, reserve_row_ids(assess_deliveries(summarise_files(parsed))))
     return load_accepted(transaction, parsed, files, replace=True)
 
 

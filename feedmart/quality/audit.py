@@ -1,6 +1,7 @@
 """The audit of the raw tables. It judges every row as exported: repeats count and keys are not trimmed."""
 
-from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ WARNING = "warning"
 _LABELS = "check_name string, table_name string, column_name string, severity string"
 
 
+def has_blank_key(source: Source) -> Column:
+    """Whether a raw row lacks its key or its link to a post."""
+    return reduce(or_, (is_blank(F.col(column)) for column in source.id_columns))
+
+
 def has_invalid_sentiment(source: Source) -> Column:
     """Whether a raw row's label is blank or, whatever its case and padding, not an accepted one."""
     if source not in COMMENT_SOURCES:
@@ -119,9 +125,9 @@ def orphans(raw: RawTables) -> DataFrame:
     return union_all(_orphans_of(source, raw) for source in CHILD_SOURCES)
 
 
-def duplicate_keys(raw: RawTables, sources: Iterable[Source] = SOURCES) -> DataFrame:
+def duplicate_keys(raw: RawTables) -> DataFrame:
     """Every repeated key with its rows, loads and `variants`; one variant means harmless copies."""
-    return union_all(_duplicate_keys_of(source, raw[source.name]) for source in sources)
+    return union_all(_duplicate_keys_of(source, raw[source.name]) for source in SOURCES)
 
 
 def _checks_of(source: Source) -> dict[tuple, Check]:

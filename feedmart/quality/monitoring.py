@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmart.models import harmonised, marts
 from feedmart.operators.frames import explode_present, literal_rows, union_all
-from feedmart.sources.tables import SOURCES, RawTables, Source
+from feedmart.sources.tables import SOURCES, RawTables
 
 
 def column_profile(spark: SparkSession, raw: RawTables) -> DataFrame:
@@ -14,10 +14,12 @@ def column_profile(spark: SparkSession, raw: RawTables) -> DataFrame:
     Each table is scanned once. Equal values are counted before the shuffle and judged once.
     """
     columns = [(source.name, column) for source in SOURCES for column in source.columns]
+    # A cell travels with the number of its column, which is cheaper to hash than two names.
+    tables = [table for table, _ in columns]
     cells = union_all(
         raw[source.name]
-        .select(F.posexplode(F.array(*source.columns)).alias("offset", "value"))
-        .select((F.col("offset") + _first_number(columns, source)).alias("number"), "value")
+        .select(F.posexplode(F.array(*source.columns)).alias("number", "value"))
+        .withColumn("number", F.col("number") + tables.index(source.name))
         for source in SOURCES
     )
     value, trimmed = F.col("value"), F.trim("value")
@@ -72,7 +74,3 @@ def metric_disagreements(instagram_metrics: DataFrame, posts: DataFrame, counts:
         for name, (declared, observed) in comparisons.items()
     ]
     return explode_present(content, disagreements, "platform", "content_id")
-
-
-def _first_number(columns: list[tuple[str, str]], source: Source) -> int:
-    return [table for table, _ in columns].index(source.name)

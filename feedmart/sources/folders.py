@@ -24,6 +24,7 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
 
     def delete(self) -> None:
+        """Remove the path with all below it. Only for scratch folders that the same run made."""
         self._file_system.delete(self._hadoop_path, True)
 
     def names(self) -> list[str]:

@@ -62,12 +62,17 @@ class Snapshot:
         return name in self._entries
 
     def names(self) -> list[str]:
+        """The names of all tables, sorted."""
         return sorted(self._entries)
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table, relative to the warehouse."""
         return list(self._sizes(name))
 
+    def is_large(self, name: str) -> bool:
+        """Whether thinning a table out before a join saves more than the filter costs."""
+        return sum(self._sizes(name).values()) > PREFILTER_BYTES
+
     def read(self, name: str, with_hidden: bool = False, among: Column | None = None) -> DataFrame:
         """A table's current rows. `among` is a condition on its key that every scan applies."""
         table = self._table(name)
@@ -86,7 +91,7 @@ class Snapshot:
         key = self._table(name).key
         layers = self._layers(name, among)
         rows = union_all(layers)
-        if sum(self._sizes(name).values()) > PREFILTER_BYTES:
+        if self.is_large(name):
             rows = possible_matches(rows, keys, key)
         found = join_null_safe(rows, keys.select(*key), key, "left_semi")
         return (keep_latest(found, key, ["_layer"]) if len(layers) > 1 else found).drop("_layer")

@@ -9,7 +9,7 @@ from feedmart.functions.parsing import is_blank
 from feedmart.incremental.changes import add_counts, merge_earliest, signed
 from feedmart.operators.frames import union_all
 from feedmart.period import ANALYSIS_PERIOD, Period
-from feedmart.quality.audit import ERROR, WARNING, date_finding, has_invalid_sentiment
+from feedmart.quality.audit import ERROR, WARNING, date_finding, has_blank_key, has_invalid_sentiment
 from feedmart.sources.tables import LINEAGE, SOURCES, RawTables, Source
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 from feedmart.streaming.job import RawStreamJob
@@ -50,7 +50,7 @@ class LoadAudit(RawStreamJob):
     def _findings(self, source: Source, rows: DataFrame) -> DataFrame:
         flags = {
             "row_count": F.lit(True),
-            "blank_keys": is_blank(F.col(source.key)) | is_blank(F.col(source.id_columns[-1])),
+            "blank_keys": has_blank_key(source),
             "repeated_keys": ~is_blank(F.col(source.key)),
             "invalid_sentiments": has_invalid_sentiment(source),
             "suspect_dates": F.isnotnull(date_finding(source, self.period)),

@@ -25,7 +25,7 @@ class DeliveryIngest(StreamJob):
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
         waiting = transaction.replace(WAITING_RECORDS, _undecided_records(transaction, batch))
-        states = ingest.reserve_row_ids(_judge(waiting), used=transaction.notes.get(ingest.LAST_ROW_ID, 0))
+        states = ingest.reserve_row_ids(_delivery_states(waiting), used=transaction.notes.get(ingest.LAST_ROW_ID, 0))
         ingest.load_accepted(transaction, waiting, transaction.upsert(DELIVERY_STATES, states), replace=False)
 
     def result(self, snapshot: Snapshot) -> DataFrame:
@@ -60,7 +60,7 @@ def _undecided_records(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     )
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _delivery_states(records: DataFrame) -> DataFrame:
     incomplete = F.bool_or(F.col("status") == "missing_file").over(Window.partitionBy("delivery_id"))
     state = F.when(F.col("accepted"), "loaded").when(incomplete, "incomplete").otherwise("rejected")
-    return ingest.judge_deliveries(ingest.summarise_files(records)).withColumn("state", state)
+    return ingest.assess_deliveries(ingest.summarise_files(records)).withColumn("state", state)

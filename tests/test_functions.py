@@ -34,7 +34,11 @@ UNREADABLE = {
     Kind.COUNT: ["12.0", "1e3", "5\t", "5\n", "٥", "1" * 16, "+"],
     Kind.NUMBER: ["NaN", "Infinity", "1e999", "0,87", "1d", ".", "0x10"],
     Kind.FLAG: ["yes", "1", "t"],
-    Kind.TIME: ["2025", "2025-02-30", "2025-06-01 24:00:00", "2025-06-01 10:00:00+18:01", "3000-01-01", "now"],
+    Kind.TIME: [
+        *("2025", "2025-02-30", "2025-00-10", "3000-01-01", "now"),
+        *(f"2025-06-01 {clock}" for clock in ("24:00:00", "10:60:00", "23:59:60", "10:00")),
+        *(f"2025-06-01 10:00:00{zone}" for zone in ("+18:01", "-19", "+05:60", "+0530", " utc", " BRT")),
+    ],
     Kind.EPOCH: ["1748779200000", "-1", "1.", "1.1234567", "1e9"],
 }
 

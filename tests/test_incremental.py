@@ -71,7 +71,8 @@ def test_a_backfill_chooses_versions_before_months(spark, warehouse):
         assert rows_of(warehouse.read("content_performance"), "content_id", "likes") == [("stale", 1), ("stays", 2)]
 
 
-def test_appending_compares_verbatim_and_ignores_finished_loads(spark, warehouse):
+def test_appending_compares_verbatim_and_ignores_finished_loads(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("feedmart.sources.warehouse.PREFILTER_BYTES", 0)
     first = [media("m"), media("m"), media(None)]
     second = [media(key, "2025-06-03") | {"row_id": 10 + n} for n, key in enumerate(["m", "m ", "", None])]
     for rows in (first, first + second, second):

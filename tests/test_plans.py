@@ -48,8 +48,8 @@ def test_the_top_list_pushes_its_period_into_the_stored_mart_and_never_shuffles(
 
 
 def test_all_data_tests_share_one_scan_per_model(spark, built):
-    # Twelve models, of which two are views over two and three stored tables.
-    assert plan_of(quality_gate(spark, open_models(spark, built))).count("FileScan") == 15
+    # Ten distinct models, of which two are views over two and three stored tables.
+    assert plan_of(quality_gate(spark, open_models(spark, built))).count("FileScan") == 13
 
 
 def test_the_audit_scans_each_raw_table_once(spark, sample_folder):
