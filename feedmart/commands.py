@@ -19,6 +19,7 @@ from feedmart.quality import audit
 from feedmart.sources.database import Database
 from feedmart.sources.deliveries import read_deliveries
 from feedmart.sources.raw import RawFolder
+from feedmart.sources.scratch import materialize
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.alerts import CommentBursts, NegativeAlerts
 from feedmart.streaming.audit import LoadAudit
@@ -54,7 +55,7 @@ def run_elt(spark: SparkSession, args: Namespace) -> bool:
 
 def validate_deliveries(spark: SparkSession, args: Namespace) -> bool:
     """Check the deliveries without loading them; fail if any would be rejected."""
-    faulty = _faulty(ingest.validate(read_deliveries(spark, args.input)))
+    faulty = _faulty(materialize(ingest.validate(read_deliveries(spark, args.input))))
     _show("Rejected files", faulty, args)
     return faulty.isEmpty()
 
@@ -71,14 +72,14 @@ def reconcile_counts(spark: SparkSession, args: Namespace) -> bool:
     """Compare the records of every delivered file with its stored rows; fail on any gap."""
     verdicts = ingest.validate(read_deliveries(spark, args.input))
     counts = ingest.reconcile_row_counts(Warehouse(spark, args.warehouse).snapshot(), verdicts)
-    gaps = counts.where(F.col("severity") != "ok")
+    gaps = materialize(counts.where(F.col("severity") != "ok"))
     _show("Gaps", gaps, args)
     return gaps.isEmpty()
 
 
 def audit_raw_tables(spark: SparkSession, args: Namespace) -> bool:
     """Audit the raw tables; fail on any error, never on a warning."""
-    delivered = ingest.validate(read_deliveries(spark, args.deliveries)) if args.deliveries else None
+    delivered = materialize(ingest.validate(read_deliveries(spark, args.deliveries))) if args.deliveries else None
     checks = audit.audit_report(spark, RawFolder(spark, args.input), _period(args), delivered).collect()
     for severity in (audit.ERROR, audit.WARNING):
         found = [check for check in checks if check.severity == severity and check.violations]

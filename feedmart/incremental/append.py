@@ -19,20 +19,23 @@ def append_loads(transaction: Transaction, loads: RawTables) -> DataFrame:
     Returns how many rows each of them brought, appended and repeated. Rows and record are
     committed together, so offering a load twice has no effect.
     """
-    tallies = map_concurrently(
-        transaction.spark, lambda source: _append(transaction, source, loads[source.name]), SOURCES
-    )
+    received = {source: _unfinished(transaction, source, loads[source.name]) for source in SOURCES}
+    if FINISHED_LOADS.name in transaction and union_all(rows.select() for rows in received.values()).isEmpty():
+        return transaction.read(FINISHED_LOADS.name).where(F.lit(False))
+    tallies = map_concurrently(transaction.spark, lambda item: _append(transaction, *item), received.items())
     return transaction.append(FINISHED_LOADS, union_all(tallies))
 
 
-def _append(transaction: Transaction, source: Source, received: DataFrame) -> DataFrame:
-    source.require_columns(received)
-    if FINISHED_LOADS.name in transaction:
-        finished = transaction.read(FINISHED_LOADS.name).where(F.col("table_name") == source.name)
-        received = received.join(finished, "loaded_at", "left_anti").select(*received.columns)
+def _unfinished(snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFrame:
+    source.require_columns(rows)
+    if FINISHED_LOADS.name not in snapshot:
+        return rows
+    finished = snapshot.read(FINISHED_LOADS.name).where(F.col("table_name") == source.name)
+    return rows.join(finished, "loaded_at", "left_anti").select(*rows.columns)
 
-    appended = transaction.append(Table(source.name, hidden=["digest"]), _unseen(transaction, source, received))
 
+def _append(transaction: Transaction, source: Source, received: DataFrame) -> DataFrame:
+    appended = transaction.append(Table(source.name, hidden=["digest"]), _unseen(transaction, source, received))
     sides = {"received": received, "appended": appended}
     return (
         union_all(rows.select("loaded_at", F.lit(side).alias("side")) for side, rows in sides.items())

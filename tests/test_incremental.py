@@ -78,5 +78,6 @@ def test_appending_compares_verbatim_and_ignores_finished_loads(spark, warehouse
     for rows in (first, first + second, second):
         with warehouse.transaction() as transaction:
             append_loads(transaction, raw_tables(spark, instagram_media=rows))
+    assert len(transaction.folders("instagram_media")) == 2
     assert rows_of(warehouse.read("instagram_media"), "row_id", "id") == [(1, "m"), (3, None), (11, "m "), (12, "")]
     assert rows_of(warehouse.read("finished_loads"), "received", "appended", "duplicates") == [(3, 2, 1), (4, 2, 2)]
