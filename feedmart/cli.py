@@ -63,6 +63,7 @@ def build_parser() -> ArgumentParser:
     command("stream", commands.run_stream, _stream_job, _period, input="inbox folder", output=_WAREHOUSE)
     command("query", commands.run_query, _named_query, _period, _save, input=_RAW)
     command("sql", commands.run_sql, _statement, _save, warehouse=_WAREHOUSE)
+    command("compact", commands.compact_tables, warehouse=_WAREHOUSE)
     command("unreferenced", commands.list_unreferenced, warehouse=_WAREHOUSE)
     return parser
 

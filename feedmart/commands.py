@@ -165,6 +165,13 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
     _deliver("Result", spark.sql(args.statement), args)
 
 
+def compact_tables(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the tables that merges have patched, so that readers need not apply the patches."""
+    with Warehouse(spark, args.warehouse).transaction() as transaction:
+        for name in transaction.names():
+            transaction.compact(name)
+
+
 def list_unreferenced(spark: SparkSession, args: Namespace) -> None:
     """List the folders of a warehouse that its newest commit no longer uses."""
     for folder in Warehouse(spark, args.warehouse).unreferenced_folders():

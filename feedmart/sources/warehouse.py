@@ -27,6 +27,7 @@ from feedmart.operators.ranking import keep_latest
 from feedmart.sources.folders import Location
 from feedmart.sources.scratch import scratch_folder
 
+MAX_APPENDED_FOLDERS = 128
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
 PREFILTER_BYTES = 32 * 2**20
@@ -140,6 +141,8 @@ class Transaction(Snapshot):
         """Add rows, creating the table if need be. Returns them as stored."""
         if table.name not in self:
             return self.replace(table, rows)
+        if len(self._entries[table.name]["bulk"]) >= MAX_APPENDED_FOLDERS:
+            self._fold_small_folders(table)
         added = self._write_bulk(table, rows)
         self._entries[table.name]["bulk"] |= added
         return self._scan(added, rows.schema)
@@ -153,24 +156,35 @@ class Transaction(Snapshot):
         if table.name not in self:
             return self.replace(table, rows)
         if len(self._entries[table.name]["patches"]) >= MAX_PATCHES:
-            self._compact(table)
+            self._fold_patches(table)
         patch = self._write(table, rows)
         self._entries[table.name]["patches"] |= patch
         return self._scan(patch, rows.schema)
 
     def replace_month(self, table: Table, month: date, rows: DataFrame) -> None:
         """Make `rows`, which must all lie in it, the table's month that begins on `month`."""
-        if self._entry(table.name)["patches"]:
-            self.replace(table, self.read(table.name, with_hidden=True))
+        self.compact(table.name)
         entry = self._entries[table.name]
         others = {folder: size for folder, size in entry["bulk"].items() if not folder.endswith(f"/month={month}")}
         entry["bulk"] = others | self._write_bulk(table, rows)
 
-    def _compact(self, table: Table) -> None:
+    def compact(self, name: str) -> None:
+        """Rewrite a patched table, so that reading it is a plain scan again."""
+        if self._entry(name)["patches"]:
+            self.replace(self._table(name), self.read(name, with_hidden=True))
+
+    def _fold_small_folders(self, table: Table) -> None:
+        """Rewrite the smaller half of the folders as one, so that a stream's appends do not pile up."""
+        entry = self._entries[table.name]
+        small = sorted(entry["bulk"], key=entry["bulk"].get)[: MAX_APPENDED_FOLDERS // 2]
+        folded = self._write_bulk(table, self._scan(small, StructType.fromJson(entry["schema"])))
+        entry["bulk"] = {folder: size for folder, size in entry["bulk"].items() if folder not in small} | folded
+
+    def _fold_patches(self, table: Table) -> None:
         """Fold the patches into one, or into the bulk once that rewrite is worth its cost."""
         entry = self._entries[table.name]
         if sum(entry["patches"].values()) > MAX_PATCH_SHARE * sum(entry["bulk"].values()):
-            self.replace(table, self.read(table.name, with_hidden=True))
+            self.compact(table.name)
         else:
             folded = keep_latest(union_all(self._layers(table.name)[1:]), table.key, ["_layer"])
             entry["patches"] = self._write(table, folded.drop("_layer"))

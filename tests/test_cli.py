@@ -74,6 +74,9 @@ def test_new_loads_reach_the_marts_and_the_configured_database(spark, feedmart,
         assert feedmart("append", "--input", folder, "--output", output)[0] == 0
         assert feedmart("merge", "--input", folder, "--output", output)[0] == 0
     assert feedmart("backfill", "--input", output, "--output", output, "--month", "2025-06")[0] == 0
+    patch = warehouse.snapshot().folders("content_with_sentiment")[-1]
+    assert feedmart("compact", "--warehouse", output)[0] == 0
+    assert patch in feedmart("unreferenced", "--warehouse", output)[1]
     assert feedmart("query", "top_content", "--input", output, "--save", tmp_path / "top")[0] == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "top")), "engagement_rate") == [(20.0,)]
 

@@ -134,6 +134,19 @@ def test_a_crash_on_either_side_of_the_commit_loses_and_doubles_nothing(feed, in
     assert rows_of(feed(job), "comments", "negative_comments") == [(5, 5)]
 
 
+def test_a_running_job_picks_up_rows_as_they_land_and_leaves_the_session_as_it_was(spark, inbox, warehouse):
+    job = HourlySentiment()
+    query = job.start(inbox, warehouse, every="200 milliseconds", partitions=2)
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        for count, row in enumerate(comments_at([1, 2]), start=1):
+            inbox.deliver({"tiktok_comments": raw_tables(spark, tiktok_comments=[row])["tiktok_comments"]})
+            query.processAllAvailable()
+            assert rows_of(job.result(warehouse.snapshot()), "comments") == [(count,)]
+    finally:
+        query.stop()
+
+
 def test_a_job_does_not_start_over_on_tables_whose_checkpoint_is_gone(feed, warehouse):
     with warehouse.transaction() as transaction:
         transaction.notes["load_audit_batch"] = 3

@@ -74,6 +74,15 @@ def test_upserts_survive_compaction(warehouse, scores, monkeypatch, patch_share,
     assert rows_of(transaction.lookup("scores", scores(("a", 0), (None, 0), ("z", 0)))) == [("a", 3), (None, 4)]
 
 
+def test_appended_folders_do_not_pile_up(warehouse, scores, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_APPENDED_FOLDERS", 4)
+    with warehouse.transaction() as transaction:
+        for score in range(7):
+            transaction.append(Table("log"), scores(("a", score)))
+    assert rows_of(warehouse.read("log")) == [("a", score) for score in range(7)]
+    assert len(transaction.folders("log")) == 4
+
+
 def test_replacing_a_month_leaves_the_files_of_the_others(spark, warehouse):
     table = Table("posts", ["id"], by_month_of="at")
     posts = [(1, utc("2025-11-30 23:59")), (2, utc("2025-12-01")), (3, None)]
