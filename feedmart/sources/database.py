@@ -1,11 +1,12 @@
 """Tables in a relational database, written and read in parallel over JDBC."""
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "100
 # Ids are text, but a parallel JDBC read needs a numeric column to cut into ranges.
 SHARD_COLUMN = "read_shard"
 SHARDS = 1024
+
+INCOMING_SUFFIX = "_incoming"
 WRITE_ATTEMPTS = 2
 
 
@@ -39,14 +42,43 @@ class Database:
             raise ConfigurationError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         return cls(spark, options)
 
-    def replace(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:
-        """Replace a table with `rows`, check its row count and return it.
+    def replace(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Replace some tables together and return their row counts.
+
+        The rows are written beside the tables and counted there. Only then does one transaction
+        put them in the tables' place, so a failed export leaves the old rows to its readers.
+        """
+        counts = {table: self._write(table + INCOMING_SUFFIX, rows) for table, rows in tables.items()}
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            for table in tables:
+                if _table_exists(connection, table):
+                    statement.execute(f"DROP TABLE {table}")
+                statement.execute(rename.format(table + INCOMING_SUFFIX, table))
+        return counts
+
+    def read(self, table: str) -> DataFrame:
+        """A table that `replace` wrote, read over several connections."""
+        bounds = {"partitionColumn": SHARD_COLUMN, "lowerBound": 0, "upperBound": SHARDS}
+        return self.spark.read.load(format="jdbc", dbtable=table, **bounds, **self.options).drop(SHARD_COLUMN)
+
+    def count(self, table: str) -> int:
+        """A table's rows, counted by the database."""
+        query = f"SELECT COUNT(*) AS row_count FROM {table}"
+        return int(self.spark.read.load(format="jdbc", query=query, **self.options).first()[0])
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.options["url"].startswith("jdbc:derby:")
+
+    def _write(self, table: str, rows: DataFrame) -> int:
+        """Overwrite a table with `rows`, check its row count and return it.
 
         Each task inserts in one transaction. An executor that is lost just after its commit makes
         Spark insert those rows again; the count shows that, and the table is written once more.
         """
         expected = rows.count()
-        sharded = rows.withColumn(SHARD_COLUMN, F.pmod(F.hash(*key), F.lit(SHARDS)))
+        sharded = rows.withColumn(SHARD_COLUMN, F.pmod(F.hash(*rows.columns), F.lit(SHARDS)))
         writer = sharded.repartition(int(self.options["numPartitions"]), SHARD_COLUMN).write.format("jdbc")
         for _ in range(WRITE_ATTEMPTS):
             writer.save(mode="overwrite", dbtable=table, **self.options)
@@ -56,15 +88,21 @@ class Database:
             log.warning("%s holds %d rows instead of %d", table, stored, expected)
         raise RowCountError(f"{table}: {expected} rows were written, the database holds {stored}")
 
-    def read(self, table: str) -> DataFrame:
-        """A table that `replace` wrote, read over several connections."""
-        bounds = {"partitionColumn": SHARD_COLUMN, "lowerBound": 0, "upperBound": SHARDS}
-        return self.spark.read.load(format="jdbc", dbtable=table, **bounds, **self.options).drop(SHARD_COLUMN)
-
-    def count(self, table: str) -> int:
-        """A table's rows, counted by the database."""
-        query = f"SELECT COUNT(*) AS row_count FROM {table}"
-        return int(self.spark.read.load(format="jdbc", query=query, **self.options).first()[0])
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC connection whose statements are committed together, or not at all after an exception."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name in self.options.keys() - {"url", "driver", *DEFAULT_OPTIONS}:
+            properties.setProperty(name, self.options[name])
+        with closing(java.sql.DriverManager.getConnection(self.options["url"], properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
 
 
 @contextmanager
@@ -88,6 +126,13 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
+def _table_exists(connection: JavaObject, table: str) -> bool:
+    catalog = connection.getMetaData()
+    name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+    with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
+        return found.next()
+
+
 def _configured_options(spark: SparkSession) -> dict[str, str]:
     return DEFAULT_OPTIONS | {
         name.removeprefix(SETTINGS_PREFIX): value

@@ -1,6 +1,7 @@
 """Building, resuming, publishing and exporting. The corrupted values are made up for the tests."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from feedmart.errors import (
     ConfigurationError,
@@ -123,16 +124,27 @@ def test_values_survive_the_database_and_a_second_export(spark, database):
         ("c", None, None, None, None),
     ]
     rows = literal_rows(spark, values, "id string, name string, reach long, at timestamp, rate double")
-    assert [database.replace("trip", rows, ["id"]) for _ in range(2)] == [3, 3]
+    assert [database.replace({"trip": rows}) for _ in range(2)] == [{"trip": 3}] * 2
     assert rows_of(database.read("trip")) == values
 
 
 def test_an_export_is_repeated_once_and_then_fails_on_a_wrong_count(spark, database, monkeypatch):
     counts = iter([3, 2, 3, 3])
     monkeypatch.setattr(Database, "count", lambda self, table: next(counts))
-    assert database.replace("counted", spark.range(2), ["id"]) == 2
+    assert database.replace({"counted": spark.range(2)}) == {"counted": 2}
     with pytest.raises(RowCountError):
-        database.replace("counted", spark.range(2), ["id"])
+        database.replace({"counted": spark.range(5, 7)})
+    assert rows_of(database.read("counted")) == [(0,), (1,)]
+
+
+def test_database_tables_are_replaced_together_or_not_at_all(spark, database):
+    database.replace({"plain": spark.range(1), "viewed": spark.range(1)})
+    # A view keeps the second table from being dropped, after the first has been swapped.
+    with database._transaction() as connection:
+        connection.createStatement().execute("CREATE VIEW dashboard AS SELECT * FROM viewed")
+    with pytest.raises(Py4JJavaError, match="DASHBOARD"):
+        database.replace({"plain": spark.range(2), "viewed": spark.range(2)})
+    assert [database.count(table) for table in ("plain", "viewed")] == [1, 1]
 
 
 def test_an_export_needs_a_configured_database(spark):
