@@ -123,7 +123,7 @@ def negative_spike_days(spark: SparkSession, folder: str, period: Period = ANALY
 def comment_delay_curve(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """How fast comments follow publication and whether later ones turn negative."""
     models = open_models(spark, folder)
-    return reception.delay_curve(models.publications, models.comment_sentiment, period, models.comment_census)
+    return reception.delay_curve(models.publications, models.comment_sentiment, period, models.comment_versions)
 
 
 def sentiment_engagement_correlation(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:

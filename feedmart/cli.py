@@ -60,6 +60,7 @@ def build_parser() -> ArgumentParser:
     command("append", commands.append_raw_rows, input=_RAW, output=_WAREHOUSE)
     command("merge", commands.merge_raw_rows, input=_RAW, output=_WAREHOUSE)
     command("backfill", commands.backfill, _month, input=_RAW, output=_WAREHOUSE)
+    command("verify", commands.verify_marts, _save, input=_RAW, warehouse=_WAREHOUSE)
     command("stream", commands.run_stream, _stream_job, _period, input="inbox folder", output=_WAREHOUSE)
     command("query", commands.run_query, _named_query, _period, _save, input=_RAW)
     command("sql", commands.run_sql, _statement, _save, warehouse=_WAREHOUSE)
@@ -112,6 +113,12 @@ def _named_query(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
     parser.add_argument("--output", metavar="FOLDER", help="warehouse for the tables that the query stores")
     parser.add_argument("--zone", help="for posting_time_heatmap: the audience's time zone")
+    parser.add_argument(
+        "--cutoff",
+        type=date.fromisoformat,
+        metavar="DAY",
+        help="for incremental queries, the first day of the later loads; for fitted models, of the held-out content",
+    )
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n\n".join(
         "\n".join([f"{package}:", *(f"  {name}: {query.__doc__}" for name, query in queries_of(package).items())])

@@ -11,6 +11,7 @@ from feedmart.catalog import all_queries
 from feedmart.errors import ConfigurationError
 from feedmart.incremental.append import append_loads
 from feedmart.incremental.backfill import backfill_month, compare_months
+from feedmart.incremental.drift import mart_drift
 from feedmart.incremental.merge import merge_marts
 from feedmart.models.layers import open_models
 from feedmart.period import Period
@@ -140,6 +141,15 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     _show("Months", compare_months(before, transaction).orderBy("publish_month", "platform"), args)
 
 
+def verify_marts(spark: SparkSession, args: Namespace) -> bool:
+    """Compare the stored marts with a full build in scratch storage; fail if any row differs."""
+    with Warehouse(spark).transaction() as rebuilt:
+        build.build_marts(rebuilt, RawFolder(spark, args.input))
+    differences = materialize(mart_drift(Warehouse(spark, args.warehouse).snapshot(), rebuilt))
+    _deliver("Rows that differ", differences, args)
+    return differences.isEmpty()
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a streaming job on the files that land in an inbox folder."""
     job, inbox, warehouse = STREAM_JOBS[args.job](spark, args), Inbox(spark, args.input), Warehouse(spark, args.output)
@@ -154,6 +164,7 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of raw tables or on a warehouse."""
     query = all_queries()[args.name]
     offered = {"period": _period(args), "output": args.output, "zone": args.zone}
+    offered |= {"cutoff": args.cutoff, "holdout_start": args.cutoff}
     accepted = inspect.signature(query).parameters
     result = query(spark, args.input, **{name: value for name, value in offered.items() if value and name in accepted})
     _deliver(args.name, result, args)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_month
 from feedmart.functions.ratios import sum_or_zero
+from feedmart.models import harmonised, staging
 from feedmart.models.layers import CONTENT_PERFORMANCE, Models
 from feedmart.operators.frames import union_all
+from feedmart.operators.joins import possible_matches
 from feedmart.period import Period
-from feedmart.sources.tables import RawTables
+from feedmart.sources.tables import CONTENT_SOURCES, RawTables
 from feedmart.sources.warehouse import Snapshot, Transaction
 
 
@@ -21,7 +23,7 @@ def backfill_month(transaction: Transaction, raw: RawTables, month: date) -> Non
     Its stale row in another month then stays until that month is backfilled too.
     """
     period = Period.month_of(month)
-    rows = Models(raw).content_performance.where(period.contains("published_at"))
+    rows = Models(_rows_that_may_belong(raw, period)).content_performance.where(period.contains("published_at"))
     transaction.replace_month(CONTENT_PERFORMANCE, period.start, rows)
 
 
@@ -38,3 +40,15 @@ def compare_months(before: Snapshot, after: Snapshot) -> DataFrame:
         *(F.count_if(belongs[name]).alias(f"contents_{name}") for name in commits),
         *(sum_or_zero(F.when(belongs[name], engagement)).alias(f"engagement_{name}") for name in commits),
     )
+
+
+def _rows_that_may_belong(raw: RawTables, period: Period) -> RawTables:
+    """All raw rows of at least the contents that some version dates in the period. The others need no shuffle."""
+    versions = harmonised.publications(staging.media_versions(raw), staging.post_versions(raw))
+    wanted = versions.where(period.contains("published_at"))
+    return {
+        source.name: possible_matches(
+            raw[source.name].withColumn("content_id", source.typed(source.key)), wanted, ["content_id"]
+        )
+        for source in CONTENT_SOURCES
+    }

@@ -17,18 +17,16 @@ def merge_latest(
     transaction: Transaction, table: Table, versions: DataFrame, recency: Sequence[str] = LINEAGE
 ) -> DataFrame:
     """Keep each key's greatest version. Stale and repeated versions change nothing."""
-    candidates = keep_latest(versions, table.key, recency)
-    keys = versions.select(*table.key).distinct()
-    return _merge(transaction, table, candidates, keys, F.struct(*recency) > _previous(recency))
+    latest = keep_latest(versions, table.key, recency)
+    return _merge(transaction, table, latest, versions, F.struct(*recency) > _previous(recency))
 
 
 def merge_earliest(
     transaction: Transaction, table: Table, versions: DataFrame, among: Column | None = None
 ) -> DataFrame:
     """Keep each key's first loaded version. `among` bounds the stored rows that can match, to read less."""
-    candidates = first_per_group(versions, table.key, LINEAGE)
-    keys = versions.select(*table.key).distinct()
-    return _merge(transaction, table, candidates, keys, F.struct(*LINEAGE) < _previous(LINEAGE), among)
+    earliest = first_per_group(versions, table.key, LINEAGE)
+    return _merge(transaction, table, earliest, versions, F.struct(*LINEAGE) < _previous(LINEAGE), among)
 
 
 def merge_different(transaction: Transaction, table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -69,10 +67,11 @@ def _merge(
     replaces: Column,
     among: Column | None = None,
 ) -> DataFrame:
+    """Store the `rows`, one per key, that are new or that `replaces` prefers. `keys` names their keys cheaply."""
     if table.name not in transaction:
         stored = transaction.replace(table, rows)
         return stored.withColumn("previous", F.lit(None).cast(stored.schema))
-    stored = transaction.lookup(table.name, keys, among)
+    stored = transaction.candidates(table.name, keys, among)
     previous = stored.select(*table.key, F.struct(*rows.columns).alias("previous"))
     changes = rows.join(previous, table.key, "left").where(F.isnull("previous") | replaces)
     return transaction.upsert(table, changes.select(*rows.columns, "previous"))

@@ -33,7 +33,7 @@ def merge_content(transaction: Transaction, raw: RawTables) -> DataFrame:
     new_media, new_insights, new_posts = map_concurrently(transaction.spark, stage, layers.STAGED_CONTENT)
     on_instagram = _keys_of(new_media, new_insights)
     media = transaction.lookup(layers.STAGED_MEDIA.name, on_instagram)
-    insights = transaction.lookup(layers.STAGED_INSIGHTS.name, on_instagram)
+    insights = transaction.candidates(layers.STAGED_INSIGHTS.name, on_instagram)
     unified = harmonised.unify_content(harmonised.instagram_content_metrics(media, insights), new_posts)
     touched = _keys_of(on_instagram, new_posts)
     return merge_different(transaction, layers.CONTENT_PERFORMANCE, marts.content_performance(unified), touched)
@@ -68,7 +68,7 @@ def merge_marts(transaction: Transaction, raw: RawTables) -> DataFrame:
     touched = _keys_of(*sides)
     combined = marts.content_with_sentiment(
         transaction.lookup(layers.CONTENT_PERFORMANCE.name, touched),
-        transaction.lookup(layers.SENTIMENT_COUNTS.name, touched),
+        transaction.candidates(layers.SENTIMENT_COUNTS.name, touched),
     )
     return merge_different(transaction, layers.CONTENT_WITH_SENTIMENT, combined, touched)
 

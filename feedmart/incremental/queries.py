@@ -8,10 +8,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.incremental import append, backfill, history, merge
+from feedmart.incremental import append, backfill, drift, history, merge
 from feedmart.incremental.changes import with_actions
 from feedmart.models import layers
-from feedmart.models.layers import Models, open_models
+from feedmart.models.layers import Models, ReusedModels, open_models
 from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.plans import build
 from feedmart.sources.raw import RawFolder, in_batches, split_loads
@@ -100,6 +100,16 @@ def backfill_publish_month(
     return backfill.compare_months(before, warehouse.snapshot())
 
 
+def restated_answers(
+    spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD, cutoff: date = CUTOFF
+) -> DataFrame:
+    """The answers about the period up to the cutoff that later loads have overturned."""
+    raw = RawFolder(spark, folder)
+    earlier, _ = split_loads(raw, SOURCES, cutoff)
+    reported = Period(period.start, min(period.end, cutoff))
+    return drift.restated_answers(ReusedModels(earlier), open_models(spark, folder, ReusedModels), reported)
+
+
 def metric_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store every version of each content's likes, reach and views with its validity interval."""
     return Warehouse(spark, output).replace(history.METRIC_HISTORY, history.metric_history(RawFolder(spark, folder)))

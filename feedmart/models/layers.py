@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.models import harmonised, marts, staging
 from feedmart.models.staging import COMMENT_KEY, CONTENT_KEY
 from feedmart.sources.raw import RawFolder
+from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import LINEAGE, RawTables
 from feedmart.sources.warehouse import Snapshot, Table
 
@@ -63,13 +64,13 @@ class Models:
         return marts.content_performance(self.unified_content)
 
     @cached_property
-    def comment_sentiment(self) -> DataFrame:
-        return staging.newest_comments(staging.comment_versions(self.raw)).drop(*LINEAGE)
+    def comment_versions(self) -> DataFrame:
+        """The rows of the comment mart, possibly along with superseded ones. Reading them needs no shuffle."""
+        return staging.comment_versions(self.raw)
 
     @cached_property
-    def comment_census(self) -> DataFrame:
-        """Rows that are spread over content much as the comments are, and that need no shuffle."""
-        return staging.comment_versions(self.raw)
+    def comment_sentiment(self) -> DataFrame:
+        return staging.newest_comments(self.comment_versions).drop(*LINEAGE)
 
     @cached_property
     def sentiment_counts(self) -> DataFrame:
@@ -80,6 +81,18 @@ class Models:
         return marts.content_with_sentiment(self.content_performance, self.sentiment_counts)
 
 
+class ReusedModels(Models):
+    """For queries that read a mart more than once: it is computed into scratch storage at its first use."""
+
+    @cached_property
+    def content_performance(self) -> DataFrame:
+        return materialize(super().content_performance)
+
+    @cached_property
+    def comment_sentiment(self) -> DataFrame:
+        return materialize(super().comment_sentiment)
+
+
 def _stored(table: Table) -> cached_property:
     return cached_property(lambda models: models.snapshot.read(table.name))
 
@@ -96,7 +109,7 @@ class StoredModels(Models):
     posts = _stored(STAGED_POSTS)
     content_performance = _stored(CONTENT_PERFORMANCE)
     comment_sentiment = _stored(COMMENT_SENTIMENT)
-    comment_census = _stored(COMMENT_SENTIMENT)
+    comment_versions = _stored(COMMENT_SENTIMENT)
     content_with_sentiment = _stored(CONTENT_WITH_SENTIMENT)
 
     @cached_property
@@ -109,8 +122,8 @@ class StoredModels(Models):
         return self.snapshot.read(SENTIMENT_COUNTS.name).where("total_comments > 0")
 
 
-def open_models(spark: SparkSession, folder: str) -> Models:
-    """The stored models if the marts were built in `folder`, else views of its raw tables."""
+def open_models(spark: SparkSession, folder: str, derived: type[Models] = Models) -> Models:
+    """The stored models if the marts were built in `folder`, else ones `derived` from its raw tables."""
     raw = RawFolder(spark, folder)
     built = all(table.name in raw.snapshot for table in (SENTIMENT_COUNTS, *MARTS))
-    return StoredModels(raw.snapshot) if built else Models(raw)
+    return StoredModels(raw.snapshot) if built else derived(raw)

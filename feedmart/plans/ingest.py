@@ -20,6 +20,7 @@ from feedmart.sources.warehouse import Snapshot, Table, Transaction
 
 FILE_KEY = ["delivery_id", "table_name"]
 LAST_ROW_ID = "last_row_id"
+RECORDS_PER_STRETCH = 50_000
 
 DELIVERY_FILES = Table("delivery_files", hidden=("header", "header_position", "last_position", "ids_before"))
 
@@ -83,6 +84,32 @@ def validate(records: DataFrame) -> DataFrame:
     return assess_deliveries(summarise_files(parse_records(records))).drop(*DELIVERY_FILES.hidden)
 
 
+def column_drift(records: DataFrame) -> DataFrame:
+    """The source columns that sound files lack ('absent') and the others that they bring ('undocumented').
+
+    Validation asks for three columns only, so a renamed metric would load unnoticed and become null.
+    Each finding comes with the `files` and `records` that it affects and its first and last delivery.
+    """
+    documented = F.create_map(*(F.lit(part) for s in SOURCES for part in (s.name, list(s.columns))))
+    expected = documented[F.col("table_name")]
+    findings = F.create_map(
+        F.lit("absent"), F.array_except(expected, "header"), F.lit("undocumented"), F.array_except("header", expected)
+    )
+    return (
+        assess_deliveries(summarise_files(parse_records(records)))
+        .where(F.col("status") == "ok")
+        .select("*", F.explode(findings).alias("finding", "names"))
+        .withColumn("column_name", F.explode("names"))
+        .groupBy("table_name", "column_name", "finding")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("records").alias("records"),
+            F.min("delivery_id").alias("first_delivery"),
+            F.max("delivery_id").alias("last_delivery"),
+        )
+    )
+
+
 def reserve_row_ids(verdicts: DataFrame, used: int = 0) -> DataFrame:
     """Add `ids_before`, the row ids that are `used` already or go to a table's earlier deliveries.
 
@@ -93,6 +120,19 @@ def reserve_row_ids(verdicts: DataFrame, used: int = 0) -> DataFrame:
     return reserved.withColumn("ids_before", F.col("ids_before") + used)
 
 
+def join_to_files(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """The records of some files, each with its file's columns, of which `last_position` must be one.
+
+    A file's row is repeated for every stretch of its records, so that tasks share a large file.
+    """
+
+    def stretch(position: str) -> Column:
+        return F.floor(F.zeroifnull(position) / RECORDS_PER_STRETCH)
+
+    stretches = files.withColumn("stretch", F.explode(F.sequence(F.lit(0), stretch("last_position"))))
+    return parsed.withColumn("stretch", stretch("position")).join(stretches, [*FILE_KEY, "stretch"]).drop("stretch")
+
+
 def raw_rows(source: Source, parsed: DataFrame, files: DataFrame, loaded_at: datetime) -> DataFrame:
     """A source's records from accepted files, bound to its columns by each file's own header.
 
@@ -102,8 +142,9 @@ def raw_rows(source: Source, parsed: DataFrame, files: DataFrame, loaded_at: dat
     offsets = F.transform(F.lit(list(source.columns)), _header_offset)
     undocumented = F.array_except("header", F.lit(list(source.columns)))
     layouts = files.where(of_source & F.col("accepted")).select(
-        "delivery_id",
+        *FILE_KEY,
         "header_position",
+        "last_position",
         "ids_before",
         offsets.alias("offsets"),
         undocumented.alias("extra_names"),
@@ -111,8 +152,7 @@ def raw_rows(source: Source, parsed: DataFrame, files: DataFrame, loaded_at: dat
     )
     extra_values = F.transform("extra_offsets", lambda offset: F.get("fields", offset))
     return (
-        parsed.where(of_source)
-        .join(layouts, "delivery_id")
+        join_to_files(parsed.where(of_source), layouts)
         .where(F.col("position") > F.col("header_position"))
         .select(
             (F.col("ids_before") + F.col("position")).alias("row_id"),

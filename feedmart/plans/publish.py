@@ -68,7 +68,7 @@ def publish_clean_marts(transaction: Transaction, models: Models) -> None:
     negative_metrics = violations.negative_metrics(models.media, models.posts)
     screened = screen_content(models.content_performance, negative_metrics)
     content = _separate(transaction, layers.CONTENT_PERFORMANCE, screened)
-    screened = screen_comments(models.comment_sentiment, content, models.comment_census)
+    screened = screen_comments(models.comment_sentiment, content, models.comment_versions)
     _separate(transaction, layers.COMMENT_SENTIMENT, screened)
     combined = marts.content_with_sentiment(content, build_sentiment_counts(transaction))
     transaction.replace(layers.CONTENT_WITH_SENTIMENT, combined)

@@ -48,6 +48,11 @@ def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.validate(read_deliveries(spark, folder))
 
 
+def delivery_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The source columns that delivered files lack and the undocumented ones that they bring, and since when."""
+    return ingest.column_drift(read_deliveries(spark, folder))
+
+
 def ingest_csv_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the raw tables with the valid deliveries and return control totals per column."""
     return ingest.column_totals(_ingested(spark, folder, output))

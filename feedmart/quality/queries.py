@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.models import staging
-from feedmart.models.layers import open_models
+from feedmart.models.layers import ReusedModels, open_models
 from feedmart.period import ANALYSIS_PERIOD, Period
-from feedmart.quality import arrivals, audit, classifier, monitoring, violations
+from feedmart.quality import arrivals, audit, classifier, coverage, monitoring, violations
 from feedmart.quality.data_tests import run_tests
 from feedmart.quality.unreadable import quarantine_unreadable
 from feedmart.sources.raw import RawFolder
@@ -60,7 +60,7 @@ def check_harmonised_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_marts(spark: SparkSession, folder: str) -> DataFrame:
     """The failures of the 24 data tests of the marts."""
-    return run_tests(spark, open_models(spark, folder), ["marts"]).drop("layer")
+    return run_tests(spark, open_models(spark, folder, ReusedModels), ["marts"]).drop("layer")
 
 
 def missing_required_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,7 @@ def missing_required_values(spark: SparkSession, folder: str) -> DataFrame:
 def shared_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that break the marts' uniqueness because both platforms use them."""
     models = open_models(spark, folder)
-    return violations.shared_ids(models.publications, models.comment_sentiment)
+    return violations.shared_ids(models.publications, models.comment_versions)
 
 
 def unaccepted_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def staged_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The insights and comments that reach no report because their content is unknown."""
     models = open_models(spark, folder)
     return violations.staged_orphans(
-        models.publications, models.insights, models.comment_sentiment, models.comment_census
+        models.publications, models.insights, models.comment_sentiment, models.comment_versions
     )
 
 
@@ -104,6 +104,16 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.column_profile(spark, RawFolder(spark, folder))
 
 
+def row_funnel(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """Account for every raw row: how many reach the reports, and at which step the others drop out."""
+    return coverage.row_funnel(RawFolder(spark, folder), period)
+
+
+def zeroed_engagement(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
+    """The contents that enter the reports with a rate of 0 only because a metric is unknown."""
+    return coverage.zeroed_engagement(open_models(spark, folder).unified_content, period)
+
+
 def load_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late content and comments first arrive, which says how far back incremental runs must look."""
     return arrivals.load_lateness(RawFolder(spark, folder))
@@ -137,4 +147,4 @@ def sentiment_drift(spark: SparkSession, folder: str, period: Period = ANALYSIS_
 
 def label_review_sample(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """A repeatable, weighted, stratified sample of comments for people to check the labels."""
-    return classifier.label_review_sample(open_models(spark, folder).comment_sentiment, period)
+    return classifier.label_review_sample(open_models(spark, folder, ReusedModels).comment_sentiment, period)

@@ -9,7 +9,7 @@ from feedmart.models.staging import CONTENT_KEY
 from feedmart.operators.frames import explode_present, union_all
 from feedmart.operators.joins import salted_join
 from feedmart.quality import data_tests
-from feedmart.sources.tables import INSTAGRAM
+from feedmart.sources.tables import INSTAGRAM, PLATFORMS
 
 REQUIRED_OF_CONTENT = ("account_name", "published_at", "content_format")
 REQUIRED_OF_COMMENTS = ("content_id", "comment_timestamp", "sentiment")
@@ -32,17 +32,16 @@ def missing_required_values(content: DataFrame, comments: DataFrame) -> DataFram
     )
 
 
-def repeated_ids(rows: DataFrame, column: str) -> DataFrame:
-    """The values of an id column that occur more than once, with their `row_count`."""
-    return rows.groupBy(column).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
-
-
 def shared_ids(content: DataFrame, comments: DataFrame) -> DataFrame:
-    """The content ids and comment ids that both platforms use."""
+    """The content ids and comment ids that both platforms use, with their `row_count` in the mart.
+
+    A mart has one row per id and platform whichever version survives, so the inputs need no deduplication.
+    """
+    platforms = sum(F.max((F.col("platform") == platform).cast("long")) for platform in PLATFORMS)
     return union_all(
-        repeated_ids(rows, column).select(
-            F.lit(column).alias("column_name"), F.col(column).alias("id_value"), "row_count"
-        )
+        rows.groupBy(F.lit(column).alias("column_name"), F.col(column).alias("id_value"))
+        .agg(platforms.alias("row_count"))
+        .where(F.col("row_count") > 1)
         for rows, column in ((content, "content_id"), (comments, "comment_id"))
     )
 

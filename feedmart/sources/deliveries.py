@@ -9,7 +9,7 @@ import re
 from collections import Counter
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.errors import ConfigurationError
@@ -38,17 +38,22 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(EXPORTS_SCHEMA).parquet(f"{folder}/{EXPORTS_TABLE}.parquet")
 
 
+def table_of_export() -> Column:
+    """The raw table that a row of the exports table is a file of; null for a stray file."""
+    name = F.col("file_name")
+    return F.when(name.isin(*_TABLE_OF_FILE), F.substring_index(name, ".", 1))
+
+
 def records_of_exports(exports: DataFrame) -> DataFrame:
     """The records of files that are held as rows. A file that is listed twice counts once.
 
     Copies are dropped record by record: the same shuffle then spreads a large file over all tasks.
     """
-    name = F.col("file_name")
-    expected = name.isin(*_TABLE_OF_FILE)
+    table = table_of_export()
     return exports.select(
         "delivery_id",
-        F.when(expected, F.substring_index(name, ".", 1)).alias("table_name"),
-        F.posexplode_outer(F.when(expected, split_records(F.col("body")))).alias("position", "record"),
+        table.alias("table_name"),
+        F.posexplode_outer(F.when(table.isNotNull(), split_records(F.col("body")))).alias("position", "record"),
     ).distinct()
 
 

@@ -84,8 +84,8 @@ class Snapshot:
             rows = untouched.unionByName(keep_latest(patched, table.key, ["_layer"]))
         return rows.drop("_layer", *(() if with_hidden else table.hidden))
 
-    def lookup(self, name: str, keys: DataFrame, among: Column | None = None) -> DataFrame:
-        """The current rows, hidden columns included, for `keys`, which should hardly repeat.
+    def candidates(self, name: str, keys: DataFrame, among: Column | None = None) -> DataFrame:
+        """The current rows, hidden columns included, for `keys` and for any others, for a join to choose from.
 
         A large table is thinned out as it is scanned, so that the shuffle follows the number of keys.
         """
@@ -94,8 +94,12 @@ class Snapshot:
         rows = union_all(layers)
         if self.is_large(name):
             rows = possible_matches(rows, keys, key)
-        found = join_null_safe(rows, keys.select(*key), key, "left_semi")
-        return (keep_latest(found, key, ["_layer"]) if len(layers) > 1 else found).drop("_layer")
+        return (keep_latest(rows, key, ["_layer"]) if len(layers) > 1 else rows).drop("_layer")
+
+    def lookup(self, name: str, keys: DataFrame) -> DataFrame:
+        """The current rows, hidden columns included, for exactly `keys`, which should hardly repeat."""
+        key = self._table(name).key
+        return join_null_safe(self.candidates(name, keys), keys.select(*key), key, "left_semi")
 
     def register_views(self) -> None:
         """Make every table readable by name in Spark SQL."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.frames import union_all
 from feedmart.plans import ingest
-from feedmart.sources.deliveries import EXPORTS_SCHEMA, EXPORTS_TABLE, records_of_exports
+from feedmart.sources.deliveries import EXPORTS_SCHEMA, EXPORTS_TABLE, records_of_exports, table_of_export
 from feedmart.sources.tables import SOURCES
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 from feedmart.streaming.inbox import Inbox
@@ -46,18 +46,25 @@ def unloaded_deliveries(snapshot: Snapshot) -> DataFrame:
 
 
 def _undecided_records(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
-    """The records of the files that are new in this batch, and those of incomplete deliveries."""
-    arrived = records_of_exports(batch)
+    """The records of the files that are new in this batch, and those of incomplete deliveries.
+
+    Files that have landed before are dropped whole, before they are split into records.
+    """
     if DELIVERY_STATES.name not in snapshot:
-        return ingest.parse_records(arrived)
-    states = snapshot.read(DELIVERY_STATES.name)
-    seen = states.where(F.col("status") != "missing_file")
-    decided = states.where(F.col("state") != "incomplete")
-    return (
-        ingest.parse_records(arrived.join(seen, ingest.FILE_KEY, "left_anti"))
-        .unionByName(snapshot.read(WAITING_RECORDS.name))
-        .join(decided, "delivery_id", "left_anti")
+        return ingest.parse_records(records_of_exports(batch))
+    landed = snapshot.read(DELIVERY_STATES.name, with_hidden=True).where(F.col("status") != "missing_file")
+    incomplete = F.col("state") == "incomplete"
+    new_files = (
+        batch.withColumn("table_name", table_of_export())
+        .dropDuplicates(ingest.FILE_KEY)
+        .join(landed.where(incomplete), ingest.FILE_KEY, "left_anti")
+        .join(landed.where(~incomplete), "delivery_id", "left_anti")
     )
+    # The joins leave each file in one task, from which its records have to be spread.
+    arrived = records_of_exports(new_files).repartition(*ingest.FILE_KEY, "position")
+    waiting_files = landed.where(incomplete).select(*ingest.FILE_KEY, "last_position")
+    waiting = ingest.join_to_files(snapshot.read(WAITING_RECORDS.name), waiting_files).drop("last_position")
+    return ingest.parse_records(arrived).unionByName(waiting)
 
 
 def _delivery_states(records: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from feedmart.sources.warehouse import Snapshot, Table, Transaction
 from feedmart.streaming.job import RawStreamJob
 
 LEADERBOARD = Table("leaderboard", ["account_name"])
-CONTENT_OWNERS = Table("content_owners")
+CONTENT_OWNERS = Table("content_owners", CONTENT_KEY)
 ACCOUNT_SENTIMENT = Table("account_sentiment", ["account_name", "platform"])
 
 
@@ -78,8 +78,9 @@ class LiveAccountSentiment(RawStreamJob):
     def merge(self, transaction: Transaction, raw: RawTables) -> None:
         if CONTENT_OWNERS.name not in transaction:
             transaction.replace(CONTENT_OWNERS, self.publications.select(*CONTENT_KEY, "account_name"))
-        deltas = count_deltas(merge_comments(transaction, raw)).join(transaction.read(CONTENT_OWNERS.name), CONTENT_KEY)
-        add_counts(transaction, ACCOUNT_SENTIMENT, deltas.select("platform", "account_name", *COMMENT_COUNTS))
+        deltas = count_deltas(merge_comments(transaction, raw))
+        owned = deltas.join(transaction.candidates(CONTENT_OWNERS.name, deltas), CONTENT_KEY)
+        add_counts(transaction, ACCOUNT_SENTIMENT, owned.select("platform", "account_name", *COMMENT_COUNTS))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(ACCOUNT_SENTIMENT.name).where(F.col("total_comments") > 0)

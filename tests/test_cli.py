@@ -74,6 +74,9 @@ def test_new_loads_reach_the_marts_and_the_configured_database(spark, feedmart,
         assert feedmart("append", "--input", folder, "--output", output)[0] == 0
         assert feedmart("merge", "--input", folder, "--output", output)[0] == 0
     assert feedmart("backfill", "--input", output, "--output", output, "--month", "2025-06")[0] == 0
+    assert feedmart("verify", "--input", output, "--warehouse", output)[0] == 0
+    status, printed = feedmart("verify", "--input", tmp_path / "2025-06-02", "--warehouse", output)
+    assert status == 1 and "stale" in printed
     patch = warehouse.snapshot().folders("content_with_sentiment")[-1]
     assert feedmart("compact", "--warehouse", output)[0] == 0
     assert patch in feedmart("unreferenced", "--warehouse", output)[1]

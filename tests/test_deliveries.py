@@ -6,6 +6,7 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.errors import ConfigurationError, RowCountError
 from feedmart.plans import ingest
@@ -104,6 +105,27 @@ def test_values_stay_verbatim_and_ids_follow_delivery_and_record(read, warehouse
     ]
 
 
+def test_one_large_file_is_shared_among_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(ingest, "RECORDS_PER_STRETCH", 10)
+    body = "id,username,timestamp\n" + "1,ana,2025-06-01\n" * 899
+    exports = spark.createDataFrame(exports_table([(1, "instagram_media.csv", body)] * 2))
+    parsed = ingest.parse_records(records_of_exports(exports))
+    for records in (parsed, ingest.join_to_files(parsed, ingest.summarise_files(parsed))):
+        sizes = [size for _, size in records.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 900 and max(sizes) < 300
+
+
+def test_a_renamed_metric_shows_as_one_absent_and_one_undocumented_column(spark):
+    header = ",".join(MEDIA.columns)
+    renamed = header.replace("like_count", "likes")
+    bodies = [f"{header}\na\n", f"{renamed}\na\nb\n", f"{renamed},likes\na\n", f"{renamed}\n"]
+    exports = exports_table((delivery, "instagram_media.csv", body) for delivery, body in enumerate(bodies, start=1))
+    assert rows_of(ingest.column_drift(records_of_exports(spark.createDataFrame(exports)))) == [
+        ("instagram_media", "like_count", "absent", 2, 3, 2, 3),
+        ("instagram_media", "likes", "undocumented", 2, 3, 2, 3),
+    ]
+
+
 def test_lost_rows_fail_the_load(spark, warehouse, tmp_path, monkeypatch):
     raw_rows = ingest.raw_rows
     monkeypatch.setattr(ingest, "raw_rows", lambda *arguments: raw_rows(*arguments).limit(0))

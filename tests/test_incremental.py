@@ -2,10 +2,14 @@
 
 from datetime import date
 
+import pytest
+
 from feedmart.incremental.append import append_loads
 from feedmart.incremental.backfill import backfill_month
+from feedmart.incremental.drift import mart_drift, restated_answers
 from feedmart.incremental.merge import merge_content, merge_marts, merge_sentiment_counts
-from feedmart.models.layers import MARTS
+from feedmart.models.layers import MARTS, Models
+from feedmart.period import ANALYSIS_PERIOD
 from feedmart.plans.build import build_content_mart, build_marts
 from feedmart.reports.queries import most_negative_platform
 from feedmart.sources.raw import RawFolder
@@ -13,7 +17,11 @@ from tests.builders import comment, insights, media, post, raw_tables, rows_of
 from tests.comparison import assert_matches_statement
 
 
-def test_merging_unordered_and_repeated_parts_equals_a_full_build(spark, warehouse, awkward_folder):
+@pytest.mark.parametrize("large_from_bytes", [0, 2**30], ids=["thinned", "whole"])
+def test_merging_unordered_and_repeated_parts_equals_a_full_build(
+    spark, warehouse, awkward_folder, monkeypatch, large_from_bytes
+):
+    monkeypatch.setattr("feedmart.sources.warehouse.PREFILTER_BYTES", large_from_bytes)
     raw = RawFolder(spark, awkward_folder)
     # Row ids are shuffled, so each part has versions that are older and newer than the others'.
     first, second, third = (
@@ -81,3 +89,43 @@ def test_appending_compares_verbatim_and_ignores_finished_loads(spark, warehouse
     assert len(transaction.folders("instagram_media")) == 2
     assert rows_of(warehouse.read("instagram_media"), "row_id", "id") == [(1, "m"), (3, None), (11, "m "), (12, "")]
     assert rows_of(warehouse.read("finished_loads"), "received", "appended", "duplicates") == [(3, 2, 1), (4, 2, 2)]
+
+
+def test_drift_names_the_missing_surplus_and_stale_rows(spark, warehouse):
+    stored = raw_tables(spark, tiktok_posts=[post("same", 1, 0), post("grown", 1, 9), post("gone", 1, 9)])
+    current = raw_tables(
+        spark, tiktok_posts=[post("same", 1, 0), post("grown", 2, 9)], tiktok_comments=[comment("c", None)]
+    )
+    snapshots = []
+    for raw in (stored, current):
+        with warehouse.transaction() as transaction:
+            build_marts(transaction, raw)
+        snapshots.append(warehouse.snapshot())
+    assert rows_of(mart_drift(*snapshots), "mart", "record_id", "finding") == [
+        ("comment_sentiment", "c", "missing"),
+        ("content_performance", "gone", "surplus"),
+        ("content_performance", "grown", "stale"),
+        ("content_with_sentiment", "gone", "surplus"),
+        ("content_with_sentiment", "grown", "stale"),
+    ]
+
+
+def test_a_null_format_is_an_answer_that_can_be_restated(spark):
+    metrics = [insights(key, 1, 10) for key in "abc"]
+    first = [
+        media("a", media_product_type=None),
+        media("b", username="bia", media_product_type=None),
+        media("c", username=None, media_product_type=None),
+    ]
+    later = [media("a", "2025-07-01"), media("b", "2025-07-01", username="beatriz")]
+    earlier, current = (
+        Models(raw_tables(spark, instagram_media=rows, instagram_media_insights=metrics))
+        for rows in (first, first + later)
+    )
+    assert rows_of(restated_answers(earlier, current, ANALYSIS_PERIOD)) == [
+        ("best_format", "ana", "changed", None, "FEED"),
+        ("best_format", "beatriz", "new", None, "FEED"),
+        ("best_format", "bia", "withdrawn", None, None),
+        ("best_weekday", "beatriz", "new", None, "domingo"),
+        ("best_weekday", "bia", "withdrawn", "domingo", None),
+    ]

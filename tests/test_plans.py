@@ -36,6 +36,11 @@ def test_the_content_mart_shuffles_each_export_once(spark, sample_folder):
     assert plan_of(open_models(spark, sample_folder).content_performance).count("Exchange") == 3
 
 
+@pytest.mark.parametrize("name", ["check_marts", "label_review_sample", "restated_answers"])
+def test_a_query_that_reads_a_mart_twice_does_not_derive_it_twice(spark, awkward_folder, name):
+    assert "predicted_sentiment" not in plan_of(all_queries()[name](spark, awkward_folder), "formatted")
+
+
 def test_a_question_reads_only_the_tables_and_columns_it_needs(spark, sample_folder):
     plan = plan_of(all_queries()["most_negative_platform"](spark, sample_folder), "formatted")
     assert not re.search("insights|confidence_sentiment|like_count|video_views", plan)

@@ -5,7 +5,7 @@ import pytest
 from feedmart.models.layers import StoredModels
 from feedmart.period import ANALYSIS_PERIOD
 from feedmart.plans import elt, gate
-from feedmart.quality.queries import raw_audit_report
+from feedmart.quality.queries import raw_audit_report, row_funnel, zeroed_engagement
 from feedmart.reports.questions import REPORTS
 from feedmart.sources.warehouse import Warehouse
 from tests.builders import rows_of, write_deliveries
@@ -120,6 +120,31 @@ def test_audit_findings(spark, finished):
     ]
 
 
+def test_every_raw_row_is_accounted_for(spark, finished):
+    assert rows_of(row_funnel(spark, finished.root.path), "table_name", "outcome", "row_count") == [
+        ("instagram_comments", "no_content", 1),
+        ("instagram_comments", "out_of_period", 1),
+        ("instagram_comments", "reported", 4),
+        ("instagram_comments", "superseded", 1),
+        ("instagram_media", "blank_key", 1),
+        ("instagram_media", "out_of_period", 1),
+        ("instagram_media", "reported", 4),
+        ("instagram_media", "superseded", 1),
+        ("instagram_media", "unrated", 1),
+        ("instagram_media_insights", "no_content", 1),
+        ("instagram_media_insights", "out_of_period", 1),
+        ("instagram_media_insights", "reported", 4),
+        ("tiktok_comments", "reported", 3),
+        ("tiktok_posts", "reported", 3),
+        ("tiktok_posts", "unrated", 1),
+    ]
+
+
+def test_unknown_terms_that_zero_the_engagement(spark, finished):
+    zeroed = rows_of(zeroed_engagement(spark, finished.root.path), "content_id", "unknown_terms", "known_rate")
+    assert zeroed == [("i3", "likes, comments, saves_or_favorites", 6.0), ("t4", "saves_or_favorites", 87.5)]
+
+
 def test_failed_tests_block_every_report(finished):
     snapshot = finished.snapshot()
     assert rows_of(gate.failed_tests(snapshot), "model", "test", "failures") == [
