@@ -37,22 +37,32 @@ def bootstrap_mean(
     groups = rows.groupBy(*group).agg(F.count("*").alias("size"), F.avg(value).alias("mean"))
 
     sized = salted_join(rows, groups.where(F.col("size") >= min_size).drop("mean"), group, spread_by=["lot"])
-    chunks = sized.groupBy(*group, "size", F.pmod("lot", F.ceil(F.col("size") / chunk_rows)).alias("chunk")).agg(
-        F.sort_array(F.collect_list(value)).alias("values")
+    # Left to itself, Spark would size these tasks by their bytes, although every value is drawn a thousand times.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = materialize(
+        sized.withColumn("chunk", F.pmod("lot", F.ceil(F.col("size") / chunk_rows)))
+        .repartition(tasks, *group, "chunk")
+        .groupBy(*group, "size", "chunk")
+        .agg(F.sort_array(F.collect_list(value)).alias("values"))
+        .select(*group, "size", _resampled_sums(RESAMPLES)("values", F.xxhash64(*group, "chunk")).alias("sums"))
     )
-    resampled = _resampled_sums(RESAMPLES)("values", F.xxhash64(*group, "chunk"))
-    # Decimals add up to the same total in any order.
-    part_of_mean = (F.col("sum") / F.col("size")).cast("decimal(38,18)")
-    tail = (1 - coverage) / 2
-    bounds = (
-        chunks.select(*group, "size", F.posexplode(resampled).alias("resample", "sum"))
+    is_whole = F.col("size") <= chunk_rows
+    resampled = chunks.where(is_whole).unionByName(_add_up(chunks.where(~is_whole), [*group, "size"]))
+
+    tail = max(round(RESAMPLES * (1 - coverage) / 2), 1)
+    low, high = (F.element_at(F.sort_array("sums"), place) / F.col("size") for place in (tail, -tail))
+    return join_null_safe(groups, resampled.select(*group, low.alias("low"), high.alias("high")), group, "left")
+
+
+def _add_up(chunks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each group's `sums`, resample by resample, from those of its chunks. Decimals add up alike in any order."""
+    return (
+        chunks.select(*group, F.posexplode("sums").alias("resample", "sum"))
         .groupBy(*group, "resample")
-        .agg(F.sum(part_of_mean).cast("double").alias("resampled_mean"))
+        .agg(F.sum(F.col("sum").cast("decimal(38,12)")).cast("double").alias("sum"))
         .groupBy(*group)
-        .agg(F.percentile("resampled_mean", [tail, 1 - tail]).alias("bounds"))
-        .select(*group, F.col("bounds")[0].alias("low"), F.col("bounds")[1].alias("high"))
+        .agg(F.collect_list("sum").alias("sums"))
     )
-    return join_null_safe(groups, bounds, group, "left")
 
 
 def _resampled_sums(resamples: int) -> Callable[..., Column]:
