@@ -51,10 +51,10 @@ class Inbox:
 
     def bundle(self, sources: Iterable[Source]) -> DataFrame:
         """Several raw streams as one, so that a job commits them together. `unbundle` parts them again."""
-        streams = (self.stream(s.name, s.schema).select(F.struct("*").alias(s.name)) for s in sources)
+        streams = (self.stream(s.name, s.schema).withColumn("table_name", F.lit(s.name)) for s in sources)
         return union_all(streams, fill_missing=True)
 
 
-def unbundle(batch: DataFrame) -> RawTables:
+def unbundle(batch: DataFrame, sources: Iterable[Source]) -> RawTables:
     """The raw tables in a micro-batch of `Inbox.bundle`."""
-    return {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in batch.columns}
+    return {s.name: batch.where(F.col("table_name") == s.name).select(*s.schema.names) for s in sources}

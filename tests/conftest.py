@@ -13,9 +13,12 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving, so that any reliance on the session zone shows."""
+    """A session in a zone with daylight saving, so that any reliance on the session zone shows.
+
+    A task gets a second attempt, as it would on a cluster.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Australia/Adelaide",
