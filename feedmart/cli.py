@@ -64,6 +64,7 @@ def build_parser() -> ArgumentParser:
     command("stream", commands.run_stream, _stream_job, _period, input="inbox folder", output=_WAREHOUSE)
     command("query", commands.run_query, _named_query, _period, _save, input=_RAW)
     command("sql", commands.run_sql, _statement, _save, warehouse=_WAREHOUSE)
+    command("status", commands.show_status, warehouse=_WAREHOUSE)
     command("compact", commands.compact_tables, warehouse=_WAREHOUSE)
     command("unreferenced", commands.list_unreferenced, warehouse=_WAREHOUSE)
     return parser
@@ -131,4 +132,5 @@ def _statement(parser: ArgumentParser) -> None:
 
 
 def _save(parser: ArgumentParser) -> None:
-    parser.add_argument("--save", metavar="FOLDER", help="write all rows to this new Parquet folder, printing none")
+    parser.add_argument("--save", metavar="FOLDER", help="write all rows to this new folder, printing none")
+    parser.add_argument("--format", choices=commands.SAVE_FORMATS, default="parquet", help="of the saved files")

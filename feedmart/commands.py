@@ -41,6 +41,13 @@ STREAM_JOBS = {
     LoadAudit.name: lambda spark, args: LoadAudit(_period(args)),
 }
 
+# Spark's defaults for CSV would strip outer white space and escape quotes in a way that few other tools read.
+SAVE_FORMATS = {
+    "parquet": {},
+    "json": {},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+}
+
 
 def run_elt(spark: SparkSession, args: Namespace) -> bool:
     """Run the whole batch job: ingest, build, test and the five reports."""
@@ -176,6 +183,18 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
     _deliver("Result", spark.sql(args.statement), args)
 
 
+def show_status(spark: SparkSession, args: Namespace) -> bool:
+    """List a warehouse's tables and how far its last run came; fail if that run did not succeed."""
+    snapshot = Warehouse(spark, args.warehouse).snapshot()
+    if not snapshot.names() and not snapshot.notes:
+        raise ConfigurationError(f"there is no warehouse in {args.warehouse}")
+    for name in snapshot.names():
+        print(f"{name}: {snapshot.size(name):,} bytes in {len(snapshot.folders(name))} folders")
+    tasks = elt.task_states(snapshot)
+    _show("Tasks", tasks, args)
+    return tasks.where(F.col("status") != "success").isEmpty()
+
+
 def compact_tables(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the tables that merges have patched, so that readers need not apply the patches."""
     with Warehouse(spark, args.warehouse).transaction() as transaction:
@@ -205,7 +224,7 @@ def _faulty(verdicts: DataFrame) -> DataFrame:
 
 def _deliver(title: str, rows: DataFrame, args: Namespace) -> None:
     if args.save:
-        rows.write.parquet(args.save)
+        rows.write.save(args.save, args.format, **SAVE_FORMATS[args.format])
     else:
         _show(title, rows, args)
 

@@ -70,9 +70,13 @@ class Snapshot:
         """The folders that hold a table, relative to the warehouse."""
         return list(self._sizes(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of a table's files."""
+        return sum(self._sizes(name).values())
+
     def is_large(self, name: str) -> bool:
         """Whether thinning a table out before a join saves more than the filter costs."""
-        return sum(self._sizes(name).values()) > PREFILTER_BYTES
+        return self.size(name) > PREFILTER_BYTES
 
     def read(self, name: str, with_hidden: bool = False, among: Column | None = None) -> DataFrame:
         """A table's current rows. `among` is a condition on its key that every scan applies."""

@@ -1,5 +1,7 @@
 """The commands and their exit statuses. The broken deliveries are made up for the tests."""
 
+import csv
+
 import pytest
 
 from feedmart.cli import main
@@ -27,6 +29,8 @@ def test_the_whole_job_reports_on_its_period_and_explains_rejections(feedmart, w
     assert status == 0 and "business_username, create_time" in printed
     assert rows_of(warehouse.read("top_content"), "content_id") == [("ia",)]
 
+    status, printed = feedmart("status", "--warehouse", output)
+    assert status == 0 and "comment_sentiment: " in printed
     assert feedmart("audit", "--input", output)[0] == 0
     status, printed = feedmart("audit", "--input", output, "--deliveries", folder)
     assert status == 1 and "Errors: 5" in printed and "row_count in tiktok_posts: 1" in printed
@@ -56,6 +60,8 @@ def test_an_audit_error_stops_the_run_before_the_build(feedmart, warehouse, tmp_
     status, printed = feedmart("run", "--audit", "--input", folder, "--output", warehouse.root.path)
     assert status == 1 and "blank_key" in printed
     assert "content_performance" not in warehouse.snapshot()
+    status, printed = feedmart("status", "--warehouse", warehouse.root.path)
+    assert status == 1 and "skipped" in printed
 
 
 def test_data_problems_end_with_a_message_and_a_failure_status(feedmart, tmp_path):
@@ -63,6 +69,7 @@ def test_data_problems_end_with_a_message_and_a_failure_status(feedmart, tmp_pat
     status, printed = feedmart("build", "--input", folder, "--output", tmp_path / "out", "--strict")
     assert status == 1 and "'3,5k'" in printed
     assert feedmart("test", "--warehouse", tmp_path / "out")[0] == 1
+    assert feedmart("status", "--warehouse", tmp_path / "out")[0] == 1
     assert feedmart("audit", "--input", folder, "--start", "2030-01-01")[0] == 1
     assert feedmart("ingest", "--input", tmp_path / "absent", "--output", tmp_path / "out")[0] == 1
 
@@ -92,6 +99,14 @@ def test_new_loads_reach_the_marts_and_the_configured_database(spark, feedmart,
         assert rows_of(database.read("content_performance"), "likes") == [(2,)]
 
 
+def test_a_report_saved_as_csv_keeps_its_text(feedmart, tmp_path):
+    account = 'a "b", c\\\t'
+    folder = write_raw_folder(tmp_path / "raw", tiktok_posts=[post("t", 1, 10, business_username=account)])
+    assert feedmart("query", "best_format", "--input", folder, "--save", tmp_path / "out", "--format", "csv")[0] == 0
+    saved = [row for file in (tmp_path / "out").glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert saved == [{"account_name": account, "content_format": "VIDEO", "avg_engagement_rate": "10.0"}]
+
+
 def test_a_stream_catches_up_and_ends(spark, feedmart, warehouse, tmp_path):
     Inbox(spark, str(tmp_path / "inbox")).deliver(raw_tables(spark, instagram_media=[media(None)]))
     assert feedmart("stream", "load_audit", "--input", tmp_path / "inbox", "--output", warehouse.root.path)[0] == 0
