@@ -7,11 +7,10 @@ from feedmart.concurrency import map_concurrently
 from feedmart.operators.frames import union_all
 from feedmart.operators.joins import possible_matches
 from feedmart.operators.ranking import first_per_group
+from feedmart.sources.raw import FINISHED_LOADS
 from feedmart.sources.tables import LINEAGE, SOURCES, RawTables, Source
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 
-FINISHED_LOADS = Table("finished_loads")
-
 
 def append_loads(transaction: Transaction, loads: RawTables) -> DataFrame:
     """Append the new rows of the loads that are not yet finished, and record these as finished.

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.dates import utc_month
 from feedmart.functions.ratios import sum_or_zero
+from feedmart.incremental.merge import merge_combined
 from feedmart.models import harmonised, staging
-from feedmart.models.layers import CONTENT_PERFORMANCE, Models
+from feedmart.models.layers import CONTENT_PERFORMANCE, CONTENT_WITH_SENTIMENT, SENTIMENT_COUNTS, Models
 from feedmart.operators.frames import union_all
 from feedmart.operators.joins import possible_matches
 from feedmart.period import Period
@@ -25,6 +26,9 @@ def backfill_month(transaction: Transaction, raw: RawTables, month: date) -> Non
     period = Period.month_of(month)
     rows = Models(_rows_that_may_belong(raw, period)).content_performance.where(period.contains("published_at"))
     transaction.replace_month(CONTENT_PERFORMANCE, period.start, rows)
+    # A later merge would find these contents unchanged and so never pass them on to the combined mart.
+    if CONTENT_WITH_SENTIMENT.name in transaction and SENTIMENT_COUNTS.name in transaction:
+        merge_combined(transaction, transaction.read(CONTENT_PERFORMANCE.name).where(period.contains("published_at")))
 
 
 def compare_months(before: Snapshot, after: Snapshot) -> DataFrame:

@@ -65,7 +65,11 @@ def merge_marts(transaction: Transaction, raw: RawTables) -> DataFrame:
     sides = map_concurrently(
         transaction.spark, lambda merge: merge(transaction, raw), [merge_content, merge_sentiment_counts]
     )
-    touched = _keys_of(*sides)
+    return merge_combined(transaction, _keys_of(*sides))
+
+
+def merge_combined(transaction: Transaction, touched: DataFrame) -> DataFrame:
+    """Derive some contents' rows of the combined mart anew from the stored tables. Returns its changes."""
     combined = marts.content_with_sentiment(
         transaction.lookup(layers.CONTENT_PERFORMANCE.name, touched),
         transaction.candidates(layers.SENTIMENT_COUNTS.name, touched),

@@ -14,6 +14,7 @@ from feedmart.functions.csv_text import is_well_quoted, split_fields
 from feedmart.functions.ratios import sum_or_zero
 from feedmart.operators.frames import union_all
 from feedmart.operators.running import sum_before, with_running
+from feedmart.sources.raw import FINISHED_LOADS
 from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import SOURCES, Source
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
@@ -192,6 +193,8 @@ def ingest(transaction: Transaction, records: DataFrame) -> dict[str, int]:
     """
     parsed = materialize(parse_records(records), partition_by="table_name")
     files = transaction.replace(DELIVERY_FILES, reserve_row_ids(assess_deliveries(summarise_files(parsed))))
+    if FINISHED_LOADS.name in transaction:
+        transaction.replace(FINISHED_LOADS, transaction.read(FINISHED_LOADS.name).limit(0))
     return load_accepted(transaction, parsed, files, replace=True)
 
 

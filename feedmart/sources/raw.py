@@ -12,7 +12,10 @@ from feedmart.functions.dates import utc_midnight
 from feedmart.operators.frames import union_all
 from feedmart.sources.folders import Location
 from feedmart.sources.tables import SOURCES, RawTables, Source
-from feedmart.sources.warehouse import Snapshot, Warehouse
+from feedmart.sources.warehouse import Snapshot, Table, Warehouse
+
+# The loads that have been appended to a warehouse's raw tables since they were last replaced.
+FINISHED_LOADS = Table("finished_loads")
 
 
 class RawFolder(Mapping[str, DataFrame]):

@@ -11,9 +11,11 @@ from feedmart.incremental.merge import merge_content, merge_marts, merge_sentime
 from feedmart.models.layers import MARTS, Models
 from feedmart.period import ANALYSIS_PERIOD
 from feedmart.plans.build import build_content_mart, build_marts
+from feedmart.plans.ingest import ingest
 from feedmart.reports.queries import most_negative_platform
+from feedmart.sources.deliveries import read_deliveries
 from feedmart.sources.raw import RawFolder
-from tests.builders import comment, insights, media, post, raw_tables, rows_of
+from tests.builders import comment, insights, media, post, raw_tables, rows_of, sound_delivery, write_deliveries
 from tests.comparison import assert_matches_statement
 
 
@@ -79,6 +81,25 @@ def test_a_backfill_chooses_versions_before_months(spark, warehouse):
         assert rows_of(warehouse.read("content_performance"), "content_id", "likes") == [("stale", 1), ("stays", 2)]
 
 
+def test_a_backfill_does_not_hide_its_changes_from_the_combined_mart(spark, warehouse):
+    stored, late = [post("grown", 1, 10)], [post("grown", 2, 10, "2025-09-01"), post("new", 3, 10, "2025-09-01")]
+    with warehouse.transaction() as transaction:
+        build_marts(transaction, raw_tables(spark, tiktok_posts=stored, tiktok_comments=[comment("c", "new")]))
+        backfill_month(transaction, raw_tables(spark, tiktok_posts=stored + late), date(2025, 6, 1))
+        merge_marts(transaction, raw_tables(spark, tiktok_posts=late))
+    shown = ("content_id", "engagement_rate", "total_comments_with_sentiment")
+    assert rows_of(warehouse.read("content_with_sentiment"), *shown) == [("grown", 20.0, 0), ("new", 30.0, 1)]
+
+
+def test_a_load_can_be_appended_again_after_an_ingest_has_replaced_it(spark, warehouse, tmp_path):
+    load = raw_tables(spark, instagram_media=[media("appended") | {"row_id": 99}])
+    with warehouse.transaction() as transaction:
+        append_loads(transaction, load)
+        ingest(transaction, read_deliveries(spark, write_deliveries(tmp_path / "in", {1: sound_delivery()})))
+        append_loads(transaction, load)
+    assert rows_of(warehouse.read("instagram_media"), "id") == [("appended",), ("ia",)]
+
+
 def test_appending_compares_verbatim_and_ignores_finished_loads(spark, warehouse, monkeypatch):
     monkeypatch.setattr("feedmart.sources.warehouse.PREFILTER_BYTES", 0)
     first = [media("m"), media("m"), media(None)]
