@@ -17,6 +17,7 @@ from feedmart.sources.scratch import materialize
 
 RESAMPLES = 1_000
 CHUNK_ROWS = 2_000
+ROWS_PER_TASK = 10_000
 
 
 def bootstrap_mean(
@@ -37,11 +38,9 @@ def bootstrap_mean(
     groups = rows.groupBy(*group).agg(F.count("*").alias("size"), F.avg(value).alias("mean"))
 
     sized = salted_join(rows, groups.where(F.col("size") >= min_size).drop("mean"), group, spread_by=["lot"])
-    # Left to itself, Spark would size these tasks by their bytes, although every value is drawn a thousand times.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = materialize(
         sized.withColumn("chunk", F.pmod("lot", F.ceil(F.col("size") / chunk_rows)))
-        .repartition(tasks, *group, "chunk")
+        .repartition(_resampling_tasks(rows), *group, "chunk")
         .groupBy(*group, "size", "chunk")
         .agg(F.sort_array(F.collect_list(value)).alias("values"))
         .select(*group, "size", _resampled_sums(RESAMPLES)("values", F.xxhash64(*group, "chunk")).alias("sums"))
@@ -54,6 +53,12 @@ def bootstrap_mean(
     return join_null_safe(groups, resampled.select(*group, low.alias("low"), high.alias("high")), group, "left")
 
 
+def _resampling_tasks(rows: DataFrame) -> int:
+    """Left to itself, Spark would size these tasks by their bytes, although every value is drawn a thousand times."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, rows.count() // ROWS_PER_TASK + 1)
+
+
 def _add_up(chunks: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group's `sums`, resample by resample, from those of its chunks. Decimals add up alike in any order."""
     return (
