@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from feedmart.sources.scratch import materialize
 
 LAST_ID = 2**63 - 1
+MAX_BROADCAST_KEYS = 1_000_000
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -61,5 +63,13 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A stored table of a few numbers per row, marked for broadcast if it has at most `MAX_BROADCAST_KEYS`.
+
+    A join with it then leaves the texts where they are. With more keys, it shuffles them once.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def _unpacked(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)

@@ -23,7 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import bounded_slices, lists_of, map_batches, over_texts, struct_of, whole_groups
-from feedmart.llm.frames import LAST_ID, document_key, join_fields, store, text_of, unused_name, with_fields
+from feedmart.llm.frames import (
+    LAST_ID,
+    broadcast_if_few,
+    document_key,
+    join_fields,
+    store,
+    text_of,
+    unused_name,
+    with_fields,
+)
 from feedmart.llm.minhash import VALUE, Similarity, prune, shingles, signatures
 from feedmart.llm.ragged import bounds_of, owners, ranges, run_bounds
 from feedmart.operators.components import connected_components
@@ -115,7 +124,7 @@ def _tiles(nodes: DataFrame, similarity: Similarity, nodes_per_slice: int) -> Da
 
 
 def _verified_links(documents: DataFrame, nodes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    wanted = store(nodes.join(candidates, "node", "semi").select("key", "node", "copies"))
+    wanted = broadcast_if_few(store(nodes.join(candidates, "node", "semi").select("key", "node", "copies")))
     texts = join_fields(documents, document_key(), wanted, "inner").select("node", "copies", text_of().alias("text"))
     members = candidates.select(F.xxhash64(*_TILE).alias("tile"), "node", "partners")
     filled = members.join(texts.dropDuplicates(["node"]), "node")
