@@ -1,11 +1,12 @@
 """Adding findings to tables whose other columns may have any name, and storing what is reused."""
 
+from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.sources.scratch import materialize
+from feedmart.sources.scratch import scratch_folder, temporary_scratch
 
 LAST_ID = 2**63 - 1
 MAX_BROADCAST_KEYS = 1_000_000
@@ -49,18 +50,25 @@ def join_fields(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Write rows to the shared folder and read them back, which cuts their lineage."""
+    return distill(rows.sparkSession, lambda: rows)
 
-    Nothing can need the shuffles behind a stored table again, so Spark is told to release them as
-    soon as it is written. Otherwise the shuffles of all steps would lie on disk together.
+
+def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `compute` returns, and remove the working tables that it stored on the way.
+
+    Nothing can need the shuffles behind a stored table again either, so Spark is told to release
+    them as soon as it is written. Otherwise all steps of a job would lie on disk together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    folder = scratch_folder(spark, "rows")
+    with temporary_scratch():
+        rows, before = compute(), spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.parquet(folder)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:

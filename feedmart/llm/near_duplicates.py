@@ -26,6 +26,7 @@ from feedmart.llm.batches import bounded_slices, lists_of, map_batches, over_tex
 from feedmart.llm.frames import (
     LAST_ID,
     broadcast_if_few,
+    distill,
     document_key,
     join_fields,
     store,
@@ -75,7 +76,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each class, unchanged. Of repeated rows, too, one stays."""
     key, rank = unused_name(documents, "key"), unused_name(documents, "rank")
-    classes = _classes(documents, similarity, NODES_PER_SLICE)
+    classes = distill(documents.sparkSession, lambda: _classes(documents, similarity, NODES_PER_SLICE))
     surplus = store(classes.where(F.col("key") != F.col("first")).select(F.col("key").alias(key)).distinct())
     other_columns = F.to_json(F.struct(*(f"`{name}`" for name in documents.drop("text").columns)))
     distinct = top_n_per_group(documents.withColumn(key, document_key()), [key], [other_columns], 1, rank)
