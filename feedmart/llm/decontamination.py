@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.expressions import covered_length
-from feedmart.llm.frames import LAST_ID, distill, document_key, store, text_of, unused_name
+from feedmart.llm.frames import LAST_ID, broadcast_if_few, distill, document_key, store, text_of, unused_name
 from feedmart.llm.phrase_index import build_index, indexed_documents, search_phrases, terms_of
 
 WINDOW_WORDS = 10
@@ -81,5 +81,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window_words:
         matches = search_phrases(build_index(documents), item_windows(benchmark, window_words))
         return matches.select(F.col("key").alias(key)).distinct()
 
-    contaminated = distill(documents.sparkSession, find_contaminated)
+    contaminated = broadcast_if_few(distill(documents.sparkSession, find_contaminated))
     return documents.withColumn(key, document_key()).join(contaminated, key, "anti").drop(key)

@@ -77,10 +77,14 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The first document of each class, unchanged. Of repeated rows, too, one stays."""
     key, rank = unused_name(documents, "key"), unused_name(documents, "rank")
     classes = distill(documents.sparkSession, lambda: _classes(documents, similarity, NODES_PER_SLICE))
-    surplus = store(classes.where(F.col("key") != F.col("first")).select(F.col("key").alias(key)).distinct())
+    counted = classes.groupBy(F.col("key").alias(key), (F.col("key") == F.col("first")).alias("is_first")).count()
+    exceptions = store(counted.where(~F.col("is_first") | (F.col("count") > 1)))
+
+    keyed = documents.withColumn(key, document_key())
+    single = keyed.join(broadcast_if_few(exceptions.select(key)), key, "anti")
+    repeated = keyed.join(broadcast_if_few(exceptions.where("is_first").select(key)), key, "semi")
     other_columns = F.to_json(F.struct(*(f"`{name}`" for name in documents.drop("text").columns)))
-    distinct = top_n_per_group(documents.withColumn(key, document_key()), [key], [other_columns], 1, rank)
-    return distinct.join(surplus, key, "anti").drop(key, rank)
+    return single.union(top_n_per_group(repeated, [key], [other_columns], 1, rank).drop(rank)).drop(key)
 
 
 def _classes(documents: DataFrame, similarity: Similarity, nodes_per_slice: int) -> DataFrame:
