@@ -9,11 +9,12 @@ The prefix sums run over evenly cut ranges, so a source of any size is spread ov
 table of sources is never collected or broadcast by force: it may have one row per web domain.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.ratios import sum_or_zero
 from feedmart.llm.frames import join_fields, store, text_of, unused_name
 from feedmart.llm.words import SPACED_WORD
 from feedmart.operators.joins import join_null_safe, salted_join
@@ -28,11 +29,6 @@ def word_count() -> Column:
     return F.regexp_count(text_of(), F.lit(SPACED_WORD)).cast("long")
 
 
-def source_sizes(documents: DataFrame) -> DataFrame:
-    """Each `source`, null included, with the `source_size` that its documents' `size` adds up to."""
-    return store(documents.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size")))
-
-
 def cycle_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """`sources` with a `weight` each, dealt in turn by code point order of the names, null last."""
     counted = sources.select("source", F.col("source").isNull().alias("unnamed"), F.lit(1).alias("one"))
@@ -64,9 +60,11 @@ def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> Data
     return shares.select("source", "source_size", target.alias("target"))
 
 
-def draw_copies(documents: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def draw_copies(documents: DataFrame, set_targets: Callable[[DataFrame], DataFrame], seed: int = 0) -> DataFrame:
     """Every row of `documents` (`doc_id`, `source`, `size`) with `source_size`, `target` and `copies`.
 
+    `set_targets` gets each `source` with its `source_size` and adds a `target`, as `source_targets` does.
+
     A null source is a source of its own, and one without a target or without words gets no copies.
     Documents of size 0 or null are drawn like the others and add nothing. Ties of size go by a hash
     of the id, so reruns agree however the table is partitioned. Rows that tie in id too are drawn
@@ -75,6 +73,7 @@ def draw_copies(documents: DataFrame, targets: DataFrame, seed: int = 0) -> Data
     row = unused_name(documents, "row")
     numbered = store(documents.withColumn(row, F.monotonically_increasing_id()))
     lots = numbered.select("source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("lot"), F.col(row).alias("key"))
+    targets = set_targets(store(lots.groupBy("source").agg(sum_or_zero("size").alias("source_size"))))
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     rated = salted_join(lots, targets.select("source", "source_size", "target"), ["source"], ["key"], "left")

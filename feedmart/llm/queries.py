@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from feedmart.llm import personal_data, secret_scan
 from feedmart.llm.decontamination import measure_contamination
-from feedmart.llm.frames import store
 from feedmart.llm.main_text import extract_main_text, layout_examples, train_block_classifier
-from feedmart.llm.mixing import cycle_weights, draw_copies, source_sizes, source_targets, word_count
+from feedmart.llm.mixing import cycle_weights, draw_copies, source_targets, word_count
 from feedmart.llm.near_duplicates import near_duplicate_classes
 from feedmart.llm.phrase_index import build_index
 from feedmart.llm.repetition import judge_repetition
@@ -34,9 +33,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def mix_targets(documents: DataFrame) -> DataFrame:
-    """The words to take from each source of documents that have a `size`."""
-    return source_targets(cycle_weights(source_sizes(documents), SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
+def mix_targets(sources: DataFrame) -> DataFrame:
+    """The words to take from each source, given its size."""
+    return source_targets(cycle_weights(sources, SOURCE_WEIGHTS), MIX_BUDGET, MAX_EPOCHS)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +71,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
-    sized = store(read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size")))
+    sized = read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size"))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return draw_copies(sized, mix_targets(sized)).select("doc_id", "size", "source_size", "target", taken, "copies")
+    return draw_copies(sized, mix_targets).select("doc_id", "size", "source_size", "target", taken, "copies")
 
 
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:

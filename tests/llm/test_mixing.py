@@ -48,14 +48,13 @@ def test_a_hot_source_meets_its_target_alike_under_any_partitioning(spark, setti
     names = rng.choices(["hot", "b", "B", "é", "😀", "\uffff", "", None], [40, 1, 9, 3, 20, 2, 5, 8], k=3000)
     rows = [*((number, name, rng.randrange(500)) for number, name in enumerate(names)), (3000, "wordless", 0)]
     documents = sized(spark, rows)
-    targets = mix_targets(documents)
-    result = draw_copies(documents, targets)
+    result = draw_copies(documents, mix_targets)
     drawn = in_id_order(result)
     assert_mixed(drawn, [row[1] for row in rows])
     assert not corpora.runs_python(result)
 
     settings({"spark.sql.shuffle.partitions": 3})
-    assert in_id_order(draw_copies(documents.repartition(5), targets)) == drawn
+    assert in_id_order(draw_copies(documents.repartition(5), mix_targets)) == drawn
 
 
 def test_query_on_the_sample(spark, sample_folder):
@@ -68,8 +67,8 @@ def test_query_on_the_sample(spark, sample_folder):
 
 def test_the_offset_gives_each_document_its_expected_copies(spark):
     documents = sized(spark, [(number, f"s{number}", 10) for number in range(2000)])
-    targets = documents.selectExpr("source", "10L AS source_size", "13D AS target")
-    copies = Counter(row.copies for row in draw_copies(documents, targets).collect())
+    drawn = draw_copies(documents, lambda sources: sources.selectExpr("*", "13D AS target"))
+    copies = Counter(row.copies for row in drawn.collect())
     assert set(copies) == {1, 2} and copies[2] / 2000 == pytest.approx(0.3, abs=0.04)
 
 
@@ -83,11 +82,11 @@ def test_odd_rows_are_emitted_once_per_copy(spark):
     texts = corpora.documents(spark, [(None, "a " * 400_000)] * 4 + [(1, None), (1, " ")])
     unnamed = texts.selectExpr("*", "string(null) AS source")
     documents = corpora.with_clashing_columns(unnamed.withColumn("size", word_count()))
-    mixed = emit_copies(draw_copies(documents.drop("text"), mix_targets(documents))).cache()
+    mixed = emit_copies(draw_copies(documents.drop("text"), mix_targets)).cache()
     emitted = Counter((row.size, row.copy) for row in mixed.collect())
     assert emitted == {(400_000, 1): 4, (400_000, 2): 2, (0, 1): 2, (0, 2): 1}
     corpora.assert_other_columns_survive(mixed, ["copies", "target"])
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert draw_copies(sized(spark, []), mix_targets(sized(spark, []))).collect() == []
+    assert draw_copies(sized(spark, []), mix_targets).collect() == []
