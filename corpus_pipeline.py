@@ -43,8 +43,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, with its `copy` number."""
-    sized = store(docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("document")))
-    mixed = emit_copies(draw_copies(sized, mix_targets(sized)))
+    sized = docs.select("doc_id", "source", word_count().alias("size"), F.struct("*").alias("document"))
+    mixed = emit_copies(draw_copies(sized, mix_targets))
     return mixed.select(F.col("document").withField("copy", F.col("copy")).alias("document")).select("document.*")
 
 
