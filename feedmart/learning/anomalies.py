@@ -1,8 +1,10 @@
 """Content whose counts are out of proportion, as bought likes or an understated reach make them.
 
 Each signal is the logarithm of one count over another. Its usual value and spread are learnt per
-platform and format from quartiles, which the inflated contents themselves cannot drag along. The
-chance variation of small counts widens the spread, so three likes on a reach of five alarm nobody.
+platform and format from quartiles, which the inflated contents themselves cannot drag along. Each
+such market's norms are drawn towards its platform's, and those towards the overall ones, so that even
+the only content of its format is scored. The chance variation of small counts widens the spread, so
+three likes on a reach of five alarm nobody.
 """
 
 from pyspark.sql import DataFrame
@@ -29,10 +31,12 @@ SIGNALS = {
 
 MIN_SCORE = 3.5
 MIN_INFLATION = 3.0
-MIN_MARKET_CONTENTS = 20
+# The wider norms count as this many contents in a narrower one.
+PRIOR_CONTENTS = 20
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
+_MARKET = ["signal", "platform", "content_format"]
 _DESCRIPTION = ("platform", "content_id", "account_name", "content_format", "engagement_rate")
 
 
@@ -42,24 +46,13 @@ def suspicious_engagement(unified: DataFrame, period: Period, min_score: float =
     The `observed` count lies `score` robust standard deviations above the `expected` one and is at
     least three times it. `top_position` is the content's place in its account's top three, if any.
     """
-    market = ["platform", "content_format", "signal"]
     content = materialize(rated_content(unified, period))
     observed, base = F.col("observed") + 0.5, F.col("base") + 0.5
     readings = _readings(content).withColumn("log_ratio", F.log(observed / base))
 
-    quartiles = F.percentile_approx("log_ratio", [0.25, 0.5, 0.75])
-    norms = materialize(
-        readings.groupBy(*market)
-        .agg(
-            F.count("*").alias("contents"),
-            quartiles[1].alias("usual"),
-            ((quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE).alias("spread"),
-        )
-        .where(F.col("contents") >= MIN_MARKET_CONTENTS)
-    )
     deviation = F.sqrt(F.col("spread") ** 2 + 1 / observed + 1 / base)
     flagged = (
-        salted_join(readings, norms, market, spread_by=["content_id"])
+        salted_join(readings, _norms(readings), _MARKET, spread_by=["content_id"])
         .withColumns({"expected": base * F.exp("usual"), "score": (F.col("log_ratio") - F.col("usual")) / deviation})
         .where((F.col("score") >= min_score) & (F.col("observed") >= MIN_INFLATION * F.col("expected")))
     )
@@ -71,6 +64,26 @@ def suspicious_engagement(unified: DataFrame, period: Period, min_score: float =
     )
 
 
+def _norms(readings: DataFrame) -> DataFrame:
+    """Per market and signal, the `usual` log ratio and its `spread`."""
+    quartiles = F.percentile_approx("log_ratio", [0.25, 0.5, 0.75])
+    measures = {"usual": quartiles[1], "spread": (quartiles[2] - quartiles[0]) / _QUARTILE_DISTANCE}
+    levels = materialize(
+        readings.rollup(*_MARKET).agg(
+            (len(_MARKET) - F.bit_count(F.grouping_id())).alias("depth"),
+            (F.count("*") / (F.count("*") + PRIOR_CONTENTS)).alias("trust"),
+            *(value.alias(f"own_{name}") for name, value in measures.items()),
+        )
+    )
+    norms = levels.where(F.col("depth") == 1).select("signal", *(F.col(f"own_{name}").alias(name) for name in measures))
+    shrunk = [F.expr(f"trust * own_{name} + (1 - trust) * {name} AS {name}") for name in measures]
+    for depth in (2, 3):
+        # The wider norms have one row per signal and platform at most.
+        narrower = levels.where(F.col("depth") == depth).join(F.broadcast(norms), _MARKET[: depth - 1])
+        norms = narrower.select(*_MARKET[:depth], *shrunk)
+    return norms
+
+
 def _readings(content: DataFrame) -> DataFrame:
     """One row per content and signal for which both counts are usable."""
     readings = (

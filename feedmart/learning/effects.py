@@ -1,146 +1,153 @@
 """The separate effects of account, weekday and format on ln(1 + rate), by ridge regression.
 
-There is one unknown per account, so the normal equations are too large to gather. But given the
-weekday and format effects, each account's own has a closed form. Substituting it leaves a small
-*core* system for weekdays and formats, which one aggregation builds and which is solved exactly.
+Given the weekday and format effects, each account's own has a closed form. Substituting it leaves
+normal equations for weekdays and formats whose matrix is the identity plus a sum of terms
+`weight * v v'`, one per account and one per pair of weekday and format. Formats are free text, so
+terms and unknowns are tables, and the equations are solved by preconditioned conjugate gradients.
 
-Formats are free text. If there are more than the core holds, the rarest keep their effects in a
-table, and table and core are solved in turn until neither moves.
+The penalty keeps every eigenvalue at 1 or more. The length of the residual, on which the solver
+stops, therefore bounds the error of all effects.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.errors import NotConvergedError
 from feedmart.models.selections import account_content
-from feedmart.operators.frames import union_all
 from feedmart.operators.joins import salted_join
 from feedmart.period import Period
 from feedmart.sources.scratch import materialize
 
-MAX_CORE_FORMATS = 256
 TOLERANCE = 1e-6
-MAX_SWEEPS = 500
-
-# The core's unknowns are the weekdays 0 to 6, then a shift of all rare formats, then the other formats.
-_RARE_SHIFT = 7
-
-
-@dataclass(frozen=True)
-class _Fit:
-    core: list[float]
-    accounts: DataFrame
-
-    def core_effect(self, unknown: Column | str) -> Column:
-        return F.get(F.lit(self.core), unknown)
-
-
-def adjusted_effects(content: DataFrame, period: Period, max_core_formats: int = MAX_CORE_FORMATS) -> DataFrame:
-    """Per factor and level: its contents and its `multiplier` on 1 + rate, other things being equal."""
-    cells, core_formats = _cells(content, period, max_core_formats)
-    unknowns = _RARE_SHIFT + 1 + core_formats
-    if core_formats < max_core_formats:
-        fit = _solve_core(cells, unknowns)
-        cells = cells.withColumn("rare_effect", F.lit(0.0))
-    else:
-        fit, cells = _alternate(cells, unknowns)
-
-    levels = {
-        "account": (fit.accounts, "account_name", F.col("account_effect")),
-        "weekday": (cells, "weekday", fit.core_effect("weekday")),
-        "format": (cells, "content_format", fit.core_effect("format_unknown") + F.col("rare_effect")),
-    }
-    return union_all(
-        rows.groupBy(F.lit(factor).alias("factor"), F.col(level).cast("string").alias("level")).agg(
-            F.sum("contents").alias("contents"), F.exp(F.max(effect)).alias("multiplier")
-        )
-        for factor, (rows, level, effect) in levels.items()
+BLOCK_UNKNOWNS = 256
+
+_UNKNOWN = ["factor", "level"]
+
+
+def adjusted_effects(content: DataFrame, period: Period, block_unknowns: int = BLOCK_UNKNOWNS) -> DataFrame:
+    """Per factor and level: its contents and its `multiplier` on 1 + rate, other things being equal.
+
+    `block_unknowns` sizes the preconditioner. It affects the number of steps, not the result.
+    """
+    uses = _uses(content, period)
+    accounts = materialize(
+        uses.where(F.col("factor") == "weekday")
+        .groupBy("account_name")
+        .agg(F.sum("contents").alias("contents"), F.sum("excess").alias("excess"))
     )
+    profiles = materialize(uses.groupBy("account_name", *_UNKNOWN).agg(F.sum("contents").alias("uses")))
+    solution = _solve(_terms(uses, profiles, accounts), block_unknowns)
 
+    explained = (
+        salted_join(profiles, solution, _UNKNOWN, spread_by=["account_name"])
+        .groupBy("account_name")
+        .agg(F.sum(F.col("uses") * F.col("effect")).alias("explained"))
+    )
+    of_accounts = accounts.join(explained, "account_name").select(
+        F.lit("account").alias("factor"),
+        F.col("account_name").alias("level"),
+        "contents",
+        ((F.col("excess") - F.col("explained")) / (F.col("contents") + 1)).alias("effect"),
+    )
+    of_others = profiles.groupBy(*_UNKNOWN).agg(F.sum("uses").alias("contents")).join(solution, _UNKNOWN)
+    return of_accounts.unionByName(of_others).select(*_UNKNOWN, "contents", F.exp("effect").alias("multiplier"))
 
-def _cells(content: DataFrame, period: Period, max_core_formats: int) -> tuple[DataFrame, int]:
-    """Per account, weekday and format: `contents` and their `excess` over the overall mean."""
+
+def _uses(content: DataFrame, period: Period) -> DataFrame:
+    """Each cell of account, weekday and format under both of its unknowns, with its `excess` over the mean."""
     cells = materialize(
         account_content(content, period)
         .where(F.isnotnull("content_format") & (F.col("engagement_rate") >= 0))
-        .groupBy("account_name", "weekday", "content_format")
+        .groupBy("account_name", F.col("weekday").cast("string"), "content_format")
         .agg(F.count("*").alias("contents"), F.sum(F.log1p("engagement_rate")).alias("total"))
     )
     mean = cells.agg(F.zeroifnull(F.sum("total") / F.sum("contents"))).first()[0]
-    by_size = cells.groupBy("content_format").sum("contents").orderBy(F.desc("sum(contents)"), "content_format")
-    common = [row.content_format for row in by_size.take(max_core_formats)]
-    position = F.array_position(F.lit(common).cast("array<string>"), F.col("content_format")).cast("int")
-    columns = {"format_unknown": _RARE_SHIFT + position, "excess": F.col("total") - mean * F.col("contents")}
-    return cells.withColumns(columns), len(common)
-
-
-def _solve_core(cells: DataFrame, unknowns: int, rare_formats: int = 0, rare_sum: float = 0.0) -> _Fit:
-    """The best core and account effects for the cells' `excess`, given the rare formats' effects."""
-    # Each cell is listed under its weekday and its format, so the weekdays alone add up to the account.
-    once = F.col("unknown") < _RARE_SHIFT
-    profiles = materialize(
-        cells.withColumn("unknown", F.explode(F.array("weekday", "format_unknown")))
-        .groupBy("account_name", "unknown")
-        .agg(F.sum("contents").alias("uses"), F.sum("excess").alias("excess"))
-        .groupBy("account_name")
-        .agg(
-            F.sum(F.when(once, F.col("uses"))).alias("contents"),
-            F.sum(F.when(once, F.col("excess"))).alias("excess"),
-            F.collect_list(F.struct("unknown", "uses")).alias("vector"),
-        )
+    unknowns = F.create_map(F.lit("weekday"), "weekday", F.lit("format"), "content_format")
+    excess = F.col("total") - mean * F.col("contents")
+    return cells.select("*", excess.alias("excess"), F.explode(unknowns).alias(*_UNKNOWN))
+
+
+def _terms(uses: DataFrame, profiles: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The entries `uses` of each term's vector v. The right-hand side is the sum of `excess * v`."""
+    of_pairs = uses.groupBy(F.concat_ws(":", "weekday", "content_format").alias("term"), *_UNKNOWN).agg(
+        F.lit(1.0).alias("uses"), F.sum("contents").alias("weight"), F.sum("excess").alias("excess")
     )
-    pair = [F.struct(F.col(name).alias("unknown"), F.lit(1).alias("uses")) for name in ("weekday", "format_unknown")]
     absorbed = -1 / (F.col("contents") + 1)
-    terms = cells.select(F.array(*pair).alias("vector"), F.col("contents").alias("weight"), "excess").unionByName(
-        profiles.select("vector", absorbed.alias("weight"), (absorbed * F.col("excess")).alias("excess"))
+    of_accounts = salted_join(profiles, accounts, ["account_name"], spread_by=_UNKNOWN).select(
+        F.concat(F.lit("account:"), "account_name").alias("term"),
+        *_UNKNOWN,
+        "uses",
+        absorbed.alias("weight"),
+        (absorbed * F.col("excess")).alias("excess"),
     )
-    matrix, target = _normal_equations(terms, unknowns)
-    penalties = np.ones(unknowns)
-    penalties[_RARE_SHIFT] = max(rare_formats, 1)
-    target[_RARE_SHIFT] -= rare_sum
-    core = np.linalg.solve(matrix + np.diag(penalties), target).tolist()
+    return materialize(of_pairs.unionByName(of_accounts))
+
 
-    explained = F.aggregate("vector", F.lit(0.0), lambda total, use: total + use.uses * F.get(F.lit(core), use.unknown))
-    effect = (F.col("excess") - explained) / (F.col("contents") + 1)
-    return _Fit(core, profiles.select("account_name", "contents", effect.alias("account_effect")))
+def _solve(terms: DataFrame, block_unknowns: int) -> DataFrame:
+    """Each unknown's `effect`."""
+    state = materialize(
+        terms.groupBy(*_UNKNOWN).agg(
+            F.expr("1 + sum(weight * uses * uses) AS diagonal"),
+            F.expr("sum(excess * uses) AS residual"),
+            F.lit(0.0).alias("effect"),
+            F.lit(0.0).alias("direction"),
+        )
+    )
+    precondition = _preconditioner(terms, state, block_unknowns)
+    residual, direction, product = F.col("residual"), F.col("direction"), F.col("product")
+    last_energy = 1.0
+    while _total(state, residual * residual) > TOLERANCE**2:
+        descent = precondition(state)
+        energy = _total(state, residual * descent)
+        state = state.withColumn("direction", descent + energy / last_energy * direction)
+        state = materialize(_with_product(state, terms))
+        step, last_energy = energy / _total(state, direction * product), energy
+        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * product})
+    return state.select(*_UNKNOWN, "effect")
+
+
+def _with_product(state: DataFrame, terms: DataFrame) -> DataFrame:
+    """The state with the `product` of the matrix and its `direction`."""
+    projections = (
+        salted_join(terms, state.select(*_UNKNOWN, "direction"), _UNKNOWN, spread_by=["term"])
+        .groupBy("term")
+        .agg(F.expr("sum(uses * direction) AS projection"))
+    )
+    sums = (
+        salted_join(terms, projections, ["term"], spread_by=_UNKNOWN)
+        .groupBy(*_UNKNOWN)
+        .agg(F.expr("sum(weight * uses * projection) AS product"))
+    )
+    return state.drop("product").join(sums, _UNKNOWN).withColumn("product", F.col("direction") + F.col("product"))
 
 
-def _normal_equations(terms: DataFrame, unknowns: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sums of weight * v v' and of excess * v over sparse vectors v, which have at most `unknowns` entries."""
+def _preconditioner(terms: DataFrame, state: DataFrame, size: int) -> Callable[[DataFrame], Column]:
+    """Divides residuals by the matrix's block for its `size` heaviest unknowns, and elsewhere by its diagonal."""
+    name = F.concat_ws(":", *_UNKNOWN)
+    heaviest = [row[0] for row in state.orderBy(F.desc("diagonal"), *_UNKNOWN).select(name).take(size)]
+    place = (F.array_position(F.lit(heaviest).cast("array<string>"), name) - 1).cast("int")
     entries = (
-        terms.select("*", F.inline("vector").alias("row", "row_uses"))
+        terms.where(place >= 0)
+        .groupBy("term", "weight")
+        .agg(F.collect_list(F.struct(place, "uses")).alias("vector"))
+        .select("*", F.inline("vector").alias("row", "row_uses"))
         .select("*", F.inline("vector").alias("column", "column_uses"))
         .groupBy("row", "column")
-        .agg(F.expr("sum(weight * row_uses * column_uses)"), F.expr("sum(excess * row_uses)"))
+        .agg(F.expr("sum(weight * row_uses * column_uses)"))
     )
-    matrix, target = np.zeros((unknowns, unknowns)), np.zeros(unknowns)
-    for row, column, product, excess in entries.collect():
-        matrix[row, column] = product
-        if row == column:
-            target[row] = excess
-    return matrix, target
-
-
-def _alternate(cells: DataFrame, unknowns: int) -> tuple[_Fit, DataFrame]:
-    """Block coordinate descent. Returns the fit and the cells with each format's `rare_effect`."""
-    rare_cells = cells.where(F.col("format_unknown") == _RARE_SHIFT)
-    rare = materialize(rare_cells.select("content_format", F.lit(0.0).alias("rare_effect")).distinct())
-    for _ in range(MAX_SWEEPS):
-        known = salted_join(cells, rare, ["content_format"], spread_by=["account_name"], how="left").fillna(0.0)
-        rest = known.withColumn("excess", F.col("excess") - F.col("contents") * F.col("rare_effect"))
-        fit = _solve_core(rest, unknowns, *rare.agg(F.count("*"), F.zeroifnull(F.sum("rare_effect"))).first())
-
-        fitted = F.col("contents") * (F.col("account_effect") + fit.core_effect("weekday"))
-        improved = materialize(
-            salted_join(rare_cells, fit.accounts.drop("contents"), ["account_name"], spread_by=["content_format"])
-            .groupBy("content_format")
-            .agg((F.sum(F.col("excess") - fitted) / (F.sum("contents") + 1)).alias("improved"))
-            .join(rare, "content_format")
-        )
-        if improved.where(F.abs(F.col("improved") - F.col("rare_effect")) > TOLERANCE).isEmpty():
-            return fit, known
-        rare = improved.select("content_format", F.col("improved").alias("rare_effect"))
-    raise NotConvergedError(f"the format effects still move after {MAX_SWEEPS} sweeps")
+    block = np.eye(len(heaviest))
+    for row, column, value in entries.collect():
+        block[row, column] += value
+
+    def precondition(current: DataFrame) -> Column:
+        residuals = [value for _, value in sorted(current.where(place >= 0).select(place, "residual").collect())]
+        solved = F.lit(np.linalg.solve(block, residuals).tolist())
+        return F.coalesce(F.get(solved, place), F.col("residual") / F.col("diagonal"))
+
+    return precondition
+
+
+def _total(state: DataFrame, values: Column) -> float:
+    return state.agg(F.zeroifnull(F.sum(values))).first()[0]

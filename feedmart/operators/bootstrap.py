@@ -1,8 +1,8 @@
 """Bootstrap intervals for group means, for groups of any size.
 
-A group is dealt by hash into chunks of bounded size, and each chunk is resampled on its own. The
-chunks are random parts of the group, so their resampled sums add up to a bootstrap of the whole.
-A group that fits one chunk gets the textbook bootstrap.
+A group is cut into chunks of bounded size. One seeded multinomial draw says how many of each
+resample's values come from each chunk, and every chunk then draws its share on its own. Together
+that is exactly the textbook bootstrap, whether a group has one chunk or a million.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.joins import join_null_safe, salted_join
+from feedmart.operators.joins import join_null_safe
+from feedmart.operators.running import sum_before, sum_overall, with_running
 from feedmart.sources.scratch import materialize
 
 RESAMPLES = 1_000
@@ -34,17 +35,20 @@ def bootstrap_mean(
     `identity` tells rows apart. Chunks and seeds depend on nothing but the data, so neither a
     rerun nor a retried task changes the bounds.
     """
-    rows = materialize(rows.select(*group, value, F.xxhash64(*identity).alias("lot")))
+    rows = materialize(rows.select(*group, value, F.xxhash64(*identity).alias("lot"), F.lit(1).alias("one")))
     groups = rows.groupBy(*group).agg(F.count("*").alias("size"), F.avg(value).alias("mean"))
 
-    sized = salted_join(rows, groups.where(F.col("size") >= min_size).drop("mean"), group, spread_by=["lot"])
+    ranked = with_running(rows, group, ["lot"], rank=sum_before("one"), size=sum_overall("one"))
+    sums = _resampled_sums(RESAMPLES, chunk_rows)("values", F.xxhash64(*group), "size", "chunk")
     chunks = materialize(
-        sized.withColumn("chunk", F.pmod("lot", F.ceil(F.col("size") / chunk_rows)))
+        ranked.where(F.col("size") >= min_size)
+        .withColumn("chunk", F.floor(F.col("rank") / chunk_rows))
         .repartition(_resampling_tasks(rows), *group, "chunk")
         .groupBy(*group, "size", "chunk")
         .agg(F.sort_array(F.collect_list(value)).alias("values"))
-        .select(*group, "size", _resampled_sums(RESAMPLES)("values", F.xxhash64(*group, "chunk")).alias("sums"))
+        .select(*group, "size", sums.alias("sums"))
     )
+    # A lone chunk's sums are its group's already, and need no shuffle.
     is_whole = F.col("size") <= chunk_rows
     resampled = chunks.where(is_whole).unionByName(_add_up(chunks.where(~is_whole), [*group, "size"]))
 
@@ -70,15 +74,26 @@ def _add_up(chunks: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
-def _resampled_sums(resamples: int) -> Callable[..., Column]:
-    """The function is nested so that it travels by value and workers need not import this package."""
+def _resampled_sums(resamples: int, chunk_rows: int) -> Callable[..., Column]:
+    """The functions are nested so that they travel by value and workers need not import this package."""
+
+    def draws_from(chunk: int, size: int, seed: int) -> np.ndarray:
+        """Halve the chunks again and again, splitting the draws binomially. All chunks replay the same splits."""
+        draws, first, end = np.full(resamples, size), 0, -(-size // chunk_rows)
+        while end - first > 1:
+            middle = (first + end) // 2
+            share = (middle - first) * chunk_rows / (min(end * chunk_rows, size) - first * chunk_rows)
+            lower = np.random.default_rng([seed, first, end]).binomial(draws, share)
+            draws, first, end = (lower, first, middle) if chunk < middle else (draws - lower, middle, end)
+        return draws
 
     @F.pandas_udf("array<double>")
-    def resampled_sums(chunks: pd.Series, seeds: pd.Series) -> pd.Series:
+    def resampled_sums(chunk_values: pd.Series, seeds: pd.Series, sizes: pd.Series, chunks: pd.Series) -> pd.Series:
         sums = []
-        for values, seed in zip(chunks, seeds):
-            draws = np.random.default_rng(abs(seed)).integers(len(values), size=(resamples, len(values)))
-            sums.append(values[draws].sum(axis=1))
+        for values, seed, size, chunk in zip(chunk_values, map(abs, seeds), sizes, chunks):
+            draws = draws_from(chunk, size, seed)
+            drawn = np.random.default_rng([seed, chunk, chunk + 1]).choice(values, draws.sum())
+            sums.append(np.bincount(np.repeat(np.arange(resamples), draws), drawn, resamples))
         return pd.Series(sums)
 
     return resampled_sums

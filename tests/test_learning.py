@@ -11,7 +11,7 @@ from feedmart.learning import backlash, effects, engagement, queries
 from feedmart.models.layers import open_models
 from feedmart.period import ANALYSIS_PERIOD
 from feedmart.sources.tables import SOURCES
-from tests.builders import post, write_raw_folder
+from tests.builders import insights, media, post, write_raw_folder
 from tests.comparison import expected_frame, frame_of
 
 CONTENT_KEY = ["platform", "content_id"]
@@ -41,9 +41,9 @@ def changed_copy(folder: str, target, change) -> str:
 
 
 @pytest.mark.parametrize(
-    ("data", "core_formats"), [("sample_folder", 256), ("awkward_folder", 256), ("awkward_folder", 2)]
+    ("data", "block_unknowns"), [("sample_folder", 256), ("awkward_folder", 256), ("awkward_folder", 2)]
 )
-def test_effects_equal_the_direct_ridge_solution(spark, request, data, core_formats):
+def test_effects_equal_the_direct_ridge_solution(spark, request, data, block_unknowns):
     folder = request.getfixturevalue(data)
     rows = rated_of(folder).dropna(subset="content_format")
     factors = {"account": rows.account_name, "weekday": rows.weekday.astype(str), "format": rows.content_format}
@@ -51,12 +51,29 @@ def test_effects_equal_the_direct_ridge_solution(spark, request, data, core_form
     centred = rows.log_rate - rows.log_rate.mean()
     solution = np.linalg.solve(design.T @ design + np.eye(design.shape[1]), design.T @ centred)
 
-    fitted = effects.adjusted_effects(open_models(spark, folder).content_performance, ANALYSIS_PERIOD, core_formats)
+    fitted = effects.adjusted_effects(open_models(spark, folder).content_performance, ANALYSIS_PERIOD, block_unknowns)
     fitted = {f"{row.factor}:{row.level}": row for row in fitted.collect()}
     assert {level: row.contents for level, row in fitted.items()} == design.sum().to_dict()
     assert [fitted[level].multiplier for level in design] == pytest.approx(np.exp(solution), rel=1e-5)
 
 
+@pytest.mark.parametrize("per_format", [300, 30_000])
+def test_effects_are_exact_with_more_formats_than_the_preconditioner_holds(spark, per_format):
+    log_rates = 1 + np.sin(np.arange(300))
+    content = spark.range(300 * per_format).selectExpr(
+        "string(id % 300) AS account_name",
+        "string(id % 300) AS content_format",
+        "int(id % 300 % 7) AS weekday",
+        "expm1(1 + sin(id % 300)) AS engagement_rate",
+        "timestamp '2025-06-15' AS published_at",
+    )
+    design = np.hstack([np.eye(300), np.eye(300), np.eye(7)[np.arange(300) % 7]])
+    matrix = per_format * design.T @ design + np.eye(607)
+    solution = np.linalg.solve(matrix, per_format * design.T @ (log_rates - log_rates.mean()))
+    fitted = sorted(effects.adjusted_effects(content, ANALYSIS_PERIOD).collect(), key=lambda row: (row[0], int(row[1])))
+    assert [row.multiplier for row in fitted] == pytest.approx(np.exp(solution), rel=1e-5)
+
+
 def test_engagement_predictions_beat_the_mean_and_come_back_from_storage(spark, sample_folder, warehouse):
     rows = rated_of(sample_folder)
     predicted = frame_of(queries.predict_engagement_rate(spark, sample_folder, warehouse.root.path))
@@ -184,6 +201,18 @@ def test_bought_likes_are_flagged_and_tiny_or_viral_contents_are_not(spark, tmp_
     assert {(row.content_id, row.top_position) for row in flagged} == {("bought2", 1), ("bought1", 2)}
 
 
+def test_the_only_content_of_its_format_is_judged_by_its_platform(spark, tmp_path):
+    # The two contents with 99,000 likes are made up to look inflated.
+    likes = {f"usual{n}": ("FEED", 40 + n) for n in range(30)}
+    likes |= {"advert": ("AD", 99_000), "formless": (None, 99_000), "modest": ("LIVE", 70)}
+    folder = write_raw_folder(
+        tmp_path,
+        instagram_media=[media(key, media_product_type=kind) for key, (kind, _) in likes.items()],
+        instagram_media_insights=[insights(key, count, 1000, likes=str(count)) for key, (_, count) in likes.items()],
+    )
+    assert {row.content_id for row in queries.suspicious_engagement(spark, folder).collect()} == {"advert", "formless"}
+
+
 @pytest.mark.parametrize("name", queries_of("learning"))
 def test_models_give_usable_values_on_hostile_rows_and_without_training_rows(spark, awkward_folder, tmp_path, name):
     limits = {"predicted_rate": 0, "risk": 0, "estimated_reach": 1, "forecast": 0, "multiplier": 0, "segment": 0}
