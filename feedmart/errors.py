@@ -33,5 +33,13 @@ class ConcurrentWriteError(FeedmartError):
     """Another job committed to the same warehouse first."""
 
 
-class NotConvergedError(FeedmartError):
-    """An iterative fit used up its iterations."""
+class StaleTablesError(FeedmartError):
+    """Stored models no longer agree with the tables that they were built from."""
+
+
+class RejectedDeliveryError(FeedmartError):
+    """A load that had to take all of its deliveries got a bad one, or none."""
+
+    def __init__(self, message: str, rejected_deliveries: int):
+        super().__init__(message)
+        self.rejected_deliveries = rejected_deliveries

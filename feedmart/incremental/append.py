@@ -34,7 +34,7 @@ def _unfinished(snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFram
 
 
 def _append(transaction: Transaction, source: Source, received: DataFrame) -> DataFrame:
-    appended = transaction.append(Table(source.name, hidden=["digest"]), _unseen(transaction, source, received))
+    appended = transaction.append(Table(source.name), _unseen(transaction, source, received))
     sides = {"received": received, "appended": appended}
     return (
         union_all(rows.select("loaded_at", F.lit(side).alias("side")) for side, rows in sides.items())
@@ -45,17 +45,14 @@ def _append(transaction: Transaction, source: Source, received: DataFrame) -> Da
 
 
 def _unseen(snapshot: Snapshot, source: Source, received: DataFrame) -> DataFrame:
-    """The first of each set of equal rows, unless it is stored already, with the `digest` that identifies it."""
+    """The first of each set of equal rows, unless it is stored already, sorted by key within each task."""
     # JSON keeps null apart from empty text.
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*source.columns)), 256))
-    received = received.withColumn("digest", digest)
-    firsts = first_per_group(received, ["digest"], LINEAGE)
-    if source.name not in snapshot:
-        return firsts
-
-    stored = snapshot.read(source.name, with_hidden=True)
-    # A table that was ingested whole has no stored digests.
-    known = stored.select("digest" if "digest" in stored.columns else digest.alias("digest"))
-    if snapshot.is_large(source.name):
-        known = possible_matches(known, received, ["digest"])
-    return firsts.join(known, "digest", "left_anti").select(*firsts.columns)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*source.columns)), 256)).alias("digest")
+    firsts = first_per_group(received.select("*", digest), ["digest"], LINEAGE)
+    if source.name in snapshot:
+        stored = snapshot.read(source.name)
+        # Equal rows have equal keys, so only the stored rows with one of these keys are read and hashed.
+        if snapshot.is_large(source.name):
+            stored = possible_matches(stored, received, [source.key])
+        firsts = firsts.join(stored.select(digest), "digest", "left_anti")
+    return firsts.select(*received.columns).sortWithinPartitions(source.key)

@@ -13,6 +13,7 @@ from feedmart.models.layers import CONTENT_PERFORMANCE, CONTENT_WITH_SENTIMENT,
 from feedmart.operators.frames import union_all
 from feedmart.operators.joins import possible_matches
 from feedmart.period import Period
+from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import CONTENT_SOURCES, RawTables
 from feedmart.sources.warehouse import Snapshot, Transaction
 
@@ -25,10 +26,13 @@ def backfill_month(transaction: Transaction, raw: RawTables, month: date) -> Non
     """
     period = Period.month_of(month)
     rows = Models(_rows_that_may_belong(raw, period)).content_performance.where(period.contains("published_at"))
-    transaction.replace_month(CONTENT_PERFORMANCE, period.start, rows)
+    has_combined = CONTENT_WITH_SENTIMENT.name in transaction and SENTIMENT_COUNTS.name in transaction
+    in_step = has_combined and transaction.is_current(CONTENT_WITH_SENTIMENT)
+    stored = transaction.replace_month(CONTENT_PERFORMANCE, period.start, rows)
     # A later merge would find these contents unchanged and so never pass them on to the combined mart.
-    if CONTENT_WITH_SENTIMENT.name in transaction and SENTIMENT_COUNTS.name in transaction:
-        merge_combined(transaction, transaction.read(CONTENT_PERFORMANCE.name).where(period.contains("published_at")))
+    if in_step:
+        merge_combined(transaction, stored, stored)
+        transaction.confirm(CONTENT_WITH_SENTIMENT)
 
 
 def compare_months(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -49,7 +53,7 @@ def compare_months(before: Snapshot, after: Snapshot) -> DataFrame:
 def _rows_that_may_belong(raw: RawTables, period: Period) -> RawTables:
     """All raw rows of at least the contents that some version dates in the period. The others need no shuffle."""
     versions = harmonised.publications(staging.media_versions(raw), staging.post_versions(raw))
-    wanted = versions.where(period.contains("published_at"))
+    wanted = materialize(versions.where(period.contains("published_at")).select("content_id").distinct())
     return {
         source.name: possible_matches(
             raw[source.name].withColumn("content_id", source.typed(source.key)), wanted, ["content_id"]

@@ -69,7 +69,7 @@ def _merge(
 ) -> DataFrame:
     """Store the `rows`, one per key, that are new or that `replaces` prefers. `keys` names their keys cheaply."""
     if table.name not in transaction:
-        stored = transaction.replace(table, rows)
+        stored = transaction.upsert(table, rows)
         return stored.withColumn("previous", F.lit(None).cast(stored.schema))
     stored = transaction.candidates(table.name, keys, among)
     previous = stored.select(*table.key, F.struct(*rows.columns).alias("previous"))

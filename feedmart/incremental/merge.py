@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.concurrency import map_concurrently
+from feedmart.errors import StaleTablesError
 from feedmart.functions.sentiment import sentiment_tallies
 from feedmart.incremental.changes import add_counts, merge_different, merge_latest, signed
 from feedmart.models import harmonised, layers, marts, staging
@@ -61,20 +62,29 @@ def merge_sentiment_counts(transaction: Transaction, raw: RawTables) -> DataFram
 
 
 def merge_marts(transaction: Transaction, raw: RawTables) -> DataFrame:
-    """Merge rows of all five raw tables into all three marts. Returns the combined mart's changes."""
+    """Merge rows of all five raw tables into all three marts. Returns the combined mart's changes.
+
+    A merge only passes changes on, so it refuses marts that disagree with each other. They count as
+    current afterwards if `raw` has every load that the warehouse's own raw tables have gained.
+    """
+    for table in layers.FROM_OTHER_MODELS:
+        if table.name in transaction and not transaction.is_current(table):
+            raise StaleTablesError(f"a rebuild is due: {table.name} disagrees with the tables behind it")
+    caught_up = [table for table in layers.FROM_RAW_TABLES if _has_all_new_loads(transaction, table, raw)]
+
     sides = map_concurrently(
         transaction.spark, lambda merge: merge(transaction, raw), [merge_content, merge_sentiment_counts]
     )
-    return merge_combined(transaction, _keys_of(*sides))
+    touched = _keys_of(*sides)
+    changes = merge_combined(transaction, transaction.lookup(layers.CONTENT_PERFORMANCE.name, touched), touched)
+    transaction.confirm(*caught_up, *layers.FROM_OTHER_MODELS)
+    return changes
 
 
-def merge_combined(transaction: Transaction, touched: DataFrame) -> DataFrame:
-    """Derive some contents' rows of the combined mart anew from the stored tables. Returns its changes."""
-    combined = marts.content_with_sentiment(
-        transaction.lookup(layers.CONTENT_PERFORMANCE.name, touched),
-        transaction.candidates(layers.SENTIMENT_COUNTS.name, touched),
-    )
-    return merge_different(transaction, layers.CONTENT_WITH_SENTIMENT, combined, touched)
+def merge_combined(transaction: Transaction, content: DataFrame, keys: DataFrame) -> DataFrame:
+    """Derive the combined mart's rows for some `content`, whose `keys` are cheap to read. Returns its changes."""
+    combined = marts.content_with_sentiment(content, transaction.candidates(layers.SENTIMENT_COUNTS.name, keys))
+    return merge_different(transaction, layers.CONTENT_WITH_SENTIMENT, combined, keys)
 
 
 def compare_counts(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -92,5 +102,19 @@ def compare_counts(before: Snapshot, after: Snapshot) -> DataFrame:
     )
 
 
+def _has_all_new_loads(snapshot: Snapshot, table: Table, raw: RawTables) -> bool:
+    if table.name in snapshot and snapshot.is_current(table):
+        return True
+    gains = {source: snapshot.appended_since(table, source) for source in table.sources if source in snapshot}
+    return all(
+        gained is not None and _loads(gained).subtract(_loads(raw[source])).isEmpty()
+        for source, gained in gains.items()
+    )
+
+
+def _loads(rows: DataFrame) -> DataFrame:
+    return rows.select("loaded_at").distinct()
+
+
 def _keys_of(*changes: DataFrame) -> DataFrame:
     return union_all(rows.select(*CONTENT_KEY) for rows in changes)

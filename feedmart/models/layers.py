@@ -4,22 +4,37 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.errors import StaleTablesError
 from feedmart.models import harmonised, marts, staging
 from feedmart.models.staging import COMMENT_KEY, CONTENT_KEY
+from feedmart.period import Period
+from feedmart.session import is_forced
 from feedmart.sources.raw import RawFolder
 from feedmart.sources.scratch import materialize
-from feedmart.sources.tables import LINEAGE, RawTables
+from feedmart.sources.tables import COMMENT_SOURCES, INSIGHTS, LINEAGE, MEDIA, POSTS, RawTables
 from feedmart.sources.warehouse import Snapshot, Table
 
 # Stored versions keep their lineage, so that a later merge can tell a newer row from a stale one.
-STAGED_MEDIA = Table("staged_instagram_media", ["content_id"], hidden=LINEAGE)
-STAGED_INSIGHTS = Table("staged_instagram_insights", ["content_id"], hidden=LINEAGE)
-STAGED_POSTS = Table("staged_tiktok_posts", ["content_id"], hidden=LINEAGE)
-SENTIMENT_COUNTS = Table("sentiment_counts", CONTENT_KEY)
-
-CONTENT_PERFORMANCE = Table("content_performance", CONTENT_KEY, by_month_of="published_at")
-COMMENT_SENTIMENT = Table("comment_sentiment", COMMENT_KEY, hidden=LINEAGE)
-CONTENT_WITH_SENTIMENT = Table("content_with_sentiment", CONTENT_KEY)
+STAGED_MEDIA = Table("staged_instagram_media", ["content_id"], hidden=LINEAGE, sources=[MEDIA.name])
+STAGED_INSIGHTS = Table("staged_instagram_insights", ["content_id"], hidden=LINEAGE, sources=[INSIGHTS.name])
+STAGED_POSTS = Table("staged_tiktok_posts", ["content_id"], hidden=LINEAGE, sources=[POSTS.name])
+COMMENT_SENTIMENT = Table("comment_sentiment", COMMENT_KEY, hidden=LINEAGE, sources=[s.name for s in COMMENT_SOURCES])
+FROM_RAW_TABLES = (STAGED_MEDIA, STAGED_INSIGHTS, STAGED_POSTS, COMMENT_SENTIMENT)
+
+CONTENT_PERFORMANCE = Table(
+    "content_performance",
+    CONTENT_KEY,
+    by_month_of="published_at",
+    sources=[STAGED_MEDIA.name, STAGED_INSIGHTS.name, STAGED_POSTS.name],
+)
+SENTIMENT_COUNTS = Table("sentiment_counts", CONTENT_KEY, sources=[COMMENT_SENTIMENT.name])
+CONTENT_WITH_SENTIMENT = Table(
+    "content_with_sentiment", CONTENT_KEY, sources=[CONTENT_PERFORMANCE.name, SENTIMENT_COUNTS.name]
+)
+FROM_OTHER_MODELS = (CONTENT_PERFORMANCE, SENTIMENT_COUNTS, CONTENT_WITH_SENTIMENT)
+
+# Each table comes after its sources.
+STORED_MODELS = FROM_RAW_TABLES + FROM_OTHER_MODELS
 MARTS = (CONTENT_PERFORMANCE, COMMENT_SENTIMENT, CONTENT_WITH_SENTIMENT)
 
 STAGED_CONTENT = (
@@ -80,6 +95,10 @@ class Models:
     def content_with_sentiment(self) -> DataFrame:
         return marts.content_with_sentiment(self.content_performance, self.sentiment_counts)
 
+    def content_of(self, period: Period) -> DataFrame:
+        """The content mart's rows that were published in a period."""
+        return self.content_performance.where(period.contains("published_at"))
+
 
 class ReusedModels(Models):
     """For queries that read a mart more than once: it is computed into scratch storage at its first use."""
@@ -94,7 +113,7 @@ class ReusedModels(Models):
 
 
 def _stored(table: Table) -> cached_property:
-    return cached_property(lambda models: models.snapshot.read(table.name))
+    return cached_property(lambda models: models.read(table))
 
 
 class StoredModels(Models):
@@ -119,11 +138,49 @@ class StoredModels(Models):
     @cached_property
     def sentiment_counts(self) -> DataFrame:
         # A merge leaves zeros behind when all of a content's comments move elsewhere.
-        return self.snapshot.read(SENTIMENT_COUNTS.name).where("total_comments > 0")
+        return self.read(SENTIMENT_COUNTS).where("total_comments > 0")
+
+    def content_of(self, period: Period) -> DataFrame:
+        return self.read(CONTENT_PERFORMANCE, period).where(period.contains("published_at"))
+
+    def read(self, table: Table, months: Period | None = None) -> DataFrame:
+        """One of the `STORED_MODELS`."""
+        return self.snapshot.read(table.name, months=months)
+
+
+class CurrentModels(StoredModels):
+    """Stored models that are never out of date: staging falls back on the raw tables, and marts refuse."""
+
+    def __init__(self, raw: RawFolder):
+        super().__init__(raw.snapshot)
+        self.raw = raw
+
+    def read(self, table: Table, months: Period | None = None) -> DataFrame:
+        for staged, versions in STAGED_CONTENT:
+            if table is staged and table.name in stale_models(self.snapshot):
+                return staging.newest_content(versions(self.raw)).drop(*LINEAGE)
+        require_current(self.snapshot, table)
+        return super().read(table, months)
+
+
+def stale_models(snapshot: Snapshot) -> list[str]:
+    """The stored models whose sources, or theirs in turn, have changed since they were derived."""
+    stale: list[str] = []
+    for table in STORED_MODELS:
+        if table.name in snapshot and (not snapshot.is_current(table) or set(table.sources) & set(stale)):
+            stale.append(table.name)
+    return stale
+
+
+def require_current(snapshot: Snapshot, *tables: Table) -> None:
+    """Fail if one of the tables is out of date, unless the session is set to accept that."""
+    stale = [table.name for table in tables if table.name in stale_models(snapshot)]
+    if stale and not is_forced(snapshot.spark):
+        raise StaleTablesError(f"a rebuild is due: the tables behind {', '.join(stale)} have changed")
 
 
 def open_models(spark: SparkSession, folder: str, derived: type[Models] = Models) -> Models:
     """The stored models if the marts were built in `folder`, else ones `derived` from its raw tables."""
     raw = RawFolder(spark, folder)
     built = all(table.name in raw.snapshot for table in (SENTIMENT_COUNTS, *MARTS))
-    return StoredModels(raw.snapshot) if built else derived(raw)
+    return CurrentModels(raw) if built else derived(raw)

@@ -1,6 +1,7 @@
 """The models of a data folder.
 
 A mart is stored in the warehouse `output`, by default a new one in the shared scratch folder, and read back.
+Replacing one mart of a built warehouse leaves it at odds with the others, so readers then ask for a rebuild.
 """
 
 from pyspark.sql import DataFrame, SparkSession

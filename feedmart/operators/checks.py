@@ -2,6 +2,10 @@
 
 Each check says which rows of which table it wants to see, and which value of them. Only those
 values travel, already counted per task, so a key that a third of the rows share is one row.
+
+Checks are gathered in families, and a row is sighted once per family, with a bit for each member
+that wants it. All of a table's checks of single rows are one family, which sights only faulty rows.
+So are all checks of one value, which is why an id is shuffled once however many checks it has.
 """
 
 from collections import defaultdict
@@ -14,6 +18,8 @@ from pyspark.sql import functions as F
 
 from feedmart.operators.frames import explode_present, literal_rows, union_all
 
+_NO_VALUE = "NULL"
+
 
 @dataclass(frozen=True)
 class Probe:
@@ -24,7 +30,7 @@ class Probe:
 
     table: str
     where: str
-    value: str = "NULL"
+    value: str = _NO_VALUE
     excuses: bool = False
 
 
@@ -40,6 +46,10 @@ class Check:
         return {probe.table for probe in self.probes}
 
 
+# The members of each family, by what makes them one.
+_Families = dict[tuple, list[tuple[Probe, ...]]]
+
+
 def count_failures(
     spark: SparkSession, tables: Mapping[str, DataFrame], checks: Mapping[tuple, Check], label_schema: str
 ) -> DataFrame:
@@ -48,38 +58,23 @@ def count_failures(
     If several names stand for one DataFrame, it is scanned once and equal checks on it run once.
     """
     name_of = {id(rows): name for name, rows in tables.items()}
-    numbers: dict[tuple[Probe, ...], int] = {}
-
-    def number_of(check: Check) -> int:
-        probes = tuple(replace(probe, table=name_of[id(tables[probe.table])]) for probe in check.probes)
-        return numbers.setdefault(probes, len(numbers))
-
-    listed = [(number_of(check), check.counts, *labels) for labels, check in checks.items()]
-    catalog = literal_rows(spark, listed, f"check int, counts string, {label_schema}")
-    labels = catalog.columns[2:]
+    families: _Families = {}
+    listed = [
+        (*_enrol(families, member), check.counts, *labels)
+        for labels, check in checks.items()
+        for member in _members([replace(probe, table=name_of[id(tables[probe.table])]) for probe in check.probes])
+    ]
+    catalog = literal_rows(spark, listed, f"family int, bit long, counts string, {label_schema}")
+    labels = catalog.columns[3:]
     if not checks:
         return catalog.select(*labels, F.lit(0).cast("long").alias("failures"))
 
-    sightings = defaultdict(list)
-    for probes, number in numbers.items():
-        for probe in probes:
-            sightings[probe.table].append(_sighting(number, probe))
-    totals = (
-        union_all(explode_present(tables[table], wanted) for table, wanted in sightings.items())
-        .groupBy("check", "value")
-        .agg(F.count("*").alias("seen"), F.bool_or("excuses").alias("excused"))
-        .where(~F.col("excused"))
-        .groupBy("check")
-        .agg(
-            F.sum("seen").alias("rows"),
-            F.count("*").alias("values"),
-            F.count_if(F.col("seen") > 1).alias("repeated_values"),
-        )
-    )
-    failures = [F.when(F.col("counts") == counted, F.col(counted)) for counted in totals.columns[1:]]
-    return catalog.join(totals, "check", "left").select(
-        *labels, F.coalesce(*failures, F.lit(0)).alias("failures")
-    )
+    totals = _totals(tables, families)
+    failures = F.coalesce(*(F.when(F.col("counts") == counted, F.col(counted)) for counted in totals.columns[2:]))
+    concerned = F.col("bits").bitwiseAND(F.col("bit")) != 0
+    # Both tables have a few rows per check, whatever the size of the data.
+    matched = catalog.coalesce(1).join(F.broadcast(totals), "family", "left")
+    return matched.groupBy(*labels).agg(F.coalesce(F.sum(F.when(concerned, failures)), F.lit(0)).alias("failures"))
 
 
 def with_verdict(results: DataFrame, name: str, acceptable: Column) -> DataFrame:
@@ -88,6 +83,55 @@ def with_verdict(results: DataFrame, name: str, acceptable: Column) -> DataFrame
     return gathered.select(F.inline("rows"), name)
 
 
-def _sighting(number: int, probe: Probe) -> Column:
-    found = f"struct({number} AS check, string({probe.value}) AS value, {probe.excuses} AS excuses)"
-    return F.expr(f"CASE WHEN {probe.where} THEN {found} END")
+def _members(probes: list[Probe]) -> list[tuple[Probe, ...]]:
+    """Probes of single rows are counted one by one and added up. Probes of values must be seen together."""
+    return [(probe,) for probe in probes] if all(probe.value == _NO_VALUE for probe in probes) else [tuple(probes)]
+
+
+def _enrol(families: _Families, member: tuple[Probe, ...]) -> tuple[int, int]:
+    """The number of a member's family and its bit in it."""
+    kinship = (member[0].table, member[0].value) if len(member) == 1 else member
+    members = families.setdefault(kinship, [])
+    if member not in members:
+        members.append(member)
+    return list(families).index(kinship), 1 << members.index(member)
+
+
+def _totals(tables: Mapping[str, DataFrame], families: _Families) -> DataFrame:
+    """Per `family` and set of `bits`: the sighted `rows`, `values` and `repeated_values` that nothing excuses."""
+    sightings = defaultdict(list)
+    for number, members in enumerate(families.values()):
+        for probes in zip(*members):
+            sightings[probes[0].table].append(_sighting(number, probes))
+    places = range(max((len(members) for members in families.values() if members[0][0].value != _NO_VALUE), default=1))
+
+    def tally(place: int) -> Column:
+        seen = F.col(f"seen_{place}")
+        return F.struct(
+            F.coalesce("faults", F.lit(1 << place)).alias("bits"),
+            F.sum(seen).alias("rows"),
+            F.count_if(seen > 0).alias("values"),
+            F.count_if(seen > 1).alias("repeated_values"),
+        )
+
+    seen = [F.count_if(F.col("wanted").bitwiseAND(1 << place) != 0).alias(f"seen_{place}") for place in places]
+    return (
+        union_all(explode_present(tables[table], wanted) for table, wanted in sightings.items())
+        .groupBy("family", "faults", "value")
+        .agg(*seen, F.bool_or("excuses").alias("excused"))
+        .where(~F.col("excused"))
+        .groupBy("family", "faults")
+        .agg(F.array(*map(tally, places)).alias("tallies"))
+        .select("family", F.inline("tallies"))
+    )
+
+
+def _sighting(family: int, probes: tuple[Probe, ...]) -> Column:
+    """A row's bits are its `faults` if the probes take no value, and else say which of them `wanted` it."""
+    bits = " | ".join(f"if({probe.where}, {1 << place}L, 0L)" for place, probe in enumerate(probes))
+    faults, wanted = (bits, "1L") if probes[0].value == _NO_VALUE else ("bigint(NULL)", bits)
+    found = (
+        f"struct({family} AS family, {faults} AS faults, {wanted} AS wanted, "
+        f"string({probes[0].value}) AS value, {probes[0].excuses} AS excuses)"
+    )
+    return F.expr(f"CASE WHEN ({bits}) != 0 THEN {found} END")

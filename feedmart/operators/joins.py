@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 50_000
 MAX_SALTED_KEYS = 10_000
-FILTER_WORDS = 2**22
+MAX_BROADCAST_KEYS = 1_000_000
+MAX_KEY_RANGES = 64
+
+_PREFIX_LENGTHS = range(21)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,22 +61,35 @@ def salted_join(
     return join_null_safe(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
-    """The rows whose key is `wanted`, and a few others, found without shuffling `rows`.
+def possible_matches(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """The rows whose key is `wanted`, and perhaps others, found without shuffling `rows`.
 
-    This is a Bloom filter held as a table: each key sets four bits in one of `words` 64-bit words.
-    That bounds the broadcast however many keys are wanted; more keys only let more others through.
+    The scan gets the ranges in which the wanted values of the first key lie, so Parquet skips all
+    other row groups and pages of a table that is sorted by it. If at most `max_broadcast` rows are
+    wanted, a broadcast of their keys removes the remaining others.
     """
-    key_hash = _key_hash(rows, keys)
-    word = F.pmod(F.shiftright(key_hash, 24), F.lit(words))
-    places = [F.shiftright(key_hash, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6, 12, 18)]
-    mask = reduce(lambda bits, bit: bits.bitwiseOR(bit), map(_single_bit, places))
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask), "semi")
+    wanted = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    ranges = _value_ranges(wanted, keys[0])
+    first = F.col(keys[0])
+    inside = (first.isNull() if low is None else first.between(low, high) for low, high, _ in ranges)
+    nearby = rows.where(reduce(or_, inside, F.lit(False)))
+    if sum(count for *_, count in ranges) > max_broadcast:
+        return nearby
+    return join_null_safe(nearby, F.broadcast(wanted), keys, "semi")
 
 
-def _single_bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+def _value_ranges(rows: DataFrame, column: str) -> list[Row]:
+    """The least and greatest value and the rows of about `MAX_KEY_RANGES` groups at most.
+
+    Values are grouped by the longest prefix that allows it, so a few stragglers get ranges of their own.
+    """
+    prefixes = [F.substring(F.col(column).cast("string"), 1, length) for length in _PREFIX_LENGTHS]
+    variety = rows.agg(*(F.approx_count_distinct(prefix, 0.2) for prefix in prefixes)).first()
+    prefix = [prefix for prefix, groups in zip(prefixes, variety) if groups <= MAX_KEY_RANGES][-1]
+    ranges = rows.groupBy(prefix.alias("_prefix")).agg(F.min(column), F.max(column), F.count("*"))
+    return ranges.drop("_prefix").collect()
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.concurrency import map_concurrently, run_concurrently
@@ -11,8 +11,9 @@ from feedmart.models import layers, marts, staging
 from feedmart.models.layers import StoredModels
 from feedmart.operators.frames import literal_rows, union_all
 from feedmart.quality.unreadable import require_readable
+from feedmart.sources.raw import store_raw_tables
 from feedmart.sources.tables import PLATFORMS, SOURCES, RawTables
-from feedmart.sources.warehouse import Snapshot, Table, Transaction
+from feedmart.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 MartListener = Callable[[str], None]
 
@@ -68,13 +69,31 @@ def build_marts(
     on_stored(layers.CONTENT_WITH_SENTIMENT.name)
 
 
-def control_totals(snapshot: Snapshot) -> DataFrame:
-    """Per stored mart and platform: rows, distinct contents and one sum to reconcile against."""
-    controls = {
+def stock(warehouse: Warehouse, raw: RawTables) -> Snapshot:
+    """Commit a copy of the raw tables together with the marts built from it."""
+    with warehouse.transaction() as transaction:
+        build_marts(transaction, store_raw_tables(transaction, raw))
+    return warehouse.snapshot()
+
+
+def row_counts(snapshot: Snapshot) -> dict[str, int]:
+    """The stored rows of the five raw tables and the three marts."""
+    names = [table.name for table in (*SOURCES, *layers.MARTS)]
+    return dict(zip(names, map_concurrently(snapshot.spark, lambda name: snapshot.read(name).count(), names)))
+
+
+def control_values() -> dict[str, Column]:
+    """What a row of each mart adds to its control total."""
+    return {
         layers.CONTENT_PERFORMANCE.name: F.col("engagement_total"),
         layers.COMMENT_SENTIMENT.name: is_negative().cast("long"),
         layers.CONTENT_WITH_SENTIMENT.name: F.col("negative_comments"),
     }
+
+
+def control_totals(snapshot: Snapshot) -> DataFrame:
+    """Per stored mart and platform: rows, distinct contents and one sum to reconcile against."""
+    controls = control_values()
     totals = (
         union_all(
             snapshot.read(mart).select(F.lit(mart).alias("mart"), "platform", "content_id", value.alias("value"))

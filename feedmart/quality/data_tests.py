@@ -1,6 +1,7 @@
 """The 87 data tests of the typed models. Reports run only if all of them pass."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +9,24 @@ from pyspark.sql import functions as F
 from feedmart.functions.sentiment import LABELS
 from feedmart.models.layers import Models
 from feedmart.models.staging import TIKTOK_FORMAT
+from feedmart.models.views import (
+    INT_COMMENTS,
+    INT_CONTENT,
+    INT_INSTAGRAM,
+    INT_TIKTOK,
+    MART_COMBINED,
+    MART_COMMENTS,
+    MART_CONTENT,
+    MODEL_ROWS,
+    STG_INSIGHTS,
+    STG_INSTAGRAM_COMMENTS,
+    STG_MEDIA,
+    STG_POSTS,
+    STG_TIKTOK_COMMENTS,
+)
 from feedmart.operators.checks import Check, Probe, count_failures, with_verdict
 from feedmart.sources.tables import INSTAGRAM, PLATFORMS, TIKTOK
 
-# The names under which test results refer to the models.
-STG_MEDIA = "stg_instagram__media"
-STG_INSIGHTS = "stg_instagram__insights"
-STG_POSTS = "stg_tiktok__posts"
-STG_INSTAGRAM_COMMENTS = "stg_instagram__comments"
-STG_TIKTOK_COMMENTS = "stg_tiktok__comments"
-INT_INSTAGRAM = "int_instagram__content_metrics"
-INT_TIKTOK = "int_tiktok__content_metrics"
-INT_CONTENT = "int_content__unified"
-INT_COMMENTS = "int_comments__unified"
-MART_CONTENT = "mart_content_performance"
-MART_COMMENTS = "mart_comment_sentiment"
-MART_COMBINED = "mart_content_with_sentiment"
-
 # The counts that must not be negative.
 NON_NEGATIVE_METRICS = {
     STG_MEDIA: ("like_count", "comments_count"),
@@ -34,20 +36,8 @@ NON_NEGATIVE_METRICS = {
 # Checks by model, test and column name.
 Tests = dict[tuple[str, str, str], Check]
 
-_MODEL_ROWS = {
-    STG_MEDIA: lambda models: models.media,
-    STG_INSIGHTS: lambda models: models.insights,
-    STG_POSTS: lambda models: models.posts,
-    STG_INSTAGRAM_COMMENTS: lambda models: models.comment_sentiment.where(F.col("platform") == INSTAGRAM),
-    STG_TIKTOK_COMMENTS: lambda models: models.comment_sentiment.where(F.col("platform") == TIKTOK),
-    INT_INSTAGRAM: lambda models: models.instagram_metrics,
-    INT_TIKTOK: lambda models: models.posts,
-    INT_CONTENT: lambda models: models.unified_content,
-    INT_COMMENTS: lambda models: models.comment_sentiment,
-    MART_CONTENT: lambda models: models.content_performance,
-    MART_COMMENTS: lambda models: models.comment_sentiment,
-    MART_COMBINED: lambda models: models.content_with_sentiment,
-}
+# These models are the comment mart's rows of one platform, and are tested in the scan of that mart.
+_PLATFORM_OF_COMMENTS = {STG_INSTAGRAM_COMMENTS: INSTAGRAM, STG_TIKTOK_COMMENTS: TIKTOK}
 
 
 def model_tests(
@@ -128,9 +118,13 @@ LAYERS = {"staging": STAGING_TESTS, "intermediate": HARMONISED_TESTS, "marts": M
 
 def run_tests(spark: SparkSession, models: Models, layers: Iterable[str] = LAYERS) -> DataFrame:
     """The `failures` of every test of some layers. A failing test never keeps another from running."""
-    checks = {(layer, *labels): check for layer in layers for labels, check in LAYERS[layer].items()}
+    checks = {
+        (layer, *labels): replace(check, probes=tuple(map(_in_shared_scan, check.probes)))
+        for layer in layers
+        for labels, check in LAYERS[layer].items()
+    }
     tested = set().union(*(check.tables for check in checks.values()))
-    tables = {name: _MODEL_ROWS[name](models) for name in tested}
+    tables = {name: MODEL_ROWS[name](models) for name in tested}
     return count_failures(spark, tables, checks, "layer string, model string, test string, column_name string")
 
 
@@ -138,3 +132,9 @@ def quality_gate(spark: SparkSession, models: Models) -> DataFrame:
     """All tests, whether each `passed`, and on every row whether the reports may run."""
     results = run_tests(spark, models).withColumn("passed", F.col("failures") == 0)
     return with_verdict(results, "reports_allowed", F.col("passed"))
+
+
+def _in_shared_scan(probe: Probe) -> Probe:
+    if platform := _PLATFORM_OF_COMMENTS.get(probe.table):
+        return replace(probe, table=MART_COMMENTS, where=f"platform = '{platform}' AND ({probe.where})")
+    return probe

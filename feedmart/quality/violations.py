@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.sentiment import has_accepted_label, has_valid_confidence
+from feedmart.models import views
 from feedmart.models.layers import COMMENT_SENTIMENT, CONTENT_PERFORMANCE
 from feedmart.models.staging import CONTENT_KEY
 from feedmart.operators.frames import explode_present, union_all
@@ -63,13 +64,13 @@ def staged_orphans(
     publications: DataFrame, insights: DataFrame, comments: DataFrame, census: DataFrame | None = None
 ) -> DataFrame:
     """The insights and comments whose content is unknown on their platform."""
-    comment_model = F.when(F.col("platform") == INSTAGRAM, data_tests.STG_INSTAGRAM_COMMENTS).otherwise(
-        data_tests.STG_TIKTOK_COMMENTS
+    comment_model = F.when(F.col("platform") == INSTAGRAM, views.STG_INSTAGRAM_COMMENTS).otherwise(
+        views.STG_TIKTOK_COMMENTS
     )
     children = union_all(
         rows.select(model.alias("model"), F.col(record_id).alias("record_id"), *CONTENT_KEY)
         for rows, model, record_id in (
-            (insights, F.lit(data_tests.STG_INSIGHTS), "content_id"),
+            (insights, F.lit(views.STG_INSIGHTS), "content_id"),
             (comments.where(F.col("content_id").isNotNull()), comment_model, "comment_id"),
         )
     )
@@ -92,5 +93,5 @@ def negative_metrics(media: DataFrame, posts: DataFrame) -> DataFrame:
         rows.where(F.least(*data_tests.NON_NEGATIVE_METRICS[model]) < 0)
         .withColumn("source", F.lit(model))
         .unpivot(["source", "platform", "content_id"], data_tests.NON_NEGATIVE_METRICS[model], "metric", "value")
-        for model, rows in ((data_tests.STG_MEDIA, media), (data_tests.STG_POSTS, posts))
+        for model, rows in ((views.STG_MEDIA, media), (views.STG_POSTS, posts))
     ).where(F.col("value") < 0)

@@ -1,33 +1,43 @@
-"""The business questions, answered from a data folder."""
+"""The business questions, answered from a data folder unless its marts have failed their data tests."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.models.layers import open_models
+from feedmart.models.layers import Models, StoredModels, open_models
 from feedmart.period import ANALYSIS_PERIOD, Period
+from feedmart.plans.gate import require_no_failed_tests
 from feedmart.reports import questions
 
 
 def best_weekday(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Each account's best weekday for publishing, by mean engagement rate."""
-    return questions.best_weekday(open_models(spark, folder).content_performance, period)
+    return questions.best_weekday(_reportable(spark, folder).content_of(period), period)
 
 
 def most_negative_platform(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Each account's platform with the highest share of negative comments."""
-    models = open_models(spark, folder)
-    return questions.most_negative_platform(models.publications, models.sentiment_counts, period)
+    models = _reportable(spark, folder)
+    # Derived content would read the insights, which this question does not need.
+    content = models.content_of(period) if isinstance(models, StoredModels) else models.publications
+    return questions.most_negative_platform(content, models.sentiment_counts, period)
 
 
 def top_content(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """The ten contents with the highest engagement rate across both platforms."""
-    return questions.top_content(open_models(spark, folder).content_performance, period)
+    return questions.top_content(_reportable(spark, folder).content_of(period), period)
 
 
 def top_content_per_account(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Each account's three contents with the highest engagement rate."""
-    return questions.top_content_per_account(open_models(spark, folder).content_performance, period)
+    return questions.top_content_per_account(_reportable(spark, folder).content_of(period), period)
 
 
 def best_format(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Each account's best content format, by mean engagement rate."""
-    return questions.best_format(open_models(spark, folder).content_performance, period)
+    return questions.best_format(_reportable(spark, folder).content_of(period), period)
+
+
+def _reportable(spark: SparkSession, folder: str) -> Models:
+    models = open_models(spark, folder)
+    if isinstance(models, StoredModels):
+        require_no_failed_tests(models.snapshot)
+    return models

@@ -1,13 +1,15 @@
 """The Spark session that the command line uses.
 
-The library works in any session: no result depends on the session's time zone or on a setting
-below. They only make the jobs faster or lighter on memory.
+The library works in any session: no result depends on the session's time zone or on
+`SETTINGS`. They only make the jobs faster or lighter on memory.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+FORCE_SETTING = "spark.feedmart.force"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,3 +30,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_forced(spark: SparkSession) -> bool:
+    """Whether the user accepts marts that are out of date or have failed their data tests."""
+    return spark.conf.get(FORCE_SETTING, "false").lower() == "true"

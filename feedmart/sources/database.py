@@ -51,6 +51,11 @@ class Database:
         counts = {table: self._write(table + INCOMING_SUFFIX, rows) for table, rows in tables.items()}
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            # Each parallel reader asks for a range of shards, which must not cost it a scan of the table.
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            for table in tables:
+                indexed = f"{table}{INCOMING_SUFFIX} ({quote}{SHARD_COLUMN}{quote})"
+                statement.execute(f"CREATE INDEX shards_{uuid4().hex} ON {indexed}")
             for table in tables:
                 if _table_exists(connection, table):
                     statement.execute(f"DROP TABLE {table}")

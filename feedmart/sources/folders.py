@@ -1,5 +1,6 @@
 """Small file operations on whatever storage Spark is configured for (HDFS, object stores, local)."""
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -51,14 +52,27 @@ class Location:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear in this folder all at once. False if the name is taken."""
+        """Make a new file appear in this folder all at once. False if the name is taken.
+
+        Of two racing writers exactly one succeeds on local disks and on stores whose rename is atomic
+        and never overwrites, such as HDFS. Object stores that rename by copying give no such guarantee.
+        """
         draft, final = self / f".draft-{uuid4().hex}", self / name
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not final.exists() and self._file_system.rename(draft._hadoop_path, final._hadoop_path)
+        if self._file_system.getUri().getScheme() != "file":
+            return not final.exists() and self._file_system.rename(draft._hadoop_path, final._hadoop_path)
+        # A local rename would overwrite, whereas a link fails.
+        try:
+            os.link(*(self._file_system.pathToFile(file._hadoop_path).getPath() for file in (draft, final)))
+        except FileExistsError:
+            return False
+        finally:
+            draft.delete()
+        return True
 
     @cached_property
     def _hadoop_path(self):

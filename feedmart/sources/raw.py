@@ -7,12 +7,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.concurrency import map_concurrently
 from feedmart.errors import MissingTableError
 from feedmart.functions.dates import utc_midnight
 from feedmart.operators.frames import union_all
 from feedmart.sources.folders import Location
 from feedmart.sources.tables import SOURCES, RawTables, Source
-from feedmart.sources.warehouse import Snapshot, Table, Warehouse
+from feedmart.sources.warehouse import Snapshot, Table, Transaction, Warehouse
 
 # The loads that have been appended to a warehouse's raw tables since they were last replaced.
 FINISHED_LOADS = Table("finished_loads")
@@ -60,6 +61,14 @@ def stored_raw_tables(snapshot: Snapshot) -> RawTables:
     return {source.name: snapshot.read(source.name) for source in SOURCES}
 
 
+def store_raw_tables(transaction: Transaction, raw: RawTables, append: bool = False) -> RawTables:
+    """Replace a warehouse's five raw tables, or `append` to them, with every given row. Returns all they hold."""
+    write = transaction.append if append else transaction.replace
+    tables = [(Table(source.name), raw[source.name]) for source in SOURCES]
+    map_concurrently(transaction.spark, lambda table: write(*table), tables)
+    return stored_raw_tables(transaction)
+
+
 def split_loads(raw: RawTables, sources: tuple[Source, ...], day: date) -> tuple[RawTables, RawTables]:
     """The rows of some raw tables that were loaded before a UTC day, and those loaded from it on."""
     tables = {source.name: raw[source.name] for source in sources}

@@ -4,6 +4,9 @@ Overwriting Parquet in place shows readers half-written tables and loses the old
 dies. So every write goes to a new folder, and a job ends by adding one small manifest that lists
 the folders of each table. Readers follow the newest manifest. A warehouse has one writer at a time.
 
+The manifest also records, as a table's *basis*, the state of the tables that it was derived from.
+That is how a reader learns that a mart or a verdict is out of date.
+
 Nothing is ever deleted here: `Warehouse.unreferenced_folders` lists what a retention job may remove.
 """
 
@@ -11,7 +14,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from uuid import uuid4
 
@@ -24,6 +27,7 @@ from feedmart.functions.dates import utc_month
 from feedmart.operators.frames import union_all
 from feedmart.operators.joins import join_null_safe, possible_matches
 from feedmart.operators.ranking import keep_latest
+from feedmart.period import Period
 from feedmart.sources.folders import Location
 from feedmart.sources.scratch import scratch_folder
 
@@ -40,14 +44,18 @@ FolderSizes = dict[str, int]
 class Table:
     """How a table is stored.
 
-    `key` identifies a row for upserts. `hidden` columns are bookkeeping that jobs see and readers
-    do not. `by_month_of` names a timestamp whose UTC months are kept in separate folders.
+    `key` identifies a row for upserts, and files are sorted by it. `hidden` columns are bookkeeping
+    that jobs see and readers do not. `by_month_of` names a timestamp whose UTC months are kept in
+    separate folders. `sources` are the tables that it is derived from. A `perishable` table is
+    dropped by the commit that changes one of them.
     """
 
     name: str
     key: Sequence[str] = ()
     hidden: Sequence[str] = ()
     by_month_of: str | None = None
+    sources: Sequence[str] = ()
+    perishable: bool = False
 
 
 class Snapshot:
@@ -78,10 +86,28 @@ class Snapshot:
         """Whether thinning a table out before a join saves more than the filter costs."""
         return self.size(name) > PREFILTER_BYTES
 
-    def read(self, name: str, with_hidden: bool = False, among: Column | None = None) -> DataFrame:
-        """A table's current rows. `among` is a condition on its key that every scan applies."""
+    def is_current(self, table: Table) -> bool:
+        """Whether none of a stored table's sources has changed since it was derived from them."""
+        basis = self._entry(table.name).get("basis", {})
+        return all(basis.get(source, {}).get("version") == self._state(source)["version"] for source in table.sources)
+
+    def appended_since(self, table: Table, source: str) -> DataFrame | None:
+        """The rows that a stored source has gained since `table` was derived from it; None if it was replaced."""
+        then = self._entries.get(table.name, {}).get("basis", {}).get(source, {})
+        if then.get("version") and then["version"][0] != self._state(source)["version"][0]:
+            return None
+        added = set(self.folders(source)) - set(then.get("folders", ()))
+        return self._scan(added, StructType.fromJson(self._entry(source)["schema"]))
+
+    def read(
+        self, name: str, with_hidden: bool = False, among: Column | None = None, months: Period | None = None
+    ) -> DataFrame:
+        """A table's current rows. `among` is a condition on its key that every scan applies.
+
+        With `months`, the month folders outside that period are not opened. The caller still filters the rows.
+        """
         table = self._table(name)
-        rows, *patches = self._layers(name, among)
+        rows, *patches = self._layers(name, among, months)
         if patches:
             patched = union_all(patches)
             untouched = join_null_safe(rows, patched.select(*table.key), table.key, "left_anti")
@@ -91,14 +117,16 @@ class Snapshot:
     def candidates(self, name: str, keys: DataFrame, among: Column | None = None) -> DataFrame:
         """The current rows, hidden columns included, for `keys` and for any others, for a join to choose from.
 
-        A large table is thinned out as it is scanned, so that the shuffle follows the number of keys.
+        `keys` may have just the leading columns of the key. Of a large table only the parts around
+        them are read, so that scan and shuffle follow the number of keys.
         """
-        key = self._table(name).key
-        layers = self._layers(name, among)
+        table, layers = self._table(name), self._layers(name, among)
         rows = union_all(layers)
         if self.is_large(name):
-            rows = possible_matches(rows, keys, key)
-        return (keep_latest(rows, key, ["_layer"]) if len(layers) > 1 else rows).drop("_layer")
+            rows = possible_matches(rows, keys, [column for column in table.key if column in keys.columns])
+        # A replaced month can bring a key that another month still has.
+        may_repeat = len(layers) > 1 or table.by_month_of
+        return (keep_latest(rows, table.key, ["_layer"]) if may_repeat else rows).drop("_layer")
 
     def lookup(self, name: str, keys: DataFrame) -> DataFrame:
         """The current rows, hidden columns included, for exactly `keys`, which should hardly repeat."""
@@ -121,11 +149,18 @@ class Snapshot:
     def _table(self, name: str) -> Table:
         return Table(**self._entry(name)["table"])
 
-    def _layers(self, name: str, among: Column | None = None) -> list[DataFrame]:
+    def _state(self, name: str) -> dict:
+        """A table's version, which is an id from its last replacement and the edits since, and its folders."""
+        if name not in self:
+            return {"version": None}
+        return {"version": self._entries[name].get("version", ["", 0]), "folders": self.folders(name)}
+
+    def _layers(self, name: str, among: Column | None = None, months: Period | None = None) -> list[DataFrame]:
         """The table's bulk, then its patches from old to new, numbered in the column `_layer`."""
         entry = self._entry(name)
         schema = StructType.fromJson(entry["schema"])
-        groups = [entry["bulk"], *([patch] for patch in entry["patches"])]
+        bulk = [folder for folder in entry["bulk"] if months is None or _is_month_of(folder, months)]
+        groups = [bulk, *([patch] for patch in entry["patches"])]
         layers = [self._scan(group, schema).withColumn("_layer", F.lit(n)) for n, group in enumerate(groups)]
         return layers if among is None else [layer.where(among) for layer in layers]
 
@@ -140,19 +175,33 @@ class Transaction(Snapshot):
     """
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table. Returns them as stored."""
+        """Make `rows`, derived from its sources as they are now, the whole table. Returns them as stored."""
         bulk, schema = self._write_bulk(table, rows), rows.schema
-        self._entries[table.name] = {"table": asdict(table), "schema": schema.jsonValue(), "bulk": bulk, "patches": {}}
+        layout = {"table": asdict(table), "schema": schema.jsonValue(), "bulk": bulk, "patches": {}}
+        self._entries[table.name] = layout | {"version": [uuid4().hex, 0]}
+        self.confirm(table)
         return self._scan(bulk, schema)
 
+    def confirm(self, *tables: Table) -> None:
+        """Record that tables agree with their sources as they are now. Partial writes leave that to the job."""
+        for table in tables:
+            self._entry(table.name)["basis"] = {source: self._state(source) for source in table.sources}
+
+    def drop(self, name: str) -> None:
+        """Take a table, if there is one, out of the warehouse. Its files stay."""
+        self._entries.pop(name, None)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, creating the table if need be. Returns them as stored."""
+        """Add rows, and any new columns, creating the table if need be. Returns the rows as stored."""
         if table.name not in self:
-            return self.replace(table, rows)
+            return self.replace(replace(table, sources=()), rows)
         if len(self._entries[table.name]["bulk"]) >= MAX_APPENDED_FOLDERS:
             self._fold_small_folders(table)
         added = self._write_bulk(table, rows)
-        self._entries[table.name]["bulk"] |= added
+        entry = self._edited(table)
+        entry["bulk"] |= added
+        known = {field["name"] for field in entry["schema"]["fields"]}
+        entry["schema"]["fields"] += [field.jsonValue() for field in rows.schema if field.name not in known]
         return self._scan(added, rows.schema)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -162,24 +211,50 @@ class Transaction(Snapshot):
         that an existing table lacks stay in the patch, where only the caller sees them.
         """
         if table.name not in self:
-            return self.replace(table, rows)
+            return self.replace(replace(table, sources=()), rows)
         if len(self._entries[table.name]["patches"]) >= MAX_PATCHES:
             self._fold_patches(table)
         patch = self._write(table, rows)
-        self._entries[table.name]["patches"] |= patch
+        self._edited(table)["patches"] |= patch
         return self._scan(patch, rows.schema)
 
-    def replace_month(self, table: Table, month: date, rows: DataFrame) -> None:
-        """Make `rows`, which must all lie in it, the table's month that begins on `month`."""
-        self.compact(table.name)
-        entry = self._entries[table.name]
-        others = {folder: size for folder, size in entry["bulk"].items() if not folder.endswith(f"/month={month}")}
-        entry["bulk"] = others | self._write_bulk(table, rows)
+    def replace_month(self, table: Table, month: date, rows: DataFrame) -> DataFrame:
+        """Make `rows`, which must all lie in it, the month that begins on `month`. Returns them as stored.
+
+        The other months' folders stay. Patches give up their rows of this month and yield to the new ones.
+        """
+        entry, period = self._edited(table), Period.month_of(month)
+        added = self._write_bulk(table, rows)
+        entry["bulk"] = {name: size for name, size in entry["bulk"].items() if not _is_month_of(name, period)} | added
+        stored = self._scan(added, rows.schema)
+        if entry["patches"]:
+            patched = self._patched_rows(table)
+            elsewhere = patched.where(~period.contains(table.by_month_of).eqNullSafe(True))
+            renewed = join_null_safe(stored, patched.select(*table.key), table.key, "semi")
+            others = join_null_safe(elsewhere, stored.select(*table.key), table.key, "anti")
+            entry["patches"] = self._write(table, renewed.unionByName(others))
+        return stored
 
     def compact(self, name: str) -> None:
-        """Rewrite a patched table, so that reading it is a plain scan again."""
-        if self._entry(name)["patches"]:
-            self.replace(self._table(name), self.read(name, with_hidden=True))
+        """Rewrite a patched table, so that reading it is a plain scan again. Its rows and version stay."""
+        entry = self._entry(name)
+        if entry["patches"]:
+            entry.update(bulk=self._write_bulk(self._table(name), self.read(name, with_hidden=True)), patches={})
+
+    def drop_perished(self) -> None:
+        """Drop the perishable tables whose sources have changed."""
+        for table in map(self._table, self.names()):
+            if table.perishable and not self.is_current(table):
+                self.drop(table.name)
+
+    def _edited(self, table: Table) -> dict:
+        entry = self._entry(table.name)
+        origin, edits = self._state(table.name)["version"]
+        entry["version"] = [origin, edits + 1]
+        return entry
+
+    def _patched_rows(self, table: Table) -> DataFrame:
+        return keep_latest(union_all(self._layers(table.name)[1:]), table.key, ["_layer"]).drop("_layer")
 
     def _fold_small_folders(self, table: Table) -> None:
         """Rewrite the smaller half of the folders as one, so that a stream's appends do not pile up."""
@@ -194,8 +269,7 @@ class Transaction(Snapshot):
         if sum(entry["patches"].values()) > MAX_PATCH_SHARE * sum(entry["bulk"].values()):
             self.compact(table.name)
         else:
-            folded = keep_latest(union_all(self._layers(table.name)[1:]), table.key, ["_layer"])
-            entry["patches"] = self._write(table, folded.drop("_layer"))
+            entry["patches"] = self._write(table, self._patched_rows(table))
 
     def _write_bulk(self, table: Table, rows: DataFrame) -> FolderSizes:
         if not table.by_month_of:
@@ -207,6 +281,8 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, partition_by: str | None = None) -> FolderSizes:
         folders = [f"{table.name}/{uuid4().hex}"]
         target = self._root / folders[0]
+        if table.key:
+            rows = rows.sortWithinPartitions(*filter(None, (partition_by, table.key[0])))
         rows.write.parquet(target.path, partitionBy=partition_by)
         if partition_by:
             folders = [f"{folders[0]}/{name}" for name in target.names() if name.startswith(f"{partition_by}=")]
@@ -231,9 +307,9 @@ class Warehouse:
         return self.snapshot().read(name)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Commit one table on its own and return it as stored."""
+        """Commit one table, whose rows were not derived from the stored ones, and return it as stored."""
         with self.transaction() as transaction:
-            transaction.replace(table, rows)
+            transaction.replace(replace(table, sources=()), rows)
         return transaction.read(table.name)
 
     @contextmanager
@@ -241,7 +317,9 @@ class Warehouse:
         """Commit everything that the block writes if it ends without an exception."""
         manifest = self._newest_manifest()
         version = self._version + 1
-        yield Transaction(self.root, manifest)
+        transaction = Transaction(self.root, manifest)
+        yield transaction
+        transaction.drop_perished()
         text = json.dumps(manifest)
         if not self._commits.publish_text(_manifest_name(version), text):
             raise ConcurrentWriteError(f"another job committed to {self.root.path} first")
@@ -259,17 +337,24 @@ class Warehouse:
         ]
 
     def _newest_manifest(self) -> dict:
-        """Commits never change, so only those after the last one seen are looked for."""
-        version = self._version
-        if not version:
-            names = [name for name in self._commits.names() if name.endswith(".json")]
-            version = int(names[-1].removesuffix(".json")) if names else 0
-        while (self._commits / _manifest_name(version + 1)).exists():
-            version += 1
+        """Commits are numbered without gaps, so strides that double and then halve find the newest."""
+
+        def exists(version: int) -> bool:
+            return (self._commits / _manifest_name(version)).exists()
+
+        version, stride = self._version, 1
+        while exists(version + stride):
+            version, stride = version + stride, 2 * stride
+        while stride := stride // 2:
+            version += stride if exists(version + stride) else 0
         if version != self._version:
             self._version, self._manifest = version, (self._commits / _manifest_name(version)).read_text()
         return json.loads(self._manifest)
 
 
+def _is_month_of(folder: str, period: Period) -> bool:
+    return str(period.start.replace(day=1)) <= folder.rpartition("/month=")[2] < str(period.end)
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:012d}.json"

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.operators.frames import union_all
+from feedmart.operators.joins import possible_matches
 from feedmart.plans import ingest
 from feedmart.sources.deliveries import EXPORTS_SCHEMA, EXPORTS_TABLE, records_of_exports, table_of_export
+from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import SOURCES
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 from feedmart.streaming.inbox import Inbox
@@ -16,7 +18,10 @@ DELIVERY_STATES = Table("delivery_states", ingest.FILE_KEY, hidden=ingest.DELIVE
 
 
 class DeliveryIngest(StreamJob):
-    """Holds a delivery's records back until all five files have come, then loads or rejects it."""
+    """Holds a delivery's records back until all five files have come, then loads or rejects it.
+
+    A waiting record is written once, and read again only when another file of its delivery lands.
+    """
 
     name = "ingest_deliveries"
 
@@ -24,9 +29,12 @@ class DeliveryIngest(StreamJob):
         return inbox.stream(EXPORTS_TABLE, EXPORTS_SCHEMA)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        waiting = transaction.replace(WAITING_RECORDS, _undecided_records(transaction, batch))
-        states = ingest.reserve_row_ids(_delivery_states(waiting), used=transaction.notes.get(ingest.LAST_ROW_ID, 0))
-        ingest.load_accepted(transaction, waiting, transaction.upsert(DELIVERY_STATES, states), replace=False)
+        arrived = materialize(ingest.parse_records(_new_records(transaction, batch)))
+        records = union_all([arrived, *_waiting_records(transaction, arrived)])
+        states = ingest.reserve_row_ids(_delivery_states(records), used=transaction.notes.get(ingest.LAST_ROW_ID, 0))
+        states = transaction.upsert(DELIVERY_STATES, states)
+        ingest.load_accepted(transaction, records, states, replace=False)
+        transaction.append(WAITING_RECORDS, _of_incomplete(arrived, states).sortWithinPartitions("delivery_id"))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         keys = union_all(
@@ -45,15 +53,12 @@ def unloaded_deliveries(snapshot: Snapshot) -> DataFrame:
     return snapshot.read(DELIVERY_STATES.name).where(F.col("status") != "ok").drop("accepted")
 
 
-def _undecided_records(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
-    """The records of the files that are new in this batch, and those of incomplete deliveries.
-
-    Files that have landed before are dropped whole, before they are split into records.
-    """
+def _new_records(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """The records of a batch's files. Those that have landed before are dropped whole, before they are split."""
     if DELIVERY_STATES.name not in snapshot:
-        return ingest.parse_records(records_of_exports(batch))
-    landed = snapshot.read(DELIVERY_STATES.name, with_hidden=True).where(F.col("status") != "missing_file")
-    incomplete = F.col("state") == "incomplete"
+        return records_of_exports(batch)
+    states = snapshot.candidates(DELIVERY_STATES.name, batch.select("delivery_id"))
+    landed, incomplete = states.where(F.col("status") != "missing_file"), F.col("state") == "incomplete"
     new_files = (
         batch.withColumn("table_name", table_of_export())
         .dropDuplicates(ingest.FILE_KEY)
@@ -61,10 +66,23 @@ def _undecided_records(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
         .join(landed.where(~incomplete), "delivery_id", "left_anti")
     )
     # The joins leave each file in one task, from which its records have to be spread.
-    arrived = records_of_exports(new_files).repartition(*ingest.FILE_KEY, "position")
-    waiting_files = landed.where(incomplete).select(*ingest.FILE_KEY, "last_position")
-    waiting = ingest.join_to_files(snapshot.read(WAITING_RECORDS.name), waiting_files).drop("last_position")
-    return ingest.parse_records(arrived).unionByName(waiting)
+    return records_of_exports(new_files).repartition(*ingest.FILE_KEY, "position")
+
+
+def _waiting_records(snapshot: Snapshot, arrived: DataFrame) -> list[DataFrame]:
+    """The stored records, if there are any, of the deliveries that have new ones."""
+    if WAITING_RECORDS.name not in snapshot:
+        return []
+    deliveries, waiting = arrived.select("delivery_id").distinct(), snapshot.read(WAITING_RECORDS.name)
+    if snapshot.is_large(WAITING_RECORDS.name):
+        waiting = possible_matches(waiting, deliveries, ["delivery_id"])
+    states = snapshot.candidates(DELIVERY_STATES.name, deliveries).join(deliveries, "delivery_id", "semi")
+    return [_of_incomplete(waiting, states)]
+
+
+def _of_incomplete(records: DataFrame, states: DataFrame) -> DataFrame:
+    files = states.where(F.col("state") == "incomplete").select(*ingest.FILE_KEY, "last_position")
+    return ingest.join_to_files(records, files).drop("last_position")
 
 
 def _delivery_states(records: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def settled_events(inbox: Inbox) -> DataFrame:
     clock = inbox.clock().withColumnRenamed("complete_before", "comment_timestamp")
 
     def watermarked(source: Source) -> DataFrame:
-        raw = {source.name: inbox.stream(source.name, source.schema)}
+        raw = {source.name: inbox.stream(source.name, source.schema, divisible=False)}
         rows = timely(staging.platform_comment_versions(raw, source))
         ticks = clock.withColumn("platform", F.lit(source.platform))
         return union_all([rows, ticks], fill_missing=True).withWatermark("comment_timestamp", _WATERMARK_DELAY)

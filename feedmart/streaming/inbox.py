@@ -12,6 +12,9 @@ from feedmart.operators.frames import literal_rows, union_all
 from feedmart.sources.folders import Location
 from feedmart.sources.tables import RawTables, Source
 
+BATCH_BYTES_SETTING = "spark.feedmart.stream.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 _CLOCK = "load_clock"
 _CLOCK_SCHEMA = "complete_before timestamp"
 
@@ -39,11 +42,17 @@ class Inbox:
         """
         self.deliver({_CLOCK: literal_rows(self.spark, [(complete_before,)], _CLOCK_SCHEMA)})
 
-    def stream(self, name: str, schema: StructType | str) -> DataFrame:
-        """One table's rows as they land, also if none has yet."""
+    def stream(self, name: str, schema: StructType | str, divisible: bool = True) -> DataFrame:
+        """One table's rows as they land, also if none has yet.
+
+        A backlog comes in batches of bounded size if it is `divisible`. Under a watermark it is not:
+        files that land together have no order, so one part could make the other's rows late.
+        """
         folder = self._folder / name
         folder.make_folder()
-        return self.spark.readStream.schema(schema).parquet(folder.path)
+        limit = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+        options = {"maxBytesPerTrigger": limit} if divisible else {}
+        return self.spark.readStream.schema(schema).options(**options).parquet(folder.path)
 
     def clock(self) -> DataFrame:
         """The instants given to `advance_clock`."""

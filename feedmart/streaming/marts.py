@@ -11,7 +11,8 @@ from feedmart.models.layers import CONTENT_PERFORMANCE
 from feedmart.models.marts import COMMENT_COUNTS
 from feedmart.models.selections import rated_content
 from feedmart.models.staging import CONTENT_KEY
-from feedmart.operators.joins import join_null_safe, possible_matches
+from feedmart.operators.joins import join_null_safe
+from feedmart.operators.ranking import keep_latest
 from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.reports.questions import displayed_rate, rank_within_accounts
 from feedmart.sources.tables import COMMENT_SOURCES, CONTENT_SOURCES, RawTables
@@ -19,6 +20,7 @@ from feedmart.sources.warehouse import Snapshot, Table, Transaction
 from feedmart.streaming.job import RawStreamJob
 
 LEADERBOARD = Table("leaderboard", ["account_name"])
+CONTENDERS = Table("leaderboard_contenders", ["account_name", *CONTENT_KEY])
 CONTENT_OWNERS = Table("content_owners", CONTENT_KEY)
 ACCOUNT_SENTIMENT = Table("account_sentiment", ["account_name", "platform"])
 
@@ -40,8 +42,8 @@ class LiveContentMart(RawStreamJob):
 class LiveLeaderboard(RawStreamJob):
     """Keeps each account's top three contents current while metrics are revised up and down.
 
-    A leader can fall, so the whole mart is kept behind the list and touched accounts are ranked anew.
-    That scans the mart but shuffles only each task's best three contents of those accounts.
+    A leader can fall, so all of an account's contenders are kept behind its list. They are stored in
+    order of account, and a batch reads and ranks only those of the accounts that it touches.
     """
 
     period: Period = ANALYSIS_PERIOD
@@ -51,9 +53,11 @@ class LiveLeaderboard(RawStreamJob):
 
     def merge(self, transaction: Transaction, raw: RawTables) -> None:
         changed = rated_content(signed(merge_content(transaction, raw)), self.period)
-        accounts = changed.select("account_name").distinct()
-        content = rated_content(transaction.read(CONTENT_PERFORMANCE.name), self.period)
-        contenders = possible_matches(content, accounts, ["account_name"])
+        # A content that has left an account stays behind there with a negative sign.
+        entries = changed.select(*CONTENDERS.key, "published_at", "engagement_total", "reach", "sign")
+        stored = transaction.upsert(CONTENDERS, keep_latest(entries, CONTENDERS.key, ["sign"]))
+        accounts = stored.select("account_name").distinct()
+        contenders = transaction.candidates(CONTENDERS.name, accounts).where(F.col("sign") > 0)
         leader = F.struct("position", "platform", "content_id", displayed_rate().alias("engagement_rate"))
         lists = rank_within_accounts(contenders).groupBy("account_name").agg(F.collect_list(leader).alias("leaders"))
         transaction.upsert(LEADERBOARD, join_null_safe(accounts, lists, ["account_name"], "left"))

@@ -13,7 +13,7 @@ from feedmart.errors import (
 from feedmart.models.layers import MARTS, Models
 from feedmart.operators.frames import literal_rows
 from feedmart.period import ANALYSIS_PERIOD
-from feedmart.plans import build, elt, publish
+from feedmart.plans import build, elt, export, gate, publish
 from feedmart.quality.audit import audit_report
 from feedmart.quality.unreadable import quarantine_unreadable
 from feedmart.sources.database import Database, configured_or_embedded
@@ -147,6 +147,14 @@ def test_database_tables_are_replaced_together_or_not_at_all(spark, database):
     assert [database.count(table) for table in ("plain", "viewed")] == [1, 1]
 
 
+def test_marts_that_failed_the_gate_are_not_exported(spark, warehouse, database):
+    with warehouse.transaction() as transaction:
+        build.build_marts(transaction, raw_tables(spark, tiktok_comments=[comment("c", "unknown")]))
+        gate.run_gate(transaction)
+    with pytest.raises(DataTestError):
+        export.export_marts(warehouse.snapshot(), database)
+
+
 def test_an_export_needs_a_configured_database(spark):
     with pytest.raises(ConfigurationError, match="spark.feedmart.jdbc.url"):
         Database.from_session(spark)

@@ -55,10 +55,10 @@ def test_salting_spreads_a_hot_key_over_tasks(skewed):
     assert max(sizes) < len(SKEWED) / 3
 
 
-@pytest.mark.parametrize(("words", "most_rows"), [(1, 10_000), (64, 800), (2**23, 510)])
-def test_the_prefilter_loses_no_match_however_full_it_is(spark, words, most_rows):
+@pytest.mark.parametrize(("max_broadcast", "most_rows"), [(499, 10_000), (500, 500)])
+def test_the_prefilter_loses_no_match_however_many_keys_are_wanted(spark, max_broadcast, most_rows):
     wanted = spark.range(0, 10_000, 20).select(F.col("id").cast("int"))
-    kept = {row.id for row in possible_matches(spark.range(10_000), wanted, ["id"], words).collect()}
+    kept = {row.id for row in possible_matches(spark.range(10_000), wanted, ["id"], max_broadcast).collect()}
     assert kept >= set(range(0, 10_000, 20))
     assert len(kept) <= most_rows
 
@@ -98,7 +98,7 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert rows_of(found) == sorted(expected.items())
 
 
-@pytest.mark.parametrize("chunk_rows", [2000, 60])
+@pytest.mark.parametrize("chunk_rows", [2000, 60, 1])
 def test_bootstrap_bounds_match_plain_resampling_and_repeat(skewed, chunk_rows):
     def bounds(rows):
         known = rows.dropna(subset="value")
@@ -126,9 +126,12 @@ def test_checks_count_rows_values_repeats_and_orphans(spark):
     checks = {
         ("distinct",): Check("values", (ids,)),
         ("never",): Check("rows", (Probe("parent", "id IS NULL"),)),
+        ("not a, or c",): Check("rows", (Probe("child", "id != 'a'"), Probe("child", "id = 'c'"))),
+        ("repeated a",): Check("repeated_values", (Probe("child", "id = 'a'", "id"),)),
         ("nulls",): Check("rows", (Probe("child", "id IS NULL"),)),
         ("orphans",): Check("rows", (ids, Probe("parent", "true", "id", excuses=True))),
         ("repeated",): Check("repeated_values", (ids,)),
     }
     failures = dict(rows_of(count_failures(spark, tables, checks, "name string")))
+    assert (failures.pop("not a, or c"), failures.pop("repeated a")) == (5, 1)
     assert failures == {"distinct": 3, "never": 0, "nulls": 1, "orphans": 4, "repeated": 2}

@@ -53,8 +53,10 @@ def test_the_top_list_pushes_its_period_into_the_stored_mart_and_never_shuffles(
 
 
 def test_all_data_tests_share_one_scan_per_model(spark, built):
-    # Ten distinct models, of which two are views over two and three stored tables.
-    assert plan_of(quality_gate(spark, open_models(spark, built))).count("FileScan") == 13
+    # Eight distinct models, of which two are views over two and three stored tables.
+    plan = plan_of(quality_gate(spark, open_models(spark, built)))
+    assert plan.count("FileScan") == 11
+    assert plan.count("value, comment_id") == 1
 
 
 def test_the_audit_scans_each_raw_table_once(spark, sample_folder):

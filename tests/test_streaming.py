@@ -171,3 +171,6 @@ def test_a_delivery_loads_once_when_its_last_file_lands(spark, inbox, warehouse)
     assert len(set(rows_of(warehouse.read("instagram_media"), "row_id"))) == 2
     unloaded = unloaded_deliveries(warehouse.snapshot())
     assert set(rows_of(unloaded, "delivery_id", "state")) == {(3, "rejected"), (4, "incomplete")}
+    # The files of deliveries 1 and 3 in the first batch, one of them empty, and one file of delivery 4.
+    waiting = rows_of(warehouse.read("waiting_records").groupBy("delivery_id").count())
+    assert waiting == [(1, 8), (3, 5), (4, 2)]

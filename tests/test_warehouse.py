@@ -74,6 +74,33 @@ def test_upserts_survive_compaction(warehouse, scores, monkeypatch, patch_share,
     assert rows_of(transaction.lookup("scores", scores(("a", 0), (None, 0), ("z", 0)))) == [("a", 3), (None, 4)]
 
 
+def test_a_small_load_reads_a_small_share_of_a_large_table(spark, warehouse, scores, settings, monkeypatch):
+    monkeypatch.setattr(storage, "PREFILTER_BYTES", 0)
+    stored = spark.range(2_000_000).selectExpr("string(17000000 + id) AS name", "id AS score").repartition(2, "name")
+    warehouse.replace(SCORES, stored)
+    recent_and_late = [*range(1_995_000, 2_000_000, 5), 700_000]
+    found = warehouse.snapshot().candidates("scores", scores(*((str(17_000_000 + n), 0) for n in recent_and_late)))
+
+    settings({"spark.sql.adaptive.enabled": False})
+    assert sorted(row.score for row in found.collect()) == sorted(recent_and_late)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 0.05 * 2_000_000
+
+
+def test_an_append_may_bring_new_columns(warehouse, scores):
+    with warehouse.transaction() as transaction:
+        transaction.append(Table("log"), scores(("a", 1)).drop("score"))
+        transaction.append(Table("log"), scores(("b", 2)))
+    assert rows_of(warehouse.read("log")) == [("a", None), ("b", 2)]
+
+
+def test_a_new_reader_finds_the_newest_of_many_commits(spark, warehouse):
+    for number in range(20):
+        with warehouse.transaction() as transaction:
+            transaction.notes["number"] = number
+        assert Warehouse(spark, warehouse.root.path).snapshot().notes == {"number": number}
+
+
 def test_appended_folders_do_not_pile_up(warehouse, scores, monkeypatch):
     monkeypatch.setattr(storage, "MAX_APPENDED_FOLDERS", 4)
     with warehouse.transaction() as transaction:
