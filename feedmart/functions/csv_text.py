@@ -29,6 +29,14 @@ def split_records(body: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(body, F.lit(record), 1), "")
 
 
+def first_undecodable_line(body: Column) -> Column:
+    """The number, from 1, of the first line of a file's bytes that is not valid UTF-8; null if all are."""
+    # Splitting text would repair it, so each byte is read as the character with its number.
+    lines = F.split(F.decode(body.cast("binary"), "ISO-8859-1"), "\n")
+    decodable = F.transform(lines, lambda line: F.is_valid_utf8(F.encode(line, "ISO-8859-1").cast("string")))
+    return F.when(~F.is_valid_utf8(body.cast("string")), F.array_position(decodable, False))
+
+
 def is_well_quoted(record: Column) -> Column:
     """False for an unclosed quoted field and for text after a closing quote."""
     return ~record.contains('"') | matches(record, rf"{_FIELD}(?:,{_FIELD})*+")

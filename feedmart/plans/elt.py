@@ -53,6 +53,7 @@ class EltJob:
     """One batch run from the deliveries in `input_folder` to the reports in `warehouse`.
 
     With `strict`, an unreadable value stops the build. With `audit`, so does an error in the raw audit.
+    With `require_all`, a rejected delivery stops the run before any table is replaced.
     """
 
     input_folder: str
@@ -60,6 +61,7 @@ class EltJob:
     period: Period = ANALYSIS_PERIOD
     strict: bool = False
     audit: bool = False
+    require_all: bool = False
     on_mart_stored: MartListener = lambda mart: log.info("stored %s", mart)
 
     def run(self, resume: bool = False) -> bool:
@@ -104,7 +106,8 @@ class EltJob:
         return outcome.succeeded
 
     def _ingest(self, transaction: Transaction) -> Outcome:
-        return Outcome(sum(ingest(transaction, read_deliveries(transaction.spark, self.input_folder)).values()))
+        records = read_deliveries(transaction.spark, self.input_folder)
+        return Outcome(sum(ingest(transaction, records, self.require_all).values()))
 
     def _audit(self, transaction: Transaction) -> Outcome:
         report = audit_report(transaction.spark, stored_raw_tables(transaction), self.period)
@@ -122,6 +125,13 @@ class EltJob:
         return Outcome(transaction.replace(Table(report), rows).count())
 
 
+def reload(warehouse: Warehouse, records: DataFrame) -> None:
+    """Replace raw tables and marts in one commit, or raise and change nothing if any delivery is rejected."""
+    with warehouse.transaction() as transaction:
+        ingest(transaction, records, require_all=True)
+        build_marts(transaction, stored_raw_tables(transaction))
+
+
 def task_states(snapshot: Snapshot) -> DataFrame:
     """How far the last run came: each task's status, how often it began and what it produced."""
     rows = [

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.concurrency import map_concurrently
-from feedmart.errors import RowCountError
+from feedmart.errors import RejectedDeliveryError, RowCountError
 from feedmart.functions.csv_text import is_well_quoted, split_fields
 from feedmart.functions.ratios import sum_or_zero
 from feedmart.operators.frames import union_all
@@ -22,6 +22,7 @@ from feedmart.sources.warehouse import Snapshot, Table, Transaction
 FILE_KEY = ["delivery_id", "table_name"]
 LAST_ROW_ID = "last_row_id"
 RECORDS_PER_STRETCH = 50_000
+MAX_NAMED_FILES = 1_000
 
 DELIVERY_FILES = Table("delivery_files", hidden=("header", "header_position", "last_position", "ids_before"))
 
@@ -34,6 +35,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         F.col("position").cast("long"),
         split_fields(record).alias("fields"),
         is_well_quoted(record).alias("well_quoted"),
+        "bad_line",
     )
 
 
@@ -46,6 +48,7 @@ def summarise_files(parsed: DataFrame) -> DataFrame:
         F.greatest(F.count("position") - 1, F.lit(0)).alias("records"),
         F.max(F.array_size("fields")).alias("widest"),
         F.bool_and("well_quoted").alias("well_quoted"),
+        F.min("bad_line").alias("first_bad_line"),
     )
 
 
@@ -63,6 +66,7 @@ def assess_deliveries(files: DataFrame) -> DataFrame:
     missing = F.array_except("required", "file.header")
     status = (
         F.when(F.isnull("file"), "missing_file")
+        .when(F.isnotnull("file.first_bad_line"), "undecodable")
         .when(~F.col("file.well_quoted") | (F.col("file.widest") > F.array_size("file.header")), "malformed")
         .when(F.array_size(missing) > 0, "missing_columns")
         .when(F.col("file.records") == 0, "no_rows")
@@ -72,7 +76,8 @@ def assess_deliveries(files: DataFrame) -> DataFrame:
         *FILE_KEY,
         "status",
         F.when(F.col("status") == "missing_columns", F.array_join(missing, ", ")).alias("missing_columns"),
-        F.when(F.col("status") != "malformed", F.col("file.records")).alias("records"),
+        "file.first_bad_line",
+        F.when(~F.col("status").isin("malformed", "undecodable"), F.col("file.records")).alias("records"),
         F.bool_and(F.col("status") == "ok").over(Window.partitionBy("delivery_id")).alias("accepted"),
         "file.header",
         "file.header_position",
@@ -81,7 +86,7 @@ def assess_deliveries(files: DataFrame) -> DataFrame:
 
 
 def validate(records: DataFrame) -> DataFrame:
-    """Per delivery and expected file: its `status`, `missing_columns`, `records` and the delivery's verdict."""
+    """Per delivery and expected file: its `status` with the details, its `records` and the delivery's verdict."""
     return assess_deliveries(summarise_files(parse_records(records))).drop(*DELIVERY_FILES.hidden)
 
 
@@ -186,18 +191,31 @@ def load_accepted(transaction: Transaction, parsed: DataFrame, files: DataFrame,
     return dict(map_concurrently(transaction.spark, load, SOURCES))
 
 
-def ingest(transaction: Transaction, records: DataFrame) -> dict[str, int]:
+def ingest(transaction: Transaction, records: DataFrame, require_all: bool = False) -> dict[str, int]:
     """Replace the raw tables with the accepted deliveries and return the rows loaded per table.
 
-    The table `delivery_files` says why the other deliveries were rejected.
+    The table `delivery_files` says why the other deliveries were rejected. With `require_all`, a
+    rejected delivery, or having none, raises instead, so that the old tables stay.
     """
     parsed = materialize(parse_records(records), partition_by="table_name")
     files = transaction.replace(DELIVERY_FILES, reserve_row_ids(assess_deliveries(summarise_files(parsed))))
+    if require_all:
+        _require_accepted(files)
     if FINISHED_LOADS.name in transaction:
         transaction.replace(FINISHED_LOADS, transaction.read(FINISHED_LOADS.name).limit(0))
     return load_accepted(transaction, parsed, files, replace=True)
 
 
+def load_outcomes(snapshot: Snapshot) -> DataFrame:
+    """Per delivery and expected file of the last ingest: its verdict and the rows that are stored for it."""
+    stored = union_all(snapshot.read(s.name).select("delivery_id", F.lit(s.name).alias("table_name")) for s in SOURCES)
+    return (
+        snapshot.read(DELIVERY_FILES.name)
+        .join(stored.groupBy(*FILE_KEY).count(), FILE_KEY, "left")
+        .select(*FILE_KEY, "status", "first_bad_line", "accepted", F.zeroifnull("count").alias("stored_rows"))
+    )
+
+
 def reconcile_row_counts(snapshot: Snapshot, verdicts: DataFrame) -> DataFrame:
     """Per readable file, its records against the rows stored for it. A missing table is an error."""
     present = [source.name for source in SOURCES if source.name in snapshot]
@@ -235,6 +253,17 @@ def column_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def _require_accepted(files: DataFrame) -> None:
+    if files.isEmpty():
+        raise RejectedDeliveryError("there is no delivery", 0)
+    faulty = files.where(F.col("status") != "ok")
+    if rejected := faulty.select("delivery_id").distinct().count():
+        file = F.concat_ws("/", "delivery_id", F.concat("table_name", F.lit(".csv")))
+        fault = F.concat_ws(" ", file, "status", "missing_columns", F.concat(F.lit("in line "), "first_bad_line"))
+        named = "\n".join(row[0] for row in faulty.orderBy(*FILE_KEY).select(fault).take(MAX_NAMED_FILES))
+        raise RejectedDeliveryError(f"rejected deliveries: {rejected}; nothing was replaced\n{named}", rejected)
+
+
 def _header_offset(name: Column) -> Column:
     """Where a name first occurs in the header, from 0; -1 if it does not."""
     return (F.array_position("header", name) - 1).cast("int")

@@ -8,7 +8,9 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.errors import RejectedDeliveryError
 from feedmart.models.layers import open_models
+from feedmart.operators.frames import literal_rows
 from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.plans import build, elt, export, gate, ingest, publish
 from feedmart.sources.database import configured_or_embedded
@@ -45,7 +47,7 @@ def database_round_trip(spark: SparkSession, folder: str, output: str | None = N
 
 def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Check that each delivery has all five files, well formed, filled and with their required columns."""
-    return ingest.validate(read_deliveries(spark, folder))
+    return ingest.validate(read_deliveries(spark, folder)).drop("first_bad_line")
 
 
 def delivery_column_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +62,26 @@ def ingest_csv_exports(spark: SparkSession, folder: str, output: str | None = No
 
 def reconcile_row_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ingest the deliveries, then compare each file's records with the rows stored for it."""
-    snapshot = _ingested(spark, folder, output)
-    return ingest.reconcile_row_counts(snapshot, snapshot.read(ingest.DELIVERY_FILES.name))
+    recounted = ingest.validate(read_deliveries(spark, folder))
+    return ingest.reconcile_row_counts(_ingested(spark, folder, output), recounted)
+
+
+def reload_all_or_nothing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Try to reload a warehouse in use with all deliveries, then with the sound ones, and count its rows."""
+    warehouse, records = Warehouse(spark, output), materialize(read_deliveries(spark, folder))
+    sound = ingest.validate(records).where("accepted").select("delivery_id").distinct()
+    before, results = build.row_counts(build.stock(warehouse, RawFolder(spark, folder))), []
+    for attempt, offered in enumerate([records, records.join(materialize(sound), "delivery_id", "semi")], start=1):
+        try:
+            elt.reload(warehouse, offered)
+            outcome = ("replaced", 0)
+        except RejectedDeliveryError as error:
+            outcome = ("failed", error.rejected_deliveries)
+        after = build.row_counts(warehouse.snapshot())
+        results += [(attempt, name, *outcome, before[name], after[name]) for name in after]
+        before = after
+    columns = "table_name string, outcome string, rejected_deliveries long, rows_before long, rows_after long"
+    return literal_rows(spark, results, f"attempt int, {columns}")
 
 
 def elt_full_run(

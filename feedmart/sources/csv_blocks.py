@@ -27,12 +27,14 @@ def records_of_text(text: DataFrame, files: DataFrame) -> DataFrame:
     """The non-empty records of a text scan that splits at line feeds, with their `position` in the file.
 
     `files` has each file's `plain_path` in `path`. Its other columns name the file in the result.
+    A block with bytes that are not UTF-8 adds a row with just the number of its first `bad_line`.
     """
     labels = [column for column in files.columns if column != "path"]
     # Two scans need not cut a file into the same blocks, so the lines are stored before they are used twice.
     lines = materialize(_number_lines(text))
     blocks = _place_blocks(lines).join(files, F.regexp_replace("file", _SCHEME_SLASHES, ":/") == F.col("path"))
-    numbered = lines.join(materialize(blocks), _BLOCK).withColumns(
+    blocks = materialize(blocks)
+    numbered = lines.join(blocks, _BLOCK).withColumns(
         {
             "continues": _given("block_quoted", "starts_if"),
             "position": F.col("records_before") + _given("block_quoted", "records_if"),
@@ -49,7 +51,8 @@ def records_of_text(text: DataFrame, files: DataFrame) -> DataFrame:
         .agg(F.array_join(pieces["line"], "\n").alias("record"))
     )
     records = whole.unionByName(pieced).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
-    return records.where(F.col("record") != "")
+    undecodable = blocks.where(F.isnotnull("bad_line")).select(*labels, "bad_line")
+    return records.where(F.col("record") != "").unionByName(undecodable, allowMissingColumns=True)
 
 
 def _number_lines(text: DataFrame) -> DataFrame:
@@ -62,6 +65,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         *(leaves_quote_open(F.col("value"), case == "quoted").alias(f"ends_if_{case}") for case in _CASES),
     )
     so_far = Window.partitionBy(*_BLOCK).orderBy("line_order").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("bad_in_block", F.when(~F.is_valid_utf8("line"), F.count("*").over(so_far)))
     return _follow_quotes(lines, _BLOCK, "line_order").withColumns(
         {f"records_if_{case}": F.count_if(~F.col(f"starts_if_{case}")).over(so_far) for case in _CASES}
     )
@@ -89,6 +93,8 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
     summaries = lines.groupBy(*_BLOCK).agg(
         *(F.max_by(_given(f"starts_if_{case}", "ends_if"), "line_order").alias(f"ends_if_{case}") for case in _CASES),
         *(F.max(f"records_if_{case}").alias(f"records_if_{case}") for case in _CASES),
+        F.count("*").alias("lines"),
+        F.min("bad_in_block").alias("bad_in_block"),
     )
     # A file itself starts outside quotes.
     blocks = _follow_quotes(summaries, ["file"], "block").withColumnRenamed("starts_if_plain", "block_quoted")
@@ -100,6 +106,7 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
         "block_quoted",
         (F.sum(records).over(file.orderBy("block")) - records).alias("records_before"),
         F.when(ends_quoted, F.sum(records).over(file)).alias("unclosed_position"),
+        (F.sum("lines").over(file.orderBy("block")) - F.col("lines") + F.col("bad_in_block")).alias("bad_line"),
     )
 
 

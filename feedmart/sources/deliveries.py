@@ -1,10 +1,11 @@
-"""Delivered CSV files as rows of `delivery_id`, `table_name`, `position` and `record`.
+"""Delivered CSV files as rows of `delivery_id`, `table_name`, `position`, `record` and `bad_line`.
 
 A delivery is one export of all five sources. `position` grows along a file, and the first record
 is its header. A row without a record only says that its file exists, so that empty files can be
-judged. A stray file has no table name either.
+judged, or names a `bad_line` that is not valid UTF-8. A stray file has no table name either.
 """
 
+import logging
 import re
 from collections import Counter
 from urllib.parse import unquote
@@ -13,12 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.errors import ConfigurationError
-from feedmart.functions.csv_text import split_records
+from feedmart.functions.csv_text import first_undecodable_line, split_records
 from feedmart.operators.frames import literal_rows
 from feedmart.sources.csv_blocks import plain_path, records_of_text
 from feedmart.sources.folders import Location
 from feedmart.sources.tables import SOURCES
 
+log = logging.getLogger(__name__)
+
 EXPORTS_TABLE = "csv_exports"
 EXPORTS_SCHEMA = "delivery_id long, file_name string, body string"
 
@@ -45,16 +48,18 @@ def table_of_export() -> Column:
 
 
 def records_of_exports(exports: DataFrame) -> DataFrame:
-    """The records of files that are held as rows. A file that is listed twice counts once.
+    """The records of files that are held as rows, as text or as bytes. A file that is listed twice counts once.
 
     Copies are dropped record by record: the same shuffle then spreads a large file over all tasks.
     """
-    table = table_of_export()
-    return exports.select(
+    table, text = table_of_export(), F.col("body").cast("string")
+    files = exports.select(
         "delivery_id",
         table.alias("table_name"),
-        F.posexplode_outer(F.when(table.isNotNull(), split_records(F.col("body")))).alias("position", "record"),
-    ).distinct()
+        first_undecodable_line(F.col("body")).alias("bad_line"),
+        F.when(table.isNotNull() & F.is_valid_utf8(text), split_records(text)).alias("records"),
+    )
+    return files.select("*", F.posexplode_outer("records").alias("position", "record")).drop("records").distinct()
 
 
 def read_delivery_folders(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +87,9 @@ def _identify_files(root: Location, paths: list[str]) -> list[tuple[str, int, st
         numbered = _DELIVERY_FOLDER.fullmatch(folders[0]) if len(folders) == 1 else None
         if numbered:
             files.append((path, int(numbered[1]), _TABLE_OF_FILE.get(name)))
+        elif name in _TABLE_OF_FILE and folders:
+            log.warning("%s is passed over: it does not lie directly in a numbered delivery folder", path)
         elif name in _TABLE_OF_FILE:
-            if folders:
-                raise ConfigurationError(f"{path} is not in a numbered delivery folder")
             files.append((path, 0, _TABLE_OF_FILE[name]))
     for (delivery, table), copies in Counter(file[1:] for file in files if file[2]).items():
         if copies > 1:

@@ -155,3 +155,18 @@ def test_ambiguous_folders_are_refused(spark, tmp_path, folders):
     folder = write_deliveries(tmp_path, dict.fromkeys(folders, sound_delivery()))
     with pytest.raises(ConfigurationError):
         read_delivery_folders(spark, folder)
+
+
+def test_a_nested_copy_stops_nothing(spark, tmp_path):
+    folder = write_deliveries(tmp_path, {"1": sound_delivery(), "1/old": sound_delivery()})
+    assert rows_of(ingest.validate(read_delivery_folders(spark, folder)), "accepted", "records") == [(True, 1)] * 5
+
+
+def test_a_file_that_is_not_utf8_is_rejected_with_its_first_bad_line(spark, settings, tmp_path):
+    body = 'id,username,timestamp\n1,"two\nlines",t\n' + "\n2,ana,t\n" * 20 + "3,joão,t\n4,joão,t\n"
+    deliveries = {1: sound_delivery(instagram_media=body + "5,\ufffd,t\n"), 2: sound_delivery()}
+    folder = write_deliveries(tmp_path, deliveries)
+    (tmp_path / "2" / "instagram_media.csv").write_bytes(body.encode("latin-1"))
+    settings({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 0})
+    verdicts = ingest.validate(read_delivery_folders(spark, folder)).where("table_name = 'instagram_media'")
+    assert rows_of(verdicts, "status", "first_bad_line", "accepted") == [("ok", None, True), ("undecodable", 44, False)]
