@@ -1,8 +1,11 @@
 """Account names that belong together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.dates import utc_midnight
 from feedmart.operators.components import connected_components
 from feedmart.operators.frames import union_all
 from feedmart.operators.joins import salted_join
@@ -51,6 +54,17 @@ def renamed_accounts(raw: RawTables) -> DataFrame:
     return salted_join(names, groups, ["group_name"], spread_by=["account_name"]).drop("loaded_at")
 
 
+def all_names_of(groups: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The rows of `renamed_accounts` whose group has one of the `account_name`s in `accounts`."""
+    return groups.join(groups.join(accounts, "account_name", "semi").select("group_name"), "group_name", "semi")
+
+
+def departed_accounts(groups: DataFrame, content: DataFrame, since: date) -> DataFrame:
+    """The rows of `renamed_accounts` whose group has published nothing from a UTC day on."""
+    active = content.where(F.col("published_at") >= utc_midnight(since)).select("account_name").distinct()
+    return groups.join(all_names_of(groups, active), "account_name", "anti")
+
+
 def under_current_names(content: DataFrame, groups: DataFrame) -> DataFrame:
     """The content with each account name replaced by the current one of its `renamed_accounts` group."""
     former = groups.where(F.col("account_name") != F.col("current_name")).select("account_name", "current_name")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.analytics import accounts, engagement, evidence, formats, publishing, reception, sketches
 from feedmart.models import staging
-from feedmart.models.layers import open_models
+from feedmart.models.layers import ReusedModels, open_models
 from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.reports.questions import top_content_per_account
 from feedmart.sources.raw import RawFolder
@@ -83,7 +83,7 @@ def renamed_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def top_content_across_renames(spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD) -> DataFrame:
     """Each account's three most engaging contents, counting those published under its former names."""
     groups = accounts.renamed_accounts(RawFolder(spark, folder))
-    content = accounts.under_current_names(open_models(spark, folder).content_performance, groups)
+    content = accounts.under_current_names(open_models(spark, folder, ReusedModels).content_performance, groups)
     return top_content_per_account(content, period)
 
 

@@ -10,7 +10,7 @@ from feedmart import commands
 from feedmart.catalog import PACKAGES, all_queries, queries_of
 from feedmart.errors import FeedmartError
 from feedmart.period import ANALYSIS_PERIOD
-from feedmart.session import build_session
+from feedmart.session import FORCE_SETTING, build_session
 from feedmart.sources.scratch import temporary_scratch
 
 _DELIVERIES = "folder of CSV deliveries"
@@ -25,7 +25,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("feedmart").setLevel(logging.INFO)
     try:
         with temporary_scratch():
-            outcome = args.action(build_session(args.master, dict(args.conf)), args)
+            spark = build_session(args.master, dict(args.conf))
+            if args.force:
+                spark.conf.set(FORCE_SETTING, "true")
+            outcome = args.action(spark, args)
     except FeedmartError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -38,6 +41,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--rows", type=int, default=50, help="rows to print of each result (default: 50)")
+    parser.add_argument("--force", action="store_true", help="use marts that are out of date or failed their tests")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, action: Callable, *options: Callable, **folders: str) -> None:
@@ -48,9 +52,10 @@ def build_parser() -> ArgumentParser:
         for add_options in options:
             add_options(subparser)
 
-    command("run", commands.run_elt, _period, _strict, _run_modes, input=_DELIVERIES, output=_WAREHOUSE)
+    command("run", commands.run_elt, _period, _strict, _require_all, _run_modes, input=_DELIVERIES, output=_WAREHOUSE)
     command("validate", commands.validate_deliveries, input=_DELIVERIES)
-    command("ingest", commands.ingest_deliveries, input=_DELIVERIES, output=_WAREHOUSE)
+    command("ingest", commands.ingest_deliveries, _require_all, input=_DELIVERIES, output=_WAREHOUSE)
+    command("reload", commands.reload_warehouse, input=_DELIVERIES, output=_WAREHOUSE)
     command("reconcile", commands.reconcile_counts, input=_DELIVERIES, warehouse=_WAREHOUSE)
     command("audit", commands.audit_raw_tables, _period, _source_files, input=_RAW)
     command("build", commands.build_marts, _strict, input=_RAW, output=_WAREHOUSE)
@@ -60,6 +65,9 @@ def build_parser() -> ArgumentParser:
     command("append", commands.append_raw_rows, input=_RAW, output=_WAREHOUSE)
     command("merge", commands.merge_raw_rows, input=_RAW, output=_WAREHOUSE)
     command("backfill", commands.backfill, _month, input=_RAW, output=_WAREHOUSE)
+    command("rollback", commands.roll_back_loads, _load_days, warehouse=_WAREHOUSE)
+    command("archive", commands.archive_raw_rows, _horizon, warehouse=_WAREHOUSE)
+    command("erase", commands.erase_accounts, _accounts, warehouse=_WAREHOUSE, output="new warehouse folder")
     command("verify", commands.verify_marts, _save, input=_RAW, warehouse=_WAREHOUSE)
     command("stream", commands.run_stream, _stream_job, _period, input="inbox folder", output=_WAREHOUSE)
     command("query", commands.run_query, _named_query, _period, _save, input=_RAW)
@@ -85,6 +93,23 @@ def _strict(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="stop at an unreadable count, number or time")
 
 
+def _require_all(parser: ArgumentParser) -> None:
+    parser.add_argument("--require-all", action="store_true", help="fail and keep all tables if a delivery is rejected")
+
+
+def _load_days(parser: ArgumentParser) -> None:
+    for name, meaning in (("start", "first day of the loads"), ("end", "first day after them")):
+        parser.add_argument(f"--{name}", type=date.fromisoformat, required=True, metavar="DAY", help=meaning)
+
+
+def _horizon(parser: ArgumentParser) -> None:
+    parser.add_argument("--before", type=date.fromisoformat, required=True, metavar="DAY", help="later loads stay")
+
+
+def _accounts(parser: ArgumentParser) -> None:
+    parser.add_argument("accounts", nargs="+", metavar="ACCOUNT")
+
+
 def _run_modes(parser: ArgumentParser) -> None:
     parser.add_argument("--audit", action="store_true", help="audit the raw tables first and stop on any error")
     parser.add_argument("--resume", action="store_true", help="skip the tasks that the last run finished")

@@ -1,19 +1,24 @@
 """What each command does. A command returns False to end with a failure status."""
 
 import inspect
+import logging
 from argparse import Namespace
 from datetime import datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.analytics.accounts import all_names_of, renamed_accounts
 from feedmart.catalog import all_queries
 from feedmart.errors import ConfigurationError
+from feedmart.incremental import retention
 from feedmart.incremental.append import append_loads
 from feedmart.incremental.backfill import backfill_month, compare_months
 from feedmart.incremental.drift import mart_drift
 from feedmart.incremental.merge import merge_marts
 from feedmart.models.layers import open_models
+from feedmart.models.views import register_models
+from feedmart.operators.frames import literal_rows
 from feedmart.period import Period
 from feedmart.plans import build, elt, export, gate, ingest, publish
 from feedmart.quality import audit
@@ -29,6 +34,8 @@ from feedmart.streaming.inbox import Inbox
 from feedmart.streaming.marts import LiveAccountSentiment, LiveContentMart, LiveLeaderboard
 from feedmart.streaming.reception import EarlyComments, HourlySentiment
 
+log = logging.getLogger(__name__)
+
 STREAM_JOBS = {
     DeliveryIngest.name: lambda spark, args: DeliveryIngest(),
     LiveContentMart.name: lambda spark, args: LiveContentMart(),
@@ -52,7 +59,8 @@ SAVE_FORMATS = {
 def run_elt(spark: SparkSession, args: Namespace) -> bool:
     """Run the whole batch job: ingest, build, test and the five reports."""
     warehouse = Warehouse(spark, args.output)
-    succeeded = elt.EltJob(args.input, warehouse, _period(args), args.strict, args.audit).run(args.resume)
+    job = elt.EltJob(args.input, warehouse, _period(args), args.strict, args.audit, args.require_all)
+    succeeded = job.run(args.resume)
     snapshot = warehouse.snapshot()
     _show("Rejected files", _faulty(snapshot.read(ingest.DELIVERY_FILES.name)), args)
     _show("Tasks", elt.task_states(snapshot), args)
@@ -71,11 +79,18 @@ def validate_deliveries(spark: SparkSession, args: Namespace) -> bool:
 def ingest_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Replace the five raw tables with the valid deliveries."""
     with Warehouse(spark, args.output).transaction() as transaction:
-        loaded = ingest.ingest(transaction, read_deliveries(spark, args.input))
+        loaded = ingest.ingest(transaction, read_deliveries(spark, args.input), args.require_all)
     _show("Rejected files", _faulty(transaction.read(ingest.DELIVERY_FILES.name)), args)
     _print_counts(loaded)
 
 
+def reload_warehouse(spark: SparkSession, args: Namespace) -> None:
+    """Replace the raw tables and the marts together; fail and keep them if any delivery is rejected."""
+    warehouse = Warehouse(spark, args.output)
+    elt.reload(warehouse, read_deliveries(spark, args.input))
+    _print_counts(build.row_counts(warehouse.snapshot()))
+
+
 def reconcile_counts(spark: SparkSession, args: Namespace) -> bool:
     """Compare the records of every delivered file with its stored rows; fail on any gap."""
     verdicts = ingest.validate(read_deliveries(spark, args.input))
@@ -148,6 +163,33 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     _show("Months", compare_months(before, transaction).orderBy("publish_month", "platform"), args)
 
 
+def roll_back_loads(spark: SparkSession, args: Namespace) -> None:
+    """Take the loads of some UTC days out of the raw tables and the marts."""
+    warehouse = Warehouse(spark, args.warehouse)
+    before = warehouse.snapshot()
+    with warehouse.transaction() as transaction:
+        retention.roll_back(transaction, _period(args))
+    _show("Changed mart rows", retention.reverted_rows(before, transaction), args)
+
+
+def archive_raw_rows(spark: SparkSession, args: Namespace) -> None:
+    """Move old raw rows that no model uses to archive tables."""
+    with Warehouse(spark, args.warehouse).transaction() as transaction:
+        retention.archive_superseded(transaction, args.before)
+    _show("Rows by month", retention.archive_counts(transaction).orderBy("table_name", "load_month"), args)
+
+
+def erase_accounts(spark: SparkSession, args: Namespace) -> None:
+    """Copy a warehouse to a new one without some accounts, their former names, contents and comments."""
+    raw = RawFolder(spark, args.warehouse)
+    accounts = literal_rows(spark, [[name.strip(" ")] for name in args.accounts], "account_name string")
+    names = all_names_of(materialize(renamed_accounts(raw)), accounts)
+    with Warehouse(spark, args.output).transaction() as transaction:
+        retention.copy_without_accounts(raw.snapshot, transaction, names)
+    _show("Erased rows", retention.erased_counts(raw.snapshot, transaction), args)
+    print(f"{args.warehouse} still holds these rows; retire it once its readers use {args.output}")
+
+
 def verify_marts(spark: SparkSession, args: Namespace) -> bool:
     """Compare the stored marts with a full build in scratch storage; fail if any row differs."""
     with Warehouse(spark).transaction() as rebuilt:
@@ -178,8 +220,9 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_sql(spark: SparkSession, args: Namespace) -> None:
-    """Run Spark SQL in which a warehouse's tables go by their names."""
-    Warehouse(spark, args.warehouse).snapshot().register_views()
+    """Run Spark SQL in which a warehouse's tables and the twelve models go by their names."""
+    if stale := register_models(spark, args.warehouse):
+        log.warning("a rebuild is due: %s show their last build", ", ".join(stale))
     _deliver("Result", spark.sql(args.statement), args)
 
 

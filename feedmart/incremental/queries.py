@@ -7,19 +7,24 @@ Tables go to the warehouse `output`, by default a new one in the shared scratch
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedmart.incremental import append, backfill, drift, history, merge
+from feedmart.analytics.accounts import departed_accounts, renamed_accounts
+from feedmart.incremental import append, backfill, drift, history, merge, retention
 from feedmart.incremental.changes import with_actions
-from feedmart.models import layers
+from feedmart.models import layers, views
 from feedmart.models.layers import Models, ReusedModels, open_models
+from feedmart.operators.frames import union_all
 from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.plans import build
-from feedmart.sources.raw import RawFolder, in_batches, split_loads
+from feedmart.sources.raw import RawFolder, in_batches, split_loads, store_raw_tables, stored_raw_tables
+from feedmart.sources.scratch import materialize, temporary_scratch
 from feedmart.sources.tables import COMMENT_SOURCES, CONTENT_SOURCES, SOURCES
-from feedmart.sources.warehouse import Warehouse
+from feedmart.sources.warehouse import Table, Warehouse
 
 CUTOFF = date(2026, 1, 1)
 BACKFILL_MONTH = date(2025, 12, 1)
+BAD_LOADS = Period(date(2026, 1, 1), date(2026, 1, 8))
 
 
 def append_new_rows(spark: SparkSession, folder: str, output: str | None = None, batches: int = 2) -> DataFrame:
@@ -100,6 +105,62 @@ def backfill_publish_month(
     return backfill.compare_months(before, warehouse.snapshot())
 
 
+def roll_back_loads(
+    spark: SparkSession, folder: str, output: str | None = None, loads: Period = BAD_LOADS
+) -> DataFrame:
+    """Take the loads of some days out of a warehouse and list the mart rows that change."""
+    warehouse = Warehouse(spark, output)
+    before = build.stock(warehouse, RawFolder(spark, folder))
+    with warehouse.transaction() as transaction:
+        retention.roll_back(transaction, loads)
+    return retention.reverted_rows(before, warehouse.snapshot())
+
+
+def archive_superseded_rows(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Move the raw rows from before the cutoff that no model uses to an archive, and count them by month."""
+    warehouse = Warehouse(spark, output)
+    with warehouse.transaction() as transaction:
+        store_raw_tables(transaction, RawFolder(spark, folder))
+    with warehouse.transaction() as transaction:
+        retention.archive_superseded(transaction, cutoff)
+    return retention.archive_counts(warehouse.snapshot())
+
+
+def erase_accounts(spark: SparkSession, folder: str, output: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+    """Erase the accounts that have published nothing since the cutoff, under all their names, and count the rows."""
+    erased = Warehouse(spark, output)
+    # The original warehouse is made inside this block, so its files go when the block ends.
+    with temporary_scratch():
+        original = build.stock(Warehouse(spark), RawFolder(spark, folder))
+        groups = materialize(renamed_accounts(stored_raw_tables(original)))
+        departed = departed_accounts(groups, original.read(layers.CONTENT_PERFORMANCE.name), cutoff)
+        with erased.transaction() as transaction:
+            retention.copy_without_accounts(original, transaction, departed)
+            return transaction.replace(Table("erased_counts"), retention.erased_counts(original, transaction))
+
+
+def read_models_by_name(
+    spark: SparkSession, folder: str, output: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """The twelve models as SQL sees them after a build, after further loads and after a rebuild."""
+    warehouse = Warehouse(spark, output)
+    earlier, later = split_loads(RawFolder(spark, folder), SOURCES, cutoff)
+
+    def totals(phase: str) -> DataFrame:
+        return materialize(views.model_totals(spark, warehouse.root.path).select(F.lit(phase).alias("phase"), "*"))
+
+    build.stock(warehouse, earlier)
+    built = totals("built")
+    with warehouse.transaction() as transaction:
+        store_raw_tables(transaction, later, append=True)
+    loaded = totals("loaded")
+    with warehouse.transaction() as transaction:
+        build.build_marts(transaction, stored_raw_tables(transaction))
+    return union_all([built, loaded, totals("rebuilt")])
+
+
 def restated_answers(
     spark: SparkSession, folder: str, period: Period = ANALYSIS_PERIOD, cutoff: date = CUTOFF
 ) -> DataFrame:

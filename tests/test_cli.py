@@ -5,6 +5,7 @@ import csv
 import pytest
 
 from feedmart.cli import main
+from feedmart.session import FORCE_SETTING
 from feedmart.sources.database import configured_or_embedded
 from feedmart.streaming.inbox import Inbox
 from tests.builders import media, post, raw_tables, rows_of, sound_delivery, write_deliveries, write_raw_folder
@@ -16,7 +17,9 @@ def feedmart(spark, monkeypatch, capsys):
     monkeypatch.setattr("feedmart.cli.build_session", lambda master, settings: spark)
 
     def run(*arguments: object) -> tuple[int, str]:
-        return main([str(argument) for argument in arguments]), "".join(capsys.readouterr())
+        status = main([str(argument) for argument in arguments])
+        spark.conf.unset(FORCE_SETTING)
+        return status, "".join(capsys.readouterr())
 
     return run
 
@@ -48,12 +51,32 @@ def test_orphans_warn_in_the_audit_and_fail_the_tests(feedmart, tmp_path):
     assert feedmart("build", "--input", output, "--output", output)[0] == 0
     status, printed = feedmart("test", "--warehouse", output)
     assert status == 1 and "relationships" in printed
+    status, printed = feedmart("query", "best_weekday", "--input", output)
+    assert status == 1 and "failed 1 of their data tests" in printed
+    assert feedmart("--force", "query", "best_weekday", "--input", output)[0] == 0
     status, printed = feedmart("publish", "--input", output, "--output", clean)
     assert status == 0 and "no_parent" in printed
     assert "domingo" in feedmart("query", "best_weekday", "--input", clean)[1]
     assert "instagram" in feedmart("query", "most_negative_platform", "--input", clean)[1]
 
 
+def test_a_bad_delivery_can_fail_the_load_and_leave_the_tables(feedmart, warehouse, tmp_path):
+    output, erased = warehouse.root.path, tmp_path / "erased"
+    good = write_deliveries(tmp_path / "good", {1: sound_delivery()})
+    bad = write_deliveries(tmp_path / "bad", {2: sound_delivery("b", tiktok_posts="item_id\n1\n")})
+    assert feedmart("reload", "--input", good, "--output", output)[0] == 0
+    for command in (["reload"], ["ingest", "--require-all"], ["run", "--require-all"]):
+        status, printed = feedmart(*command, "--input", bad, "--output", output)
+        assert status == 1 and "2/tiktok_posts.csv missing_columns business_username, create_time" in printed
+    assert "14.375" in feedmart("sql", "--warehouse", output, "SELECT * FROM int_content__unified")[1]
+
+    assert feedmart("erase", "ana", "--warehouse", output, "--output", erased)[0] == 0
+    assert "14.375" not in feedmart("sql", "--warehouse", erased, "SELECT * FROM mart_content_performance")[1]
+    assert feedmart("archive", "--warehouse", output, "--before", "2000-01-01")[0] == 0
+    status, printed = feedmart("rollback", "--warehouse", output, "--start", "2000-01-01", "--end", "2999-01-01")
+    assert status == 0 and printed.count("deleted") == 6
+
+
 def test_an_audit_error_stops_the_run_before_the_build(feedmart, warehouse, tmp_path):
     blank_key = sound_delivery(tiktok_posts="item_id,create_time,business_username\n ,1748865600,ana\n")
     folder = write_deliveries(tmp_path / "in", {1: blank_key})
