@@ -10,7 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm.frames import join_fields, store, text_of
+from feedmart.llm.expressions import let
+from feedmart.llm.frames import distill, join_fields, store, text_of
 from feedmart.llm.urls import address_of, alias_references, host_of, path_of, resolve
 from feedmart.operators.components import connected_components
 from feedmart.operators.joins import salted_join
@@ -39,12 +40,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     or empty HTML has no links, and long HTML is read whole. Pages with one URL get one result.
     Rules with a null are ignored, and an empty table stays empty.
     """
+    verdicts = distill(pages.sparkSession, lambda: _verdicts(pages, rules, redirects))
+    return join_fields(pages, text_of("url"), verdicts)
+
+
+def _verdicts(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None) -> DataFrame:
     scanned = store(pages.select(text_of("url").alias("url"), alias_references(text_of("html")).alias("targets")))
     links = scanned.select("url", F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
-    resolved = links.withColumn("target", resolve(F.col("url"), F.col("target")))
-    edges = store(resolved.select(*(address_of(F.col(end)).alias(end) for end in ("url", "target"))).dropna())
+    target = let(resolve(F.col("url"), F.col("target")), address_of)
+    edges = store(links.select(address_of(F.col("url")).alias("url"), target.alias("target"))).dropna()
 
     # An address is a URL too. Its own rule reaches spellings with a port or a login, and the pages
     # that lead to a blocked address which was never crawled.
@@ -61,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     precedence = F.struct((F.col("action") != ALLOW).alias("blocks"), "rule", "action")
     decided = members.where(F.col("rule").isNotNull()).groupBy("component").agg(F.min(precedence).alias("shared"))
-    verdicts = salted_join(members, decided, ["component"], ["url"], "left").select(
+    return salted_join(members, decided, ["component"], ["url"], "left").select(
         F.col("url").alias("key"),
         "host",
         "path",
@@ -69,7 +75,6 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         F.coalesce("action", "shared.action", F.lit(ALLOW)).alias("verdict"),
         F.when(F.col("rule").isNull(), F.col("shared.rule")).alias("alias_rule"),
     )
-    return join_fields(pages, text_of("url"), store(verdicts))
 
 
 def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
