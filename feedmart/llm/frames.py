@@ -1,6 +1,7 @@
 """Adding findings to tables whose other columns may have any name, and storing what is reused."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,12 +63,9 @@ def distill(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """
     folder = scratch_folder(spark, "rows")
     with temporary_scratch():
-        rows, before = compute(), spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
+        rows = compute()
+        with _releasing_shuffles(spark):
             rows.write.parquet(folder)
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -79,5 +77,18 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Only a caller that found the setting off turns it off again, so overlapping threads cannot leave it on."""
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP).lower() == "true"
+    if not was_on:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
+
+
 def _unpacked(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
