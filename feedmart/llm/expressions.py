@@ -6,6 +6,8 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PAGE = 512
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once. Inside a lambda, Spark shares no subexpression."""
@@ -70,17 +72,28 @@ def covered_length(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with `[KIND]` in the place of each span, a struct of `start`, `end` and `kind`."""
+    """The text with `[KIND]` in the place of each span, a struct of `start`, `end` and `kind`.
+
+    Finding an offset in UTF-8 means walking up to it, so the text is first cut into short pages.
+    """
 
-    def rebuild(whole: Column, parts: Column) -> Column:
+    def rebuild(pages: Column, parts: Column) -> Column:
         def end_of(i: Column) -> Column:
             return F.coalesce(F.get(parts, i)["end"], F.lit(0))
 
         def with_lead(span: Column, i: Column) -> Column:
-            lead = F.substring(whole, end_of(i - 1) + 1, span["start"] - end_of(i - 1))
+            lead = _excerpt(pages, end_of(i - 1), span["start"])
             return F.concat(lead, F.lit("["), F.upper(span["kind"]), F.lit("]"))
 
-        return F.concat(F.array_join(F.transform(parts, with_lead), ""), F.substr(whole, end_of(F.size(parts) - 1) + 1))
+        rest = _excerpt(pages, end_of(F.size(parts) - 1), F.size(pages) * _PAGE)
+        return F.concat(F.array_join(F.transform(parts, with_lead), ""), rest)
 
-    redacted = let(text, lambda whole: let(uncovered_parts(spans), lambda parts: rebuild(whole, parts)))
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
+    redacted = let(paged, lambda pages: let(uncovered_parts(spans), lambda parts: rebuild(pages, parts)))
     return F.when(F.size(spans) > 0, redacted).otherwise(text)
+
+
+def _excerpt(pages: Column, start: Column, end: Column) -> Column:
+    numbers = F.sequence(*((offset / _PAGE).cast("int") for offset in (start, end)))
+    covering = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+    return F.substring(covering, start % _PAGE + 1, end - start)
