@@ -133,7 +133,8 @@ def _verified_links(documents: DataFrame, nodes: DataFrame, candidates: DataFram
     texts = join_fields(documents, document_key(), wanted, "inner").select("node", "copies", text_of().alias("text"))
     members = candidates.select(F.xxhash64(*_TILE).alias("tile"), "node", "partners")
     filled = members.join(texts.dropDuplicates(["node"]), "node")
-    tiles = filled.repartition("tile").sortWithinPartitions("tile", "node")
+    # Tiles differ in size five hundredfold. Ranges give tasks equal rows, where a hash would stack full tiles.
+    tiles = filled.repartitionByRange("tile").sortWithinPartitions("tile", "node")
     return map_batches(tiles, partial(_verify_tiles, similarity=similarity), _LINKS)
 
 
