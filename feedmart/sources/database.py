@@ -19,10 +19,12 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.feedmart.jdbc."
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 
-# Ids are text, but a parallel JDBC read needs a numeric column to cut into ranges.
+# Ids are text, but a parallel JDBC read needs a numeric column to cut into ranges. It is stored in
+# `<table>_sharded`, and users query a view without it under the table's own name.
 SHARD_COLUMN = "read_shard"
 SHARDS = 1024
 
+SHARDED_SUFFIX = "_sharded"
 INCOMING_SUFFIX = "_incoming"
 WRITE_ATTEMPTS = 2
 
@@ -56,16 +58,20 @@ class Database:
             for table in tables:
                 indexed = f"{table}{INCOMING_SUFFIX} ({quote}{SHARD_COLUMN}{quote})"
                 statement.execute(f"CREATE INDEX shards_{uuid4().hex} ON {indexed}")
-            for table in tables:
-                if _table_exists(connection, table):
-                    statement.execute(f"DROP TABLE {table}")
-                statement.execute(rename.format(table + INCOMING_SUFFIX, table))
+            for table, rows in tables.items():
+                for name in (table, table + SHARDED_SUFFIX):
+                    if kind := _kind_of(connection, name):
+                        statement.execute(f"DROP {kind} {name}")
+                statement.execute(rename.format(table + INCOMING_SUFFIX, table + SHARDED_SUFFIX))
+                columns = ", ".join(f"{quote}{column}{quote}" for column in rows.columns)
+                statement.execute(f"CREATE VIEW {table} AS SELECT {columns} FROM {table}{SHARDED_SUFFIX}")
         return counts
 
     def read(self, table: str) -> DataFrame:
         """A table that `replace` wrote, read over several connections."""
         bounds = {"partitionColumn": SHARD_COLUMN, "lowerBound": 0, "upperBound": SHARDS}
-        return self.spark.read.load(format="jdbc", dbtable=table, **bounds, **self.options).drop(SHARD_COLUMN)
+        sharded = self.spark.read.load(format="jdbc", dbtable=table + SHARDED_SUFFIX, **bounds, **self.options)
+        return sharded.drop(SHARD_COLUMN)
 
     def count(self, table: str) -> int:
         """A table's rows, counted by the database."""
@@ -131,11 +137,12 @@ def configured_or_embedded(spark: SparkSession) -> Iterator[Database]:
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
-def _table_exists(connection: JavaObject, table: str) -> bool:
+def _kind_of(connection: JavaObject, table: str) -> str | None:
+    """'TABLE' or 'VIEW', or None if the name is free."""
     catalog = connection.getMetaData()
     name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
     with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
-        return found.next()
+        return found.getString("TABLE_TYPE") if found.next() else None
 
 
 def _configured_options(spark: SparkSession) -> dict[str, str]:

@@ -128,6 +128,13 @@ def test_values_survive_the_database_and_a_second_export(spark, database):
     assert rows_of(database.read("trip")) == values
 
 
+def test_database_users_see_only_the_exported_columns_even_where_a_plain_table_was(spark, database):
+    spark.range(1).write.save(format="jdbc", dbtable="shown", **database.options)
+    database.replace({"shown": literal_rows(spark, [("a", 1)], "name string, reach long")})
+    shown = spark.read.load(format="jdbc", dbtable="shown", **database.options)
+    assert [row.asDict() for row in shown.collect()] == [{"name": "a", "reach": 1}]
+
+
 def test_an_export_is_repeated_once_and_then_fails_on_a_wrong_count(spark, database, monkeypatch):
     counts = iter([3, 2, 3, 3])
     monkeypatch.setattr(Database, "count", lambda self, table: next(counts))
