@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmart.concurrency import map_concurrently
 from feedmart.operators.frames import union_all
-from feedmart.operators.joins import possible_matches
+from feedmart.operators.joins import possible_matches, salted_join
 from feedmart.operators.ranking import first_per_group
 from feedmart.sources.raw import FINISHED_LOADS
 from feedmart.sources.tables import LINEAGE, SOURCES, RawTables, Source
@@ -29,8 +29,11 @@ def _unfinished(snapshot: Snapshot, source: Source, rows: DataFrame) -> DataFram
     source.require_columns(rows)
     if FINISHED_LOADS.name not in snapshot:
         return rows
-    finished = snapshot.read(FINISHED_LOADS.name).where(F.col("table_name") == source.name)
-    return rows.join(finished, "loaded_at", "left_anti").select(*rows.columns)
+    finished = snapshot.read(FINISHED_LOADS.name).where(F.col("table_name") == source.name).select("loaded_at")
+    # All rows of a load have one key, so a plain shuffle would send the whole load to one task.
+    if snapshot.is_large(FINISHED_LOADS.name):
+        return salted_join(rows, finished, ["loaded_at"], ["row_id"], "left_anti")
+    return rows.join(F.broadcast(finished), "loaded_at", "left_anti").select(*rows.columns)
 
 
 def _append(transaction: Transaction, source: Source, received: DataFrame) -> DataFrame:
