@@ -236,10 +236,17 @@ class Transaction(Snapshot):
         return stored
 
     def compact(self, name: str) -> None:
-        """Rewrite a patched table, so that reading it is a plain scan again. Its rows and version stay."""
-        entry = self._entry(name)
-        if entry["patches"]:
-            entry.update(bulk=self._write_bulk(self._table(name), self.read(name, with_hidden=True)), patches={})
+        """Rewrite a table without patches, unless it is compact already. Its rows and version stay.
+
+        A keyed table that is not kept by month gets one range of keys per file, so that a merge
+        of neighbouring keys can skip the other files by their statistics.
+        """
+        table, entry = self._table(name), self._entry(name)
+        by_range = bool(table.key) and not table.by_month_of
+        if entry["patches"] or (by_range and not entry.get("ranged")):
+            rows = self.read(name, with_hidden=True)
+            rows = rows.repartitionByRange(*table.key) if by_range else rows
+            entry.update(bulk=self._write_bulk(table, rows), patches={}, ranged=by_range)
 
     def drop_perished(self) -> None:
         """Drop the perishable tables whose sources have changed."""

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.dataset as ds
 import pytest
 
 from feedmart.errors import ConcurrentWriteError, ConfigurationError, MissingTableError
@@ -87,6 +88,27 @@ def test_a_small_load_reads_a_small_share_of_a_large_table(spark, warehouse, sco
     assert scan.metrics().apply("numOutputRows").value() <= 0.05 * 2_000_000
 
 
+def test_after_compaction_a_small_load_concerns_few_files(spark, warehouse, many_partitions, settings):
+    settings({"spark.sql.shuffle.partitions": 20})
+    warehouse.replace(SCORES, spark.range(100_000).selectExpr("string(17000000 + id) AS name").repartition("name"))
+    recent_and_late = (ds.field("name") >= "17099900") | (ds.field("name") == "17042000")
+
+    def files_not_ruled_out_by_statistics() -> int:
+        (folder,) = warehouse.snapshot().folders("scores")
+        files = ds.dataset((warehouse.root / folder).path).get_fragments()
+        return sum(bool(file.split_by_row_group(recent_and_late)) for file in files)
+
+    assert files_not_ruled_out_by_statistics() == 20
+    layouts = []
+    for _ in range(2):
+        with warehouse.transaction() as transaction:
+            transaction.compact("scores")
+        layouts.append(transaction.folders("scores"))
+    assert files_not_ruled_out_by_statistics() == 2
+    assert len(warehouse.read("scores").inputFiles()) == 20 and warehouse.read("scores").count() == 100_000
+    assert layouts[0] == layouts[1]
+
+
 def test_an_append_may_bring_new_columns(warehouse, scores):
     with warehouse.transaction() as transaction:
         transaction.append(Table("log"), scores(("a", 1)).drop("score"))
@@ -140,3 +162,9 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_local_mode_gets_one_folder_without_a_change_to_the_session():
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None), conf={})
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(shared_folder(session).removeprefix("file:")).is_dir() and session.conf == {}
