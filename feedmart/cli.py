@@ -70,6 +70,7 @@ def build_parser() -> ArgumentParser:
     command("erase", commands.erase_accounts, _accounts, warehouse=_WAREHOUSE, output="new warehouse folder")
     command("verify", commands.verify_marts, _save, input=_RAW, warehouse=_WAREHOUSE)
     command("stream", commands.run_stream, _stream_job, _period, input="inbox folder", output=_WAREHOUSE)
+    command("expire", commands.give_up_deliveries, _oldest_delivery, warehouse=_WAREHOUSE)
     command("query", commands.run_query, _named_query, _period, _save, input=_RAW)
     command("sql", commands.run_sql, _statement, _save, warehouse=_WAREHOUSE)
     command("status", commands.show_status, warehouse=_WAREHOUSE)
@@ -106,6 +107,10 @@ def _horizon(parser: ArgumentParser) -> None:
     parser.add_argument("--before", type=date.fromisoformat, required=True, metavar="DAY", help="later loads stay")
 
 
+def _oldest_delivery(parser: ArgumentParser) -> None:
+    parser.add_argument("--before", type=int, required=True, metavar="ID", help="the oldest delivery to wait for")
+
+
 def _accounts(parser: ArgumentParser) -> None:
     parser.add_argument("accounts", nargs="+", metavar="ACCOUNT")
 

@@ -29,7 +29,7 @@ from feedmart.sources.scratch import materialize
 from feedmart.sources.warehouse import Warehouse
 from feedmart.streaming.alerts import CommentBursts, NegativeAlerts
 from feedmart.streaming.audit import LoadAudit
-from feedmart.streaming.deliveries import DeliveryIngest, unloaded_deliveries
+from feedmart.streaming.deliveries import DeliveryIngest, expire_deliveries, unloaded_deliveries
 from feedmart.streaming.inbox import Inbox
 from feedmart.streaming.marts import LiveAccountSentiment, LiveContentMart, LiveLeaderboard
 from feedmart.streaming.reception import EarlyComments, HourlySentiment
@@ -238,8 +238,15 @@ def show_status(spark: SparkSession, args: Namespace) -> bool:
     return tasks.where(F.col("status") != "success").isEmpty()
 
 
+def give_up_deliveries(spark: SparkSession, args: Namespace) -> None:
+    """Stop waiting for the missing files of old streamed deliveries, and release their records."""
+    with Warehouse(spark, args.warehouse).transaction() as transaction:
+        expire_deliveries(transaction, args.before)
+    _show("Deliveries not loaded", unloaded_deliveries(transaction).orderBy(F.desc("delivery_id"), "table_name"), args)
+
+
 def compact_tables(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the tables that merges have patched, so that readers need not apply the patches."""
+    """Rewrite tables without patches and in ranges of keys, so that reads and merges touch less."""
     with Warehouse(spark, args.warehouse).transaction() as transaction:
         for name in transaction.names():
             transaction.compact(name)

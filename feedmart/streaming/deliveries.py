@@ -49,10 +49,22 @@ class DeliveryIngest(StreamJob):
 
 
 def unloaded_deliveries(snapshot: Snapshot) -> DataFrame:
-    """The files because of which a delivery's `state` is 'incomplete' or 'rejected'."""
+    """The files because of which a delivery's `state` is 'incomplete', 'rejected' or 'expired'."""
     return snapshot.read(DELIVERY_STATES.name).where(F.col("status") != "ok").drop("accepted")
 
 
+def expire_deliveries(transaction: Transaction, before: int) -> None:
+    """Stop waiting for the incomplete deliveries with an id below `before`. Their late files are ignored.
+
+    Only the records that still wait are kept: those of loaded and rejected deliveries go as well.
+    """
+    incomplete = transaction.read(DELIVERY_STATES.name, with_hidden=True).where(F.col("state") == "incomplete")
+    overdue = F.col("delivery_id") < before
+    waiting = _of_incomplete(transaction.read(WAITING_RECORDS.name), incomplete.where(~overdue))
+    transaction.replace(WAITING_RECORDS, waiting.sortWithinPartitions("delivery_id"))
+    transaction.upsert(DELIVERY_STATES, incomplete.where(overdue).withColumn("state", F.lit("expired")))
+
+
 def _new_records(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     """The records of a batch's files. Those that have landed before are dropped whole, before they are split."""
     if DELIVERY_STATES.name not in snapshot:
@@ -63,7 +75,7 @@ def _new_records(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
         batch.withColumn("table_name", table_of_export())
         .dropDuplicates(ingest.FILE_KEY)
         .join(landed.where(incomplete), ingest.FILE_KEY, "left_anti")
-        .join(landed.where(~incomplete), "delivery_id", "left_anti")
+        .join(states.where(~incomplete), "delivery_id", "left_anti")
     )
     # The joins leave each file in one task, from which its records have to be spread.
     return records_of_exports(new_files).repartition(*ingest.FILE_KEY, "position")

@@ -1,10 +1,12 @@
 """Batch boundaries, arrival order and restarts must not change what a streaming job finds."""
 
+from argparse import Namespace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedmart.commands import give_up_deliveries
 from feedmart.errors import ConfigurationError
 from feedmart.sources.deliveries import EXPORTS_TABLE
 from feedmart.streaming.alerts import CommentBursts, NegativeAlerts
@@ -174,3 +176,21 @@ def test_a_delivery_loads_once_when_its_last_file_lands(spark, inbox, warehouse)
     # The files of deliveries 1 and 3 in the first batch, one of them empty, and one file of delivery 4.
     waiting = rows_of(warehouse.read("waiting_records").groupBy("delivery_id").count())
     assert waiting == [(1, 8), (3, 5), (4, 2)]
+
+
+def test_an_expired_delivery_releases_its_records_and_stays_out(spark, inbox, warehouse):
+    files = {delivery: [(delivery, *file) for file in sound_delivery(str(delivery)).items()] for delivery in (1, 2, 3)}
+    job = DeliveryIngest()
+
+    def land(batch):
+        inbox.deliver({EXPORTS_TABLE: spark.createDataFrame(exports_table(batch))})
+        job.catch_up(inbox, warehouse, partitions=2)
+
+    land([(1, "notes.txt", "only a stray file"), *files[2][:4], *files[3][:4]])
+    give_up_deliveries(spark, Namespace(warehouse=warehouse.root.path, before=3, rows=10))
+    assert rows_of(warehouse.read("waiting_records").groupBy("delivery_id").count()) == [(3, 8)]
+
+    land(files[1] + files[2] + files[3][4:])
+    assert rows_of(job.result(warehouse.snapshot()), "delivery_id", "stored_rows") == [(3, 1)] * 5
+    unloaded = unloaded_deliveries(warehouse.snapshot())
+    assert set(rows_of(unloaded, "delivery_id", "state")) == {(1, "expired"), (2, "expired")}
