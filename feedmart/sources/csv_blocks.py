@@ -5,22 +5,21 @@ cannot know whether it begins inside a quoted field. Here each block is summaris
 and a pass over a file's few summaries decides which case holds.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.csv_text import leaves_quote_open
 from feedmart.sources.scratch import materialize
 
+MAX_RECORD_BYTES = 256 * 2**20
+
 _BLOCK = ["file", "block"]
 _CASES = ("plain", "quoted")
-_SCHEME_SLASHES = ":/+"
 
 
-def plain_path(uri: str) -> str:
+def plain_path(uri: Column) -> Column:
     """One spelling for `file:/a` and `file:///a`, both of which Spark uses."""
-    return re.sub(_SCHEME_SLASHES, ":/", uri)
+    return F.regexp_replace(uri, ":/+", ":/")
 
 
 def records_of_text(text: DataFrame, files: DataFrame) -> DataFrame:
@@ -28,12 +27,15 @@ def records_of_text(text: DataFrame, files: DataFrame) -> DataFrame:
 
     `files` has each file's `plain_path` in `path`. Its other columns name the file in the result.
     A block with bytes that are not UTF-8 adds a row with just the number of its first `bad_line`.
+
+    Two stray quotes far apart make one record of all lines between them. If the blocks in which
+    no other record begins add up to over `MAX_RECORD_BYTES`, no task could hold it. It is then
+    given only up to a line inside its quotes, so that validation rejects the file as malformed.
     """
     labels = [column for column in files.columns if column != "path"]
     # Two scans need not cut a file into the same blocks, so the lines are stored before they are used twice.
     lines = materialize(_number_lines(text))
-    blocks = _place_blocks(lines).join(files, F.regexp_replace("file", _SCHEME_SLASHES, ":/") == F.col("path"))
-    blocks = materialize(blocks)
+    blocks = materialize(_place_blocks(lines).join(files, plain_path(F.col("file")) == F.col("path")))
     numbered = lines.join(blocks, _BLOCK).withColumns(
         {
             "continues": _given("block_quoted", "starts_if"),
@@ -43,7 +45,8 @@ def records_of_text(text: DataFrame, files: DataFrame) -> DataFrame:
     is_piece = F.col("continues") | F.col("ends_if_plain")
     whole = numbered.where(~is_piece).select(*labels, "position", F.col("line").alias("record"))
     # A quote that never closes swallows the rest of the file. Its first line is enough to reject it.
-    swallowed = F.col("continues") & F.col("position").eqNullSafe(F.col("unclosed_position"))
+    unclosed, overlong = (F.col("position").eqNullSafe(F.col(f"{kind}_position")) for kind in ("unclosed", "overlong"))
+    swallowed = F.col("continues") & (unclosed | overlong)
     pieces = F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))
     pieced = (
         numbered.where(is_piece & ~swallowed)
@@ -89,11 +92,12 @@ def _follow_quotes(parts: DataFrame, sequence: list[str], order: str) -> DataFra
 
 
 def _place_blocks(lines: DataFrame) -> DataFrame:
-    """Per block: whether it starts quoted, the records before it and the file's unclosed record, if any."""
+    """Per block: whether it starts quoted, the records before it, and any unclosed or overlong record."""
     summaries = lines.groupBy(*_BLOCK).agg(
         *(F.max_by(_given(f"starts_if_{case}", "ends_if"), "line_order").alias(f"ends_if_{case}") for case in _CASES),
         *(F.max(f"records_if_{case}").alias(f"records_if_{case}") for case in _CASES),
         F.count("*").alias("lines"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
         F.min("bad_in_block").alias("bad_in_block"),
     )
     # A file itself starts outside quotes.
@@ -101,10 +105,14 @@ def _place_blocks(lines: DataFrame) -> DataFrame:
     file = Window.partitionBy("file")
     records = _given("block_quoted", "records_if")
     ends_quoted = F.max_by(_given("block_quoted", "ends_if"), "block").over(file)
+    # The blocks that go on with one record all have the same number of records before them.
+    blocks = blocks.withColumn("records_before", F.sum(records).over(file.orderBy("block")) - records)
+    spanned = F.sum(F.when(records == 0, F.col("bytes"))).over(Window.partitionBy("file", "records_before"))
     return blocks.select(
         *_BLOCK,
         "block_quoted",
-        (F.sum(records).over(file.orderBy("block")) - records).alias("records_before"),
+        "records_before",
+        F.when(spanned > MAX_RECORD_BYTES, F.col("records_before")).alias("overlong_position"),
         F.when(ends_quoted, F.sum(records).over(file)).alias("unclosed_position"),
         (F.sum("lines").over(file.orderBy("block")) - F.col("lines") + F.col("bad_in_block")).alias("bad_line"),
     )

@@ -6,18 +6,15 @@ judged, or names a `bad_line` that is not valid UTF-8. A stray file has no table
 """
 
 import logging
-import re
-from collections import Counter
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.errors import ConfigurationError
 from feedmart.functions.csv_text import first_undecodable_line, split_records
-from feedmart.operators.frames import literal_rows
 from feedmart.sources.csv_blocks import plain_path, records_of_text
-from feedmart.sources.folders import Location
+from feedmart.sources.folders import Location, listed_files
+from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import SOURCES
 
 log = logging.getLogger(__name__)
@@ -25,8 +22,8 @@ log = logging.getLogger(__name__)
 EXPORTS_TABLE = "csv_exports"
 EXPORTS_SCHEMA = "delivery_id long, file_name string, body string"
 
-_TABLE_OF_FILE = {f"{source.name}.csv": source.name for source in SOURCES}
-_DELIVERY_FOLDER = re.compile(r"\D*(\d{1,18})")
+_TABLE_FILES = [f"{source.name}.csv" for source in SOURCES]
+_DELIVERY_FOLDER = r"^\D*(\d{1,18})\z"
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +40,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_of_export() -> Column:
     """The raw table that a row of the exports table is a file of; null for a stray file."""
-    name = F.col("file_name")
-    return F.when(name.isin(*_TABLE_OF_FILE), F.substring_index(name, ".", 1))
+    return _table_of(F.col("file_name"))
 
 
 def records_of_exports(exports: DataFrame) -> DataFrame:
@@ -71,27 +67,40 @@ def read_delivery_folders(spark: SparkSession, folder: str) -> DataFrame:
     if not root.exists():
         raise ConfigurationError(f"there is no folder {folder}")
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    found = _identify_files(root, text.inputFiles())
-    if not found:
-        raise ConfigurationError(f"there are no deliveries in {folder}")
-    files = literal_rows(spark, found, "path string, delivery_id long, table_name string")
-    records = records_of_text(text.where(F.col("_metadata.file_name").isin(*_TABLE_OF_FILE)), files)
+    files = _delivered(root, materialize(_identify_files(root, listed_files(text))))
+    records = records_of_text(text.where(F.col("_metadata.file_name").isin(*_TABLE_FILES)), files)
     return records.unionByName(files.drop("path"), allowMissingColumns=True)
 
 
-def _identify_files(root: Location, paths: list[str]) -> list[tuple[str, int, str | None]]:
-    """Each file's path, delivery and table. Stray files outside any delivery are passed over."""
-    files, depth = [], root.depth()
-    for path in map(plain_path, paths):
-        *folders, name = unquote(path).split("/")[depth:]
-        numbered = _DELIVERY_FOLDER.fullmatch(folders[0]) if len(folders) == 1 else None
-        if numbered:
-            files.append((path, int(numbered[1]), _TABLE_OF_FILE.get(name)))
-        elif name in _TABLE_OF_FILE and folders:
-            log.warning("%s is passed over: it does not lie directly in a numbered delivery folder", path)
-        elif name in _TABLE_OF_FILE:
-            files.append((path, 0, _TABLE_OF_FILE[name]))
-    for (delivery, table), copies in Counter(file[1:] for file in files if file[2]).items():
-        if copies > 1:
-            raise ConfigurationError(f"several folders hold {table}.csv of delivery {delivery}")
-    return files
+def _identify_files(root: Location, listing: DataFrame) -> DataFrame:
+    """Each file's `path`, with its `delivery_id` and `table_name` as far as its place and name tell them."""
+    path = plain_path(F.col("path"))
+    parts = F.split(F.url_decode(path), "/")
+    folders = F.size(parts) - root.depth() - 1
+    table = _table_of(F.element_at(parts, -1))
+    number = F.regexp_extract(F.element_at(parts, -2), _DELIVERY_FOLDER, 1).try_cast("long")
+    delivery = F.when(folders == 1, number).when((folders <= 0) & table.isNotNull(), 0)
+    return listing.select(path.alias("path"), delivery.alias("delivery_id"), table.alias("table_name"))
+
+
+def _delivered(root: Location, files: DataFrame) -> DataFrame:
+    """The files that belong to a delivery. Fails if there is none, or if two stand for the same table."""
+    placed, named = F.isnotnull("delivery_id"), F.isnotnull("table_name")
+    slots = files.groupBy("delivery_id", "table_name").agg(F.count("*").alias("files"), F.min("path").alias("path"))
+    census = slots.agg(
+        F.bool_or(placed).alias("has_deliveries"),
+        F.min(F.when(placed & named & (F.col("files") > 1), F.struct("table_name", "delivery_id"))).alias("doubled"),
+        F.sum(F.when(named & ~placed, F.col("files"))).alias("misplaced"),
+        F.min(F.when(named & ~placed, F.col("path"))).alias("example"),
+    ).first()
+    if census.misplaced:
+        log.warning("%d files outside numbered folders are passed over, such as %s", census.misplaced, census.example)
+    if doubled := census.doubled:
+        raise ConfigurationError(f"several folders hold {doubled.table_name}.csv of delivery {doubled.delivery_id}")
+    if not census.has_deliveries:
+        raise ConfigurationError(f"there are no deliveries in {root.path}")
+    return files.where(placed)
+
+
+def _table_of(file_name: Column) -> Column:
+    return F.when(file_name.isin(*_TABLE_FILES), F.substring_index(file_name, ".", 1))

@@ -162,6 +162,28 @@ def test_a_nested_copy_stops_nothing(spark, tmp_path):
     assert rows_of(ingest.validate(read_delivery_folders(spark, folder)), "accepted", "records") == [(True, 1)] * 5
 
 
+def test_folder_names_may_need_escaping_and_loose_files_are_delivery_zero(spark, tmp_path, caplog):
+    folder = write_deliveries(tmp_path, dict.fromkeys([".", "entrega 17", "ação+%5", "latest"], sound_delivery()))
+    (tmp_path / "notes.txt").write_text("no delivery")
+    (tmp_path / "entrega 17" / "tiktok_posts.csv").write_text("")
+    verdicts = ingest.validate(read_delivery_folders(spark, folder)).where("table_name = 'tiktok_posts'")
+    assert rows_of(verdicts, "delivery_id", "status") == [(0, "ok"), (5, "ok"), (17, "missing_columns")]
+    assert "5 files outside numbered folders" in caplog.text
+
+
+def test_the_lines_between_two_distant_stray_quotes_are_not_gathered(spark, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedmart.sources.csv_blocks.MAX_RECORD_BYTES", 1_000)
+    settings({"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.openCostInBytes": 0})
+    deliveries = {
+        lines: sound_delivery(instagram_media='id,username,timestamp\n1,"a\n' + "2,ana,t\n" * lines + 'z",t\n4,bo,t\n')
+        for lines in (100, 1_000)
+    }
+    records = read_delivery_folders(spark, write_deliveries(tmp_path, deliveries))
+    verdicts = ingest.validate(records).where("table_name = 'instagram_media'")
+    assert rows_of(verdicts, "delivery_id", "status", "records") == [(100, "ok", 2), (1_000, "malformed", None)]
+    assert 800 < records.agg(F.max(F.length("record"))).first()[0] < 1_000
+
+
 def test_a_file_that_is_not_utf8_is_rejected_with_its_first_bad_line(spark, settings, tmp_path):
     body = 'id,username,timestamp\n1,"two\nlines",t\n' + "\n2,ana,t\n" * 20 + "3,joão,t\n4,joão,t\n"
     deliveries = {1: sound_delivery(instagram_media=body + "5,\ufffd,t\n"), 2: sound_delivery()}
