@@ -12,6 +12,9 @@ passage against that block parses the document against all blocks.
    different passages is split into one block per window.
 3. Each block is indexed by a suffix array and parsed greedily. Hashes only route; words are compared.
 4. The factors of a document are united and cut out of its text.
+
+Anchors and spans are stored before they join the documents. Both sides of those joins are then
+plain shuffles, in which Spark can split the copies of a row that is repeated very often.
 """
 
 import re
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.batches import bounded_slices, map_batches, over_texts, struct_of, text_chunks
-from feedmart.llm.frames import LAST_ID, document_key, join_fields, store, text_of, with_fields
+from feedmart.llm.frames import LAST_ID, distill, document_key, join_fields, store, text_of, with_fields
 from feedmart.llm.lempel_ziv import CORPUS_ORDER, PIECES, factor_block, factor_whole_copies, pieces
 from feedmart.llm.ragged import covered_per_list, owner_of, ranges, run_bounds, union_of_spans
 from feedmart.llm.words import SPACED_WORD, WORD_SPANS, Words, combine_hashes, gram_hashes, split_words
@@ -56,9 +59,7 @@ def remove_repeated_passages(
     an id come last, and different texts with one id are ordered by their hashes. Repeated rows are
     one document: each gets the same result. An empty table stays empty.
     """
-    factors = _factors(documents, min_words, passages_per_block)
-    span = F.struct("id", "start", (F.col("start") + F.col("length")).alias("end"))
-    spans = factors.groupBy(F.xxhash64("id", "text_hash").alias("key")).agg(F.collect_set(span).alias("removed_spans"))
+    spans = distill(documents.sparkSession, lambda: _spans(_factors(documents, min_words, passages_per_block)))
     marked = join_fields(documents, F.xxhash64(document_key()), spans)
     own_spans = F.filter("removed_spans", lambda found: found["id"] == document_key()["id"])
     return with_fields(marked, over_texts(_cut_out, _REMAINDER)(text_of(), own_spans))
@@ -80,8 +81,14 @@ def copied_passages(
     )
 
 
+def _spans(factors: DataFrame) -> DataFrame:
+    """Per document `key`, the word positions of its factors."""
+    span = F.struct("id", "start", (F.col("start") + F.col("length")).alias("end"))
+    return factors.groupBy(F.xxhash64("id", "text_hash").alias("key")).agg(F.collect_set(span).alias("removed_spans"))
+
+
 def _factors(documents: DataFrame, min_words: int, passages_per_block: int) -> DataFrame:
-    anchors = _shared_anchors(documents, min_words, passages_per_block)
+    anchors = distill(documents.sparkSession, lambda: _shared_anchors(documents, min_words, passages_per_block))
     concerned = join_fields(documents, F.xxhash64(document_key()), anchors, "inner")
     concerned = concerned.select(document_key().alias("key"), text_of().alias("text"), "shared", "crowded")
     passages = map_batches(concerned, partial(_cut_passages, min_words=min_words), PIECES)

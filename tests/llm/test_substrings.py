@@ -1,6 +1,7 @@
 """Removal of repeated passages against a set of all earlier windows."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -84,5 +85,20 @@ def test_odd_rows_and_a_very_long_text(spark):
     corpora.assert_other_columns_survive(result, ["n_words", "removed_spans", "kept_text"])
 
 
+def test_the_copies_of_a_much_repeated_row_are_shared_among_tasks(spark, many_partitions, settings):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        }
+    )
+    copies = spark.range(0, 8_000, 1, 8).selectExpr("99L AS doc_id", f"'{prose(0, 30)}' AS text", "md5(string(id))")
+    others = numbered(spark, [prose(seed, 30) for seed in range(40)]).selectExpr("*", "'' AS note")
+    result = remove_repeated_passages(others.union(copies))
+    placed = result.selectExpr("doc_id", "n_removed", "note", "spark_partition_id() AS task").collect()
+    assert Counter(row.n_removed for row in placed) == {0: 40, 30: 8_000}
+    assert max(Counter(row.task for row in placed).values()) < 2_500
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(numbered(spark, [])).collect() == []
