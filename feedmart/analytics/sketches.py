@@ -1,5 +1,7 @@
 """Approximate answers from summaries of fixed size, where exact ones would shuffle every value."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ DAILY_ACTIVITY = Table("daily_comment_activity")
 REGISTER_BITS = 15
 
 HOT_POST_SHARE = 0.002
+# The sketches of the scan tasks are merged in this many groups, side by side.
+SKETCH_GROUPS = 256
+# Counters per candidate. With these, a sketch errs by under a third of the support.
+COUNTERS_PER_CANDIDATE = 8
 
 
 def engagement_quantiles(content: DataFrame, period: Period) -> DataFrame:
@@ -65,8 +71,9 @@ def activity_by_span(daily: DataFrame, period: Period) -> DataFrame:
 def hot_posts(raw: RawTables, min_share: float = HOT_POST_SHARE) -> DataFrame:
     """The posts that hold at least `min_share` of a platform's raw comment rows.
 
-    A frequent-items sketch names at most 2 / `min_share` candidates and misses no such post. A
-    second scan counts only those, so neither scan shuffles the long tail of posts.
+    Such a post has that share in at least one of the `SKETCH_GROUPS` too, so the groups never have
+    to meet: the frequent-items sketch of each names at most 2 / `min_share` candidates. A second
+    scan counts only those, so neither scan shuffles the long tail of posts.
     """
     counted = union_all(_count_candidates(source, raw[source.name], min_share / 2) for source in COMMENT_SOURCES)
     return (
@@ -78,7 +85,10 @@ def hot_posts(raw: RawTables, min_share: float = HOT_POST_SHARE) -> DataFrame:
 def _count_candidates(source: Source, comments: DataFrame, support: float) -> DataFrame:
     """The rows of each candidate post, and of all other posts together under a null id."""
     posts = comments.where(~is_blank(F.col("post_id"))).select(source.typed("post_id").alias("post"))
-    candidates = posts.freqItems(["post"], support).select(F.explode("post_freqItems").alias("content_id"))
+    most = ceil(1 / support)
+    frequent = F.call_function("approx_top_k", F.col("post"), F.lit(most), F.lit(most * COUNTERS_PER_CANDIDATE))
+    grouped = posts.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS).groupBy("group")
+    candidates = grouped.agg(frequent.alias("top")).select(F.explode("top.item").alias("content_id")).distinct()
     return (
         posts.join(F.broadcast(candidates), F.col("post") == F.col("content_id"), "left")
         .groupBy(F.lit(source.platform).alias("platform"), "content_id")

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from feedmart.analytics import queries
+from feedmart.analytics import queries, sketches
 from tests.comparison import expected_frame, frame_of
 
 
@@ -61,6 +61,13 @@ def test_exactly_the_hot_posts_are_found(spark, folder):
     assert set(map(tuple, queries.approx_hot_posts(spark, folder).collect())) == expected
 
 
+def test_hot_posts_are_found_in_a_long_tail_whether_spread_or_in_one_task(spark):
+    post = "if(id % 500 = 0, 'spread', if(id < 802, 'local', if(id % 501 = 0, 'below', string(id))))"
+    comments = spark.range(0, 400_000, 1, 4).selectExpr(f"{post} AS post_id")
+    found = sketches.hot_posts({"instagram_comments": comments, "tiktok_comments": comments.limit(0)})
+    assert set(map(tuple, found.collect())) == {("instagram", name, 800, 400_000) for name in ("spread", "local")}
+
+
 def test_intervals_agree_with_a_long_plain_bootstrap(spark, folder):
     groups = rates_by(folder, ["account_name", "content_format"])
     intervals = frame_of(queries.engagement_intervals(spark, folder))
