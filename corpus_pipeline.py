@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that its predecessor kept and the data folder. All but
 the last return the columns of `documents`. Every stage's result is written as Parquet to the shared
-folder and read again, so that losing an executor costs only tasks of the current stage.
+folder and read again, so that losing an executor costs only tasks of the current stage. It is
+removed as soon as the next one is written.
 
 Null and empty texts go in the first stage, and repeated rows become one in the second. Other nulls
 and extra columns pass through, and an empty table stays empty. Run alone, a stage treats such rows
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.llm.decontamination import drop_contaminated
-from feedmart.llm.frames import store
+from feedmart.llm.frames import distill
 from feedmart.llm.mixing import draw_copies, emit_copies, word_count
 from feedmart.llm.near_duplicates import drop_near_duplicates
 from feedmart.llm.personal_data import redact_personal_data
@@ -59,7 +60,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the folder's `documents`."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(stages: int) -> DataFrame:
+        if stages == 0:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        return distill(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
