@@ -1,6 +1,7 @@
 """The stages together, on a corpus with one made-up case for each."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -52,6 +53,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert all((row.text, row.n_chars) == (expected[row.doc_id], len(row.text)) for row in results["source_mix"])
 
 
+def test_a_run_leaves_only_the_mix_in_the_shared_folder(spark, folder):
+    rows = [(number, prose(number, 30), "en", "web", None) for number in range(4)]
+    literal_rows(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("feedmart-*/*"))
+    assert run(spark, folder).count() == 6
+    assert len(set(shared.glob("feedmart-*/*")) - earlier) == 1
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, folder):
     literal_rows(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert run(spark, folder).collect() == []
