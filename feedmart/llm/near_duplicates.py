@@ -10,10 +10,12 @@
 5. Connected components turn those reports into classes.
 
 Exact link counts take work in proportion to the links. For a family of different but similar
-texts that is the square of its size, spread evenly over the tiles.
+texts that is the square of its size, spread evenly over the tiles. Dropping duplicates needs only
+the classes. It first links a bucket's slices along a tree, and then looks only at the pairs that
+could still join two components, so one such family takes work in proportion to its size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -36,20 +38,22 @@ from feedmart.llm.frames import (
 )
 from feedmart.llm.minhash import VALUE, Similarity, prune, shingles, signatures
 from feedmart.llm.ragged import bounds_of, owners, ranges, run_bounds
+from feedmart.llm.tiles import NODES_PER_SLICE, TILE, Buckets
 from feedmart.operators.components import connected_components
 from feedmart.operators.joins import salted_join
 from feedmart.operators.ranking import top_n_per_group
 
-NODES_PER_SLICE = 512
-SHINGLES_PER_SLICE = 500_000
-
 _PAIRS_AT_ONCE = 200_000
 _CELLS_AT_ONCE = 4_000_000
-_TILE = ("band", "bucket", "low", "high")
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "signature": pa.binary()})
-_CANDIDATES = pa.schema({**dict.fromkeys(_TILE, pa.int64()), "node": pa.int64(), "partners": pa.list_(pa.int64())})
+_CANDIDATES = pa.schema({**dict.fromkeys(TILE, pa.int64()), "node": pa.int64(), "partners": pa.list_(pa.int64())})
 _LINKS = pa.schema({"node": pa.int64(), "neighbour": pa.int64(), "n_links": pa.int64()})
 
+# Turns a plan of tiles into the stored `_LINKS` among their nodes.
+_Linker = Callable[[DataFrame], DataFrame]
+# Finds each linked `node` with its `component` and the `n_links` that it has seen of it.
+_Search = Callable[[Buckets, _Linker], DataFrame]
+
 
 def near_duplicate_classes(
     documents: DataFrame, similarity: Similarity = Similarity(), nodes_per_slice: int = NODES_PER_SLICE
@@ -65,7 +69,7 @@ def near_duplicate_classes(
     with one id go by their hashes. Repeated rows link to each other and get equal results. Other
     columns are ignored, and an empty table gives no rows.
     """
-    return _classes(documents, similarity, nodes_per_slice).select(
+    return _classes(documents, similarity, nodes_per_slice, _search_all_links).select(
         F.nullif("key.id", F.lit(LAST_ID)).alias("doc_id"),
         F.nullif("first.id", F.lit(LAST_ID)).alias("class_id"),
         "n_links",
@@ -73,10 +77,12 @@ def near_duplicate_classes(
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each class, unchanged. Of repeated rows, too, one stays."""
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), nodes_per_slice: int = NODES_PER_SLICE
+) -> DataFrame:
+    """The first document of each of the `near_duplicate_classes`, unchanged. Of repeated rows, too, one stays."""
     key, rank = unused_name(documents, "key"), unused_name(documents, "rank")
-    classes = distill(documents.sparkSession, lambda: _classes(documents, similarity, NODES_PER_SLICE))
+    classes = distill(documents.sparkSession, lambda: _classes(documents, similarity, nodes_per_slice, _search_classes))
     counted = classes.groupBy(F.col("key").alias(key), (F.col("key") == F.col("first")).alias("is_first")).count()
     exceptions = store(counted.where(~F.col("is_first") | (F.col("count") > 1)))
 
@@ -87,8 +93,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return single.union(top_n_per_group(repeated, [key], [other_columns], 1, rank).drop(rank)).drop(key)
 
 
-def _classes(documents: DataFrame, similarity: Similarity, nodes_per_slice: int) -> DataFrame:
-    """Per row, its document `key`, the key of the `first` document of its class, and `n_links`."""
+def _classes(documents: DataFrame, similarity: Similarity, nodes_per_slice: int, search: _Search) -> DataFrame:
+    """Per row, its document `key`, the key of the `first` document of its class, and the `n_links` found."""
     sketch = over_texts(partial(_sketch, similarity=similarity), _SKETCH)
     texts = documents.select(document_key().alias("key"), text_of().alias("text"))
     rows = store(with_fields(texts, sketch("text")).withColumn("digest", F.unhex(F.sha2("text", 256))).drop("text"))
@@ -99,56 +105,59 @@ def _classes(documents: DataFrame, similarity: Similarity, nodes_per_slice: int)
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    tiles = _tiles(nodes, similarity, nodes_per_slice)
-    candidates = store(map_batches(tiles, partial(_prune_tiles, similarity=similarity), _CANDIDATES))
-    links = store(_verified_links(documents, nodes, candidates, similarity))
-
-    verdicts = store(_node_verdicts(nodes, links))
+    linker = partial(_links_in_tiles, documents=documents, nodes=nodes, similarity=similarity)
+    verdicts = store(_node_verdicts(nodes, search(Buckets.of(nodes, similarity, nodes_per_slice), linker)))
     return salted_join(rows.select("key", "digest"), verdicts, ["digest"], ["key"], "left").select(
         "key", F.coalesce("first", "key").alias("first"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, nodes_per_slice: int) -> DataFrame:
-    """The nodes of every tile with their signatures, sorted by tile and slice."""
-    width = similarity.band_values * VALUE.itemsize
-    bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(similarity.bands - 1))))
-    bucket = F.xxhash64(F.substring("signature", (F.col("band") * width + 1).cast("int"), width))
-    entries = bands.select("band", bucket.alias("bucket"), "node", "n_shingles")
+def _search_all_links(buckets: Buckets, linker: _Linker) -> DataFrame:
+    links = linker(buckets.all_tiles())
+    return _linked_nodes(links, connected_components(links, "node", "neighbour"))
 
-    load = F.greatest(F.count("*") / nodes_per_slice, F.sum("n_shingles") / SHINGLES_PER_SLICE)
-    sizes = entries.groupBy("band", "bucket").agg(F.count("*").alias("size"), F.ceil(load).alias("slices"))
-    # Stored, so that the join has a plain shuffle on both sides and Spark can split a hot bucket.
-    shared = store(sizes.where(F.col("size") > 1).drop("size"))
-    members = entries.join(shared, ["band", "bucket"]).join(nodes.select("node", "signature"), "node")
 
-    sliced = members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-    paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    tiles = paired.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    return tiles.select(*_TILE, "slice", "node", "signature").repartition(*_TILE).sortWithinPartitions(*_TILE, "slice")
+def _search_classes(buckets: Buckets, linker: _Linker) -> DataFrame:
+    """The same components as `_search_all_links`, without most of the links inside large ones."""
+    links = linker(buckets.spanning_tiles())
+    components = connected_components(links, "node", "neighbour")
+    remaining = buckets.remaining_tiles(components)
+    if remaining is None or (further := linker(remaining)).isEmpty():
+        return _linked_nodes(links, components)
+    edges = further.select("node", "neighbour").union(components)
+    return _linked_nodes(links.union(further), connected_components(edges, "node", "neighbour"))
+
+
+def _linked_nodes(links: DataFrame, components: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node", "left")
+
+
+def _links_in_tiles(plan: DataFrame, documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    signed = plan.join(nodes.select("node", "signature"), "node")
+    tiles = signed.repartition(*TILE).sortWithinPartitions(*TILE, "slice")
+    candidates = store(map_batches(tiles, partial(_prune_tiles, similarity=similarity), _CANDIDATES))
+    return store(_verified_links(documents, nodes, candidates, similarity))
 
 
 def _verified_links(documents: DataFrame, nodes: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     wanted = broadcast_if_few(store(nodes.join(candidates, "node", "semi").select("key", "node", "copies")))
     texts = join_fields(documents, document_key(), wanted, "inner").select("node", "copies", text_of().alias("text"))
-    members = candidates.select(F.xxhash64(*_TILE).alias("tile"), "node", "partners")
+    members = candidates.select(F.xxhash64(*TILE).alias("tile"), "node", "partners")
     filled = members.join(texts.dropDuplicates(["node"]), "node")
     # Tiles differ in size five hundredfold. Ranges give tasks equal rows, where a hash would stack full tiles.
     tiles = filled.repartitionByRange("tile").sortWithinPartitions("tile", "node")
     return map_batches(tiles, partial(_verify_tiles, similarity=similarity), _LINKS)
 
 
-def _node_verdicts(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _node_verdicts(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """For each text `digest` with a copy or a link, the `first` document of its class and `n_links`."""
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("to_others"))
     linked = store(
-        nodes.join(degrees, "node", "left")
-        .join(connected_components(links, "node", "neighbour"), "node", "left")
+        nodes.join(found, "node", "left")
         .select(
             "digest",
             "key",
             F.coalesce("component", "node").alias("component"),
-            (F.col("copies") - 1 + F.coalesce("to_others", F.lit(0))).alias("n_links"),
+            (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         )
         .where(F.col("n_links") > 0)
     )
@@ -165,8 +174,8 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.StructArray:
 def _prune_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Per tile, the nodes of its surviving pairs. One node of each pair lists the other as a partner."""
     steps = similarity.pruning_steps()
-    for rows in whole_groups(batches, _TILE):
-        band, bucket, low, high, own_slice, node = (rows[name].to_numpy() for name in (*_TILE, "slice", "node"))
+    for rows in whole_groups(batches, TILE):
+        band, bucket, low, high, own_slice, node = (rows[name].to_numpy() for name in (*TILE, "slice", "node"))
         values = np.frombuffer(b"".join(rows["signature"].to_pylist()), VALUE).reshape(len(rows), -1)
         tiles, slices = run_bounds(band, bucket, low, high), run_bounds(band, bucket, low, high, own_slice)
         # A row meets the rows after it in a tile of one slice, and else those of the next slice.
@@ -180,7 +189,7 @@ def _prune_tiles(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> I
             left, right = prune(values, left[new], right[new], steps)
             involved = np.union1d(left, right)
             partners = lists_of(node[right], np.append(np.searchsorted(left, involved), len(left)))
-            yield rows.select([*_TILE, "node"]).take(involved).append_column("partners", partners)
+            yield rows.select([*TILE, "node"]).take(involved).append_column("partners", partners)
 
 
 def _first_meetings(

@@ -56,6 +56,13 @@ def test_classes_and_links_equal_brute_force_when_buckets_are_sliced(spark, sett
     assert all(row.is_first == (row.doc_id == row.class_id) for row in rows)
 
 
+@pytest.mark.parametrize("nodes_per_slice", [2, 16])
+def test_dropping_keeps_the_first_of_each_brute_force_class_when_buckets_are_sliced(spark, nodes_per_slice):
+    texts = families()
+    kept = drop_near_duplicates(numbered(spark, texts), nodes_per_slice=nodes_per_slice)
+    assert [row.doc_id for row in in_id_order(kept)] == sorted({first for first, _ in brute_force(texts)})
+
+
 def test_query_equals_brute_force_on_the_sample(spark, sample_folder):
     texts = [row.text for row in in_id_order(read_table(spark, sample_folder, "documents"))]
     assert [row[1:] for row in in_id_order(similar_documents(spark, sample_folder))] == brute_force(texts)
