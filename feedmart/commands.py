@@ -168,8 +168,8 @@ def roll_back_loads(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     before = warehouse.snapshot()
     with warehouse.transaction() as transaction:
-        retention.roll_back(transaction, _period(args))
-    _show("Changed mart rows", retention.reverted_rows(before, transaction), args)
+        touched = retention.roll_back(transaction, _period(args))
+    _show("Changed mart rows", retention.reverted_rows(before, transaction, touched), args)
 
 
 def archive_raw_rows(spark: SparkSession, args: Namespace) -> None:

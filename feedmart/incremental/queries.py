@@ -112,8 +112,8 @@ def roll_back_loads(
     warehouse = Warehouse(spark, output)
     before = build.stock(warehouse, RawFolder(spark, folder))
     with warehouse.transaction() as transaction:
-        retention.roll_back(transaction, loads)
-    return retention.reverted_rows(before, warehouse.snapshot())
+        touched = retention.roll_back(transaction, loads)
+    return retention.reverted_rows(before, warehouse.snapshot(), touched)
 
 
 def archive_superseded_rows(

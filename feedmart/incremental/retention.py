@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedmart.concurrency import map_concurrently
 from feedmart.errors import ConfigurationError
 from feedmart.functions.dates import utc_midnight, utc_month
+from feedmart.incremental.rebuild import Touched, rebuild_without
 from feedmart.models import layers
 from feedmart.models.staging import COMMENT_RECENCY
 from feedmart.operators.frames import literal_rows, union_all
@@ -22,10 +23,11 @@ from feedmart.sources.warehouse import Snapshot, Table, Transaction
 _ARCHIVED_BEFORE = "archived_before"
 
 
-def roll_back(transaction: Transaction, loads: Period) -> None:
+def roll_back(transaction: Transaction, loads: Period) -> Touched:
     """Remove the loads of some days from the raw tables, and rebuild the marts from what is left.
 
     The loads no longer count as finished, so their corrected rows can be appended afterwards.
+    Returns the ids whose mart rows may have changed.
     """
     if str(loads.start) < transaction.notes.get(_ARCHIVED_BEFORE, ""):
         raise ConfigurationError("the rows that these loads replaced have been archived")
@@ -34,17 +36,25 @@ def roll_back(transaction: Transaction, loads: Period) -> None:
         transaction.replace(Table(name), transaction.read(name).where(~loads.contains("loaded_at")))
 
     names = [name for name in (*stored_raw_tables(transaction), FINISHED_LOADS.name) if name in transaction]
+    before = transaction.snapshot()
     map_concurrently(transaction.spark, remove, names)
-    build_marts(transaction, stored_raw_tables(transaction))
+    removed = {name: rows.where(loads.contains("loaded_at")) for name, rows in stored_raw_tables(before).items()}
+    return rebuild_without(before, transaction, removed)
 
 
-def reverted_rows(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The mart rows that a rollback has 'deleted' or 'reverted', with what they add to the control totals."""
+def reverted_rows(before: Snapshot, after: Snapshot, touched: Touched | None = None) -> DataFrame:
+    """The mart rows that a rollback has 'deleted' or 'reverted', with what they add to the control totals.
+
+    `touched`, as `roll_back` returned it, spares comparing the rows that were only copied.
+    """
 
     def of_mart(mart: Table) -> DataFrame:
         def states(snapshot: Snapshot, side: str) -> DataFrame:
             control = F.coalesce(control_values()[mart.name], F.lit(0)).alias(f"control_{side}")
-            return snapshot.read(mart.name).select(*mart.key, F.struct("*").alias(side), control)
+            rows, column = snapshot.read(mart.name), mart.key[0]
+            if touched and column in touched:
+                rows = touched[column].matching(rows, column)
+            return rows.select(*mart.key, F.struct("*").alias(side), control)
 
         return (
             states(before, "before")

@@ -11,8 +11,8 @@ from feedmart.period import Period
 from feedmart.session import is_forced
 from feedmart.sources.raw import RawFolder
 from feedmart.sources.scratch import materialize
-from feedmart.sources.tables import COMMENT_SOURCES, INSIGHTS, LINEAGE, MEDIA, POSTS, RawTables
-from feedmart.sources.warehouse import Snapshot, Table
+from feedmart.sources.tables import COMMENT_SOURCES, INSIGHTS, LINEAGE, MEDIA, POSTS, SOURCES, RawTables
+from feedmart.sources.warehouse import Snapshot, Table, Transaction
 
 # Stored versions keep their lineage, so that a later merge can tell a newer row from a stale one.
 STAGED_MEDIA = Table("staged_instagram_media", ["content_id"], hidden=LINEAGE, sources=[MEDIA.name])
@@ -43,6 +43,8 @@ STAGED_CONTENT = (
     (STAGED_POSTS, staging.post_versions),
 )
 
+_EXACT_BUILD = "exact_build"
+
 
 class Models:
     """The models as lazy views of raw tables. A query reads only the tables and columns it uses."""
@@ -172,6 +174,19 @@ def stale_models(snapshot: Snapshot) -> list[str]:
     return stale
 
 
+def note_exact_build(transaction: Transaction) -> None:
+    """Record that the stored models are just what a full build makes of the stored raw tables."""
+    transaction.notes[_EXACT_BUILD] = _versions(transaction)
+
+
+def is_exact_build(snapshot: Snapshot) -> bool:
+    """Whether no raw table or model has changed since `note_exact_build`.
+
+    Models that are merely current may also hold rows that were built or merged in from another folder.
+    """
+    return snapshot.notes.get(_EXACT_BUILD) == _versions(snapshot)
+
+
 def require_current(snapshot: Snapshot, *tables: Table) -> None:
     """Fail if one of the tables is out of date, unless the session is set to accept that."""
     stale = [table.name for table in tables if table.name in stale_models(snapshot)]
@@ -184,3 +199,7 @@ def open_models(spark: SparkSession, folder: str, derived: type[Models] = Models
     raw = RawFolder(spark, folder)
     built = all(table.name in raw.snapshot for table in (SENTIMENT_COUNTS, *MARTS))
     return CurrentModels(raw) if built else derived(raw)
+
+
+def _versions(snapshot: Snapshot) -> dict[str, list | None]:
+    return {table.name: snapshot.version(table.name) for table in (*SOURCES, *STORED_MODELS)}

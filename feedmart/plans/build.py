@@ -66,6 +66,8 @@ def build_marts(
 
     content, counts = run_concurrently(transaction.spark, content_side, comment_side)
     transaction.replace(layers.CONTENT_WITH_SENTIMENT, marts.content_with_sentiment(content, counts))
+    if all(s.name in transaction and raw[s.name].sameSemantics(transaction.read(s.name)) for s in SOURCES):
+        layers.note_exact_build(transaction)
     on_stored(layers.CONTENT_WITH_SENTIMENT.name)
 
 

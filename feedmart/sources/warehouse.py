@@ -14,6 +14,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, replace
 from datetime import date
 from uuid import uuid4
@@ -36,6 +37,9 @@ MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
 PREFILTER_BYTES = 32 * 2**20
 
+# Unless the session names a codec. The tables are mostly ids written in digits, which Snappy hardly shrinks.
+DEFAULT_CODEC = "zstd"
+
 # Folders relative to the warehouse, oldest first, with their bytes.
 FolderSizes = dict[str, int]
 
@@ -82,6 +86,10 @@ class Snapshot:
         """The bytes of a table's files."""
         return sum(self._sizes(name).values())
 
+    def version(self, name: str) -> list | None:
+        """An id from a table's last replacement and the number of edits since; None without the table."""
+        return self._state(name)["version"]
+
     def is_large(self, name: str) -> bool:
         """Whether thinning a table out before a join saves more than the filter costs."""
         return self.size(name) > PREFILTER_BYTES
@@ -174,6 +182,10 @@ class Transaction(Snapshot):
     Threads may write different tables at the same time.
     """
 
+    def snapshot(self) -> Snapshot:
+        """The tables as they are now, unaffected by this transaction's later writes."""
+        return Snapshot(self._root, deepcopy({"notes": self.notes, "tables": self._entries}))
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows`, derived from its sources as they are now, the whole table. Returns them as stored."""
         bulk, schema = self._write_bulk(table, rows), rows.schema
@@ -290,7 +302,8 @@ class Transaction(Snapshot):
         target = self._root / folders[0]
         if table.key:
             rows = rows.sortWithinPartitions(*filter(None, (partition_by, table.key[0])))
-        rows.write.parquet(target.path, partitionBy=partition_by)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", DEFAULT_CODEC)
+        rows.write.parquet(target.path, partitionBy=partition_by, compression=codec)
         if partition_by:
             folders = [f"{folders[0]}/{name}" for name in target.names() if name.startswith(f"{partition_by}=")]
         return {folder: (self._root / folder).size() for folder in folders}
