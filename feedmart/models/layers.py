@@ -1,5 +1,6 @@
 """All models by name, either derived from raw tables or read from a built warehouse."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.errors import StaleTablesError
 from feedmart.models import harmonised, marts, staging
 from feedmart.models.staging import COMMENT_KEY, CONTENT_KEY
+from feedmart.operators.key_filter import KeyFilter
 from feedmart.period import Period
 from feedmart.session import is_forced
 from feedmart.sources.raw import RawFolder
@@ -165,6 +167,40 @@ class CurrentModels(StoredModels):
         return super().read(table, months)
 
 
+class ExtendedModels(Models):
+    """The models of a warehouse's raw tables, if `extends_exact_build`: only the appended rows are typed."""
+
+    def __init__(self, raw: RawFolder):
+        super().__init__(raw)
+        self.snapshot = raw.snapshot
+
+    @cached_property
+    def media(self) -> DataFrame:
+        return self._extended(STAGED_MEDIA, staging.media_versions, staging.newest_content)
+
+    @cached_property
+    def insights(self) -> DataFrame:
+        return self._extended(STAGED_INSIGHTS, staging.insight_versions, staging.newest_content)
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        return self._extended(STAGED_POSTS, staging.post_versions, staging.newest_content)
+
+    @cached_property
+    def comment_sentiment(self) -> DataFrame:
+        return self._extended(COMMENT_SENTIMENT, staging.comment_versions, staging.newest_comments)
+
+    def _extended(self, table: Table, versions: Callable, newest: Callable) -> DataFrame:
+        """A stored row competes with the appended ones only if its id may be among them."""
+        if self.snapshot.is_current(table):
+            return self.snapshot.read(table.name)
+        stored, column = self.snapshot.read(table.name, with_hidden=True), table.key[0]
+        added = versions({source: self.snapshot.appended_since(table, source) for source in table.sources})
+        ids = KeyFilter.of(added.select(column))
+        contested = newest(ids.matching(stored, column).unionByName(added))
+        return ids.others(stored, column).unionByName(contested).drop(*LINEAGE)
+
+
 def stale_models(snapshot: Snapshot) -> list[str]:
     """The stored models whose sources, or theirs in turn, have changed since they were derived."""
     stale: list[str] = []
@@ -187,6 +223,16 @@ def is_exact_build(snapshot: Snapshot) -> bool:
     return snapshot.notes.get(_EXACT_BUILD) == _versions(snapshot)
 
 
+def extends_exact_build(snapshot: Snapshot) -> bool:
+    """Whether nothing has happened since `note_exact_build` but appends to the raw tables."""
+    then, now = snapshot.notes.get(_EXACT_BUILD), _versions(snapshot)
+    return (
+        then is not None
+        and all(now[table.name] == then[table.name] for table in STORED_MODELS)
+        and all(source.name in snapshot and now[source.name][0] == then[source.name][0] for source in SOURCES)
+    )
+
+
 def require_current(snapshot: Snapshot, *tables: Table) -> None:
     """Fail if one of the tables is out of date, unless the session is set to accept that."""
     stale = [table.name for table in tables if table.name in stale_models(snapshot)]

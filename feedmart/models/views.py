@@ -45,15 +45,17 @@ _LAYER_OF_PREFIX = {"stg": "staging", "int": "intermediate", "mart": "marts"}
 def register_models(spark: SparkSession, folder: str) -> list[str]:
     """Make a folder's tables and models readable by name in SQL. Returns the marts that are out of date.
 
-    The staging and cross-platform models are views of the raw tables, and so always current. Marts
-    show their last build, and so do the other models if the raw tables are kept elsewhere.
+    The staging and cross-platform models are views of the raw tables, and so always current; they
+    reuse the last build's work where it still holds. Marts show their last build, and so do the
+    other models if the raw tables are kept elsewhere.
     """
     raw = RawFolder(spark, folder)
     raw.snapshot.register_views()
     stored = layers.StoredModels(raw.snapshot)
     sources = {name: stored for name, table in _MART_TABLES.items() if table in raw.snapshot}
     if len(raw) == len(SOURCES):
-        sources |= dict.fromkeys(MODEL_ROWS.keys() - _MART_TABLES, layers.Models(raw))
+        current = layers.ExtendedModels if layers.extends_exact_build(raw.snapshot) else layers.Models
+        sources |= dict.fromkeys(MODEL_ROWS.keys() - _MART_TABLES, current(raw))
     elif all(table.name in raw.snapshot for table in layers.STORED_MODELS):
         sources = dict.fromkeys(MODEL_ROWS, stored)
     for name, rows in [*raw.items(), *((name, MODEL_ROWS[name](models)) for name, models in sources.items())]:

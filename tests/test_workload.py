@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 
 from feedmart.incremental import retention
-from feedmart.models import layers
+from feedmart.models import layers, views
 from feedmart.operators import key_filter
 from feedmart.period import Period
 from feedmart.plans import build
-from feedmart.sources.raw import stored_raw_tables
+from feedmart.sources.raw import split_loads, store_raw_tables, stored_raw_tables
+from feedmart.sources.tables import SOURCES
 from feedmart.sources.warehouse import Snapshot, Warehouse
 from tests.builders import comment, insights, media, post, raw_tables, rows_of
 from tests.work import measured
@@ -69,3 +70,26 @@ def test_a_rollback_rebuilds_marts_that_came_from_other_raw_tables(spark, wareho
         build.build_marts(transaction, raw_tables(spark, tiktok_posts=[post("foreign", 1, 10)]))
         retention.roll_back(transaction, LATER_LOAD)
     assert_equals_a_full_build(warehouse.snapshot())
+
+
+def assert_views_follow_the_raw_tables(warehouse: Warehouse) -> None:
+    views.register_models(warehouse.spark, warehouse.root.path)
+    models = layers.Models(stored_raw_tables(warehouse.snapshot()))
+    for name, rows in views.MODEL_ROWS.items():
+        if not name.startswith("mart_"):
+            assert rows_of(warehouse.spark.table(name)) == rows_of(rows(models)), name
+
+
+def test_the_named_models_shuffle_only_what_was_appended_since_the_build(spark, warehouse, history):
+    earlier, later = split_loads(history, SOURCES, LATER_LOAD.start)
+    build.stock(warehouse, earlier)
+    with measured(spark) as work:
+        views.model_totals(spark, warehouse.root.path).collect()
+        with warehouse.transaction() as transaction:
+            store_raw_tables(transaction, later, append=True)
+        views.model_totals(spark, warehouse.root.path).collect()
+    assert 0 < work.rows_shuffled < BYSTANDERS / 2
+    assert_views_follow_the_raw_tables(warehouse)
+    with warehouse.transaction() as transaction:
+        store_raw_tables(transaction, later)
+    assert_views_follow_the_raw_tables(warehouse)
