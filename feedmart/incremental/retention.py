@@ -12,9 +12,10 @@ from feedmart.incremental.rebuild import Touched, rebuild_without
 from feedmart.models import layers
 from feedmart.models.staging import COMMENT_RECENCY
 from feedmart.operators.frames import literal_rows, union_all
+from feedmart.operators.key_filter import KeyFilter
 from feedmart.operators.ranking import keep_latest
 from feedmart.period import Period
-from feedmart.plans.build import build_marts, control_values
+from feedmart.plans.build import control_values
 from feedmart.sources.raw import FINISHED_LOADS, stored_raw_tables
 from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import COMMENT_SOURCES, LINEAGE, PLATFORMS, SOURCES, Source
@@ -133,25 +134,33 @@ def copy_without_accounts(original: Snapshot, target: Transaction, names: DataFr
 
     contents = {source.platform: erased_contents(source) for source in SOURCES if source.account_column}
 
-    def copy(source: Source) -> None:
+    def copy(source: Source) -> DataFrame:
+        """Returns the rows that were checked one by one, among them all that are left out."""
         own_contents = contents[source.platform]
         unwanted = {source.parent_column or source.key: own_contents}
         if source.account_column:
             unwanted[source.account_column] = names
         if source in COMMENT_SOURCES:
             comments = original.read(layers.COMMENT_SENTIMENT.name).where(F.col("platform") == source.platform)
-            assigned = comments.join(own_contents, F.col("content_id") == F.col("erased"), "semi")
-            unwanted[source.key] = assigned.select(F.col("comment_id").alias("erased"))
-        rows = raw[source.name]
+            nearby = KeyFilter.of(own_contents).matching(comments, "content_id")
+            assigned = nearby.join(own_contents, F.col("content_id") == F.col("erased"), "semi")
+            unwanted[source.key] = materialize(assigned.select(F.col("comment_id").alias("erased")))
+        clear, doubtful = raw[source.name], []
         for column, values in unwanted.items():
-            rows = rows.join(values, source.typed(column) == F.col("erased"), "anti")
-        target.replace(Table(source.name), rows)
+            erased = KeyFilter.of(values)
+            doubtful.append(erased.matching(clear, source.typed(column)))
+            clear = erased.others(clear, source.typed(column))
+        spared = checked = materialize(union_all(doubtful))
+        for column, values in unwanted.items():
+            spared = spared.join(values, source.typed(column) == F.col("erased"), "anti")
+        target.replace(Table(source.name), clear.unionByName(spared))
+        return checked
 
-    map_concurrently(target.spark, copy, SOURCES)
+    removed = dict(zip(raw, map_concurrently(target.spark, copy, SOURCES)))
     # Without this record, offering an old load again would bring the erased rows back.
     if FINISHED_LOADS.name in original:
         target.replace(FINISHED_LOADS, original.read(FINISHED_LOADS.name))
-    build_marts(target, stored_raw_tables(target))
+    rebuild_without(original, target, removed)
 
 
 def erased_counts(before: Snapshot, after: Snapshot) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from feedmart.incremental import retention
 from feedmart.models import layers, views
 from feedmart.operators import key_filter
+from feedmart.operators.frames import literal_rows
 from feedmart.period import Period
 from feedmart.plans import build
 from feedmart.sources.raw import split_loads, store_raw_tables, stored_raw_tables
@@ -93,3 +94,15 @@ def test_the_named_models_shuffle_only_what_was_appended_since_the_build(spark,
     with warehouse.transaction() as transaction:
         store_raw_tables(transaction, later)
     assert_views_follow_the_raw_tables(warehouse)
+
+
+@pytest.mark.usefixtures("any_filter")
+def test_an_erasure_shuffles_only_rows_near_the_erased_ones(spark, warehouse, history):
+    original = build.stock(Warehouse(spark), history)
+    with measured(spark) as work, warehouse.transaction() as transaction:
+        retention.copy_without_accounts(original, transaction, literal_rows(spark, [("bia",)], "account_name string"))
+    assert 0 < work.rows_shuffled < BYSTANDERS / 2
+    assert rows_of(warehouse.read("instagram_media"), "id") == [("i",), ("new",)]
+    assert rows_of(warehouse.read("instagram_comments"), "post_id") == [("i",)] * BYSTANDERS
+    assert rows_of(warehouse.read("tiktok_comments")) == rows_of(history["tiktok_comments"])
+    assert_equals_a_full_build(warehouse.snapshot())
