@@ -1,5 +1,7 @@
 """The rows behind failing data tests, for whoever has to repair them."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from feedmart.sources.tables import INSTAGRAM, PLATFORMS
 REQUIRED_OF_CONTENT = ("account_name", "published_at", "content_format")
 REQUIRED_OF_COMMENTS = ("content_id", "comment_timestamp", "sentiment")
 
+IDS_PER_TASK = 400_000
+
 
 def missing_required_values(content: DataFrame, comments: DataFrame) -> DataFrame:
     """One row per mart row and required column that is null in it."""
@@ -37,13 +41,25 @@ def shared_ids(content: DataFrame, comments: DataFrame) -> DataFrame:
     """The content ids and comment ids that both platforms use, with their `row_count` in the mart.
 
     A mart has one row per id and platform whichever version survives, so the inputs need no deduplication.
+
+    Nearly every id is a group of its own and takes many times its shuffled bytes in memory, so the
+    number of tasks follows the number of ids.
     """
+    ids = union_all(
+        rows.select(F.lit(column == "comment_id").alias("of_comment"), F.col(column).alias("id_value"), "platform")
+        for rows, column in ((content, "content_id"), (comments, "comment_id"))
+    )
+    tasks = max(ids.sparkSession.sparkContext.defaultParallelism, ceil(ids.count() / IDS_PER_TASK))
     platforms = sum(F.max((F.col("platform") == platform).cast("long")) for platform in PLATFORMS)
-    return union_all(
-        rows.groupBy(F.lit(column).alias("column_name"), F.col(column).alias("id_value"))
+    column_name = F.when(F.col("of_comment"), "comment_id").otherwise("content_id")
+    # Repeats go first, per input partition, so that a much repeated id does not reach one task whole.
+    thinned = ids.withColumn("origin", F.spark_partition_id()).repartition(tasks, "id_value", "origin").distinct()
+    return (
+        thinned.repartition(tasks, "id_value")
+        .groupBy("id_value", "of_comment")
         .agg(platforms.alias("row_count"))
         .where(F.col("row_count") > 1)
-        for rows, column in ((content, "content_id"), (comments, "comment_id"))
+        .select(column_name.alias("column_name"), "id_value", "row_count")
     )
 
 

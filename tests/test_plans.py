@@ -5,11 +5,14 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedmart.catalog import all_queries
 from feedmart.models.layers import open_models
 from feedmart.plans.queries import build_marts
+from feedmart.quality import violations
 from feedmart.quality.data_tests import quality_gate
+from tests.builders import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -67,3 +70,14 @@ def test_the_audit_scans_each_raw_table_once(spark, sample_folder):
 def test_time_and_rank_lookups_form_no_pairs_and_use_no_single_task(spark, awkward_folder, name):
     plan = plan_of(all_queries()[name](spark, awkward_folder))
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|Python", plan)
+
+
+def test_the_search_for_shared_ids_takes_more_tasks_for_more_ids(spark, monkeypatch):
+    monkeypatch.setattr(violations, "IDS_PER_TASK", 10)
+    tasks = 5 * spark.sparkContext.defaultParallelism
+    numbered = spark.range(10 * tasks - 4).select(F.col("id").cast("string"), F.lit("instagram").alias("platform"))
+    repeated = spark.createDataFrame([("7", "tiktok")] * 3, numbered.columns)
+    content = spark.createDataFrame([("8", "tiktok")], ["content_id", "platform"])
+    shared = violations.shared_ids(content, numbered.union(repeated).withColumnRenamed("id", "comment_id"))
+    assert rows_of(shared) == [("comment_id", "7", 2)]
+    assert shared.rdd.getNumPartitions() == tasks
