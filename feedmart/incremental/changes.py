@@ -22,11 +22,20 @@ def merge_latest(
 
 
 def merge_earliest(
-    transaction: Transaction, table: Table, versions: DataFrame, among: Column | None = None
+    transaction: Transaction,
+    table: Table,
+    versions: DataFrame,
+    among: Column | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep each key's first loaded version. `among` bounds the stored rows that can match, to read less."""
+    """Keep each key's first loaded version.
+
+    To read less, `among` bounds the stored rows that can match, and `keys` names the leading columns
+    of the versions' keys, and perhaps others, cheaply.
+    """
+    keys = versions if keys is None else keys
     earliest = first_per_group(versions, table.key, LINEAGE)
-    return _merge(transaction, table, earliest, versions, F.struct(*LINEAGE) < _previous(LINEAGE), among)
+    return _merge(transaction, table, earliest, keys, F.struct(*LINEAGE) < _previous(LINEAGE), among)
 
 
 def merge_different(transaction: Transaction, table: Table, rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -34,10 +43,11 @@ def merge_different(transaction: Transaction, table: Table, rows: DataFrame, key
     return _merge(transaction, table, rows, keys, _differs(rows.columns))
 
 
-def signed(changes: DataFrame) -> DataFrame:
-    """Each new row with `sign` 1 and each replaced row with `sign` -1."""
-    columns = [column for column in changes.columns if column != "previous"]
-    both = changes.select(F.posexplode(F.array("previous", F.struct(*columns))).alias("is_new", "row"))
+def signed(changes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Each new row with `sign` 1 and each replaced row with `sign` -1. With `columns`, only those are read."""
+    columns = columns or [column for column in changes.columns if column != "previous"]
+    replaced = F.when(F.isnotnull("previous"), _previous(columns))
+    both = changes.select(F.posexplode(F.array(replaced, F.struct(*columns))).alias("is_new", "row"))
     return both.where(F.isnotnull("row")).select("row.*", (F.col("is_new") * 2 - 1).alias("sign"))
 
 

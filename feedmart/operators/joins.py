@@ -7,10 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedmart.operators.key_filter import KeyFilter
+
 ROWS_PER_SALT = 50_000
 MAX_SALTED_KEYS = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_KEY_RANGES = 64
+MIN_DENSE_KEYS = 100_000
+BYTES_PER_DENSE_KEY = 1024
 
 _PREFIX_LENGTHS = range(21)
 
@@ -62,21 +66,29 @@ def salted_join(
 
 
 def possible_matches(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_broadcast: int = MAX_BROADCAST_KEYS
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    max_broadcast: int = MAX_BROADCAST_KEYS,
+    stored_bytes: int | None = None,
 ) -> DataFrame:
     """The rows whose key is `wanted`, and perhaps others, found without shuffling `rows`.
 
     The scan gets the ranges in which the wanted values of the first key lie, so Parquet skips all
     other row groups and pages of a table that is sorted by it. If at most `max_broadcast` rows are
-    wanted, a broadcast of their keys removes the remaining others.
+    wanted, a broadcast of their keys removes the remaining others; beyond that, a `KeyFilter` thins them.
+
+    If keys are dense for the `stored_bytes` of `rows`, a whole scan costs less than finding and testing ranges.
     """
     wanted = wanted.select(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    if stored_bytes is not None and wanted.count() > max(MIN_DENSE_KEYS, stored_bytes / BYTES_PER_DENSE_KEY):
+        return KeyFilter.of(wanted).matching(rows, *keys)
     ranges = _value_ranges(wanted, keys[0])
     first = F.col(keys[0])
     inside = (first.isNull() if low is None else first.between(low, high) for low, high, _ in ranges)
     nearby = rows.where(reduce(or_, inside, F.lit(False)))
     if sum(count for *_, count in ranges) > max_broadcast:
-        return nearby
+        return KeyFilter.of(wanted).matching(nearby, *keys)
     return join_null_safe(nearby, F.broadcast(wanted), keys, "semi")
 
 

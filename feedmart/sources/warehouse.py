@@ -27,6 +27,7 @@ from feedmart.errors import ConcurrentWriteError, MissingTableError
 from feedmart.functions.dates import utc_month
 from feedmart.operators.frames import union_all
 from feedmart.operators.joins import join_null_safe, possible_matches
+from feedmart.operators.key_filter import KeyFilter
 from feedmart.operators.ranking import keep_latest
 from feedmart.period import Period
 from feedmart.sources.folders import Location
@@ -114,13 +115,31 @@ class Snapshot:
 
         With `months`, the month folders outside that period are not opened. The caller still filters the rows.
         """
-        table = self._table(name)
-        rows, *patches = self._layers(name, among, months)
-        if patches:
-            patched = union_all(patches)
-            untouched = join_null_safe(rows, patched.select(*table.key), table.key, "left_anti")
-            rows = untouched.unionByName(keep_latest(patched, table.key, ["_layer"]))
-        return rows.drop("_layer", *(() if with_hidden else table.hidden))
+        return union_all(self.read_parts(name, with_hidden, among, months))
+
+    def read_parts(
+        self, name: str, with_hidden: bool = False, among: Column | None = None, months: Period | None = None
+    ) -> list[DataFrame]:
+        """The rows of `read` in parts. The last has all that the latest upsert wrote, and is a plain scan."""
+        table, layers = self._table(name), self._layers(name, among, months)
+
+        def unless_in(rows: DataFrame, newer: list[DataFrame]) -> DataFrame:
+            keys = union_all(newer).select(*table.key)
+            if among is not None and self.is_large(name):
+                # A slice such as the last few days lies mostly in the newer layers, where it hides nothing.
+                keys = KeyFilter.of(rows.select(*table.key)).matching(keys, *table.key)
+            return join_null_safe(rows, keys, table.key, "left_anti")
+
+        parts = []
+        if len(layers) > 1:
+            parts.append(unless_in(layers[0], layers[1:]))
+        if len(layers) > 2:
+            parts.append(keep_latest(unless_in(union_all(layers[1:-1]), layers[-1:]), table.key, ["_layer"]))
+        return [part.drop("_layer", *(() if with_hidden else table.hidden)) for part in (*parts, layers[-1])]
+
+    def read_with_superseded(self, name: str, among: Column | None = None) -> DataFrame:
+        """A table's rows along with those that patches hide. Reading them needs no shuffle."""
+        return union_all(self._layers(name, among)).drop("_layer")
 
     def candidates(self, name: str, keys: DataFrame, among: Column | None = None) -> DataFrame:
         """The current rows, hidden columns included, for `keys` and for any others, for a join to choose from.
@@ -131,7 +150,8 @@ class Snapshot:
         table, layers = self._table(name), self._layers(name, among)
         rows = union_all(layers)
         if self.is_large(name):
-            rows = possible_matches(rows, keys, [column for column in table.key if column in keys.columns])
+            leading = [column for column in table.key if column in keys.columns]
+            rows = possible_matches(rows, keys, leading, stored_bytes=self.size(name))
         # A replaced month can bring a key that another month still has.
         may_repeat = len(layers) > 1 or table.by_month_of
         return (keep_latest(rows, table.key, ["_layer"]) if may_repeat else rows).drop("_layer")

@@ -31,7 +31,9 @@ def is_punctual(happened_at: Column | str) -> Column:
 
 def timely(versions: DataFrame) -> DataFrame:
     """The timely ones among typed comment rows."""
-    return versions.where(F.isnotnull("content_id") & is_punctual("comment_timestamp"))
+    # Spark cannot push the filter through `inline`. Below it, each comparison would parse the time again.
+    typed = versions.select(F.inline(F.array(F.struct(*versions.columns))))
+    return typed.where(F.isnotnull("content_id") & is_punctual("comment_timestamp"))
 
 
 def untimely(raw: RawTables) -> DataFrame:
@@ -61,8 +63,9 @@ def merge_events(transaction: Transaction, raw: RawTables, since: Column) -> Dat
 
     Only stored events from `since` on, the rows' `earliest_timely`, are searched for repeats.
     """
-    rows = timely(staging.comment_versions(raw))
-    return merge_earliest(transaction, EVENTS, rows, among=F.col("comment_timestamp") >= since)
+    versions = staging.comment_versions(raw)
+    ids = versions.select(*staging.COMMENT_KEY)
+    return merge_earliest(transaction, EVENTS, timely(versions), among=F.col("comment_timestamp") >= since, keys=ids)
 
 
 def settled_events(inbox: Inbox) -> DataFrame:

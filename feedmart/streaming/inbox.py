@@ -1,7 +1,9 @@
 """The folder in which loads land: one subfolder of Parquet files per table."""
 
+import re
 from collections.abc import Iterable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +61,28 @@ class Inbox:
         return self.stream(_CLOCK, _CLOCK_SCHEMA)
 
     def bundle(self, sources: Iterable[Source]) -> DataFrame:
-        """Several raw streams as one, so that a job commits them together. `unbundle` parts them again."""
-        streams = (self.stream(s.name, s.schema).withColumn("table_name", F.lit(s.name)) for s in sources)
-        return union_all(streams, fill_missing=True)
+        """Several raw streams as one, so that a job commits them together. `unbundle` parts them again.
+
+        Each row names its table and file. A merge scans its rows several times, and Spark would read
+        all tables and columns of a micro-batch each time, whereas a scan of its files reads only what it needs.
+        """
+        return union_all(
+            self.stream(s.name, s.schema).select(F.lit(s.name).alias("table_name"), "_metadata.file_path")
+            for s in sources
+        )
 
 
 def unbundle(batch: DataFrame, sources: Iterable[Source]) -> RawTables:
     """The raw tables in a micro-batch of `Inbox.bundle`."""
-    return {s.name: batch.where(F.col("table_name") == s.name).select(*s.schema.names) for s in sources}
+    files = batch.distinct().collect()
+
+    def rows_of(source: Source) -> DataFrame:
+        paths = (_literal_path(uri) for table, uri in files if table == source.name)
+        return batch.sparkSession.read.schema(source.schema).parquet(*paths)
+
+    return {source.name: rows_of(source) for source in sources}
+
+
+def _literal_path(uri: str) -> str:
+    """Readers take paths without percent-encoding, and as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.errors import ConfigurationError
 from feedmart.sources.folders import Location
-from feedmart.sources.scratch import materialize, temporary_scratch
+from feedmart.sources.scratch import temporary_scratch
 from feedmart.sources.tables import RawTables, Source
 from feedmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from feedmart.streaming.inbox import Inbox, unbundle
@@ -96,8 +96,7 @@ class RawStreamJob(StreamJob):
         return inbox.bundle(self.sources)
 
     def store(self, transaction: Transaction, batch: DataFrame) -> None:
-        # A merge reads its rows several times, and Spark would read a micro-batch's files whole each time.
-        self.merge(transaction, unbundle(materialize(batch), self.sources))
+        self.merge(transaction, unbundle(batch, self.sources))
 
 
 @contextmanager

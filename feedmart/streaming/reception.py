@@ -13,6 +13,7 @@ from feedmart.models import staging
 from feedmart.models.staging import CONTENT_KEY
 from feedmart.operators.frames import union_all
 from feedmart.operators.joins import salted_join
+from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import COMMENT_SOURCES, LINEAGE, MEDIA, POSTS, RawTables
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 from feedmart.streaming import events
@@ -64,10 +65,12 @@ class EarlyComments(RawStreamJob):
         )
         # The first hours of older content were over before any of these rows can have happened.
         horizon = shifted(since, -FIRST_HOURS)
-        touched = union_all(signed(side).select(*CONTENT_KEY) for side in changes).distinct()
+        touched = materialize(union_all(signed(side, CONTENT_KEY).drop("sign") for side in changes).distinct())
         content = transaction.lookup(ANNOUNCED_CONTENT.name, touched).where(F.col("published_at") >= horizon)
-        recent = transaction.read(events.EVENTS.name, among=F.col("comment_timestamp") >= horizon)
-        transaction.upsert(EARLY_COMMENTS, _first_hours(content.drop(*LINEAGE), recent))
+        is_recent = F.col("comment_timestamp") >= horizon
+        recent = transaction.read(events.EVENTS.name, among=is_recent)
+        census = transaction.read_with_superseded(events.EVENTS.name, is_recent)
+        transaction.upsert(EARLY_COMMENTS, _first_hours(materialize(content.drop(*LINEAGE)), recent, census))
 
     def result(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.read(EARLY_COMMENTS.name)
@@ -80,10 +83,10 @@ def _announcements(raw: RawTables) -> DataFrame:
     ).where(events.is_punctual("published_at"))
 
 
-def _first_hours(content: DataFrame, comment_events: DataFrame) -> DataFrame:
+def _first_hours(content: DataFrame, comment_events: DataFrame, census: DataFrame) -> DataFrame:
     written_at = F.col("comment_timestamp")
     counts = (
-        salted_join(comment_events, content, CONTENT_KEY, spread_by=["comment_id"])
+        salted_join(comment_events, content, CONTENT_KEY, spread_by=["comment_id"], census=census)
         .where((written_at >= F.col("published_at")) & (written_at < shifted("published_at", FIRST_HOURS)))
         .groupBy(*CONTENT_KEY)
         .agg(

@@ -3,12 +3,14 @@
 from argparse import Namespace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedmart.commands import give_up_deliveries
 from feedmart.errors import ConfigurationError
 from feedmart.sources.deliveries import EXPORTS_TABLE
+from feedmart.sources.tables import MEDIA
 from feedmart.streaming.alerts import CommentBursts, NegativeAlerts
 from feedmart.streaming.audit import LoadAudit
 from feedmart.streaming.deliveries import DeliveryIngest, unloaded_deliveries
@@ -17,7 +19,18 @@ from feedmart.streaming.job import StreamJob
 from feedmart.streaming.marts import LiveContentMart, LiveLeaderboard
 from feedmart.streaming.reception import EarlyComments, HourlySentiment
 from feedmart.streaming.replay import END_OF_HISTORY
-from tests.builders import comment, exports_table, insights, media, post, raw_tables, rows_of, sound_delivery, utc
+from tests.builders import (
+    arrow_table,
+    comment,
+    exports_table,
+    insights,
+    media,
+    post,
+    raw_tables,
+    rows_of,
+    sound_delivery,
+    utc,
+)
 
 
 @pytest.fixture
@@ -194,3 +207,13 @@ def test_an_expired_delivery_releases_its_records_and_stays_out(spark, inbox, wa
     assert rows_of(job.result(warehouse.snapshot()), "delivery_id", "stored_rows") == [(3, 1)] * 5
     unloaded = unloaded_deliveries(warehouse.snapshot())
     assert set(rows_of(unloaded, "delivery_id", "state")) == {(1, "expired"), (2, "expired")}
+
+
+def test_landed_files_are_read_whatever_their_names(spark, warehouse, tmp_path):
+    folder = tmp_path / "landing zone" / MEDIA.name
+    folder.mkdir(parents=True)
+    names = ["a b+c", "load[1]{2}", "100%25", "março"]
+    for name in names:
+        pq.write_table(arrow_table(MEDIA, [media(name)]), folder / f"{name}.parquet")
+    EarlyComments().catch_up(Inbox(spark, str(folder.parent)), warehouse)
+    assert rows_of(EarlyComments().result(warehouse.snapshot()), "content_id") == [(name,) for name in sorted(names)]

@@ -6,13 +6,15 @@ import pytest
 
 from feedmart.incremental import retention
 from feedmart.models import layers, views
-from feedmart.operators import key_filter
+from feedmart.operators import joins, key_filter
 from feedmart.operators.frames import literal_rows
 from feedmart.period import Period
 from feedmart.plans import build
+from feedmart.sources import warehouse as storage
 from feedmart.sources.raw import split_loads, store_raw_tables, stored_raw_tables
 from feedmart.sources.tables import SOURCES
 from feedmart.sources.warehouse import Snapshot, Warehouse
+from feedmart.streaming.reception import EarlyComments
 from tests.builders import comment, insights, media, post, raw_tables, rows_of
 from tests.work import measured
 
@@ -46,6 +48,13 @@ def any_filter(request, monkeypatch):
     monkeypatch.setattr(key_filter, "FILTER_WORDS", request.param)
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Treat every table and every set of keys as large."""
+    monkeypatch.setattr(storage, "PREFILTER_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_DENSE_KEYS", 0)
+
+
 def assert_equals_a_full_build(snapshot: Snapshot) -> None:
     expected = build.stock(Warehouse(snapshot.spark), stored_raw_tables(snapshot))
     assert not layers.stale_models(snapshot)
@@ -106,3 +115,31 @@ def test_an_erasure_shuffles_only_rows_near_the_erased_ones(spark, warehouse, hi
     assert rows_of(warehouse.read("instagram_comments"), "post_id") == [("i",)] * BYSTANDERS
     assert rows_of(warehouse.read("tiktok_comments")) == rows_of(history["tiktok_comments"])
     assert_equals_a_full_build(warehouse.snapshot())
+
+
+def test_too_many_keys_to_broadcast_still_thin_the_stored_rows(spark):
+    kept = joins.possible_matches(spark.range(10_000), spark.range(0, 10_000, 20), ["id"], max_broadcast=0)
+    ids = {row.id for row in kept.collect()}
+    assert ids >= set(range(0, 10_000, 20))
+    assert len(ids) < 600
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_early_comments_are_shuffled_once_to_store_and_once_to_match(spark, warehouse):
+    batches = [
+        {"instagram_media": [media("i"), media("j")], "instagram_comments": [comment("moved", "j", loaded=LATER)]},
+        {"instagram_comments": [comment("relabelled", "i", loaded=LATER), comment("kept", "j")]},
+        {
+            "instagram_comments": [
+                comment("moved", "i"),
+                comment("relabelled", "i", "negativo"),
+                *(comment(f"c{number}", "i") for number in range(BYSTANDERS)),
+            ]
+        },
+    ]
+    for batch in batches:
+        with measured(spark) as work, warehouse.transaction() as transaction:
+            EarlyComments().merge(transaction, raw_tables(spark, **batch))
+    assert BYSTANDERS < work.rows_shuffled < 3.5 * BYSTANDERS
+    found = rows_of(EarlyComments().result(warehouse.snapshot()), "content_id", "comments", "negative_comments")
+    assert found == [("i", BYSTANDERS + 2, 1), ("j", 1, 0)]
