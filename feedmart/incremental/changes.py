@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.operators.ranking import first_per_group, keep_latest
+from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import LINEAGE
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 
@@ -56,6 +57,8 @@ def add_counts(transaction: Transaction, table: Table, deltas: DataFrame) -> Dat
     sums = [F.sum(column).alias(column) for column in deltas.columns if column not in table.key]
     totals = deltas.groupBy(*table.key).agg(*sums)
     if table.name in transaction:
+        # Looking up their keys would compute the deltas again, several times for a large table.
+        totals = materialize(totals)
         totals = totals.unionByName(transaction.lookup(table.name, totals)).groupBy(*table.key).agg(*sums)
     return transaction.upsert(table, totals.select(*deltas.columns))
 

@@ -49,7 +49,7 @@ def merge_comments(transaction: Transaction, raw: RawTables) -> DataFrame:
 def count_deltas(comment_changes: DataFrame) -> DataFrame:
     """What changed comments add to and take from the counts of each content."""
     return (
-        signed(comment_changes)
+        signed(comment_changes, [*CONTENT_KEY, "sentiment"])
         .where(F.isnotnull("content_id"))
         .groupBy("platform", "content_id")
         .agg(*sentiment_tallies("total_comments", weight=F.col("sign")))

@@ -15,6 +15,7 @@ from feedmart.operators.joins import join_null_safe
 from feedmart.operators.ranking import keep_latest
 from feedmart.period import ANALYSIS_PERIOD, Period
 from feedmart.reports.questions import displayed_rate, rank_within_accounts
+from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import COMMENT_SOURCES, CONTENT_SOURCES, RawTables
 from feedmart.sources.warehouse import Snapshot, Table, Transaction
 from feedmart.streaming.job import RawStreamJob
@@ -82,7 +83,7 @@ class LiveAccountSentiment(RawStreamJob):
     def merge(self, transaction: Transaction, raw: RawTables) -> None:
         if CONTENT_OWNERS.name not in transaction:
             transaction.replace(CONTENT_OWNERS, self.publications.select(*CONTENT_KEY, "account_name"))
-        deltas = count_deltas(merge_comments(transaction, raw))
+        deltas = materialize(count_deltas(merge_comments(transaction, raw)))
         owned = deltas.join(transaction.candidates(CONTENT_OWNERS.name, deltas), CONTENT_KEY)
         add_counts(transaction, ACCOUNT_SENTIMENT, owned.select("platform", "account_name", *COMMENT_COUNTS))
 

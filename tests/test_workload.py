@@ -14,6 +14,7 @@ from feedmart.sources import warehouse as storage
 from feedmart.sources.raw import split_loads, store_raw_tables, stored_raw_tables
 from feedmart.sources.tables import SOURCES
 from feedmart.sources.warehouse import Snapshot, Warehouse
+from feedmart.streaming.marts import LiveAccountSentiment
 from feedmart.streaming.reception import EarlyComments
 from tests.builders import comment, insights, media, post, raw_tables, rows_of
 from tests.work import measured
@@ -143,3 +144,14 @@ def test_early_comments_are_shuffled_once_to_store_and_once_to_match(spark, ware
     assert BYSTANDERS < work.rows_shuffled < 3.5 * BYSTANDERS
     found = rows_of(EarlyComments().result(warehouse.snapshot()), "content_id", "comments", "negative_comments")
     assert found == [("i", BYSTANDERS + 2, 1), ("j", 1, 0)]
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_account_totals_read_the_changed_comments_once(spark, warehouse, history):
+    job = LiveAccountSentiment(layers.Models(history).publications)
+    for batch in reversed(split_loads(history, SOURCES, LATER_LOAD.start)):
+        with measured(spark) as work, warehouse.transaction() as transaction:
+            job.merge(transaction, batch)
+    assert BYSTANDERS < work.rows_read < 1.5 * BYSTANDERS
+    found = rows_of(job.result(warehouse.snapshot()), "platform", "account_name", "total_comments")
+    assert found == [("instagram", "ana", BYSTANDERS), ("instagram", "bia", 1), ("tiktok", "ana", 2)]
