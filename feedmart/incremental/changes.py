@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.operators.frames import union_all
 from feedmart.operators.ranking import first_per_group, keep_latest
 from feedmart.sources.scratch import materialize
 from feedmart.sources.tables import LINEAGE
@@ -64,10 +65,11 @@ def add_counts(transaction: Transaction, table: Table, deltas: DataFrame) -> Dat
 
 
 def with_actions(snapshot: Snapshot, table: Table, changes: DataFrame) -> DataFrame:
-    """The stored table with what the changes did to each row: inserted, updated or unchanged."""
-    rows = snapshot.read(table.name)
+    """The stored table with what its latest `changes` did to each row: inserted, updated or unchanged."""
+    *untouched, rows = snapshot.read_parts(table.name)
     action = F.when(F.isnull("previous"), "inserted").when(_differs(rows.columns), "updated")
-    return rows.join(changes.select(*table.key, action.alias("action")), table.key, "left").select(
+    touched = rows.join(changes.select(*table.key, action.alias("action")), table.key, "left")
+    return union_all([touched, *untouched], fill_missing=True).select(
         *rows.columns, F.coalesce("action", F.lit("unchanged")).alias("action")
     )
 

@@ -65,6 +65,16 @@ def salted_join(
     return join_null_safe(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A null-safe anti join with too many `keys` to broadcast. Only the rows that may have one are shuffled.
+
+    `keys` has just the key columns, named and typed as in `rows`.
+    """
+    unwanted, columns = KeyFilter.of(keys), keys.columns
+    spared = join_null_safe(unwanted.matching(rows, *columns), keys, columns, "anti")
+    return unwanted.others(rows, *columns).unionByName(spared)
+
+
 def possible_matches(
     rows: DataFrame,
     wanted: DataFrame,

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from feedmart.errors import ConcurrentWriteError, MissingTableError
 from feedmart.functions.dates import utc_month
 from feedmart.operators.frames import union_all
-from feedmart.operators.joins import join_null_safe, possible_matches
+from feedmart.operators.joins import join_null_safe, possible_matches, without_keys
 from feedmart.operators.key_filter import KeyFilter
 from feedmart.operators.ranking import keep_latest
 from feedmart.period import Period
@@ -37,6 +37,7 @@ MAX_APPENDED_FOLDERS = 128
 MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
 PREFILTER_BYTES = 32 * 2**20
+SMALL_PATCH_BYTES = 8 * 2**20
 
 # Unless the session names a codec. The tables are mostly ids written in digits, which Snappy hardly shrinks.
 DEFAULT_CODEC = "zstd"
@@ -128,6 +129,8 @@ class Snapshot:
             if among is not None and self.is_large(name):
                 # A slice such as the last few days lies mostly in the newer layers, where it hides nothing.
                 keys = KeyFilter.of(rows.select(*table.key)).matching(keys, *table.key)
+            elif sum(self._entry(name)["patches"].values()) > SMALL_PATCH_BYTES:
+                return without_keys(rows, keys)
             return join_null_safe(rows, keys, table.key, "left_anti")
 
         parts = []

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from feedmart.incremental import retention
+from feedmart.incremental.changes import with_actions
+from feedmart.incremental.merge import merge_comments
 from feedmart.models import layers, views
 from feedmart.operators import joins, key_filter
 from feedmart.operators.frames import literal_rows
@@ -53,6 +55,7 @@ def any_filter(request, monkeypatch):
 def large_tables(monkeypatch):
     """Treat every table and every set of keys as large."""
     monkeypatch.setattr(storage, "PREFILTER_BYTES", 0)
+    monkeypatch.setattr(storage, "SMALL_PATCH_BYTES", 0)
     monkeypatch.setattr(joins, "MIN_DENSE_KEYS", 0)
 
 
@@ -155,3 +158,17 @@ def test_account_totals_read_the_changed_comments_once(spark, warehouse, history
     assert BYSTANDERS < work.rows_read < 1.5 * BYSTANDERS
     found = rows_of(job.result(warehouse.snapshot()), "platform", "account_name", "total_comments")
     assert found == [("instagram", "ana", BYSTANDERS), ("instagram", "bia", 1), ("tiktok", "ana", 2)]
+
+
+@pytest.mark.usefixtures("large_tables", "any_filter")
+def test_a_merge_and_its_report_leave_unchanged_comments_unshuffled(spark, warehouse, history):
+    earlier, later = split_loads(history, SOURCES, LATER_LOAD.start)
+    with warehouse.transaction() as transaction:
+        build.build_comment_mart(transaction, earlier)
+    with measured(spark) as work, warehouse.transaction() as transaction:
+        changes = merge_comments(transaction, later)
+        report = rows_of(with_actions(transaction, layers.COMMENT_SENTIMENT, changes))
+    assert 0 < work.rows_shuffled < BYSTANDERS / 2
+    assert [row[:-1] for row in report] == rows_of(layers.Models(history).comment_sentiment)
+    changed = [(row[0], row[2], row[-1]) for row in report if row[-1] != "unchanged"]
+    assert changed == [("instagram", "moved", "updated"), ("tiktok", "added", "inserted")]
